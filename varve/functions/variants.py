@@ -12,16 +12,6 @@ _JSON_TYPES = (
 )
 
 
-def member(record: Column, key: str) -> Column:
-    """The value under a top-level key, compared exactly; null if the key is absent."""
-    return F.try_variant_get(record, f'$["{key}"]', "variant")
-
-
-def members(record: Column) -> Column:
-    """All top-level members of an object, as a map from key to value."""
-    return record.try_cast("map<string, variant>")
-
-
 def json_type(value: Column) -> Column:
     """One of ``array``, ``boolean``, ``null``, ``number``, ``object`` and ``string``."""
     return F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(value), 1, 3))

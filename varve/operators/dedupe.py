@@ -5,9 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.operators.checks import all_filled
-from varve.operators.joins import lookup
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key the row that is greatest in ``order``, with nulls lowest."""
@@ -44,13 +41,6 @@ def first_rows_per_key(
     return rows.distinct().withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
-def conflicting_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows whose complete key also occurs on a different row, with that as ``reason``."""
-    distinct = rows.where(all_filled(keys)).distinct()
-    conflicts = distinct.groupBy(*keys).count().where(F.col("count") > 1)
-    return lookup(distinct, conflicts, keys, "left_semi").withColumn("reason", F.lit("conflicting_rows"))
-
-
 def collapse_reloads(rows: DataFrame, stamp: str = "ingested_time") -> DataFrame:
     """One row per set of rows that differ only in their ingestion stamp.
 

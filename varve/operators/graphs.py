@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.joins import lookup
-from varve.storage.scratch import RowCounter, materialize
+from varve.storage.scratch import materialize_counting
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     A pass that finishes no chain proves that the remaining ones never end.
     """
     unfinished = F.col("_unfinished")
-    latest, remaining = _store_and_count(
+    latest, remaining = materialize_counting(
         pointers.withColumns({"end": F.col("next"), "hops": F.lit(1).cast("bigint"), "_unfinished": F.lit(True)})
     )
     finished: list[DataFrame] = []
@@ -38,7 +38,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         )
         finished.append(latest.where(~unfinished))
         before = remaining
-        latest, remaining = _store_and_count(advanced.drop("_jump"), unfinished)
+        latest, remaining = materialize_counting(advanced.drop("_jump"), unfinished)
         if remaining == before:
             break
     chains = reduce(DataFrame.unionByName, finished, latest)
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     links = edges.where(F.col("a") != F.col("b"))
     for seed in count():
-        links, remaining = _store_and_count(_both_directions(links).distinct())
+        links, remaining = materialize_counting(_both_directions(links).distinct())
         if not remaining:
             break
         lowest = F.min(F.least(_ranked("a", seed), _ranked("b", seed)))["node"]
@@ -84,9 +84,3 @@ def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     new_names = renaming.select(F.col("node").alias(column), F.col("component").alias("_new_name"))
     renamed = lookup(rows, new_names, [column])
     return renamed.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
-
-
-def _store_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    counter = RowCounter()
-    stored = materialize(counter.watch(rows, condition))
-    return stored, counter.count

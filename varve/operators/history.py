@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from varve.operators.checks import all_filled
 from varve.operators.dedupe import latest_per_key
+from varve.operators.dimension import Dimension
 from varve.operators.joins import lookup
-from varve.operators.scd import Dimension
 from varve.operators.windows import Last, Next, OrderedGroups, Previous, RunningCount
 
 

@@ -12,14 +12,12 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts the entries if
     it finds them small. Otherwise adaptive execution spreads a hot key's rows over many tasks, but
     only if both sides of the join come straight from a shuffle, and entries that were just
-    aggregated by these keys would not be shuffled again. Also joining on the keys as one struct
+    aggregated by these keys would not be shuffled again. Comparing a key a second time, null-safely,
     changes no result and gives each side a shuffle of its own.
     """
     renamed = {key: f"_entry_{key}" for key in keys}
-    left = [F.col(key) for key in keys]
-    right = [F.col(name) for name in renamed.values()]
-    as_struct = F.struct(*left) == F.struct(*(c.alias(key) for c, key in zip(right, keys)))
-    condition = [*(a == b for a, b in zip(left, right)), as_struct]
+    condition = [F.col(key) == F.col(entry_key) for key, entry_key in renamed.items()]
+    condition.append(F.col(keys[0]).eqNullSafe(F.col(renamed[keys[0]])))
     return rows.join(entries.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

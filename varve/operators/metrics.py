@@ -1,0 +1,33 @@
+"""Figures that are gathered while a write runs, so that reporting them costs no further scan."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+def observed[T](observation: Observation, name: str, if_empty: T) -> T:
+    """An observed figure. Waits until an action on the observed rows has finished."""
+    try:
+        return observation.get.get(name, if_empty)
+    except Py4JJavaError as error:
+        # Spark drops the empty parts of a plan with their observations, and PySpark trips over that.
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
+        return if_empty
+
+
+class RowCounter:
+    """Counts the rows that pass one point of a plan."""
+
+    def __init__(self) -> None:
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
+        """The same rows; those that meet ``condition`` (by default all) get counted."""
+        count = F.count("*") if condition is None else F.count_if(condition)
+        return rows.observe(self._observation, count.alias("rows"))
+
+    @property
+    def count(self) -> int:
+        """The count, once an action on the watched rows has finished."""
+        return observed(self._observation, "rows", 0)

@@ -1,26 +1,48 @@
 """Numbering rows without gaps, and without sorting them in a single task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.joins import lookup
-from varve.operators.windows import OrderedGroups, RunningCount
 from varve.storage.scratch import materialize
 
+# An id from monotonically_increasing_id counts a partition's rows in this many low bits.
+_POSITION_BITS = 33
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add a bigint column that counts from 1 in ``order``, overall or ``within`` groups.
 
-    Rows that tie take consecutive numbers. They are stored with a tie-breaker first, so that even
-    a huge run of equal rows can be cut into slices, and so that they are computed only once.
+    The rows are sorted in ranges and stored with their position in their range. Only the size of
+    each range is collected, to tell how many rows come before it. Rows that tie take consecutive
+    numbers; they are ordered by the partition they came from, so that even a huge run of equal rows
+    spreads over several ranges.
     """
-    pinned = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    groups = OrderedGroups.of(pinned, within, [*order, "_tie"])
-    return groups.with_columns(**{name: RunningCount()}).rows().drop("_tie")
+    sort_keys = [*within, *order, "_origin"]
+    ranged = materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*sort_keys)
+        .sortWithinPartitions(*sort_keys)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .drop("_origin")
+    )
+    range_no = F.shiftright("_id", _POSITION_BITS).cast("int")
+    sizes = dict(ranged.groupBy(range_no).count().collect())
+    first_numbers = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first_number = F.from_json(F.lit(str(list(first_numbers))), "array<bigint>")[range_no]
+    numbered = ranged.withColumn(name, first_number + F.col("_id") % 2**_POSITION_BITS).drop("_id")
+    return _restart_per_group(numbered, name, within) if within else numbered
+
+
+def _restart_per_group(numbered: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
+    """Count from 1 in each group of consecutive numbers. As a struct, a group may hold nulls."""
+    grouped = numbered.withColumn("_group", F.struct(*within))
+    firsts = grouped.groupBy("_group").agg(F.min(name).alias("_first"))
+    restarted = lookup(grouped, firsts, ["_group"]).withColumn(name, F.col(name) - F.col("_first") + 1)
+    return restarted.drop("_group", "_first")
 
 
 def with_dense_keys(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -40,20 +62,16 @@ def with_dense_keys(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataF
     return rows
 
 
-def assign_batches(
-    rows: DataFrame, within: Sequence[str], order: Sequence[str], size: int
-) -> DataFrame:
-    """Cut each group into batches of ``size`` along a unique order.
+def assign_batches(rows: DataFrame, within: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Cut each group into batches of ``size`` along the order.
 
     Adds ``batch_no`` and ``batch_position``, both from 1. Only a group's last batch may be short.
     """
     if size < 1:
         raise ValueError(f"a batch holds at least one row, not {size}")
-    numbered = OrderedGroups.of(rows, within, order).with_columns(_number=RunningCount()).rows()
     before = F.col("_number") - 1
-    return numbered.withColumns(
-        {
-            "batch_no": F.call_function("div", before, F.lit(size)) + 1,
-            "batch_position": (before % size + 1).cast("int"),
-        }
-    ).drop("_number")
+    places = {
+        "batch_no": F.call_function("div", before, F.lit(size)) + 1,
+        "batch_position": (before % size + 1).cast("int"),
+    }
+    return number_rows(rows, order, "_number", within).withColumns(places).drop("_number")

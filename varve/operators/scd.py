@@ -1,68 +1,25 @@
-"""Loading slowly changing dimensions of type 1 (overwrite), 2 (history) and 3 (previous value).
+"""Loading staged rows into dimensions of type 1 (overwrite), 2 (history) and 3 (previous value).
 
-Every load is a function from the dimension and a source to the whole new dimension, with a
-``merge_action`` per row. All its decisions therefore come from one state of the dimension. A key
-may have several columns; it matches only as a whole, and never if it holds a null.
+Staged rows say nothing about the keys that they lack, so these loads never delete or deactivate.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.times import utc_date
-from varve.operators.checks import Screened, all_filled, require_columns, screen
-from varve.operators.dedupe import conflicting_rows, latest_per_key
-from varve.operators.joins import flag_members, lookup, without_members
-from varve.operators.merge import ACTION, INSERTED, KEPT, Insert, Update, from_source, merge
-
-EXPIRED = "expired"
-DEACTIVATED = "deactivated"
-
-
-@dataclass(frozen=True)
-class Dimension:
-    """What a dimension calls its columns.
-
-    ``changed_at`` is the time of a change at the source. ``surrogate_key`` identifies one version;
-    of two source rows with the same key and time, the one with the greater surrogate key counts.
-    """
-
-    keys: Sequence[str]
-    changed_at: str
-    valid_from: str = "valid_from"
-    valid_to: str = "valid_to"
-    is_current: str = "is_current"
-    is_active: str = "is_active"
-    surrogate_key: str | None = None
-
-    def check(self, dimension: DataFrame, source: DataFrame) -> None:
-        """Raise ``MissingColumnsError`` unless both sides have the key and time columns."""
-        shared = set(dimension.columns) & set(source.columns)
-        require_columns(shared, [*self.keys, self.changed_at], "the source or the dimension")
+from varve.operators.dedupe import latest_per_key
+from varve.operators.dimension import Dimension, close_versions, key_states, open_versions
+from varve.operators.joins import flag_members, lookup
+from varve.operators.merge import Insert, Update, from_source, merge
 
 
 def latest_versions(source: DataFrame, spec: Dimension) -> DataFrame:
     """The latest source row of each complete key."""
-    order = [spec.changed_at, spec.surrogate_key] if spec.surrogate_key else [spec.changed_at, "*"]
-    return latest_per_key(source.where(all_filled(spec.keys)), spec.keys, order)
-
-
-def incomplete_rows(source: DataFrame, spec: Dimension) -> DataFrame:
-    """The distinct source rows with a null in their key."""
-    return source.where(~all_filled(spec.keys)).distinct()
-
-
-def screen_snapshot(snapshot: DataFrame, spec: Dimension) -> Screened:
-    """Split a full extract into one row per key, and rows that lack a key or contradict another."""
-    entries = _snapshot_entries(snapshot, spec)
-    keyless = screen(snapshot.distinct(), {"missing_key": ~all_filled(spec.keys)}).rejected
-    return Screened(
-        accepted=entries.where(F.col("_source").isNotNull()).select("_source.*"),
-        rejected=keyless.unionByName(conflicting_rows(snapshot, spec.keys)),
-    )
+    order = [spec.changed_at, spec.surrogate_key or "*"]
+    return latest_per_key(source.where(spec.has_key()), spec.keys, order)
 
 
 def newer_than_current(
@@ -78,7 +35,8 @@ def newer_than_current(
         F.col(spec.changed_at).alias("_stored_at"),
         *(F.col(column).alias(name) for name, column in previous.items()),
     )
-    pairs = source.join(current, list(spec.keys))
+    # A source row is paired up only if some pair of it counts, so unchanged copies never multiply.
+    pairs = new_or_changed(source, dimension, spec).join(current, list(spec.keys))
     return pairs.where(F.col(spec.changed_at) > F.col("_stored_at")).select(*source.columns, *previous)
 
 
@@ -89,19 +47,26 @@ def new_or_changed(source: DataFrame, dimension: DataFrame, spec: Dimension) ->
     older. A key whose rows are all closed has been retired and doesn't come back.
     """
     spec.check(dimension, source)
-    change_type = F.when(F.col("_known").isNull(), "new").when(
-        F.col("_oldest_current") < F.col(spec.changed_at), "changed"
-    )
-    compared = lookup(source, _key_states(dimension, spec), spec.keys)
+    is_newer = F.col("_oldest_current") < F.col(spec.changed_at)
+    change_type = F.when(F.isnull("_known"), "new").when(is_newer, "changed")
+    compared = lookup(source, key_states(dimension, spec), spec.keys)
     return compared.where(change_type.isNotNull()).select(*source.columns, change_type.alias("change_type"))
 
 
-def expire_keys(
-    dimension: DataFrame, hits: DataFrame, spec: Dimension, as_of: date | datetime
-) -> DataFrame:
+def due_versions(source: DataFrame, dimension: DataFrame, spec: Dimension) -> DataFrame:
+    """What a type 2 load inserts: each key's latest source row, if that is new or changed.
+
+    Rows with an incomplete key match nothing, so each distinct one is new.
+    """
+    spec.check(dimension, source)
+    keyed = new_or_changed(latest_versions(source, spec), dimension, spec).drop("change_type")
+    return keyed.unionByName(source.where(~spec.has_key()).distinct())
+
+
+def expire_keys(dimension: DataFrame, hits: DataFrame, spec: Dimension, as_of: date | datetime) -> DataFrame:
     """Close, at ``as_of``, the current rows whose key occurs in ``hits``."""
     flagged = flag_members(dimension, hits, spec.keys, "_hit")
-    return _close(flagged, spec, F.col("_hit") & F.col(spec.is_current), F.lit(as_of)).drop("_hit")
+    return close_versions(flagged, spec, F.col("_hit") & F.col(spec.is_current), F.lit(as_of)).drop("_hit")
 
 
 def expire_and_insert(
@@ -109,171 +74,14 @@ def expire_and_insert(
 ) -> DataFrame:
     """Type 2: make each change the current row of its key, and close the rows that were current.
 
-    ``changes`` has at most one row per complete key. They take effect at ``as_of``, or without it
-    each at its own time.
+    ``changes`` has at most one row per complete key, and is read twice. They take effect at
+    ``as_of``, or without it each at its own time.
     """
     start = F.col(spec.changed_at) if as_of is None else F.lit(as_of)
-    successors = changes.select(*spec.keys, F.struct(start.alias("start")).alias("_successor"))
-    replaced = F.col("_successor").isNotNull() & F.col(spec.is_current)
-    stored = _close(lookup(dimension, successors, spec.keys), spec, replaced, F.col("_successor.start"))
-    return stored.drop("_successor").unionByName(_open_versions(changes, dimension, spec, start))
-
-
-def load_latest_versions(
-    dimension: DataFrame, source: DataFrame, spec: Dimension, as_of: date | datetime
-) -> DataFrame:
-    """Type 2 from staged rows: each key's latest one gets a version if it is new or changed.
-
-    Rows with an incomplete key match nothing, so each distinct one is inserted.
-    """
-    spec.check(dimension, source)
-    changes = new_or_changed(latest_versions(source, spec), dimension, spec).drop("change_type")
-    keyless = _open_versions(incomplete_rows(source, spec), dimension, spec, F.lit(as_of))
-    return expire_and_insert(dimension, changes, spec, as_of).unionByName(keyless)
-
-
-def content_changes(
-    source: DataFrame, dimension: DataFrame, spec: Dimension, tracked: Sequence[str]
-) -> DataFrame:
-    """The source rows, one per key, that are new or differ from an older current row in ``tracked``."""
-    spec.check(dimension, source)
-    require_columns(set(dimension.columns) & set(source.columns), tracked, "the source or the dimension")
-    stored = dimension.select(
-        *spec.keys,
-        F.when(F.col(spec.is_current), F.col(spec.changed_at)).alias("_stored_at"),
-        F.struct(*tracked).alias("_stored_content"),
-    )
-    outdated = (F.col("_stored_at") < F.col(spec.changed_at)) & (
-        F.col("_stored_content") != F.struct(*tracked)
-    )
-    up_to_date = (
-        lookup(stored, source, spec.keys, "inner")
-        .groupBy(*spec.keys)
-        .agg(F.count_if(outdated).alias("_outdated"))
-        .where(F.col("_outdated") == 0)
-    )
-    return lookup(source, up_to_date, spec.keys, "left_anti")
-
-
-def merge_snapshot(
-    dimension: DataFrame, snapshot: DataFrame, spec: Dimension, close_deleted_at: datetime | None = None
-) -> DataFrame:
-    """Type 2 from a full extract, in which a missing key means a deletion.
-
-    Each current row that is older than its key's source row ends at the source's time and gets a
-    successor. Unknown keys are inserted. All rows of a missing key turn inactive and, if they are
-    still open, end at ``close_deleted_at``. A key whose source rows contradict each other is left
-    as it is.
-    """
-    spec.check(dimension, snapshot)
-    entries = _snapshot_entries(snapshot, spec)
-    source_time = F.col(f"_source.{spec.changed_at}")
-    outdated = F.col(spec.is_current) & (F.col(spec.changed_at) < source_time)
-
-    stored = F.struct(*dimension.columns, F.lit(KEPT).alias(ACTION))
-    closed = _edit(stored, {spec.is_current: False, spec.valid_to: source_time, ACTION: EXPIRED})
-    end = F.coalesce(spec.valid_to, F.lit(close_deleted_at))
-    deactivated = _edit(stored, {spec.is_active: False, spec.valid_to: end, ACTION: DEACTIVATED})
-    source_values = {name: F.col(f"_source.{name}") for name in snapshot.columns}
-    successor = F.struct(*_version_columns(source_values, dimension, spec, source_time))
-    outcome = (
-        F.when(F.col("_source_rows").isNull(), F.array(deactivated))
-        .when(outdated, F.array(closed, successor))
-        .otherwise(F.array(stored))
-    )
-    merged = lookup(dimension, entries, spec.keys).select(F.inline(outcome))
-
-    unknown = without_members(entries.where(F.col("_source").isNotNull()), dimension, spec.keys)
-    arrivals = unknown.select("_source.*").unionByName(incomplete_rows(snapshot, spec))
-    return merged.unionByName(_open_versions(arrivals, dimension, spec, F.col(spec.changed_at)))
-
-
-def preview_snapshot_merge(dimension: DataFrame, snapshot: DataFrame, spec: Dimension) -> DataFrame:
-    """Per complete key, its row counts and the ``planned_action`` of ``merge_snapshot``."""
-    spec.check(dimension, snapshot)
-    in_source, time = F.col("_in_source"), F.col(spec.changed_at)
-    is_current = F.col(spec.is_current)
-    sides = (
-        snapshot.distinct()
-        .select(*spec.keys, time, F.lit(False).alias(spec.is_current), F.lit(True).alias("_in_source"))
-        .union(dimension.select(*spec.keys, time, is_current, F.lit(False)))
-    )
-    source_rows, target_rows, current_rows = map(F.count_if, (in_source, ~in_source, is_current))
-    source_time = F.max(F.when(in_source, time))
-    planned_action = (
-        F.when(source_rows > 1, "reject")
-        .when(source_rows == 0, "deactivate")
-        .when(target_rows == 0, "insert")
-        .when(current_rows == 0, "closed_only")
-        .when(source_time > F.min(F.when(is_current, time)), "new_version")
-        .when(source_time < F.max(F.when(is_current, time)), "stale")
-        .otherwise("unchanged")
-    )
-    return (
-        sides.where(all_filled(spec.keys))
-        .groupBy(*spec.keys)
-        .agg(
-            source_rows.alias("source_rows"),
-            target_rows.alias("target_rows"),
-            current_rows.alias("current_rows"),
-            planned_action.alias("planned_action"),
-        )
-    )
-
-
-def replay_batches(
-    dimension: DataFrame, changes: DataFrame, spec: Dimension, batch: str, is_deleted: str
-) -> DataFrame:
-    """Type 2 from several batches of changes, as if they were loaded one by one in ``batch`` order.
-
-    ``changes`` has at most one row per key and batch. A deletion makes the rows that its key has by
-    then inactive. Any other change gets a version if its key has no rows or has older current rows,
-    and closes those.
-
-    All batches take one pass over the dimension: a change that gets a version becomes its key's
-    oldest current row, so a change counts exactly if it is later than the oldest current row at the
-    start and than all of the key's changes in earlier batches. The windows and the list of times
-    below hold one entry per batch at most.
-    """
-    spec.check(dimension, changes)
-    time, deleted = F.col(spec.changed_at), F.col(is_deleted)
-    in_turn = Window.partitionBy(*spec.keys).orderBy(batch)
-    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
-    always = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_retired = F.col("_known").isNotNull() & F.col("_oldest_current").isNull()
-    effective = (
-        lookup(changes, _key_states(dimension, spec), spec.keys)
-        .withColumns(
-            {
-                "_bar": F.greatest("_oldest_current", F.max(F.when(~deleted, time)).over(earlier)),
-                "_last_deletion": F.max(F.when(deleted, F.col(batch))).over(always),
-            }
-        )
-        .where(deleted | (~is_retired & (F.col("_bar").isNull() | (time > F.col("_bar")))))
-    )
-
-    effects = effective.groupBy(*spec.keys).agg(
-        F.collect_list(F.when(~deleted, time)).alias("_starts"), F.bool_or(deleted).alias("_deleted")
-    )
-    replaced_at = F.array_min(F.filter("_starts", lambda start: start > time))
-    stored = _close(
-        lookup(dimension, effects, spec.keys), spec, F.col(spec.is_current) & replaced_at.isNotNull(), replaced_at
-    ).withColumns(
-        {
-            spec.is_active: F.when(F.col("_deleted"), False).otherwise(F.col(spec.is_active)),
-            ACTION: F.when(F.col("_deleted"), DEACTIVATED).otherwise(F.col(ACTION)),
-        }
-    )
-
-    next_start = F.lead(time).over(in_turn)
-    later_state = {
-        spec.valid_to: next_start,
-        spec.is_current: next_start.isNull(),
-        spec.is_active: F.coalesce(F.col(batch) > F.col("_last_deletion"), F.lit(True)),
-    }
-    values = {name: F.col(name) for name in changes.columns}
-    added = effective.where(~deleted).select(_version_columns(values, dimension, spec, time, later_state))
-    return stored.select(added.columns).union(added)
+    successors = changes.select(*spec.keys, start.alias("_next_start"), F.lit(True).alias("_replaced"))
+    replaced = F.col("_replaced") & F.col(spec.is_current)
+    stored = close_versions(lookup(dimension, successors, spec.keys), spec, replaced, F.col("_next_start"))
+    return stored.drop("_next_start", "_replaced").unionByName(open_versions(changes, dimension, spec, start))
 
 
 def overwrite_in_place(target: DataFrame, source: DataFrame, spec: Dimension) -> DataFrame:
@@ -306,7 +114,7 @@ def keep_previous_value(
 
     Source rows without a value for the attribute are ignored. Unknown keys are added.
     """
-    spec.check(target, source)
+    spec.check(target, source, attribute)
     old, new = F.col(f"target.{attribute}"), F.col(f"source.{attribute}")
     shifted = {attribute: new, previous: old, changed_on: utc_date(f"source.{spec.changed_at}")}
     shared = [name for name in source.columns if name in target.columns]
@@ -323,59 +131,3 @@ def source_is_newer(changed_at: str) -> Column:
     """A merge condition: the target row's time is earlier than the source's, or unknown."""
     stored_at = F.col(f"target.{changed_at}")
     return stored_at.isNull() | (stored_at < F.col(f"source.{changed_at}"))
-
-
-def _snapshot_entries(snapshot: DataFrame, spec: Dimension) -> DataFrame:
-    """Per complete key, its number of distinct rows and, if that is 1, the row as ``_source``."""
-    count = F.count("*")
-    return (
-        snapshot.where(all_filled(spec.keys))
-        .distinct()
-        .groupBy(*spec.keys)
-        .agg(
-            count.alias("_source_rows"),
-            F.when(count == 1, F.any_value(F.struct(*snapshot.columns))).alias("_source"),
-        )
-    )
-
-
-def _key_states(dimension: DataFrame, spec: Dimension) -> DataFrame:
-    """One row per stored key, with the earliest time among its current rows."""
-    oldest = F.min(F.when(F.col(spec.is_current), F.col(spec.changed_at)))
-    return dimension.groupBy(*spec.keys).agg(oldest.alias("_oldest_current"), F.lit(True).alias("_known"))
-
-
-def _close(rows: DataFrame, spec: Dimension, closing: Column, end: Column) -> DataFrame:
-    end = end.cast(rows.schema[spec.valid_to].dataType)
-    return rows.withColumns(
-        {
-            spec.is_current: F.when(closing, False).otherwise(F.col(spec.is_current)),
-            spec.valid_to: F.when(closing, end).otherwise(F.col(spec.valid_to)),
-            ACTION: F.when(closing, EXPIRED).otherwise(KEPT),
-        }
-    )
-
-
-def _open_versions(rows: DataFrame, dimension: DataFrame, spec: Dimension, start: Column) -> DataFrame:
-    values = {name: F.col(name) for name in rows.columns}
-    return rows.select(_version_columns(values, dimension, spec, start))
-
-
-def _version_columns(
-    values: Mapping[str, Column],
-    dimension: DataFrame,
-    spec: Dimension,
-    start: Column,
-    state: Mapping[str, Column] | None = None,
-) -> list[Column]:
-    """A new version in the dimension's layout: open, current and active unless ``state`` says else."""
-    opened = {spec.valid_from: start, spec.valid_to: None, spec.is_current: True, spec.is_active: True}
-    filled = {**values, **opened, **(state or {})}
-    columns = [F.lit(filled.get(f.name)).cast(f.dataType).alias(f.name) for f in dimension.schema]
-    return [*columns, F.lit(INSERTED).alias(ACTION)]
-
-
-def _edit(row: Column, values: Mapping[str, object]) -> Column:
-    for name, value in values.items():
-        row = row.withField(name, F.lit(value))
-    return row

@@ -1,6 +1,6 @@
 """Ordered window functions for groups that are too large for one task.
 
-A plain window sorts each group in a single task, which stalls on a hot key and on any global order.
+A plain window sorts each group in a single task, which stalls on a hot key.
 ``OrderedGroups`` samples the rows, cuts every large group into slices along its order, and runs the
 window per slice. What a slice needs from its neighbours, such as the number of rows before it, is
 aggregated into one row per slice and joined back. Small groups aren't cut, and if there is no large
@@ -13,14 +13,18 @@ task that runs again puts every row into the same slice.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
-from typing import Protocol, Self
+from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from varve.storage.scratch import materialize
+
 # Bounds the sample, the cuts and the broadcast per-slice rows, whatever the size of the input.
 MAX_SLICES = 10_000
+# A group with fewer rows than this isn't worth cutting, whatever share of the input it holds.
+MIN_SLICE_ROWS = 3_000
 # Slices reach tasks by hash, so several per task are needed to even the tasks out.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
@@ -132,17 +136,16 @@ class OrderedGroups:
         order: Sequence[Column | str],
         sample_from: DataFrame | None = None,
     ) -> Self:
-        """Group by ``keys`` (none for one global order), within which ``order`` must be unique.
+        """Group by ``keys``, within which ``order`` must be unique.
 
         If the rows are costly to compute, pass a cheaper frame with about the same spread of keys
-        and order as ``sample_from``, such as the table that they are aggregated from.
+        and order as ``sample_from``, such as the table that they are aggregated from. Slices are
+        read more than once, so costly rows are stored if there is a group to cut.
         """
         place = _place(keys, order)
-        cuts = _sample_cuts(rows if sample_from is None else sample_from, place)
-        if cuts:
-            cut_type = ArrayType(rows.select(place).schema[0].dataType)
-            parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _JSON_OPTIONS)
-            rows = rows.withColumn(_SLICE, _find_slice(place, F.sort_array(parsed), len(cuts)))
+        if cuts := _sample_cuts(rows if sample_from is None else sample_from, place):
+            sliced = _with_slices(rows, place, cuts)
+            rows = sliced if sample_from is None else materialize(sliced)
         return cls(rows, keys, order)
 
     def with_columns(self, **functions: SlicedFunction) -> Self:
@@ -152,11 +155,11 @@ class OrderedGroups:
             values = {name: f.evaluate(F.lit(None), window) for name, f in functions.items()}
             return replace(self, _rows=self._rows.withColumns(values))
 
-        place = _place(self._keys, self._order)
-        slices = Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.number")
+        place = _packed(self._order)
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carried = (
             self._rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(_SLICE)
+            .groupBy(_SLICE, *self._keys)
             .agg(*(f.summarize(place).alias(name) for name, f in functions.items()))
             .select(
                 _SLICE,
@@ -182,45 +185,64 @@ class OrderedGroups:
         return self._rows.drop(_SLICE)
 
 
-def _place(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """A struct that sorts rows by group, and within a group by the order."""
+class _Cut(NamedTuple):
+    """Where a slice starts: a hash of the group, and the place as JSON."""
 
-    def packed(columns: Sequence[Column | str]) -> Column:
-        values = [F.col(c) if isinstance(c, str) else c for c in columns]
-        return F.struct(*(value.alias(f"c{i}") for i, value in enumerate(values)))
+    group_hash: int
+    place: str
 
-    return F.struct(packed(keys or [F.lit(0)]).alias("group"), packed(order).alias("order"))
 
+def _packed(columns: Sequence[Column | str]) -> Column:
+    values = [F.col(column) if isinstance(column, str) else column for column in columns]
+    return F.struct(*(value.alias(f"c{i}") for i, value in enumerate(values)))
 
-def _sample_cuts(rows: DataFrame, place: Column) -> list[str]:
-    """The places, as JSON, at which to cut the groups that hold more than one slice's share."""
+
+def _place(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """A struct that sorts rows by group, and within a group by the order."""
+    return F.struct(_packed(keys).alias("group"), _packed(order).alias("order"))
+
+
+def _sample_cuts(rows: DataFrame, place: Column) -> list[_Cut]:
+    """Where to cut the groups that hold more than one slice's share of the rows."""
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    wanted = min(tasks * _SLICES_PER_TASK, MAX_SLICES) * _SAMPLES_PER_SLICE
+    total = rows.count()
+    slices = min(tasks * _SLICES_PER_TASK, total // MIN_SLICE_ROWS, MAX_SLICES)
+    if slices < 2:
+        return []
+    wanted = slices * _SAMPLES_PER_SLICE
     sample = (
-        rows.select(place.alias("place"))
-        .sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+        rows.sample(fraction=min(wanted / total, 1.0), seed=0)
+        .select(place.alias("place"))
         .orderBy("place")
         .limit(2 * wanted)
-        .select(F.to_json("place.group", _JSON_OPTIONS), F.to_json("place", _JSON_OPTIONS))
+        .select(F.xxhash64("place.group"), F.to_json("place", _JSON_OPTIONS))
         .collect()
     )
     cuts = []
-    for _, group in groupby(sample, key=lambda row: row[0]):
-        cuts += [row[1] for row in group][_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    for _, group in groupby(map(_Cut._make, sample), key=lambda cut: cut.group_hash):
+        cuts += list(group)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
     return cuts
 
 
-def _find_slice(place: Column, cuts: Column, cut_count: int) -> Column:
-    """The group and slice number of a place, by binary search; null if its group has no cut."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    def label(passed: Column) -> Column:
-        group = place["group"]
-        is_cut = (F.get(cuts, passed - 1)["group"] == group) | (F.get(cuts, passed)["group"] == group)
-        return F.when(is_cut, F.struct(group.alias("group"), passed.alias("number")))
-
-    steps = [2**power for power in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, label)
+def _with_slices(rows: DataFrame, place: Column, cuts: Sequence[_Cut]) -> DataFrame:
+    """Add each row's slice number, which no other group shares; null if its group has no cut.
+
+    The number of cuts up to a row is found by binary search, which the rows of most groups skip.
+    With one projection per step the search is compiled, which a higher-order function wouldn't be.
+    """
+    may_be_cut = F.xxhash64(place["group"]).isin(sorted({cut.group_hash for cut in cuts}))
+    placed = rows.withColumns({"_place": place, "_passed": F.when(may_be_cut, 0)})
+    listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+    parsed = F.from_json(listed, ArrayType(placed.schema["_place"].dataType), _JSON_OPTIONS)
+    # As a subquery the cuts stay out of the plan's text, which would otherwise repeat them per step.
+    ordered = rows.sparkSession.range(1, numPartitions=1).select(F.sort_array(parsed)).scalar()
+    passed, group = F.col("_passed"), F.col("_place.group")
+    for power in reversed(range(len(cuts).bit_length())):
+        further = passed + 2**power
+        is_passed = F.get(ordered, further - 1) <= F.col("_place")
+        placed = placed.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+    # Between the same two cuts lie the last slice of one group and the first slice of another.
+    follows_own_cut, precedes_own_cut = (F.get(ordered, index)["group"] == group for index in (passed - 1, passed))
+    number = F.when(follows_own_cut, 2 * passed).when(precedes_own_cut, 2 * passed + 1)
+    return placed.withColumn(_SLICE, number).drop("_place", "_passed")

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from varve.functions.times import ingest_date
 from varve.operators.dedupe import latest_per_key
+from varve.operators.dimension import Dimension
 from varve.operators.joins import lookup, without_members
 from varve.operators.numbering import number_rows, with_dense_keys
-from varve.operators.scd import Dimension
 from varve.plans.layers.bootstrap import DIM_COMPANY_COLUMNS, dim_company
 from varve.plans.profiles.jobs import LOAD_ORDER
 from varve.storage.lakehouse import GOLD, Lakehouse

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.operators.checks import all_filled, screen
+from varve.operators.dimension import EXPIRED
 from varve.operators.merge import ACTION, INSERTED
-from varve.operators.scd import EXPIRED, new_or_changed
+from varve.operators.scd import new_or_changed
 from varve.plans import RUN_DATE
 from varve.plans.companies import jobs, reports
 from varve.plans.companies.jobs import COMPANY

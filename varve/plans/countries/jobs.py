@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 from varve.functions.keys import fixed_width_key
 from varve.functions.times import ingest_date
 from varve.operators.history import history_from_loads
+from varve.operators.metrics import RowCounter
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.sources.csv_lines import parse_csv_lines
 from varve.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from varve.storage.landing import LandingFolder, split_file_name
 from varve.storage.progress import Run
-from varve.storage.scratch import RowCounter
 from varve.storage.table import Table
 
 logger = logging.getLogger(__name__)

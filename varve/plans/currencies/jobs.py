@@ -10,8 +10,10 @@ from varve.functions.times import ingest_date
 from varve.functions.variants import as_integer, as_text, json_type
 from varve.operators.checks import Screened, length_faults, screen
 from varve.operators.dedupe import latest_per_key
+from varve.operators.dimension import Dimension
 from varve.operators.numbering import number_rows
-from varve.operators.scd import Dimension, expire_and_insert, new_or_changed
+from varve.operators.scd import new_or_changed
+from varve.plans.dimensions import add_versions
 from varve.plans.layers.bootstrap import dim_currency
 from varve.plans.layers.loading import BY_INGEST_DATE, land_and_load, stamp_ingestion
 from varve.sources.records import read_keyed_objects
@@ -83,7 +85,7 @@ def load_currency_dimension(lake: Lakehouse, run_time: datetime) -> Table:
     latest = latest_per_key(candidates, CURRENCY.keys, ["created_at", "file_id"])
     changes = number_rows(new_or_changed(latest, dimension, CURRENCY), CURRENCY.keys, "number")
     keyed = changes.withColumn("currency_key", padded_key(_highest_key(dimension) + F.col("number")))
-    table.rewrite(expire_and_insert(dimension, keyed, CURRENCY, run_time))
+    add_versions(table, keyed, CURRENCY, run_time)
     return table
 
 

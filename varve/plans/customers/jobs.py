@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.times import utc_date
-from varve.operators import scd
+from varve.operators import full_extracts
+from varve.operators.catch_up import replay_batches
 from varve.operators.checks import screen
-from varve.operators.dedupe import conflicting_rows, latest_per_key
+from varve.operators.dedupe import latest_per_key
+from varve.operators.dimension import Dimension
 from varve.operators.history import chain_events
 from varve.operators.merge import Delete, Insert, Update, from_source
-from varve.plans.dimensions import merge_into
+from varve.operators.scd import source_is_newer
+from varve.plans.dimensions import add_versions, merge_into
 from varve.storage.lakehouse import SILVER, Lakehouse
-from varve.storage.scratch import materialize
 from varve.storage.table import Table
 
-CUSTOMER = scd.Dimension(keys=("customer_id",), changed_at="datetime_updated")
+CUSTOMER = Dimension(keys=("customer_id",), changed_at="datetime_updated")
 ATTRIBUTES = ("email", "first_name")
 # The order in which a customer's changes happened, whenever they arrived.
 CHANGE_ORDER = ("datetime_updated", "change_id")
@@ -46,9 +48,11 @@ def merge_extract(lake: Lakehouse, snapshot: DataFrame, close_deleted_at: dateti
     source rows contradict each other is left alone, and these rows are set aside.
     """
     table = dimension_table(lake)
-    merged = scd.merge_snapshot(table.read(), snapshot, CUSTOMER, close_deleted_at)
-    rejects_table(lake).replace(conflicting_rows(snapshot, CUSTOMER.keys))
-    table.rewrite(merged)
+    dimension = table.read()
+    CUSTOMER.check(dimension, snapshot)
+    extract = full_extracts.screen_extract(snapshot, CUSTOMER)
+    rejects_table(lake).replace(extract.conflicts)
+    table.rewrite(full_extracts.merge_extract(dimension, extract, CUSTOMER, close_deleted_at))
     return table
 
 
@@ -59,16 +63,16 @@ def merge_changed_content(lake: Lakehouse, snapshot: DataFrame, tracked: Sequenc
     """
     table = dimension_table(lake)
     dimension = table.read()
-    accepted, rejected = scd.screen_snapshot(snapshot, CUSTOMER)
-    changes = materialize(scd.content_changes(accepted, dimension, CUSTOMER, tracked))
-    rejects_table(lake).replace(rejected)
-    table.rewrite(scd.expire_and_insert(dimension, changes, CUSTOMER))
+    CUSTOMER.check(dimension, snapshot, *tracked)
+    extract = full_extracts.screen_extract(snapshot, CUSTOMER)
+    rejects_table(lake).replace(extract.conflicts.union(extract.keyless))
+    add_versions(table, full_extracts.content_changes(extract.undisputed(), dimension, CUSTOMER, tracked), CUSTOMER)
     return table
 
 
 def apply_change_feed(table: Table, changes: DataFrame) -> DataFrame:
     """Bring a table of current customers up to each one's latest change; rows without id go."""
-    is_newer, is_deletion = scd.source_is_newer("datetime_updated"), F.col("source.is_deleted")
+    is_newer, is_deletion = source_is_newer("datetime_updated"), F.col("source.is_deleted")
     values = from_source("customer_id", *ATTRIBUTES, "datetime_updated")
     return merge_into(
         table,
@@ -89,7 +93,8 @@ def fold_in_late_changes(lake: Lakehouse, changes: DataFrame) -> Table:
     """
     table = dimension_table(lake)
     dimension = table.read()
-    placed, unplaced = screen(dimension, {"missing_id": F.isnull("customer_id"), "missing_start": F.isnull("valid_from")})
+    faults = {"missing_id": F.isnull("customer_id"), "missing_start": F.isnull("valid_from")}
+    placed, unplaced = screen(dimension, faults)
     described = ["customer_id", *ATTRIBUTES, "datetime_updated"]
     events = placed.select(*described, "valid_from", F.lit(False).alias("is_deleted")).unionByName(
         changes.select(*described, F.col("datetime_updated").alias("valid_from"), "is_deleted", "change_id"),
@@ -125,6 +130,6 @@ def replay_changes(lake: Lakehouse, changes: DataFrame, through: date | None = N
     last_day = pending.agg(F.max(day)).first()[0]
     if last_day is not None:
         daily = latest_per_key(pending, [*CUSTOMER.keys, "arrival_date"], CHANGE_ORDER)
-        replayed = scd.replay_batches(table.read(), daily, CUSTOMER, "arrival_date", "is_deleted")
+        replayed = replay_batches(table.read(), daily, CUSTOMER, "arrival_date", "is_deleted")
         table.rewrite(replayed, {_APPLIED_THROUGH: last_day.isoformat()})
     return table

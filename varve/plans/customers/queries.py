@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.operators import history, scd
+from varve.operators import full_extracts, history, scd
 from varve.plans import RUN_TIME
 from varve.plans.customers import jobs
 from varve.plans.customers.jobs import ATTRIBUTES, CUSTOMER
@@ -56,7 +56,7 @@ def changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the extract would do to each customer. Nothing is written."""
-    return scd.preview_snapshot_merge(_dimension(spark, data_dir), _snapshot(spark, data_dir), CUSTOMER)
+    return full_extracts.preview_merge(_dimension(spark, data_dir), _snapshot(spark, data_dir), CUSTOMER)
 
 
 def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,29 +3,35 @@
 They return the stored rows with the ``merge_action`` that the load took on each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varve.operators import scd
-from varve.operators.merge import Delete, Insert, Update, merge
+from varve.operators.dimension import Dimension
+from varve.operators.merge import ACTION, KEPT, Delete, Insert, Update, merge
+from varve.storage.scratch import materialize
 from varve.storage.table import Table
 
-_LOAD_BY_TYPE = {1: scd.overwrite_in_place, 2: scd.load_latest_versions, 3: scd.keep_previous_value}
-
 
 def load_dimension(
-    table: Table, source: DataFrame, spec: scd.Dimension, dimension_type: int, **options: object
+    table: Table, source: DataFrame, spec: Dimension, dimension_type: int, **options: object
 ) -> DataFrame:
     """Load a dimension of type 1, 2 or 3 from staged rows.
 
-    Type 2 needs the option ``as_of``. Type 3 needs the names of the ``attribute``, of the column for
+    Type 2 takes the option ``as_of``. Type 3 needs the names of the ``attribute``, of the column for
     its ``previous`` value and of the one for the date it ``changed_on``.
     """
-    if dimension_type not in _LOAD_BY_TYPE:
-        raise ValueError(f"the dimension types are 1, 2 and 3, not {dimension_type!r}")
-    return table.rewrite(_LOAD_BY_TYPE[dimension_type](table.read(), source, spec, **options))
+    match dimension_type:
+        case 1:
+            return table.rewrite(scd.overwrite_in_place(table.read(), source, spec, **options))
+        case 2:
+            return add_versions(table, scd.due_versions(source, table.read(), spec), spec, **options)
+        case 3:
+            return table.rewrite(scd.keep_previous_value(table.read(), source, spec, **options))
+    raise ValueError(f"the dimension types are 1, 2 and 3, not {dimension_type!r}")
 
 
 def load_history_between(
@@ -42,13 +48,25 @@ def load_history_between(
     ``effective_date`` and ``expiry_date``.
     """
     source, target = Table(spark, source_name).require(), Table(spark, target_name).require()
-    spec = scd.Dimension(keys, "created_at", "effective_date", "expiry_date", surrogate_key=surrogate_key)
+    spec = Dimension(keys, "created_at", "effective_date", "expiry_date", surrogate_key=surrogate_key)
     return load_dimension(target, source.read(), spec, 2, as_of=run_date)
 
 
-def expire_in_table(table: Table, hits: DataFrame, spec: scd.Dimension, as_of: date | datetime) -> DataFrame:
+def add_versions(
+    table: Table, changes: DataFrame, spec: Dimension, as_of: date | datetime | None = None
+) -> DataFrame:
+    """Make each change, one per key, its key's current row from ``as_of`` or from its own time.
+
+    The changes are stored first. They are then computed once, and while they are few Spark
+    broadcasts them instead of shuffling the dimension.
+    """
+    stored_changes = materialize(changes)
+    return _rewrite_current(table, spec, lambda rows: scd.expire_and_insert(rows, stored_changes, spec, as_of))
+
+
+def expire_in_table(table: Table, hits: DataFrame, spec: Dimension, as_of: date | datetime) -> DataFrame:
     """Close the stored current rows whose key occurs in ``hits``."""
-    return table.rewrite(scd.expire_keys(table.read(), hits, spec, as_of))
+    return _rewrite_current(table, spec, lambda rows: scd.expire_keys(rows, hits, spec, as_of))
 
 
 def merge_into(
@@ -61,3 +79,10 @@ def merge_into(
 ) -> DataFrame:
     """Merge a source into a stored table by ordered, conditional clauses."""
     return table.rewrite(merge(table.read(), source, keys, matched, source_only, target_only))
+
+
+def _rewrite_current(table: Table, spec: Dimension, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Change only the current rows. The closed ones, most of a history, are neither joined nor shuffled."""
+    dimension, is_current = table.read(), F.col(spec.is_current).eqNullSafe(True)
+    closed = dimension.where(~is_current).withColumn(ACTION, F.lit(KEPT))
+    return table.rewrite(change(dimension.where(is_current)), carried=closed)

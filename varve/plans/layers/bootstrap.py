@@ -3,20 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators.checks import length_faults, screen
+from varve.sources.datasets import COLUMNS
 from varve.storage.lakehouse import GOLD, SILVER, Lakehouse
 from varve.storage.table import Table
 
-DIM_COMPANY_COLUMNS = """
-    company_key bigint, company_symbol string,
-    company_shortname string, company_fullname string, company_display string,
-    industry_key int, business_description string, exchange_key int, location_key int,
-    previous_name string, name_change_date date,
-    phone string, fax_number string, website string, ipo_date date,
-    country_key int, currency_key string,
-    created_at timestamp, updated_at timestamp,
-    is_current boolean, effective_date date, expiry_date date
-"""
-
+DIM_COMPANY_COLUMNS = COLUMNS["dim_company"]
 DIM_CURRENCY_COLUMNS = """
     currency_key varchar(10), currency_name varchar(30), currency_iso_code varchar(10),
     created_at timestamp, updated_at timestamp,
@@ -50,6 +41,6 @@ def load_first_rows(lake: Lakehouse, companies: DataFrame, currencies: DataFrame
     if dim_company(lake).read().isEmpty():
         dim_company(lake).append(companies)
     if dim_currency(lake).read().isEmpty():
-        fitting, too_long = screen(currencies, length_faults(dim_currency(lake).layout().max_lengths))
+        fitting, too_long = screen(currencies, length_faults(dim_currency(lake).max_lengths()))
         lake.table(SILVER, "dim_currency_rejects").replace(too_long)
         dim_currency(lake).append(fitting)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.variants import as_finite_number, as_integer, as_number, as_text, member
+from varve.functions.variants import as_finite_number, as_integer, as_number, as_text
 from varve.operators.checks import first_match
 from varve.sources.records import RECORD, parse_records
 
@@ -41,17 +41,17 @@ def distinct_records(responses: DataFrame) -> DataFrame:
 def profile_field(name: str) -> Column:
     """One of ``PROFILE_FIELDS``, read from ``record``."""
     key, read = PROFILE_FIELDS[name]
-    return read(member(F.col(RECORD), key)).alias(name)
+    return read(F.col(RECORD)[key]).alias(name)
 
 
 def is_empty_object() -> Column:
-    """True if the payload is an object without members."""
-    return F.col("payload").rlike(r"\A\s*+\{\s*+\}\s*+\z")
+    """True if the record has no members."""
+    return F.size(RECORD) == 0
 
 
 def lacks_market_cap() -> Column:
     """True if the record's market cap is absent, null or the number zero. Any text passes."""
-    value = member(F.col(RECORD), "marketCap")
+    value = F.col(RECORD)["marketCap"]
     return value.isNull() | F.is_variant_null(value) | as_number(value).eqNullSafe(0)
 
 

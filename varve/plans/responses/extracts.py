@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from varve.functions.numbers import finite
 from varve.functions.times import utc_midnight
-from varve.functions.variants import members
 from varve.operators.cleaning import convert_values
 from varve.operators.dedupe import earliest_per_key, first_rows_per_key
 from varve.operators.joins import lookup
+from varve.operators.metrics import RowCounter
 from varve.plans.layers.loading import BY_INGEST_DATE, land_and_load, stamp_ingestion
 from varve.plans.listings.symbols import INDEX_FEED, KEPT, is_preferred_share, requested_symbol, screen_verdict
 from varve.plans.responses.answers import PROFILE_FIELDS, lacks_market_cap, profile_field, with_records
 from varve.sources.records import RECORD, explode_members, parse_records
 from varve.storage.lakehouse import BRONZE, Lakehouse
-from varve.storage.scratch import RowCounter, materialize
+from varve.storage.scratch import materialize
 from varve.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ def _deciding_answers(feed: Feed, responses: DataFrame) -> DataFrame:
     )
     tries = with_records(first_rows_per_key(logged, _REQUEST, in_turn, feed.tries))
     # The symbol is part of every profile, whether or not the answer repeats it.
-    keys = F.array_union(F.map_keys(members(F.col(RECORD))), F.lit(["symbol"]))
+    keys = F.array_union(F.map_keys(RECORD), F.lit(["symbol"]))
     answers = tries.where(F.col(RECORD).isNotNull()).select(
         *_REQUEST,
         *in_turn,

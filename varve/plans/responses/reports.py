@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.errors import MissingColumnsError
-from varve.functions.variants import json_type, members
+from varve.functions.variants import json_type
 from varve.operators.checks import as_names
 from varve.operators.cleaning import convert_values
 from varve.operators.joins import lookup
@@ -21,9 +21,7 @@ def check_load_columns(responses: DataFrame, required: str | Sequence[str]) -> D
     """Per load: its ``column_count``, the required keys that it lacks, and whether it ``passed``."""
     names = as_names(required)
     key = F.col("key_name")
-    keys = with_records(responses).select(
-        *LOAD, F.explode_outer(F.map_keys(members(F.col(RECORD)))).alias("key_name")
-    )
+    keys = with_records(responses).select(*LOAD, F.explode_outer(F.map_keys(RECORD)).alias("key_name"))
     missing = F.array_except(F.lit(names), F.collect_set(F.when(key.isin(names), key)))
     return (
         keys.distinct()
@@ -47,9 +45,7 @@ def require_load_columns(responses: DataFrame, required: str | Sequence[str]) ->
 def key_union(responses: DataFrame) -> DataFrame:
     """Per feed and payload key: how many records have it, fill it and lack it, and when it was seen."""
     # Each record, even an empty one, has one first row here, so the same pass counts the records.
-    entries = distinct_records(responses).select(
-        *LOAD, F.posexplode_outer(members(F.col(RECORD))).alias("position", "key_name", "value")
-    )
+    entries = distinct_records(responses).select(*LOAD, F.posexplode_outer(RECORD).alias("position", "key_name", "value"))
     per_key = materialize(
         entries.groupBy("feed", "key_name").agg(
             F.count("*").alias("present_count"),
@@ -80,9 +76,7 @@ def cleaned_values(responses: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The keys that were ``added``, ``removed`` or ``retyped`` since their feed's previous load."""
-    entries = valid_records(responses).select(
-        *LOAD, F.explode_outer(members(F.col(RECORD))).alias("key_name", "value")
-    )
+    entries = valid_records(responses).select(*LOAD, F.explode_outer(RECORD).alias("key_name", "value"))
     types = F.array_sort(F.array_remove(F.collect_list("json_type"), "null"))
     # A load of empty objects leaves a row without a key, and so still counts as a load.
     loads = materialize(

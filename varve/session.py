@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Unlike the INT96 default, this type has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One load compiles more classes than the default cache holds, and a stream needs them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a copy of the session, which would otherwise compile everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

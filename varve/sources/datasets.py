@@ -1,6 +1,72 @@
-"""The input datasets: a folder with one Parquet file, or folder of files, per name."""
+"""The input datasets: a folder with one Parquet file, or folder of files, per name.
+
+Their columns are declared here, so a read needs no job to infer them. Timestamps are instants. Any
+dataset may repeat whole rows, and any column that doesn't identify or date a row may be null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from varve.operators.checks import require_columns
+
+_COMPANY_NAMES = """
+    company_key bigint, company_symbol string,
+    company_shortname string, company_fullname string, company_display string,
+    industry_key int, business_description string, exchange_key int, location_key int
+"""
+_COMPANY_DETAILS = """
+    phone string, fax_number string, website string, ipo_date date,
+    country_key int, currency_key string, created_at timestamp, updated_at timestamp
+"""
+_CUSTOMER = "customer_id bigint, email string, first_name string, datetime_updated timestamp"
+
+COLUMNS = {
+    # The lines of each feed's daily list of securities; line_id ascends in list order.
+    "symbol_lists": """
+        line_id bigint, feed string, list_date date, symbol string, security_name string,
+        market_cap double, volume bigint, sector string, industry string
+    """,
+    # The log of the profile service: one row per request, with an error or a JSON payload.
+    "profile_responses": """
+        response_id bigint, feed string, run_date date, symbol string, fetched_at timestamp,
+        error_text string, payload string
+    """,
+    # The company profiles loaded so far, normally one per feed, symbol and day.
+    "bronze_profiles": """
+        record_id bigint, feed string, symbol string, short_name string, long_name string, display_name string,
+        exchange_code string, sector string, industry string, business_summary string,
+        city string, country string, currency string, phone string, fax string, website string,
+        first_trade_date date, employees int, total_revenue bigint, market_cap bigint, trailing_pe double,
+        ingested_time timestamp
+    """,
+    # The country deliveries as they came: the Latin-1 bytes of each CSV line, numbered from 1.
+    "country_csv_lines": "file_id bigint, line_no int, received_at timestamp, raw_line binary",
+    # The country deliveries loaded so far.
+    "bronze_countries": """
+        iso2 string, iso3 string, iso_num int, country string, country_common string, ingested_time timestamp
+    """,
+    # The currency deliveries as they came: per file, a JSON object from code to attributes.
+    "currency_files": "file_id bigint, received_at timestamp, json_text string",
+    # The type 2 currency dimension before a load.
+    "dim_currency": """
+        currency_key string, currency_name string, currency_iso_code string,
+        created_at timestamp, updated_at timestamp,
+        is_current boolean, effective_date timestamp, expiry_date timestamp
+    """,
+    # Staged company versions that wait to enter the dimension.
+    "company_updates": f"{_COMPANY_NAMES}, {_COMPANY_DETAILS}",
+    # The type 2 company dimension before a load.
+    "dim_company": f"""
+        {_COMPANY_NAMES}, previous_name string, name_change_date date, {_COMPANY_DETAILS},
+        is_current boolean, effective_date date, expiry_date date
+    """,
+    # A full extract of the source's customers; deleted ones are absent.
+    "customer_snapshot": _CUSTOMER,
+    # The source's change feed. Changes may arrive late or twice.
+    "customer_changes": f"change_id bigint, {_CUSTOMER}, is_deleted boolean, arrived_at timestamp",
+    # The type 2 customer dimension before a load.
+    "dim_customer": f"{_CUSTOMER}, valid_from timestamp, valid_to timestamp, is_current boolean, is_active boolean",
+}
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -9,5 +75,15 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a dataset."""
-    return spark.read.parquet(dataset_path(data_dir, name))
+    """All rows of a dataset in the data folder."""
+    return read_as(spark, dataset_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at any path, with the columns of the named dataset."""
+    return spark.read.schema(COLUMNS[name]).parquet(path)
+
+
+def check_dataset(spark: SparkSession, path: str, name: str) -> None:
+    """Raise ``MissingColumnsError`` if the files lack declared columns, which would read as null."""
+    require_columns(spark.read.parquet(path).columns, StructType.fromDDL(COLUMNS[name]).names, path)

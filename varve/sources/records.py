@@ -1,13 +1,12 @@
 """JSON objects whose keys aren't known in advance.
 
-They are parsed into variants, which, unlike structs or maps of text, keep keys that differ only in
-case apart and still know whether a number came in quotes.
+They become maps from key to variant. Unlike structs or maps of text, these keep keys that differ
+only in case apart and still know whether a number came in quotes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.variants import members
 from varve.operators.checks import Screened, screen
 
 RECORD = "record"
@@ -16,22 +15,25 @@ RECORD = "record"
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
-def parse_records(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the text as the variant ``record``, null unless the whole text is one valid JSON object."""
+def parse_records(rows: DataFrame, text: Column, value_type: str = "variant") -> DataFrame:
+    """Add the text as the map ``record``, null unless the whole text is one valid JSON object.
+
+    Members that aren't of ``value_type`` are null.
+    """
     rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     # Spark's parser stops after the first value and ignores the rest. Inside an array it must read
     # on to the next element, which the text can't forge because it is the text's own hash.
     seal = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = _computed_once(rows, "_framed", F.when(text.rlike(r"\A\s*+\{"), F.try_parse_json(framed)))
+    parsed = _computed_once(rows, "_framed", F.try_parse_json(framed))
     is_whole = F.try_variant_get("_framed", "$[1]", "bigint") == seal
-    record = F.when(is_whole, F.try_variant_get("_framed", "$[0]", "variant"))
+    record = F.when(is_whole, F.try_variant_get("_framed", "$[0]", f"map<string, {value_type}>"))
     return _computed_once(parsed, RECORD, record).drop("_framed")
 
 
 def explode_members(records: DataFrame) -> DataFrame:
     """Replace ``record`` by one row per top-level member, with ``key_name`` and ``value``."""
-    return records.select("*", F.explode(members(F.col(RECORD))).alias("key_name", "value")).drop(RECORD)
+    return records.select("*", F.explode(RECORD).alias("key_name", "value")).drop(RECORD)
 
 
 def read_keyed_objects(documents: DataFrame, text: str, key: str) -> Screened:
@@ -39,24 +41,15 @@ def read_keyed_objects(documents: DataFrame, text: str, key: str) -> Screened:
 
     ``attributes`` maps names to variants. A document of any other form is rejected whole.
     """
-    entries = F.col("_entries")
-    parsed = _computed_once(
-        parse_records(documents, F.col(text)),
-        "_entries",
-        F.col(RECORD).try_cast("map<string, map<string, variant>>"),
-    )
     accepted, rejected = screen(
-        parsed,
+        parse_records(documents, F.col(text), value_type="map<string, variant>"),
         {
-            "not_a_json_object": entries.isNull(),
-            "member_not_an_object": F.exists(F.map_values(entries), lambda value: value.isNull()),
+            "not_a_json_object": F.isnull(RECORD),
+            "member_not_an_object": F.exists(F.map_values(RECORD), F.isnull),
         },
     )
     others = [name for name in documents.columns if name != text]
-    return Screened(
-        accepted.select(*others, F.explode(entries).alias(key, "attributes")),
-        rejected.drop(RECORD, "_entries"),
-    )
+    return Screened(accepted.select(*others, F.explode(RECORD).alias(key, "attributes")), rejected.drop(RECORD))
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -43,10 +45,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away with the application. An existing path is refused."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Make a new folder that goes away with the application, and return a way to remove it sooner.
+
+    An existing path is refused, so nothing but the new folder can ever be removed.
+    """
     system, located = _locate(spark, path)
     if system.exists(located):
         raise FileExistsError(path)
     system.mkdirs(located)
     system.deleteOnExit(located)
+    return lambda: system.delete(located, True) and system.cancelDeleteOnExit(located)

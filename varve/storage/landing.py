@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from varve.functions.text import quoted
+from varve.operators.metrics import observed
 from varve.storage import files
 from varve.storage.table import group_for_writing
 
@@ -71,7 +72,7 @@ class LandingFolder:
             .options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[self.file_format])
             .save(self.path, self.file_format, "overwrite")
         )
-        return sorted(landed.get.get("names", []))
+        return sorted(observed(landed, "names", []))
 
     def names(self) -> list[str]:
         """The names of all landed files."""

@@ -4,14 +4,19 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from varve.operators.metrics import RowCounter
 from varve.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may go without."""
@@ -25,12 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A fresh folder in the shared one, removed when the application ends."""
+    """A fresh folder in the shared one. It goes when the enclosing ``scope`` or the application ends."""
     folder = f"{shared_folder(spark)}/varve-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    remove = files.make_temporary_folder(spark, folder)
+    if (removals := _removals.get()) is not None:
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block at its end, so that a stream doesn't pile them up."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them from storage.
 
@@ -43,18 +58,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-class RowCounter:
-    """Counts the rows that pass a point of a plan while an action runs, without a job of its own."""
-
-    def __init__(self) -> None:
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
-        """The same rows; those that meet ``condition`` (by default all) get counted."""
-        count = F.count("*") if condition is None else F.count_if(condition)
-        return rows.observe(self._observation, count.alias("rows"))
-
-    @property
-    def count(self) -> int:
-        """The count. Waits until an action on the watched rows has finished."""
-        return self._observation.get.get("rows", 0)
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows that meet the condition, counted in the same job."""
+    counter = RowCounter()
+    stored = materialize(counter.watch(rows, condition))
+    return stored, counter.count

@@ -33,6 +33,8 @@ _POSITIONS_PROPERTY = "varve.partition_positions"
 _REGISTERED_PROPERTY = "varve.registered"
 # Rewritten versions lie beside the folder that the table was created in, under this suffix.
 _VERSION_SUFFIX = r"\.v([0-9]+)"
+# Spark reads a varchar(n) column as a string and notes the declared type in this field metadata.
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 
 def group_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -52,7 +54,6 @@ class Layout:
 
     columns: list[str]
     partition_by: list[str]
-    max_lengths: dict[str, int]
     location: str
     properties: dict[str, str]
 
@@ -100,19 +101,19 @@ class Table:
         [(text,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
         described = json.loads(text)
         properties = described.get("table_properties", {})
-        types = {column["name"]: column["type"] for column in described["columns"]}
-        columns, partition_by = list(types), described.get("partition_columns", [])
+        columns = [column["name"] for column in described["columns"]]
+        partition_by = described.get("partition_columns", [])
         positions = json.loads(properties.get(_POSITIONS_PROPERTY, "[]"))
         for position, name in sorted(zip(positions, partition_by)):
             columns.remove(name)
             columns.insert(position, name)
-        return Layout(
-            columns=columns,
-            partition_by=partition_by,
-            max_lengths={name: kind["length"] for name, kind in types.items() if "length" in kind},
-            location=described["location"],
-            properties=properties,
-        )
+        return Layout(columns, partition_by, described["location"], properties)
+
+    def max_lengths(self) -> dict[str, int]:
+        """How many characters each column with a declared length can hold."""
+        schema = self.spark.table(self.require().name).schema
+        declared = {field.name: re.search(r"\d+", field.metadata.get(_DECLARED_TYPE, "")) for field in schema}
+        return {name: int(length[0]) for name, length in declared.items() if length}
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in declared order."""
@@ -193,13 +194,18 @@ class Table:
         """
         return self._insert(rows, self.create(rows.schema).layout(), overwrite="static")
 
-    def rewrite(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> DataFrame:
+    def rewrite(
+        self, rows: DataFrame, properties: Mapping[str, str] | None = None, carried: DataFrame | None = None
+    ) -> DataFrame:
         """Replace the content by rows that may be computed from it, all or nothing.
 
         The new version is written to a folder of its own and takes over the table's name, along
         with ``properties``, only when it is complete. So the rows see the old version throughout,
         and a failure leaves it in place. Its files stay; see ``superseded_folders``.
 
+        ``carried`` are further rows that come straight from the table. Being grouped by partition
+        already, they are copied without a shuffle.
+
         Returns the rows as stored. Columns that the table doesn't declare, such as a merge's
         actions, are kept in that result but don't become part of the table.
         """
@@ -207,10 +213,11 @@ class Table:
         require_columns(rows.columns, layout.columns, f"the load of {self.name}")
         home = self._first_folder(layout)
         folder = f"{home}.v{max(self._versions(home), default=0) + 1}"
-        rows = _fit(rows, self.spark.table(self.name).schema, layout.max_lengths)
-        group_for_writing(rows, layout.partition_by).write.parquet(
-            folder, partitionBy=layout.partition_by
-        )
+        rows = _fit(rows, self.spark.table(self.name).schema, self.max_lengths())
+        rows = group_for_writing(rows, layout.partition_by)
+        if carried is not None:
+            rows = rows.unionByName(carried)
+        rows.write.parquet(folder, partitionBy=layout.partition_by)
         self._switch_to(folder, layout, properties or {})
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         return stored.selectExpr(*map(quoted, rows.columns))

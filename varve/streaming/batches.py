@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from varve.operators.joins import lookup
+from varve.storage import scratch
 from varve.storage.table import Table
 
 BUCKET = "key_bucket"
@@ -19,7 +20,8 @@ def for_each_batch(stream: DataFrame, progress: str, apply: Callable[[DataFrame]
     def apply_cached(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
         try:
-            apply(batch)
+            with scratch.scope():
+                apply(batch)
         finally:
             batch.unpersist()
 

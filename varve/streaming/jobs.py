@@ -14,6 +14,7 @@ from varve.plans.listings.symbols import requested_symbol
 from varve.plans.responses.answers import is_empty_object, profile_field, with_records
 from varve.sources.records import RECORD
 from varve.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
+from varve.storage.scratch import materialize
 from varve.storage.table import Table
 from varve.streaming.batches import (
     BUCKET,
@@ -111,7 +112,7 @@ def customer_history(lake: Lakehouse, changes: DataFrame, buckets: int | None =
     )
 
     def apply(batch: DataFrame) -> None:
-        update_keys(table, batch, CUSTOMER.keys, lambda rows: chain_events(rows, CUSTOMER, ["change_id"]))
+        update_keys(table, batch, CUSTOMER.keys, lambda rows: chain_events(materialize(rows), CUSTOMER, ["change_id"]))
 
     create_bucketed(table, f"{events.schema.toDDL()}, valid_to timestamp, is_current boolean", buckets)
     return for_each_batch(events, lake.stream_progress("customer_history"), apply)
