@@ -15,11 +15,16 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def is_decimal_text(text: Column) -> Column:
+    """True for signed ASCII digits with optional fraction and exponent, between optional spaces."""
+    return text.rlike(_DECIMAL_NUMBER)
+
+
 def decimal_number(text: Column) -> Column:
-    """A double from signed decimal text with optional fraction and exponent, else null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    """A double from decimal text, else null."""
+    return F.when(is_decimal_text(text), text.try_cast("double"))
 
 
 def numeric_code(text: Column) -> Column:
     """An int from one to nine digits, else null. Spreadsheets add ``.0``, which is accepted."""
-    return F.regexp_extract(text, r"\A([0-9]{1,9})(?:\.0)?\z", 1).try_cast("int")
+    return F.when(text.rlike(r"\A[0-9]{1,9}(?:\.0)?\z"), F.substring_index(text, ".", 1).try_cast("int"))

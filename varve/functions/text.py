@@ -1,4 +1,4 @@
-"""Text clean-up for symbols and delivered fields."""
+"""Text clean-up for symbols and delivered fields, and quoting for SQL."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def trim_white_space(text: Column) -> Column:
     """Strip Unicode white space from both ends; Spark's ``trim`` strips only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

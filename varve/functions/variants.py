@@ -22,9 +22,14 @@ def as_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
+def is_integer(value: Column) -> Column:
+    """True for a number written without fraction or exponent."""
+    return F.schema_of_variant(value) == "BIGINT"
+
+
 def as_integer(value: Column) -> Column:
     """A number written without fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(is_integer(value), value.try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
@@ -34,4 +39,4 @@ def as_number(value: Column) -> Column:
 
 def as_finite_number(value: Column) -> Column:
     """A finite number, also when it came in quotes, else null."""
-    return finite(decimal_number(as_text(value)))
+    return finite(F.coalesce(as_number(value), decimal_number(as_text(value))))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.operators.dimension import DEACTIVATED, Dimension, close_versions, key_states, version_columns
-from varve.operators.joins import lookup
+from varve.operators.joins import salted_lookup
 from varve.operators.merge import ACTION
 from varve.storage.scratch import materialize
 
@@ -26,7 +26,7 @@ def replay_batches(
         F.collect_list(F.when(~deleted, time)).alias("_starts"), F.bool_or(deleted).alias("_deleted")
     )
     replaced_at = F.when(F.col(spec.is_current), F.array_min(F.filter("_starts", lambda start: start > time)))
-    affected = lookup(dimension, effects, spec.keys).withColumn("_end", replaced_at)
+    affected = salted_lookup(dimension, effects, spec.keys).withColumn("_end", replaced_at)
     stored = close_versions(affected, spec, F.col("_end").isNotNull(), F.col("_end")).withColumns(
         {
             spec.is_active: F.when(F.col("_deleted"), False).otherwise(F.col(spec.is_active)),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.dimension import DEACTIVATED, EXPIRED, Dimension, open_versions, version_columns
-from varve.operators.joins import lookup, without_members
+from varve.operators.joins import lookup, salted_lookup, without_members
 from varve.operators.merge import ACTION, KEPT
 from varve.storage.scratch import materialize_counting
 
@@ -84,7 +84,7 @@ def merge_extract(
         .when(outdated, F.array(closed, successor))
         .otherwise(F.array(stored))
     )
-    merged = lookup(dimension, entries, spec.keys).select(F.inline(outcome))
+    merged = salted_lookup(dimension, entries, spec.keys).select(F.inline(outcome))
 
     arrivals = without_members(source, dimension, spec.keys).unionByName(extract.keyless.drop("reason"))
     return merged.unionByName(open_versions(arrivals, dimension, spec, F.col(spec.changed_at)))
@@ -96,8 +96,9 @@ def content_changes(source: DataFrame, dimension: DataFrame, spec: Dimension, tr
     incoming = source.select(
         *spec.keys, F.col(spec.changed_at).alias("_source_time"), F.struct(*tracked).alias("_source_content")
     )
+    current = dimension.where(spec.is_current).select(*spec.keys, spec.changed_at, *tracked)
     outdated = (
-        lookup(dimension.where(spec.is_current), incoming, spec.keys, "inner")
+        salted_lookup(current, incoming, spec.keys, "inner")
         .where((F.col(spec.changed_at) < F.col("_source_time")) & (F.struct(*tracked) != F.col("_source_content")))
         .select(*spec.keys, F.lit(True).alias("_outdated"))
     )
@@ -107,7 +108,7 @@ def content_changes(source: DataFrame, dimension: DataFrame, spec: Dimension, tr
         .agg(F.bool_or("_outdated").alias("_outdated"))
         .where(~F.col("_outdated"))
     )
-    return lookup(source, up_to_date, spec.keys, "left_anti")
+    return source.join(up_to_date, list(spec.keys), "left_anti")
 
 
 def preview_merge(dimension: DataFrame, rows: DataFrame, spec: Dimension) -> DataFrame:

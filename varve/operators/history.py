@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from varve.operators.checks import all_filled
 from varve.operators.dedupe import latest_per_key
 from varve.operators.dimension import Dimension
-from varve.operators.joins import lookup
+from varve.operators.joins import lookup, salted_lookup
 from varve.operators.windows import Last, Next, OrderedGroups, Previous, RunningCount
 
 
@@ -22,17 +22,17 @@ def holds_at(spec: Dimension, moment: Column) -> Column:
     return (F.col(spec.valid_from) <= moment) & (end.isNull() | (end > moment))
 
 
-def history_from_loads(
-    loads: DataFrame, keys: Sequence[str], loaded_at: str, content: Sequence[str]
-) -> DataFrame:
+def history_from_loads(loads: DataFrame, keys: Sequence[str], loaded_at: str, content: Sequence[str]) -> DataFrame:
     """Turn repeated full loads into numbered versions that start whenever the content changes.
 
     Of conflicting rows in one load the greatest content counts. Absence from a load ends nothing.
     """
-    keyed = loads.where(all_filled(keys))
-    observed = keyed.groupBy(*keys, loaded_at).agg(F.max(F.struct(*content)).alias("_content"))
+
+    def one_per_load(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, loaded_at).agg(F.max(F.struct(*content)).alias("_content"))
+
     versions = (
-        OrderedGroups.of(observed, keys, [loaded_at], sample_from=keyed)
+        OrderedGroups.of(loads.where(all_filled(keys)), keys, [loaded_at], one_per_load)
         .with_columns(_before=Previous(F.col("_content")))
         .where(~F.col("_content").eqNullSafe(F.col("_before")))
         .with_columns(version_no=RunningCount(), valid_to=Next(F.col(loaded_at)))
@@ -56,49 +56,58 @@ def chain_events(
     Of events at the same time, the greatest in ``precedence`` survives. Given ``is_deleted``, the
     rows of a key whose last event is a deletion are marked inactive.
     """
-    survivors = latest_per_key(events, [*spec.keys, spec.valid_from], precedence)
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*spec.keys, spec.valid_from], precedence)
+
     functions = {spec.valid_to: Next(F.col(spec.valid_from))}
     if is_deleted is not None:
         functions[spec.is_active] = Last(~F.col(is_deleted))
-    groups = OrderedGroups.of(survivors, spec.keys, [spec.valid_from], sample_from=events)
-    chained = groups.with_columns(**functions).rows()
+    chained = OrderedGroups.of(events, spec.keys, [spec.valid_from], survivors).with_columns(**functions).rows()
     return chained.withColumn(spec.is_current, F.col(spec.valid_to).isNull())
 
 
 def collapse_versions(dimension: DataFrame, spec: Dimension, tracked: Sequence[str]) -> DataFrame:
     """Join back-to-back versions with equal tracked values; gaps and overlaps keep them apart.
 
-    Returns one row per run, with its ``version_no`` and its number of ``merged_versions``.
+    Returns one row per run, with its ``version_no`` and its number of distinct ``merged_versions``.
     """
     placed = dimension.where(all_filled([*spec.keys, spec.valid_from]))
-    versions = placed.select(*spec.keys, *tracked, spec.valid_from, spec.valid_to).distinct()
+    versions = placed.select(*spec.keys, *tracked, spec.valid_from, spec.valid_to)
     nulls_last = [part for name in (spec.valid_to, *tracked) for part in (F.isnull(name), F.col(name))]
     order = [F.col(spec.valid_from), *nulls_last]
 
     def edge(time: str) -> Column:
         return F.struct(F.col(time).alias("_time"), *tracked)
 
-    runs = (
-        OrderedGroups.of(versions, spec.keys, order, sample_from=placed)
+    starts_run = ~edge(spec.valid_from).eqNullSafe(F.col("_before"))
+    return (
+        OrderedGroups.of(versions, spec.keys, order)
         .with_columns(_before=Previous(edge(spec.valid_to)))
-        .with_columns(version_no=RunningCount(~edge(spec.valid_from).eqNullSafe(F.col("_before"))))
-        .rows()
-    )
-    return runs.groupBy(*spec.keys, "version_no", *tracked).agg(
-        F.min(spec.valid_from).alias(spec.valid_from),
-        F.max_by(spec.valid_to, F.struct(*order)).alias(spec.valid_to),
-        F.count("*").alias("merged_versions"),
+        .with_columns(version_no=RunningCount(starts_run), _position=RunningCount())
+        .aggregate(
+            ["version_no", *tracked],
+            F.min(spec.valid_from).alias(spec.valid_from),
+            F.max_by(spec.valid_to, "_position").alias(spec.valid_to),
+            F.count("*").alias("merged_versions"),
+        )
     )
 
 
 def audit_history(dimension: DataFrame, spec: Dimension) -> DataFrame:
-    """One row per complete key and ``problem`` of its history, with the ``row_count`` that has it."""
-    keyed = dimension.where(all_filled(spec.keys))
+    """One row per complete key and ``problem`` of its history, with the ``row_count`` that has it.
+
+    A key should have exactly one current row, and each of its versions should have a start of its
+    own and end exactly where the next one starts.
+    """
     start, end, is_current = F.col(spec.valid_from), F.col(spec.valid_to), F.col(spec.is_current)
-    placed = keyed.where(start.isNotNull())
-    starts = placed.groupBy(*spec.keys, spec.valid_from).agg(F.count("*").alias("_rows_at_start"))
-    linked_starts = (
-        OrderedGroups.of(starts, spec.keys, [spec.valid_from], sample_from=placed)
+    keyed = dimension.where(spec.has_key()).select(*spec.keys, start, end, is_current)
+
+    def count_per_start(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*spec.keys, start).agg(F.count("*").alias("_rows_at_start"))
+
+    starts = (
+        OrderedGroups.of(keyed.where(start.isNotNull()), spec.keys, [start], count_per_start)
         .with_columns(_next_start=Next(start))
         .rows()
     )
@@ -115,7 +124,7 @@ def audit_history(dimension: DataFrame, spec: Dimension) -> DataFrame:
         "gap": F.count_if(end < next_start),
     }
     return (
-        lookup(keyed, linked_starts, [*spec.keys, spec.valid_from])
+        lookup(keyed, starts, [*spec.keys, spec.valid_from])
         .groupBy(*spec.keys)
         .agg(*(count.alias(name) for name, count in problems.items()))
         .unpivot(list(spec.keys), list(problems), "problem", "row_count")
@@ -132,7 +141,7 @@ def versions_as_of(
     ``columns``.
     """
     instants = F.array(*map(F.lit, sorted(set(moments))))
-    held = dimension.where(all_filled(spec.keys)).withColumn(
+    held = dimension.where(spec.has_key()).withColumn(
         "as_of", F.explode(F.filter(instants, lambda moment: holds_at(spec, moment)))
     )
     chosen = held.groupBy("as_of", *spec.keys).agg(
@@ -150,18 +159,18 @@ def attach_versions(facts: DataFrame, dimension: DataFrame, spec: Dimension, day
     of which the calendar allows only so many, and the answer for each day is joined back.
     """
     days = facts.groupBy(*spec.keys).agg(F.collect_set(day).alias("_days"))
-    candidates = lookup(dimension, days, spec.keys, "inner").withColumn(
-        day, F.explode(F.filter("_days", lambda moment: holds_at(spec, moment)))
+    versions = dimension.select(*spec.keys, spec.surrogate_key, spec.valid_from, spec.valid_to)
+    candidates = (
+        salted_lookup(versions, days, spec.keys, "inner")
+        .withColumn(day, F.explode("_days"))
+        .where(holds_at(spec, F.col(day)))
+        .groupBy(*spec.keys, day, spec.surrogate_key)
+        .agg(F.max(spec.valid_from).alias(spec.valid_from))
     )
-    answers = (
-        candidates.groupBy(*spec.keys, day)
-        .agg(
-            F.max(F.struct(spec.valid_from, spec.surrogate_key)).alias("_version"),
-            F.count_distinct(spec.surrogate_key).alias("candidate_count"),
-        )
-        .select(
-            *spec.keys, day, f"_version.{spec.surrogate_key}", f"_version.{spec.valid_from}", "candidate_count"
-        )
+    chosen = F.max(F.struct(spec.valid_from, spec.surrogate_key))
+    answers = candidates.groupBy(*spec.keys, day).agg(
+        *(chosen[name].alias(name) for name in (spec.surrogate_key, spec.valid_from)),
+        F.count("*").alias("candidate_count"),
     )
     return lookup(facts, answers, [*spec.keys, day]).fillna(0, "candidate_count")
 
@@ -174,9 +183,8 @@ def attribute_changes(
     Copies of a record count once. Returns ``attribute_name``, ``old_value`` and ``new_value`` as
     text, beside the keys and the order columns.
     """
-    distinct = records.select(*keys, *order, F.struct(*attributes).alias("_now")).distinct()
-    groups = OrderedGroups.of(distinct, keys, order, sample_from=records)
-    compared = groups.with_columns(_before=Previous(F.col("_now"))).rows()
+    states = records.select(*keys, *order, F.struct(*attributes).alias("_now"))
+    compared = OrderedGroups.of(states, keys, order).with_columns(_before=Previous(F.col("_now"))).rows()
     comparisons = [
         F.struct(
             F.lit(name).alias("attribute_name"),

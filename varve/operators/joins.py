@@ -1,19 +1,28 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data.
 
+None of them asks for a broadcast: Spark broadcasts a side only if it finds it under the threshold.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.text import quoted
+from varve.operators.skew import find_hot_groups
+
+_SALT = "_salt"
+_UNHASHABLE_TYPE = re.compile("map<|variant")
+
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to ``entries``, which has at most one row per key. Null keys match nothing.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts the entries if
-    it finds them small. Otherwise adaptive execution spreads a hot key's rows over many tasks, but
-    only if both sides of the join come straight from a shuffle, and entries that were just
-    aggregated by these keys would not be shuffled again. Comparing a key a second time, null-safely,
-    changes no result and gives each side a shuffle of its own.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Adaptive execution spreads a hot
+    key's rows over many tasks, but only if both sides of the join come straight from a shuffle, and
+    entries that were just aggregated by these keys would not be shuffled again. Comparing a key a
+    second time, null-safely, changes no result and gives each side a shuffle of its own.
     """
     renamed = {key: f"_entry_{key}" for key in keys}
     condition = [F.col(key) == F.col(entry_key) for key, entry_key in renamed.items()]
@@ -21,12 +30,24 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     return rows.join(entries.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def flag_members(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a column that says whether the row's key occurs in ``others``, however often."""
-    present = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
+def salted_lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` that splits hot keys itself, long before adaptive execution would.
+
+    A hot key's rows are dealt out over several salts, and its entry is copied to each. Finding the
+    hot keys reads the key columns once more, so this is for rows that come straight from storage.
+    """
+    hot = find_hot_groups(rows, keys)
+    # Equal keys of different types have different hashes.
+    if not hot or rows.select(*keys).dtypes != entries.select(*keys).dtypes:
+        return lookup(rows, entries, keys, how)
+    content = [quoted(name) for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)]
+    # The partition number also spreads wholly equal rows. Unlike a random one, it is the same in a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), hot.piece_count())
+    salted = rows.withColumn(_SALT, F.when(hot.contains_row(), salt).otherwise(0))
+    copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
+    return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def without_members(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``others``, which includes those with a null in it."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+    """Of rows that have one per key, those whose key doesn't occur in ``others`` or holds a null."""
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")

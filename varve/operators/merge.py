@@ -9,20 +9,18 @@ Conditions and values name the two sides as ``target.<column>`` and ``source.<co
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from varve.operators.checks import require_columns
-from varve.operators.joins import lookup, without_members
+from varve.operators.joins import lookup, salted_lookup
 
 ACTION = "merge_action"
 KEPT = "kept"
 UPDATED = "updated"
 INSERTED = "inserted"
-_DELETED = "deleted"
 
 
 @dataclass(frozen=True)
@@ -48,8 +46,6 @@ class Delete:
     """Leave the target row out."""
 
     condition: Column | None = None
-    values: ClassVar[Mapping[str, Column]] = {}
-    action: ClassVar[str] = _DELETED
 
 
 def from_source(*columns: str) -> dict[str, Column]:
@@ -73,15 +69,14 @@ def merge(
 
     This is a left join plus an anti join, because Spark can't split a hot key of a full outer join.
     """
-    assigned = [name for clause in (*matched, *source_only, *target_only) for name in clause.values]
+    clauses = (*matched, *source_only, *target_only)
+    assigned = [name for clause in clauses if not isinstance(clause, Delete) for name in clause.values]
     require_columns(target.columns, [*keys, *assigned], "the target")
     require_columns(source.columns, keys, "the source")
 
     source_rows = source.select(*keys, F.struct("*").alias("source"))
-    partners = source_rows.groupBy(*keys).agg(
-        F.any_value("source").alias("source"), F.count("*").alias("_partners")
-    )
-    paired = lookup(target.select(*keys, F.struct("*").alias("target")), partners, keys)
+    partners = source_rows.groupBy(*keys).agg(F.any_value("source").alias("source"), F.count("*").alias("_partners"))
+    paired = salted_lookup(target.select(*keys, F.struct("*").alias("target")), partners, keys)
     if matched:
         paired = paired.where(_has_single_partner(keys))
 
@@ -95,7 +90,7 @@ def merge(
     merged = _apply_first(paired, target_clauses, target.schema, old_values)
     if not source_only:
         return merged
-    unmatched = without_members(source_rows, target, keys)
+    unmatched = lookup(source_rows, target.select(*keys).distinct(), keys, "left_anti")
     insert_clauses = [(F.lit(True), clause) for clause in source_only]
     return merged.unionByName(_apply_first(unmatched, insert_clauses, target.schema, {}))
 
@@ -113,11 +108,18 @@ def _apply_first(
     defaults: Mapping[str, Column],
 ) -> DataFrame:
     """Give each row the outcome of the first clause that is in scope and whose condition holds."""
-    outcomes = []
-    for in_scope, clause in clauses:
-        values = {**defaults, **clause.values}
-        fields = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
-        applies = in_scope if clause.condition is None else in_scope & clause.condition
-        outcomes.append(F.when(applies, F.struct(*fields, F.lit(clause.action).alias(ACTION))))
-    decided = rows.select(F.coalesce(*outcomes).alias("outcome")).select("outcome.*")
-    return decided.where(F.col(ACTION) != _DELETED)
+    applies = (in_scope if clause.condition is None else in_scope & clause.condition for in_scope, clause in clauses)
+    first = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(applies)))
+    writing = {number: clause for number, (_, clause) in enumerate(clauses) if not isinstance(clause, Delete)}
+    takes = {number: F.col("_clause") == number for number in writing}
+
+    def outcome(field: StructField) -> Column:
+        value = defaults.get(field.name, F.lit(None))
+        for number, clause in writing.items():
+            if field.name in clause.values:
+                value = F.when(takes[number], clause.values[field.name].cast(field.dataType)).otherwise(value)
+        return value.alias(field.name)
+
+    action = F.coalesce(*(F.when(takes[number], clause.action) for number, clause in writing.items()))
+    decided = rows.withColumn("_clause", first).where(F.col("_clause").isin(list(writing)))
+    return decided.select(*map(outcome, schema), action.alias(ACTION))

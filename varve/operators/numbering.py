@@ -32,7 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: Sequen
     range_no = F.shiftright("_id", _POSITION_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     first_numbers = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    first_number = F.from_json(F.lit(str(list(first_numbers))), "array<bigint>")[range_no]
+    first_number = F.expr(f"array({', '.join(f'{number}L' for number in first_numbers)})")[range_no]
     numbered = ranged.withColumn(name, first_number + F.col("_id") % 2**_POSITION_BITS).drop("_id")
     return _restart_per_group(numbered, name, within) if within else numbered
 

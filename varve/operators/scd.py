@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from varve.functions.times import utc_date
 from varve.operators.dedupe import latest_per_key
 from varve.operators.dimension import Dimension, close_versions, key_states, open_versions
-from varve.operators.joins import flag_members, lookup
+from varve.operators.joins import salted_lookup
 from varve.operators.merge import Insert, Update, from_source, merge
 
 
-def latest_versions(source: DataFrame, spec: Dimension) -> DataFrame:
-    """The latest source row of each complete key."""
-    order = [spec.changed_at, spec.surrogate_key or "*"]
+def latest_versions(source: DataFrame, spec: Dimension, tie_break: str | None = None) -> DataFrame:
+    """The latest source row of each complete key.
+
+    At equal times the greater ``tie_break`` wins. By default that is the surrogate key or else the
+    whole row, so the choice never depends on the order of the input.
+    """
+    order = [spec.changed_at, tie_break or spec.surrogate_key or "*"]
     return latest_per_key(source.where(spec.has_key()), spec.keys, order)
 
 
@@ -41,32 +45,39 @@ def newer_than_current(
 
 
 def new_or_changed(source: DataFrame, dimension: DataFrame, spec: Dimension) -> DataFrame:
-    """The source rows that call for a version, with their ``change_type``.
+    """The source rows that call for a version, each judged on its own, with their ``change_type``.
 
     A row is ``new`` if its key has no row in the dimension and ``changed`` if a current row is
     older. A key whose rows are all closed has been retired and doesn't come back.
     """
     spec.check(dimension, source)
-    is_newer = F.col("_oldest_current") < F.col(spec.changed_at)
-    change_type = F.when(F.isnull("_known"), "new").when(is_newer, "changed")
-    compared = lookup(source, key_states(dimension, spec), spec.keys)
+    compared = salted_lookup(source, key_states(dimension, spec), spec.keys)
+    change_type = _change_type(spec)
     return compared.where(change_type.isNotNull()).select(*source.columns, change_type.alias("change_type"))
 
 
-def due_versions(source: DataFrame, dimension: DataFrame, spec: Dimension) -> DataFrame:
+def due_versions(
+    source: DataFrame, dimension: DataFrame, spec: Dimension, tie_break: str | None = None
+) -> DataFrame:
     """What a type 2 load inserts: each key's latest source row, if that is new or changed.
 
-    Rows with an incomplete key match nothing, so each distinct one is new.
+    Rows with an incomplete key match nothing, so each distinct one is new. Both sides are reduced to
+    one row per key before they are joined, so a hot key weighs no more than any other.
     """
     spec.check(dimension, source)
-    keyed = new_or_changed(latest_versions(source, spec), dimension, spec).drop("change_type")
-    return keyed.unionByName(source.where(~spec.has_key()).distinct())
+    compared = latest_versions(source, spec, tie_break).join(key_states(dimension, spec), list(spec.keys), "left")
+    keyed = compared.where(_change_type(spec).isNotNull()).select(*source.columns)
+    return keyed.union(source.where(~spec.has_key()).distinct())
+
+
+def _change_type(spec: Dimension) -> Column:
+    """For a source row beside its key's state: ``new``, ``changed`` or null."""
+    return F.when(F.isnull("_known"), "new").when(F.col("_oldest_current") < F.col(spec.changed_at), "changed")
 
 
 def expire_keys(dimension: DataFrame, hits: DataFrame, spec: Dimension, as_of: date | datetime) -> DataFrame:
     """Close, at ``as_of``, the current rows whose key occurs in ``hits``."""
-    flagged = flag_members(dimension, hits, spec.keys, "_hit")
-    return close_versions(flagged, spec, F.col("_hit") & F.col(spec.is_current), F.lit(as_of)).drop("_hit")
+    return _close_current(dimension, hits.select(*spec.keys).distinct(), spec, F.lit(as_of))
 
 
 def expire_and_insert(
@@ -78,10 +89,14 @@ def expire_and_insert(
     ``as_of``, or without it each at its own time.
     """
     start = F.col(spec.changed_at) if as_of is None else F.lit(as_of)
-    successors = changes.select(*spec.keys, start.alias("_next_start"), F.lit(True).alias("_replaced"))
-    replaced = F.col("_replaced") & F.col(spec.is_current)
-    stored = close_versions(lookup(dimension, successors, spec.keys), spec, replaced, F.col("_next_start"))
-    return stored.drop("_next_start", "_replaced").unionByName(open_versions(changes, dimension, spec, start))
+    return _close_current(dimension, changes, spec, start).unionByName(open_versions(changes, dimension, spec, start))
+
+
+def _close_current(dimension: DataFrame, causes: DataFrame, spec: Dimension, end: Column) -> DataFrame:
+    """Close the current rows of the keys in ``causes``, which has one row per key and gives the ``end``."""
+    ends = causes.select(*spec.keys, end.alias("_end"), F.lit(True).alias("_hit"))
+    closing = F.col("_hit") & F.col(spec.is_current)
+    return close_versions(salted_lookup(dimension, ends, spec.keys), spec, closing, F.col("_end")).drop("_end", "_hit")
 
 
 def overwrite_in_place(target: DataFrame, source: DataFrame, spec: Dimension) -> DataFrame:

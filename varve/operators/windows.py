@@ -1,36 +1,25 @@
 """Ordered window functions for groups that are too large for one task.
 
-A plain window sorts each group in a single task, which stalls on a hot key.
-``OrderedGroups`` samples the rows, cuts every large group into slices along its order, and runs the
-window per slice. What a slice needs from its neighbours, such as the number of rows before it, is
-aggregated into one row per slice and joined back. Small groups aren't cut, and if there is no large
-one the plan is a plain window.
-
-The cuts are constants of the plan. So the sample affects only the balance, never the result, and a
-task that runs again puts every row into the same slice.
+A plain window sorts each group in a single task, which stalls on a hot key. ``OrderedGroups`` gives
+the small groups that plain window, and cuts each hot group into slices along its order. The window
+then runs per slice. What a slice needs from its neighbours, such as the number of rows before it, is
+aggregated into one row per slice and joined back.
+
+The cuts and the per-slice rows are broadcast. Neither can outnumber ``skew.MAX_PIECES``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from typing import NamedTuple, Protocol, Self
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from varve.operators.skew import HotGroups, find_hot_groups
 from varve.storage.scratch import materialize
 
-# Bounds the sample, the cuts and the broadcast per-slice rows, whatever the size of the input.
-MAX_SLICES = 10_000
-# A group with fewer rows than this isn't worth cutting, whatever share of the input it holds.
-MIN_SLICE_ROWS = 3_000
-# Slices reach tasks by hash, so several per task are needed to even the tasks out.
-_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
-
 _SLICE = "_slice"
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class SlicedFunction(Protocol):
@@ -124,9 +113,10 @@ def _whole(window: WindowSpec) -> WindowSpec:
 class OrderedGroups:
     """Rows in groups, each in ascending order with nulls first. Start with ``OrderedGroups.of``."""
 
-    _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[Column | str]
+    _small: DataFrame
+    _sliced: DataFrame | None
 
     @classmethod
     def of(
@@ -134,115 +124,95 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[Column | str],
-        sample_from: DataFrame | None = None,
+        dedupe: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
     ) -> Self:
-        """Group by ``keys``, within which ``order`` must be unique.
+        """Group rows that come straight from storage by ``keys``.
 
-        If the rows are costly to compute, pass a cheaper frame with about the same spread of keys
-        and order as ``sample_from``, such as the table that they are aggregated from. Slices are
-        read more than once, so costly rows are stored if there is a group to cut.
+        ``dedupe`` is an aggregation that leaves one row per group and place in the order. For small
+        groups it shares the window's shuffle. For hot ones it comes first, since no cut could split
+        a flood of rows at the same place.
         """
-        place = _place(keys, order)
-        if cuts := _sample_cuts(rows if sample_from is None else sample_from, place):
-            sliced = _with_slices(rows, place, cuts)
-            rows = sliced if sample_from is None else materialize(sliced)
-        return cls(rows, keys, order)
+        hot = find_hot_groups(rows, keys)
+        small = dedupe(rows.where(~hot.contains_row()).repartition(*keys))
+        if not hot:
+            return cls(keys, order, small, None)
+        large, place = rows.where(hot.contains_row()), _packed(order)
+        return cls(keys, order, small, _with_slices(dedupe(large), hot, place, _cuts(large, hot, place)))
 
     def with_columns(self, **functions: SlicedFunction) -> Self:
         """Add one column per function."""
-        if _SLICE not in self._rows.columns:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            values = {name: f.evaluate(F.lit(None), window) for name, f in functions.items()}
-            return replace(self, _rows=self._rows.withColumns(values))
-
-        place = _packed(self._order)
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        carried = (
-            self._rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(_SLICE, *self._keys)
-            .agg(*(f.summarize(place).alias(name) for name, f in functions.items()))
-            .select(
-                _SLICE,
-                *(f.carry(F.col(name), slices).alias(f"_carried_{name}") for name, f in functions.items()),
-            )
-        )
-        window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
-        rows = (
-            self._rows.join(F.broadcast(carried), _SLICE, "left")
-            .withColumns(
-                {name: f.evaluate(F.col(f"_carried_{name}"), window) for name, f in functions.items()}
-            )
-            .drop(*(f"_carried_{name}" for name in functions))
-        )
-        return replace(self, _rows=rows)
+        window = Window.partitionBy(*self._keys).orderBy(*self._order)
+        small = self._small.withColumns({name: f.evaluate(F.lit(None), window) for name, f in functions.items()})
+        return replace(self, _small=small, _sliced=None if self._sliced is None else self._over_slices(functions))
 
     def where(self, condition: Column) -> Self:
         """Keep only some rows; later functions don't see the others."""
-        return replace(self, _rows=self._rows.where(condition))
+        sliced = None if self._sliced is None else self._sliced.where(condition)
+        return replace(self, _small=self._small.where(condition), _sliced=sliced)
 
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
-        return self._rows.drop(_SLICE)
+        return self._finish(lambda rows: rows.drop(_SLICE))
 
+    def aggregate(self, within: Sequence[str], *figures: Column) -> DataFrame:
+        """Aggregate by the keys and further columns. The small groups aren't shuffled again."""
+        return self._finish(lambda rows: rows.groupBy(*self._keys, *within).agg(*figures))
 
-class _Cut(NamedTuple):
-    """Where a slice starts: a hash of the group, and the place as JSON."""
+    def _finish(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        finished = step(self._small)
+        return finished if self._sliced is None else finished.unionByName(step(self._sliced))
 
-    group_hash: int
-    place: str
+    def _over_slices(self, functions: Mapping[str, SlicedFunction]) -> DataFrame:
+        place = _packed(self._order)
+        slices = Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.number")
+        carried = F.struct(*(f.carry(F.col(name), slices).alias(name) for name, f in functions.items()))
+        per_slice = (
+            self._sliced.groupBy(_SLICE)
+            .agg(*(f.summarize(place).alias(name) for name, f in functions.items()))
+            .select(_SLICE, carried.alias("_carried"))
+        )
+        window = Window.partitionBy(_SLICE).orderBy(*self._order)
+        return (
+            self._sliced.join(F.broadcast(per_slice), _SLICE, "left")
+            .withColumns({name: f.evaluate(F.col("_carried")[name], window) for name, f in functions.items()})
+            .drop("_carried")
+        )
 
 
 def _packed(columns: Sequence[Column | str]) -> Column:
+    """The columns as one struct, which compares like they do and lets nulls equal nulls."""
     values = [F.col(column) if isinstance(column, str) else column for column in columns]
     return F.struct(*(value.alias(f"c{i}") for i, value in enumerate(values)))
 
 
-def _place(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """A struct that sorts rows by group, and within a group by the order."""
-    return F.struct(_packed(keys).alias("group"), _packed(order).alias("order"))
-
-
-def _sample_cuts(rows: DataFrame, place: Column) -> list[_Cut]:
-    """Where to cut the groups that hold more than one slice's share of the rows."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    total = rows.count()
-    slices = min(tasks * _SLICES_PER_TASK, total // MIN_SLICE_ROWS, MAX_SLICES)
-    if slices < 2:
-        return []
-    wanted = slices * _SAMPLES_PER_SLICE
-    sample = (
-        rows.sample(fraction=min(wanted / total, 1.0), seed=0)
-        .select(place.alias("place"))
-        .orderBy("place")
-        .limit(2 * wanted)
-        .select(F.xxhash64("place.group"), F.to_json("place", _JSON_OPTIONS))
-        .collect()
+def _cuts(rows: DataFrame, hot: HotGroups, place: Column) -> DataFrame:
+    """Per hot group, the ascending places at which a sample of its rows falls into even slices.
+
+    They are stored, so that every use and every retry sees the same ones.
+    """
+    sampled = F.col("sampled")
+    step = F.size(sampled) / F.col("slices")
+    cuts = F.transform(F.sequence(F.lit(1), F.col("slices") - 1), lambda n: sampled[(n * step).cast("int")])
+    return materialize(
+        rows.sample(_SAMPLES_PER_SLICE / hot.piece_rows, seed=0)
+        .groupBy(hot.key_hash().alias("_key_hash"), hot.piece_count().alias("slices"))
+        .agg(F.sort_array(F.collect_list(place)).alias("sampled"))
+        .select("_key_hash", cuts.alias("_cuts"))
     )
-    cuts = []
-    for _, group in groupby(map(_Cut._make, sample), key=lambda cut: cut.group_hash):
-        cuts += list(group)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    return cuts
 
 
-def _with_slices(rows: DataFrame, place: Column, cuts: Sequence[_Cut]) -> DataFrame:
-    """Add each row's slice number, which no other group shares; null if its group has no cut.
+def _with_slices(rows: DataFrame, hot: HotGroups, place: Column, cuts: DataFrame) -> DataFrame:
+    """Add each row's slice: its group, and the number of cuts that lie before it.
 
-    The number of cuts up to a row is found by binary search, which the rows of most groups skip.
-    With one projection per step the search is compiled, which a higher-order function wouldn't be.
+    The number is found by binary search. With one projection per step the search is compiled, which
+    a higher-order function wouldn't be.
     """
-    may_be_cut = F.xxhash64(place["group"]).isin(sorted({cut.group_hash for cut in cuts}))
-    placed = rows.withColumns({"_place": place, "_passed": F.when(may_be_cut, 0)})
-    listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    parsed = F.from_json(listed, ArrayType(placed.schema["_place"].dataType), _JSON_OPTIONS)
-    # As a subquery the cuts stay out of the plan's text, which would otherwise repeat them per step.
-    ordered = rows.sparkSession.range(1, numPartitions=1).select(F.sort_array(parsed)).scalar()
-    passed, group = F.col("_passed"), F.col("_place.group")
-    for power in reversed(range(len(cuts).bit_length())):
+    placed = rows.join(F.broadcast(cuts), hot.key_hash() == F.col("_key_hash"), "left")
+    placed, passed = placed.withColumns({"_place": place, "_passed": F.lit(0)}), F.col("_passed")
+    most_cuts = max(hot.pieces.values()) - 1
+    for power in reversed(range(most_cuts.bit_length())):
         further = passed + 2**power
-        is_passed = F.get(ordered, further - 1) <= F.col("_place")
+        is_passed = F.get("_cuts", further - 1) <= F.col("_place")
         placed = placed.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
-    # Between the same two cuts lie the last slice of one group and the first slice of another.
-    follows_own_cut, precedes_own_cut = (F.get(ordered, index)["group"] == group for index in (passed - 1, passed))
-    number = F.when(follows_own_cut, 2 * passed).when(precedes_own_cut, 2 * passed + 1)
-    return placed.withColumn(_SLICE, number).drop("_place", "_passed")
+    its_slice = F.struct(_packed(hot.keys).alias("group"), passed.alias("number"))
+    return placed.select(*rows.columns, its_slice.alias(_SLICE))

@@ -12,7 +12,6 @@ from varve.operators.numbering import number_rows, with_dense_keys
 from varve.plans.layers.bootstrap import DIM_COMPANY_COLUMNS, dim_company
 from varve.plans.profiles.jobs import LOAD_ORDER
 from varve.storage.lakehouse import GOLD, Lakehouse
-from varve.storage.scratch import materialize
 from varve.storage.table import Table
 
 COMPANY = Dimension(
@@ -63,9 +62,7 @@ def build_lookup_dimensions(lake: Lakehouse, profiles: DataFrame) -> dict[str, T
     numbered = number_rows(members, ["parent_name", "member_name"], "member_key", within=["dimension_name"])
     columns = [F.col("member_key").cast("int"), "parent_name", "member_name", "symbol_count"]
     return {
-        name: lake.table(GOLD, f"dim_{name}").replace(
-            numbered.where(F.col("dimension_name") == name).select(*columns)
-        )
+        name: lake.table(GOLD, f"dim_{name}").rebuild(numbered.where(F.col("dimension_name") == name).select(*columns))
         for name in LOOKUP_DIMENSIONS
     }
 
@@ -78,7 +75,7 @@ def first_company_versions(profiles: DataFrame, countries: DataFrame, currencies
     """
     listing = ["symbol", "exchange_code"]
     latest = latest_per_key(profiles.where(F.col("exchange_code").isNotNull()), listing, LOAD_ORDER)
-    companies = materialize(number_rows(latest, listing, "company_key"))
+    companies = number_rows(latest, listing, "company_key")
     keyed = with_dense_keys(
         companies,
         {"exchange_key": ["exchange_code"], "industry_key": ["industry"], "location_key": ["country", "city"]},

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.operators.checks import all_filled, screen
+from varve.operators.checks import screen
 from varve.operators.dimension import EXPIRED
 from varve.operators.merge import ACTION, INSERTED
 from varve.operators.scd import new_or_changed
@@ -14,7 +14,7 @@ from varve.plans.companies import jobs, reports
 from varve.plans.companies.jobs import COMPANY
 from varve.plans.dimensions import expire_in_table, load_dimension, load_history_between
 from varve.plans.layers.bootstrap import dim_company
-from varve.sources.datasets import read_dataset
+from varve.sources.datasets import read_dataset, register_dataset
 from varve.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from varve.storage.table import Table
 
@@ -32,8 +32,8 @@ def company_scd2_expire_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_between_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the outcome of a type 2 load from a bronze into a silver table, keyed by symbol."""
     lake = Lakehouse.temporary(spark)
-    source = lake.table(BRONZE, "company_updates").append(_updates(spark, data_dir))
-    target = lake.table(SILVER, "dim_company").append(_companies(spark, data_dir))
+    source = register_dataset(lake.table(BRONZE, "company_updates"), data_dir, "company_updates")
+    target = register_dataset(lake.table(SILVER, "dim_company"), data_dir, "dim_company")
     stored = load_history_between(spark, source.name, target.name, ["company_symbol"], RUN_DATE, "company_key")
     return (
         stored.where(F.col("company_symbol").isNotNull())
@@ -49,8 +49,8 @@ def scd2_between_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_or_changed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct staged rows that are new to the dimension or newer than a current row."""
-    staged = _updates(spark, data_dir).select(*_IDENTITY, "company_fullname", "created_at").distinct()
-    return new_or_changed(staged, _companies(spark, data_dir), COMPANY)
+    staged = _updates(spark, data_dir).select(*_IDENTITY, "company_fullname", "created_at")
+    return new_or_changed(staged, _companies(spark, data_dir), COMPANY).distinct()
 
 
 def expire_company_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def expire_company_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current companies after a type 1 load, which overwrites them with newer values."""
     lake = Lakehouse.temporary(spark)
-    keyed, keyless = screen(_updates(spark, data_dir), {"missing_key": ~all_filled(COMPANY.keys)})
+    keyed, keyless = screen(_updates(spark, data_dir), {"missing_key": ~COMPANY.has_key()})
     lake.table(GOLD, "company_update_rejects").replace(keyless)
     stored = load_dimension(_stored_current_rows(lake, data_dir), keyed, COMPANY, 1)
     return stored.select(*_IDENTITY, "company_fullname", "phone", "website", "created_at", ACTION)
@@ -144,7 +144,7 @@ def _countries_and_currencies(spark: SparkSession, data_dir: str) -> tuple[DataF
 
 
 def _stored_dimension(spark: SparkSession, data_dir: str) -> Table:
-    return dim_company(Lakehouse.temporary(spark)).append(_companies(spark, data_dir))
+    return register_dataset(dim_company(Lakehouse.temporary(spark)), data_dir, "dim_company")
 
 
 def _stored_current_rows(lake: Lakehouse, data_dir: str) -> Table:

@@ -9,7 +9,7 @@ from varve.functions.times import ingest_date
 from varve.operators.checks import first_match
 from varve.operators.graphs import connected_components, follow_pointers
 from varve.operators.history import attach_versions
-from varve.operators.joins import lookup
+from varve.operators.joins import lookup, salted_lookup
 from varve.plans.companies.jobs import COMPANY
 from varve.storage.scratch import materialize
 
@@ -77,13 +77,13 @@ def listing_groups(profiles: DataFrame) -> DataFrame:
     def contact(kind: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value"))
 
-    contacts = (
+    contacts = materialize(
         profiles.select(F.col("symbol").alias("a"), F.inline(F.array(*map(contact, CONTACT_COLUMNS))))
         .where(F.col("value") != "")
         .distinct()
     )
     hubs = contacts.groupBy("kind", "value").agg(F.min("a").alias("b"))
-    components = connected_components(lookup(contacts, hubs, ["kind", "value"]))
+    components = connected_components(salted_lookup(contacts, hubs, ["kind", "value"]))
 
     symbols = profiles.select(F.col("symbol").alias("node")).distinct()
     labelled = materialize(
@@ -92,4 +92,4 @@ def listing_groups(profiles: DataFrame) -> DataFrame:
         )
     )
     groups = labelled.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
-    return lookup(labelled, groups, ["component"]).drop("component")
+    return salted_lookup(labelled, groups, ["component"]).drop("component")

@@ -14,6 +14,7 @@ from varve.operators.history import history_from_loads
 from varve.operators.metrics import RowCounter
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.sources.csv_lines import parse_csv_lines
+from varve.sources.deliveries import read_csv_deliveries
 from varve.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from varve.storage.landing import LandingFolder, split_file_name
 from varve.storage.progress import Run
@@ -57,11 +58,11 @@ def gold_table(lake: Lakehouse) -> Table:
 
 
 def land_deliveries(lake: Lakehouse, source: str) -> list[str]:
-    """Parse the CSV lines stored at ``source``, land them per day, and return the files' names.
+    """Parse the CSV deliveries at ``source``, land them per day, and return the files' names.
 
     Malformed lines go to the rejects table with their ``file_id`` and ``line_no``.
     """
-    accepted, rejected = parse_csv_lines(lake.spark.read.parquet(source), StructType.fromDDL(CSV_COLUMNS))
+    accepted, rejected = parse_csv_lines(read_csv_deliveries(lake.spark, source), StructType.fromDDL(CSV_COLUMNS))
     rejects_table(lake).overwrite_partitions(rejected.withColumn("ingest_date", ingest_date("received_at")))
     stamped = stamp_ingestion(accepted, F.col("received_at")).to(StructType.fromDDL(LANDED_COLUMNS))
     return landing_folder(lake).write(stamped, "country_iso_profiles", F.col("ingest_date"))
@@ -78,7 +79,7 @@ def load_bronze(lake: Lakehouse, names: Sequence[str]) -> Table:
 
 
 def ingest_countries(lake: Lakehouse, source: str) -> Table:
-    """Land the CSV lines stored at ``source`` and load bronze from the landed files."""
+    """Land the CSV deliveries at ``source`` and load bronze from the landed files."""
     return load_bronze(lake, land_deliveries(lake, source))
 
 
@@ -111,7 +112,7 @@ def publish_to_gold(lake: Lakehouse, days: Collection[date] | None = None) -> Ta
 
 
 def run_country_chain(lake: Lakehouse, source: str, load_id: str, through: str = "gold") -> None:
-    """Take the CSV lines at ``source`` through the stages in order, up to the stage ``through``.
+    """Take the deliveries at ``source`` through the stages in order, up to the stage ``through``.
 
     Each stage reads what the one before stored. Called again with the same ``load_id``, after a stop
     or a failure, the chain goes on behind its last finished stage. Silver and gold load only the
@@ -149,7 +150,7 @@ def build_country_history(lake: Lakehouse) -> Table:
     versions = history_from_loads(
         bronze_table(lake).read(), ["iso2"], "ingested_time", content=["iso3", "iso_num", "country"]
     )
-    return lake.table(SILVER, "dim_country").replace(versions)
+    return lake.table(SILVER, "dim_country").rebuild(versions)
 
 
 def _read_days(table: Table, days: Collection[date] | None) -> DataFrame:

@@ -9,7 +9,7 @@ from varve.operators.dedupe import collapse_reloads
 from varve.operators.numbering import number_rows
 from varve.plans import RUN_DATE
 from varve.plans.countries import jobs, reports
-from varve.sources.datasets import dataset_path, read_dataset
+from varve.sources.datasets import dataset_path, read_dataset, register_dataset
 from varve.storage.lakehouse import Lakehouse
 
 
@@ -92,5 +92,5 @@ def _countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.temporary(spark)
-    jobs.bronze_table(lake).register(dataset_path(data_dir, "bronze_countries"))
+    register_dataset(jobs.bronze_table(lake), data_dir, "bronze_countries")
     return lake

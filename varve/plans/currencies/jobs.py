@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from varve.functions.keys import padded_key
 from varve.functions.times import ingest_date
-from varve.functions.variants import as_integer, as_text, json_type
+from varve.functions.variants import as_text, is_integer, json_type
 from varve.operators.checks import Screened, length_faults, screen
-from varve.operators.dedupe import latest_per_key
 from varve.operators.dimension import Dimension
 from varve.operators.numbering import number_rows
-from varve.operators.scd import new_or_changed
+from varve.operators.scd import due_versions
 from varve.plans.dimensions import add_versions
 from varve.plans.layers.bootstrap import dim_currency
 from varve.plans.layers.loading import BY_INGEST_DATE, land_and_load, stamp_ingestion
-from varve.sources.records import read_keyed_objects
+from varve.sources.deliveries import read_json_deliveries
+from varve.sources.records import explode_members, screen_keyed_objects
 from varve.storage.lakehouse import BRONZE, SILVER, Lakehouse
 from varve.storage.table import Table
 
@@ -43,15 +43,16 @@ def parse_currency_files(files: DataFrame) -> Screened:
 
     Name, sign and digits get columns, and ``attributes`` keeps every attribute as text.
     """
-    entries, rejected = read_keyed_objects(files, "json_text", key="currency_code")
-    attributes = F.col("attributes")
-    rows = stamp_ingestion(entries, F.col("received_at")).select(
+    documents, rejected = screen_keyed_objects(files, "json_text")
+    values, texts = F.col("value"), F.col("attributes")
+    entries = explode_members(stamp_ingestion(documents, F.col("received_at")))
+    rows = entries.withColumn("attributes", F.transform_values(values, lambda _, value: as_text(value))).select(
         "file_id",
-        "currency_code",
-        as_text(attributes["name"]).alias("currency_name"),
-        as_text(attributes["sign"]).alias("currency_sign"),
-        _digit_count(attributes["digits"]).alias("digits"),
-        F.transform_values(attributes, lambda _, value: as_text(value)).alias("attributes"),
+        F.col("key_name").alias("currency_code"),
+        texts["name"].alias("currency_name"),
+        texts["sign"].alias("currency_sign"),
+        _digit_count(values["digits"], texts["digits"]).alias("digits"),
+        "attributes",
         "ingested_time",
         "ingest_date",
     )
@@ -59,8 +60,8 @@ def parse_currency_files(files: DataFrame) -> Screened:
 
 
 def ingest_currencies(lake: Lakehouse, source: str) -> Table:
-    """Land the currency files stored at ``source`` and replace their days in bronze."""
-    entries, rejected = parse_currency_files(lake.spark.read.parquet(source))
+    """Land the currency files at ``source`` and replace their days in bronze; broken files are set aside."""
+    entries, rejected = parse_currency_files(read_json_deliveries(lake.spark, source))
     rejected_files_table(lake).overwrite_partitions(rejected)
     return land_and_load(entries, lake.landing("currency_profiles"), "currency_profiles", bronze_table(lake))
 
@@ -82,17 +83,16 @@ def load_currency_dimension(lake: Lakehouse, run_time: datetime) -> Table:
         F.col("ingested_time").alias("updated_at"),
         "file_id",
     )
-    latest = latest_per_key(candidates, CURRENCY.keys, ["created_at", "file_id"])
-    changes = number_rows(new_or_changed(latest, dimension, CURRENCY), CURRENCY.keys, "number")
+    changes = number_rows(due_versions(candidates, dimension, CURRENCY, tie_break="file_id"), CURRENCY.keys, "number")
     keyed = changes.withColumn("currency_key", padded_key(_highest_key(dimension) + F.col("number")))
     add_versions(table, keyed, CURRENCY, run_time)
     return table
 
 
-def _digit_count(value: Column) -> Column:
-    """One to nine digits, quoted or not, as an int; null for anything else."""
-    written = F.when(json_type(value) == "string", as_text(value)).otherwise(as_integer(value).cast("string"))
-    return F.when(written.rlike(r"\A[0-9]{1,9}\z"), written.try_cast("int"))
+def _digit_count(value: Column, text: Column) -> Column:
+    """One to nine digits, quoted or not, as an int; null for anything else, such as the number 2.0."""
+    is_as_written = is_integer(value) | (json_type(value) == "string")
+    return F.when(is_as_written & text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
 
 
 def _highest_key(dimension: DataFrame) -> Column:

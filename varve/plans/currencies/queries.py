@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.plans import RUN_TIME
 from varve.plans.currencies import jobs
 from varve.plans.layers.bootstrap import dim_currency
-from varve.sources.datasets import dataset_path, read_dataset
+from varve.sources.datasets import dataset_path, read_dataset, register_dataset
 from varve.storage.lakehouse import Lakehouse
 
 
@@ -20,5 +20,5 @@ def currency_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     entries = jobs.parse_currency_files(read_dataset(spark, data_dir, "currency_files")).accepted
     jobs.bronze_table(lake).overwrite_partitions(entries)
-    dim_currency(lake).register(dataset_path(data_dir, "dim_currency"))
+    register_dataset(dim_currency(lake), data_dir, "dim_currency")
     return jobs.load_currency_dimension(lake, RUN_TIME).read()

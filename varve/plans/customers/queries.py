@@ -8,7 +8,7 @@ from varve.operators import full_extracts, history, scd
 from varve.plans import RUN_TIME
 from varve.plans.customers import jobs
 from varve.plans.customers.jobs import ATTRIBUTES, CUSTOMER
-from varve.sources.datasets import dataset_path, read_dataset
+from varve.sources.datasets import read_dataset, register_dataset
 from varve.storage.lakehouse import SILVER, Lakehouse
 
 REPORTING_MOMENTS = tuple(datetime(2026, month, 1, tzinfo=UTC) for month in (1, 2, 3))
@@ -16,7 +16,9 @@ REPORTING_MOMENTS = tuple(datetime(2026, month, 1, tzinfo=UTC) for month in (1,
 
 def customer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension after merging the full customer extract into it."""
-    return jobs.merge_extract(_lake_with_dimension(spark, data_dir), _snapshot(spark, data_dir)).read()
+    lake = Lakehouse.temporary(spark)
+    jobs.dimension_table(lake).append(_dimension(spark, data_dir))
+    return jobs.merge_extract(lake, _snapshot(spark, data_dir)).read()
 
 
 def customer_scd2_close_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +34,7 @@ def customer_scd2_content_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 def merge_update_insert_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer table after merging the change feed into it, with each row's action."""
-    table = Lakehouse.temporary(spark).table(SILVER, "customers")
-    table.register(dataset_path(data_dir, "customer_snapshot"))
+    table = register_dataset(Lakehouse.temporary(spark).table(SILVER, "customers"), data_dir, "customer_snapshot")
     return jobs.apply_change_feed(table, _changes(spark, data_dir))
 
 
@@ -88,5 +89,5 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with_dimension(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.temporary(spark)
-    jobs.dimension_table(lake).append(_dimension(spark, data_dir))
+    register_dataset(jobs.dimension_table(lake), data_dir, "dim_customer")
     return lake

@@ -7,7 +7,7 @@ from varve.functions.times import ingest_date
 from varve.plans.layers.bootstrap import bootstrap, load_first_rows
 from varve.plans.layers.inventory import column_fill, table_shapes
 from varve.plans.layers.loading import load_landing_files
-from varve.sources.datasets import dataset_path, read_dataset
+from varve.sources.datasets import read_dataset, register_dataset
 from varve.storage.lakehouse import BRONZE, GOLD, SANDBOX, SILVER, Lakehouse
 from varve.storage.landing import split_file_name
 
@@ -59,7 +59,7 @@ def catalog_drop_and_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     lake.create_database(SANDBOX)
     for layer, name in registered:
-        lake.table(layer, name).register(dataset_path(data_dir, name))
+        register_dataset(lake.table(layer, name), data_dir, name)
     for _ in range(2):
         lake.table(BRONZE, "currency_files").drop()
     return table_shapes(lake, [*registered, (GOLD, "dim_country"), ("missing_db", "dim_company")])
@@ -68,4 +68,4 @@ def catalog_drop_and_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few whole rows of a catalog table; the scan stops as soon as it has them."""
     table = Lakehouse.temporary(spark).table(BRONZE, "bronze_countries")
-    return table.register(dataset_path(data_dir, "bronze_countries")).read().limit(PREVIEW_ROWS)
+    return register_dataset(table, data_dir, "bronze_countries").read().limit(PREVIEW_ROWS)

@@ -23,23 +23,28 @@ def consolidate_profiles(profiles: DataFrame) -> DataFrame:
     def latest_value(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*LOAD_ORDER))).alias(name)
 
-    records = (
-        profiles.select("symbol", "feed", *LOAD_ORDER, *SILVER_ATTRIBUTES)
-        .withColumn("trailing_pe", finite(F.col("trailing_pe")))
-        .distinct()
+    values = (
+        profiles.withColumn("trailing_pe", finite(F.col("trailing_pe")))
+        .groupBy("symbol")
+        .agg(
+            *map(latest_value, SILVER_ATTRIBUTES),
+            F.min("ingested_time").alias("first_seen"),
+            F.max("ingested_time").alias("last_seen"),
+        )
     )
-    return records.groupBy("symbol").agg(
-        *map(latest_value, SILVER_ATTRIBUTES),
-        F.min("ingested_time").alias("first_seen"),
-        F.max("ingested_time").alias("last_seen"),
-        F.count("*").alias("record_count"),
-        F.count_distinct("feed").alias("feed_count"),
+    # Counting distinct records shuffles every one of them, so it is done apart from the attributes.
+    counts = (
+        profiles.groupBy("symbol", "feed")
+        .agg(F.count_distinct("record_id").alias("records"))
+        .groupBy("symbol")
+        .agg(F.sum("records").alias("record_count"), F.count("*").alias("feed_count"))
     )
+    return values.join(counts, "symbol")
 
 
 def promote_to_silver(lake: Lakehouse, profiles: DataFrame) -> Table:
     """Create or replace the silver table of consolidated profiles."""
-    return lake.table(SILVER, "silver_profiles").replace(consolidate_profiles(profiles))
+    return lake.table(SILVER, "silver_profiles").rebuild(consolidate_profiles(profiles))
 
 
 def market_cap_by_sector(profiles: DataFrame, currencies: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from varve.functions.numbers import finite
 from varve.functions.times import ingest_date
 from varve.operators.checks import all_matches
-from varve.operators.joins import flag_members, lookup
+from varve.operators.joins import lookup, salted_lookup
 from varve.storage.lakehouse import SILVER, Lakehouse
 from varve.storage.scratch import materialize
 from varve.storage.table import Table
@@ -29,8 +29,8 @@ def _failures() -> dict[str, Column]:
         "market_cap_positive": market_cap.isNull() | (market_cap <= 0),
         "classified": F.isnull("sector") | F.isnull("industry"),
         "pe_finite": ratio.isNotNull() & finite(ratio).isNull(),
-        "currency_known": ~F.col("_has_known_currency"),
-        "one_per_load": F.col("_is_repeated"),
+        "currency_known": F.isnull("_currency_versions"),
+        "one_per_load": F.col("_rows_in_load") > 1,
     }
 
 
@@ -40,10 +40,13 @@ def check_expectations(profiles: DataFrame, currencies: DataFrame) -> DataFrame:
     The repeated keys are found from three columns and stored. While they are few, as they should
     be, Spark broadcasts them and the wide rows aren't shuffled.
     """
-    known = currencies.where("is_current").select(F.col("currency_iso_code").alias("currency"))
-    repeated = materialize(profiles.groupBy(*_ONE_PROFILE).count().where(F.col("count") > 1))
-    flagged = flag_members(profiles, known, ["currency"], "_has_known_currency")
-    flagged = flag_members(flagged, repeated, _ONE_PROFILE, "_is_repeated")
+    repeated = profiles.groupBy(*_ONE_PROFILE).agg(F.count("*").alias("_rows_in_load")).where("_rows_in_load > 1")
+    known = (
+        currencies.where("is_current")
+        .groupBy(F.col("currency_iso_code").alias("currency"))
+        .agg(F.count("*").alias("_currency_versions"))
+    )
+    flagged = lookup(salted_lookup(profiles, materialize(repeated), _ONE_PROFILE), known, ["currency"])
     return flagged.select(*profiles.columns, all_matches(_failures()).alias("failed_rules"))
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from varve.functions.numbers import finite
 from varve.functions.times import utc_midnight
-from varve.operators.cleaning import convert_values
+from varve.operators.cleaning import convert_values, numeric_keys
 from varve.operators.dedupe import earliest_per_key, first_rows_per_key
 from varve.operators.joins import lookup
 from varve.operators.metrics import RowCounter
 from varve.plans.layers.loading import BY_INGEST_DATE, land_and_load, stamp_ingestion
 from varve.plans.listings.symbols import INDEX_FEED, KEPT, is_preferred_share, requested_symbol, screen_verdict
 from varve.plans.responses.answers import PROFILE_FIELDS, lacks_market_cap, profile_field, with_records
+from varve.sources.datasets import read_source
 from varve.sources.records import RECORD, explode_members, parse_records
 from varve.storage.lakehouse import BRONZE, Lakehouse
 from varve.storage.scratch import materialize
@@ -74,7 +75,7 @@ def collect_profiles(lake: Lakehouse, feed: Feed, lists_source: str, responses_s
 
     The symbols that the feed's rules remove are stored as a side list.
     """
-    lines, responses = map(lake.spark.read.parquet, (lists_source, responses_source))
+    lines, responses = _read_sources(lake, lists_source, responses_source)
     if feed.removes is not None:
         removed_symbols_table(lake, feed).overwrite_partitions(_feed_lines(feed, lines, removed=True))
     collected = RowCounter()
@@ -87,12 +88,16 @@ def collect_profiles(lake: Lakehouse, feed: Feed, lists_source: str, responses_s
 
 def ingest_profiles(lake: Lakehouse, feed: Feed, lists_source: str, responses_source: str) -> Table:
     """Land a feed's profiles per day and replace those days in its bronze table."""
-    lines, responses = map(lake.spark.read.parquet, (lists_source, responses_source))
+    lines, responses = _read_sources(lake, lists_source, responses_source)
     dataset = f"{feed.name}_profiles"
     profiles = extract_profiles(feed, lines, responses)
     return land_and_load(profiles, lake.landing(dataset), dataset, bronze_table(lake, feed))
 
 
+def _read_sources(lake: Lakehouse, lists: str, responses: str) -> tuple[DataFrame, DataFrame]:
+    return read_source(lake.spark, lists, "symbol_lists"), read_source(lake.spark, responses, "profile_responses")
+
+
 def _feed_lines(feed: Feed, lines: DataFrame, removed: bool) -> DataFrame:
     is_removed = F.lit(False) if feed.removes is None else feed.removes()
     return (
@@ -135,7 +140,7 @@ def _with_converted_values(profiles: DataFrame) -> DataFrame:
         return F.map_from_entries(F.collect_list(F.when(condition, F.struct("key_name", value))))
 
     return (
-        convert_values(values, within=["list_date"])
+        convert_values(values, numeric_keys(values, within=["list_date"]))
         .groupBy(*(name for name in profiles.columns if name != "payload"))
         .agg(
             as_map(~is_text, finite(F.col("number_value"))).alias("numbers"),

@@ -19,6 +19,10 @@ from varve.storage.scratch import materialize
 from varve.storage.table import Table
 
 
+def fetch_log_table(lake: Lakehouse) -> Table:
+    return lake.table(BRONZE, "profile_fetch_log", ["run_date"])
+
+
 def list_requests(lines: DataFrame) -> DataFrame:
     """One request per feed, day and non-empty symbol, however often the list repeats it."""
     asked = lines.select("feed", F.col("list_date").alias("run_date"), requested_symbol().alias("symbol"))
@@ -33,8 +37,7 @@ def fetch_into_log(
     The answers are stored as they come, before any shuffle, so a lost executor repeats only the
     requests of its unfinished tasks.
     """
-    log = lake.table(BRONZE, "profile_fetch_log", ["run_date"])
-    last_id = 0
+    log, last_id = fetch_log_table(lake), 0
     if log.exists():
         requests = without_members(requests, log.read(), REQUEST_KEY)
         last_id = log.read().agg(F.max("response_id")).first()[0] or 0
@@ -43,15 +46,9 @@ def fetch_into_log(
 
 
 def build_wide_table(lake: Lakehouse, responses: DataFrame) -> Table:
-    """Rebuild the table with one row per valid answer and one typed column per payload key.
-
-    Its columns follow the data, so it is declared anew each time.
-    """
+    """Rebuild the table with one row per valid answer and one typed column per payload key."""
     records = distinct_records(responses).withColumnRenamed("symbol", "requested_symbol")
-    wide = widen_records(records)
-    table = lake.table(BRONZE, "bronze_profiles_wide", ["run_date"])
-    table.drop()
-    return table.replace(wide)
+    return lake.table(BRONZE, "bronze_profiles_wide", ["run_date"]).rebuild(widen_records(records))
 
 
 class Backfill:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varve.errors import MissingColumnsError
 from varve.functions.variants import json_type
 from varve.operators.checks import as_names
-from varve.operators.cleaning import convert_values
+from varve.operators.cleaning import convert_values, numeric_keys
 from varve.operators.joins import lookup
 from varve.operators.snapshots import snapshot_changes
 from varve.plans.listings.symbols import requested_symbol
@@ -45,7 +45,8 @@ def require_load_columns(responses: DataFrame, required: str | Sequence[str]) ->
 def key_union(responses: DataFrame) -> DataFrame:
     """Per feed and payload key: how many records have it, fill it and lack it, and when it was seen."""
     # Each record, even an empty one, has one first row here, so the same pass counts the records.
-    entries = distinct_records(responses).select(*LOAD, F.posexplode_outer(RECORD).alias("position", "key_name", "value"))
+    members = F.posexplode_outer(RECORD).alias("position", "key_name", "value")
+    entries = distinct_records(responses).select(*LOAD, members)
     per_key = materialize(
         entries.groupBy("feed", "key_name").agg(
             F.count("*").alias("present_count"),
@@ -69,7 +70,9 @@ def key_union(responses: DataFrame) -> DataFrame:
 
 def cleaned_values(responses: DataFrame) -> DataFrame:
     """Every scalar payload value that isn't missing, as a number or as text."""
-    values = convert_values(explode_members(distinct_records(responses)), LOAD)
+    # Copies can't change whether a key is numeric, so the pass that decides it needn't remove them.
+    numeric = numeric_keys(explode_members(valid_records(responses)), LOAD)
+    values = convert_values(explode_members(distinct_records(responses)), numeric)
     scalars = values.where(~F.col("is_missing") & ~F.col("json_type").isin("array", "object"))
     return scalars.select("response_id", "key_name", "number_value", "text_value")
 

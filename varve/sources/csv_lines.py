@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from varve.functions.numbers import numeric_code
 from varve.functions.text import decode_escapes
 from varve.operators.checks import Screened, screen
+from varve.operators.columns import with_costly_columns
 
 # A quoted field with inner quotes doubled, or a bare one. Nothing backtracks, however long it is.
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -22,19 +23,22 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, encoding: str = "ISO-8
     Headers (``line_no`` 1) and empty lines are skipped. Hexadecimal escapes are decoded after
     splitting. Empty fields are null, as are values that don't fit their type.
     """
-    text = F.decode("raw_line", encoding)
     body = lines.where((F.col("line_no") != 1) & (F.length("raw_line") > 0))
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    accepted, rejected = screen(body, {"malformed_line": ~well_formed})
-
-    split = accepted.withColumn(
-        "_fields", F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.col("_fields")
+    accepted, rejected = screen(
+        with_costly_columns(body, _fields=_split(F.decode("raw_line", encoding))),
+        {"misplaced_quote": fields.isNull(), "wrong_field_count": F.size(fields) != len(schema)},
     )
     others = [name for name in lines.columns if name != "raw_line"]
-    texts = split.select(
-        *others, *(_unquote(F.col("_fields")[i]).alias(name) for i, name in enumerate(schema.names))
-    )
-    return Screened(texts.withColumns({field.name: _typed(field) for field in schema}), rejected)
+    texts = accepted.select(*others, *(_unquote(F.get(fields, i)).alias(name) for i, name in enumerate(schema.names)))
+    return Screened(texts.withColumns({field.name: _typed(field) for field in schema}), rejected.drop("_fields"))
+
+
+def _split(line: Column) -> Column:
+    """A line's fields, still in their quotes; null if a quote is stray or unclosed."""
+    by_grammar = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, by_grammar)
 
 
 def _unquote(field: Column) -> Column:

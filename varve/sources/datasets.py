@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from varve.operators.checks import require_columns
+from varve.storage.table import Table
 
 _COMPANY_NAMES = """
     company_key bigint, company_symbol string,
@@ -76,14 +77,16 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of a dataset in the data folder."""
-    return read_as(spark, dataset_path(data_dir, name), name)
+    return spark.read.schema(COLUMNS[name]).parquet(dataset_path(data_dir, name))
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at any path, with the columns of the named dataset."""
-    return spark.read.schema(COLUMNS[name]).parquet(path)
+def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at any path as the named dataset, or ``MissingColumnsError`` if they aren't one."""
+    rows, columns = spark.read.parquet(path), StructType.fromDDL(COLUMNS[name])
+    require_columns(rows.columns, columns.names, path)
+    return rows.to(columns)
 
 
-def check_dataset(spark: SparkSession, path: str, name: str) -> None:
-    """Raise ``MissingColumnsError`` if the files lack declared columns, which would read as null."""
-    require_columns(spark.read.parquet(path).columns, StructType.fromDDL(COLUMNS[name]).names, path)
+def register_dataset(table: Table, data_dir: str, name: str) -> Table:
+    """Start a table with a dataset as its content. The files are neither copied nor ever changed."""
+    return table.register(dataset_path(data_dir, name), read_dataset(table.spark, data_dir, name).schema)

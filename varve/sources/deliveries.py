@@ -1,15 +1,17 @@
 """Readers that bring delivered files into the shape of the raw datasets.
 
 A delivery is one small list, so each file is read by one task and the files spread over the cluster.
+A file counts as received when it was last modified, so reading it again gives the same rows.
 """
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.text import quoted
 from varve.operators.checks import require_columns
+from varve.sources.datasets import read_source
 
 # The headers of an exchange's screener download, with the list columns and types they become.
 SCREENER_COLUMNS = {
@@ -25,22 +27,29 @@ SCREENER_COLUMNS = {
 _BYTEWISE = "ISO-8859-1"
 
 
-def read_line_files(spark: SparkSession, path: str, received_at: datetime | None = None) -> DataFrame:
-    """One row per line of the files: ``file_id``, ``line_no``, ``received_at`` and ``raw_line``.
+def read_csv_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """One row per delivered line: ``file_id``, ``line_no``, ``received_at`` and ``raw_line``.
 
-    A file counts as received when it was last modified, unless ``received_at`` is given.
+    ``source`` is a ``.parquet`` dataset of such rows, or else the CSV files themselves.
     """
+    if _is_dataset(source):
+        return read_source(spark, source, "country_csv_lines")
     lines = F.split(F.decode("content", _BYTEWISE), r"\r?\n")
     return (
-        _read_files(spark, path, received_at, F.posexplode(lines).alias("position", "line"))
+        _read_files(spark, source, F.posexplode(lines).alias("position", "line"))
         .withColumns({"line_no": F.col("position") + 1, "raw_line": F.encode("line", _BYTEWISE)})
         .select("file_id", "line_no", "received_at", "raw_line")
     )
 
 
-def read_json_files(spark: SparkSession, path: str, received_at: datetime | None = None) -> DataFrame:
-    """One row per UTF-8 file: ``file_id``, ``received_at`` and the unparsed ``json_text``."""
-    return _read_files(spark, path, received_at, F.col("content").cast("string").alias("json_text"))
+def read_json_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """One row per delivered file: ``file_id``, ``received_at`` and the unparsed ``json_text``.
+
+    ``source`` is a ``.parquet`` dataset of such rows, or else the UTF-8 files themselves.
+    """
+    if _is_dataset(source):
+        return read_source(spark, source, "currency_files")
+    return _read_files(spark, source, F.col("content").cast("string").alias("json_text"))
 
 
 def read_screener_csv(spark: SparkSession, path: str, feed: str, list_date: date) -> DataFrame:
@@ -62,7 +71,11 @@ def read_screener_csv(spark: SparkSession, path: str, feed: str, list_date: date
     )
 
 
-def _read_files(spark: SparkSession, path: str, received_at: datetime | None, content: Column) -> DataFrame:
-    stamp = F.col("modificationTime") if received_at is None else F.lit(received_at)
+def _is_dataset(source: str) -> bool:
+    return source.rstrip("/").endswith(".parquet")
+
+
+def _read_files(spark: SparkSession, path: str, content: Column) -> DataFrame:
     delivered = spark.read.format("binaryFile").load(path)
-    return delivered.select(F.xxhash64("path").alias("file_id"), stamp.alias("received_at"), content)
+    received_at = F.col("modificationTime").alias("received_at")
+    return delivered.select(F.xxhash64("path").alias("file_id"), received_at, content)

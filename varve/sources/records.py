@@ -8,27 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.checks import Screened, screen
+from varve.operators.columns import with_costly_columns
 
 RECORD = "record"
-
-# JSON allows a key to repeat. With this setting the last value wins; without, parsing fails.
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse_records(rows: DataFrame, text: Column, value_type: str = "variant") -> DataFrame:
     """Add the text as the map ``record``, null unless the whole text is one valid JSON object.
 
-    Members that aren't of ``value_type`` are null.
+    Members that aren't of ``value_type`` are null. Of a repeated key the last value counts; Spark
+    has only a session setting for that, which this turns on.
     """
     rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     # Spark's parser stops after the first value and ignores the rest. Inside an array it must read
     # on to the next element, which the text can't forge because it is the text's own hash.
     seal = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = _computed_once(rows, "_framed", F.try_parse_json(framed))
+    parsed = with_costly_columns(rows, _framed=F.try_parse_json(framed))
     is_whole = F.try_variant_get("_framed", "$[1]", "bigint") == seal
     record = F.when(is_whole, F.try_variant_get("_framed", "$[0]", f"map<string, {value_type}>"))
-    return _computed_once(parsed, RECORD, record).drop("_framed")
+    return with_costly_columns(parsed, **{RECORD: record}).drop("_framed")
 
 
 def explode_members(records: DataFrame) -> DataFrame:
@@ -36,10 +36,10 @@ def explode_members(records: DataFrame) -> DataFrame:
     return records.select("*", F.explode(RECORD).alias("key_name", "value")).drop(RECORD)
 
 
-def read_keyed_objects(documents: DataFrame, text: str, key: str) -> Screened:
-    """Turn documents of the form ``{"<key>": {<attributes>}, ...}`` into one row per key.
+def screen_keyed_objects(documents: DataFrame, text: str) -> Screened:
+    """Parse documents of the form ``{"<key>": {<attributes>}, ...}``, and reject others whole.
 
-    ``attributes`` maps names to variants. A document of any other form is rejected whole.
+    ``record`` maps each key to its attributes, which map names to variants.
     """
     accepted, rejected = screen(
         parse_records(documents, F.col(text), value_type="map<string, variant>"),
@@ -48,10 +48,4 @@ def read_keyed_objects(documents: DataFrame, text: str, key: str) -> Screened:
             "member_not_an_object": F.exists(F.map_values(RECORD), F.isnull),
         },
     )
-    others = [name for name in documents.columns if name != text]
-    return Screened(accepted.select(*others, F.explode(RECORD).alias(key, "attributes")), rejected.drop(RECORD))
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Spark would copy a projection into later filters, but not a generator."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return Screened(accepted.drop(text), rejected.drop(RECORD))

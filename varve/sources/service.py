@@ -1,10 +1,11 @@
 """Asking a remote service for company profiles, from the executors."""
 
 import json
+import math
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Takes a request row as a mapping, with the try's number under "attempt". Returns the answer's
-# text, or raises OSError if the service fails. It runs on the executors, in several threads.
-ProfileClient = Callable[[Mapping[str, object]], str | None]
+# A request's row, with the number of the try under "attempt".
+Request = Mapping[str, object]
+# Returns the answer's text, or raises OSError if the service fails. It runs on the executors, in several threads.
+ProfileClient = Callable[[Request], str | None]
 
 REQUEST_KEY = ("feed", "run_date", "symbol")
 _LOG_COLUMNS = (
@@ -49,9 +51,8 @@ class FetchPolicy:
     first_retry_wait: float = 1.0
 
     def wait_before(self, attempt: int) -> float:
-        """The wait before a try; what a retry adds doubles each time."""
-        backoff = self.first_retry_wait * 2 ** (attempt - 2) if attempt > 1 else 0.0
-        return self.pause_per_request + backoff
+        """The wait before a batch's failed requests get this try. It doubles with each retry."""
+        return self.first_retry_wait * 2 ** (attempt - 2) if attempt > 1 else 0.0
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class UrlClient:
     url_template: str
     timeout: float = 30.0
 
-    def __call__(self, request: Mapping[str, object]) -> str:
+    def __call__(self, request: Request) -> str:
         url = self.url_template.format(symbol=quote(str(request["symbol"]), safe=""))
         try:
             with urlopen(url, timeout=self.timeout) as answer:
@@ -81,27 +82,47 @@ def fetch_profiles(requests: DataFrame, client: ProfileClient, policy: FetchPoli
     log_schema = to_arrow_schema(StructType.fromDDL(_LOG_COLUMNS))
 
     def fetch_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks for row in chunk.to_pylist())
         with ThreadPoolExecutor(policy.threads) as pool:
-            for batch in batched(rows, policy.batch_size):
-                logs = pool.map(lambda request: list(_tries(request, client, policy)), batch)
-                yield pa.RecordBatch.from_pylist([entry for log in logs for entry in log], log_schema)
-                time.sleep(policy.pause_per_batch)
+            for chunk in chunks:
+                batches = batched(chunk.to_pylist(), policy.batch_size)
+                log = [entry for batch in batches for entry in fetch_batch(batch, client, policy, pool)]
+                yield pa.RecordBatch.from_pylist(log, log_schema)
 
     return requests.repartition(policy.tasks, *REQUEST_KEY).mapInArrow(fetch_partition, _LOG_COLUMNS)
 
 
-def _tries(request: Mapping[str, object], client: ProfileClient, policy: FetchPolicy) -> Iterator[dict]:
+def fetch_batch(batch: Sequence[Request], client: ProfileClient, policy: FetchPolicy, pool: Executor) -> list[dict]:
+    """The log entries of one batch. Its failed requests wait together and are then tried again."""
+
+    def ask_in_turn(requests: Sequence[Request]) -> list[dict]:
+        return [_ask(request, client, policy) for request in requests]
+
+    log = []
     for attempt in range(1, policy.max_tries + 1):
-        time.sleep(policy.wait_before(attempt))
-        entry = {**request, "attempt": attempt}
-        try:
-            entry["payload"] = client(entry)
-        except OSError as error:
-            entry["error_text"] = str(error) or type(error).__name__
-        yield {**entry, "fetched_at": datetime.now(UTC)}
-        if _is_json_object(entry.get("payload")):
-            return
+        if not batch:
+            break
+        _pause(policy.wait_before(attempt))
+        tries = [{**request, "attempt": attempt} for request in batch]
+        shares = batched(tries, math.ceil(len(tries) / policy.threads))
+        entries = [entry for share in pool.map(ask_in_turn, shares) for entry in share]
+        batch = [request for request, entry in zip(batch, entries) if not _is_json_object(entry["payload"])]
+        log += entries
+    _pause(policy.pause_per_batch)
+    return log
+
+
+def _ask(request: Request, client: ProfileClient, policy: FetchPolicy) -> dict:
+    _pause(policy.pause_per_request)
+    try:
+        payload, error_text = client(request), None
+    except OSError as error:
+        payload, error_text = None, str(error) or type(error).__name__
+    return {**request, "fetched_at": datetime.now(UTC), "error_text": error_text, "payload": payload}
+
+
+def _pause(seconds: float) -> None:
+    if seconds > 0:
+        time.sleep(seconds)
 
 
 def _is_json_object(text: str | None) -> bool:

@@ -7,9 +7,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.functions.text import sql_text
 from varve.storage import files, scratch
 from varve.storage.landing import LandingFolder
-from varve.storage.table import Table, sql_text
+from varve.storage.table import Table
 
 BRONZE = "bronze_db"
 SILVER = "silver_db"

@@ -1,17 +1,17 @@
 """Parquet tables in the session catalog, and the ways to load them.
 
-=========================  ============================================================
+=========================  ==================================================================
 ``append``                 adds rows by column name, and new columns if asked
 ``insert_by_position``     adds rows by declared column position
 ``overwrite_partitions``   replaces the partitions that the load holds, and no others
 ``replace``                replaces all content, in place
-``rewrite``                replaces all content by rows computed from the table itself
-=========================  ============================================================
+``rewrite``                replaces all content at once, by rows computed from the table itself
+``rebuild``                replaces all content and the columns at once
+=========================  ==================================================================
 
 All tables are external: dropping one leaves its files alone. One job writes a table at a time.
 """
 
-import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,21 +20,18 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StructType, VarcharType
 
 from varve.errors import MissingTableError
 from varve.functions.text import quoted
 from varve.operators.checks import require_columns
-from varve.storage import files
+from varve.storage import catalog, files
+from varve.storage.catalog import Layout
 
-# Spark moves partition columns to the end of a table; this property keeps their declared places.
-_POSITIONS_PROPERTY = "varve.partition_positions"
 # Set on a table that only names files which belong to someone else.
 _REGISTERED_PROPERTY = "varve.registered"
-# Rewritten versions lie beside the folder that the table was created in, under this suffix.
+# Later versions of a table lie beside the folder that it was created in, under this suffix.
 _VERSION_SUFFIX = r"\.v([0-9]+)"
-# Spark reads a varchar(n) column as a string and notes the declared type in this field metadata.
-_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 
 def group_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -48,26 +45,12 @@ def group_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *partition_by)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """What the catalog says about a table."""
-
-    columns: list[str]
-    partition_by: list[str]
-    location: str
-    properties: dict[str, str]
-
-    @property
-    def is_registered(self) -> bool:
-        return _REGISTERED_PROPERTY in self.properties
-
-
 @dataclass(frozen=True)
 class Table:
     """A table by its qualified name.
 
-    ``partition_by`` and ``location`` say how to create it on the first load; without a location it
-    goes under its database's. Once it exists, the catalog's layout counts.
+    ``partition_by`` and ``location`` say how to store its first load; without a location it goes
+    under its database's. From then on the catalog's layout counts.
     """
 
     spark: SparkSession
@@ -81,13 +64,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table is in the catalog. A missing database is no error."""
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        if self.spark.catalog.tableExists(self._outgoing):
-            # A rewrite was killed between its two renames: put the old version back.
-            self.spark.sql(f"ALTER TABLE {self._outgoing} RENAME TO {self.name}")
-            return True
-        return False
+        return catalog.has_table(self.spark, self.name)
 
     def require(self) -> Self:
         """The table, or ``MissingTableError``."""
@@ -97,23 +74,11 @@ class Table:
 
     def layout(self) -> Layout:
         """The table's declared columns, partitioning, location and properties."""
-        self.require()
-        [(text,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
-        described = json.loads(text)
-        properties = described.get("table_properties", {})
-        columns = [column["name"] for column in described["columns"]]
-        partition_by = described.get("partition_columns", [])
-        positions = json.loads(properties.get(_POSITIONS_PROPERTY, "[]"))
-        for position, name in sorted(zip(positions, partition_by)):
-            columns.remove(name)
-            columns.insert(position, name)
-        return Layout(columns, partition_by, described["location"], properties)
+        return catalog.describe(self.spark, self.require().name)
 
     def max_lengths(self) -> dict[str, int]:
         """How many characters each column with a declared length can hold."""
-        schema = self.spark.table(self.require().name).schema
-        declared = {field.name: re.search(r"\d+", field.metadata.get(_DECLARED_TYPE, "")) for field in schema}
-        return {name: int(length[0]) for name, length in declared.items() if length}
+        return _max_lengths(catalog.declared_schema(self.spark, self.name, self.layout()))
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in declared order."""
@@ -129,28 +94,36 @@ class Table:
         return {date.fromisoformat(partition.rpartition("=")[2]) for (partition,) in partitions}
 
     def create(self, schema: StructType | str, properties: Mapping[str, str] | None = None) -> Self:
-        """Create the table from a schema or column definitions, unless it exists."""
+        """Create the table from a schema or column definitions, unless it exists.
+
+        Files that a dropped table left in the folder become its rows again.
+        """
         if self.exists():
             return self
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         require_columns(schema.names, self.partition_by, f"the partitioned table {self.name}")
         folder = self._own_folder()
+        if self._versions(folder):
+            raise FileExistsError(f"{folder} has later versions, so {self.name} would start with outdated rows")
         files.make_folder(self.spark, folder)
-        self._declare(schema, folder, self.partition_by, properties or {})
+        catalog.declare(self.spark, self.name, schema, folder, self.partition_by, properties or {})
         return self
 
-    def register(self, path: str) -> Self:
-        """Give existing Parquet files this name. They aren't copied, and no load changes them."""
-        schema = self.spark.read.parquet(path).schema
-        self._declare(schema, files.absolute(self.spark, path), (), {_REGISTERED_PROPERTY: "true"})
+    def register(self, path: str, schema: StructType | None = None) -> Self:
+        """Make existing Parquet files the table's content, without copying them.
+
+        No load ever changes these files. The first ``rewrite`` or ``rebuild`` moves the table to a
+        folder of its own, with its declared partitioning; until then other loads are refused.
+        """
+        schema = schema or self.spark.read.parquet(path).schema
+        location = files.absolute(self.spark, path)
+        catalog.declare(self.spark, self.name, schema, location, (), {_REGISTERED_PROPERTY: "true"})
         return self
 
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there."""
-        if self.exists():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._outgoing}")
-            self.spark.sql(f"DROP TABLE {self.name}")
+        catalog.drop(self.spark, self.name)
 
     def append(self, rows: DataFrame, add_columns: bool = False) -> Self:
         """Add rows, matching columns by name. Earlier files aren't touched.
@@ -158,22 +131,20 @@ class Table:
         With ``add_columns`` the table gains the columns it lacks, and the columns that either
         side lacks read as null. Without it the column sets must agree.
         """
-        layout = self.create(rows.schema).layout()
+        layout = self.create(rows.schema)._writable_layout()
         if add_columns:
             added = StructType([field for field in rows.schema if field.name not in layout.columns])
             if added.names:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_definitions(added)})")
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
                 layout = self.layout()
-            rows = rows.withColumns({c: F.lit(None) for c in layout.columns if c not in rows.columns})
+            rows = rows.withColumns({name: F.lit(None) for name in layout.columns if name not in rows.columns})
         return self._insert(rows, layout)
 
     def insert_by_position(self, rows: DataFrame) -> Self:
         """Add rows whose n-th column goes to the n-th declared column, whatever its name."""
-        layout = self.layout()
+        layout = self._writable_layout()
         if len(rows.columns) != len(layout.columns):
-            raise ValueError(
-                f"{self.name} has {len(layout.columns)} columns, the load has {len(rows.columns)}"
-            )
+            raise ValueError(f"{self.name} has {len(layout.columns)} columns, the load has {len(rows.columns)}")
         return self._insert(rows.toDF(*layout.columns), layout)
 
     def overwrite_partitions(self, rows: DataFrame, grouped: bool = False) -> Self:
@@ -182,7 +153,7 @@ class Table:
         Spark swaps the partitions in only after every task has succeeded. Pass ``grouped`` to save
         a shuffle when the rows are read from files that are already split the same way.
         """
-        layout = self.create(rows.schema).layout()
+        layout = self.create(rows.schema)._writable_layout()
         if not layout.partition_by:
             raise ValueError(f"{self.name} has no partitions; use replace")
         return self._insert(rows, layout, overwrite="dynamic", grouped=grouped)
@@ -190,9 +161,10 @@ class Table:
     def replace(self, rows: DataFrame) -> Self:
         """Replace all rows and partitions. The table keeps its location and partitioning.
 
-        The old files go first, so the rows must not come from this table; see ``rewrite``.
+        The old files go first, so the rows must not come from this table and a failure leaves it
+        empty. ``rewrite`` and ``rebuild`` have neither drawback.
         """
-        return self._insert(rows, self.create(rows.schema).layout(), overwrite="static")
+        return self._insert(rows, self.create(rows.schema)._writable_layout(), overwrite="static")
 
     def rewrite(
         self, rows: DataFrame, properties: Mapping[str, str] | None = None, carried: DataFrame | None = None
@@ -211,27 +183,74 @@ class Table:
         """
         layout = self.layout()
         require_columns(rows.columns, layout.columns, f"the load of {self.name}")
-        home = self._first_folder(layout)
-        folder = f"{home}.v{max(self._versions(home), default=0) + 1}"
-        rows = _fit(rows, self.spark.table(self.name).schema, self.max_lengths())
-        rows = group_for_writing(rows, layout.partition_by)
-        if carried is not None:
-            rows = rows.unionByName(carried)
-        rows.write.parquet(folder, partitionBy=layout.partition_by)
-        self._switch_to(folder, layout, properties or {})
-        stored = self.spark.read.schema(rows.schema).parquet(folder)
-        return stored.selectExpr(*map(quoted, rows.columns))
+        schema = catalog.declared_schema(self.spark, self.name, layout)
+        rows = _fit(rows, schema)
+        if carried is not None and self._next_partitioning(layout) != layout.partition_by:
+            rows, carried = rows.unionByName(carried), None
+        folder = self._write_version(layout, schema, rows, properties, carried)
+        return self.spark.read.schema(rows.schema).parquet(folder).selectExpr(*map(quoted, rows.columns))
+
+    def rebuild(self, rows: DataFrame) -> Self:
+        """Create the table from the rows, or give it their columns and content, all or nothing."""
+        if not self.exists():
+            return self.replace(rows)
+        self._write_version(self.layout(), rows.schema, rows)
+        return self
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or abandoned versions, for a retention policy to clear."""
         layout = self.layout()
         home = self._first_folder(layout)
         folders = [home, *(f"{home}.v{number}" for number in self._versions(home))]
-        return [f for f in folders if f != layout.location and files.exists(self.spark, f)]
+        return [folder for folder in folders if folder != layout.location and files.exists(self.spark, folder)]
+
+    def _writable_layout(self) -> Layout:
+        layout = self.layout()
+        if _REGISTERED_PROPERTY in layout.properties:
+            raise ValueError(f"{self.name} is registered over files that it doesn't own")
+        return layout
 
-    @property
-    def _outgoing(self) -> str:
-        return f"{self.name}__outgoing"
+    def _insert(self, rows: DataFrame, layout: Layout, overwrite: str | None = None, grouped: bool = False) -> Self:
+        require_columns(rows.columns, layout.columns, f"the load of {self.name}")
+        require_columns(layout.columns, rows.columns, self.name)
+        if overwrite:
+            # insertInto ignores the mode as a writer option, and as a session setting it would
+            # leak into the writes of other threads. So it is set on the table.
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('partitionOverwriteMode' = '{overwrite}')")
+        # A stream's batches belong to a session of their own, which caches tables separately.
+        rows.sparkSession.catalog.refreshTable(self.name)
+        if not grouped:
+            rows = group_for_writing(rows, layout.partition_by)
+        stored_order = [name for name in layout.columns if name not in layout.partition_by] + layout.partition_by
+        rows.selectExpr(*map(quoted, stored_order)).write.insertInto(self.name, bool(overwrite))
+        return self
+
+    def _write_version(
+        self,
+        layout: Layout,
+        schema: StructType,
+        rows: DataFrame,
+        properties: Mapping[str, str] | None = None,
+        carried: DataFrame | None = None,
+    ) -> str:
+        """Write the table's next version, switch to it, and return its folder."""
+        partition_by, home = self._next_partitioning(layout), self._first_folder(layout)
+        require_columns(rows.columns, partition_by, f"the load of {self.name}")
+        folder = f"{home}.v{max(self._versions(home), default=0) + 1}"
+        rows = group_for_writing(rows, partition_by)
+        if carried is not None:
+            rows = rows.unionByName(carried)
+        rows.write.parquet(folder, partitionBy=partition_by)
+
+        kept = {key: value for key, value in layout.properties.items() if key != _REGISTERED_PROPERTY}
+        incoming = f"{self.name}__incoming"
+        catalog.drop(self.spark, incoming)
+        catalog.declare(self.spark, incoming, schema, folder, partition_by, {**kept, **(properties or {})})
+        catalog.swap(self.spark, self.name, incoming)
+        return folder
+
+    def _next_partitioning(self, layout: Layout) -> list[str]:
+        return list(self.partition_by) if _REGISTERED_PROPERTY in layout.properties else layout.partition_by
 
     def _own_folder(self) -> str:
         if self.location is not None:
@@ -240,7 +259,7 @@ class Table:
         return f"{self.spark.catalog.getDatabase(database).locationUri}/{table}"
 
     def _first_folder(self, layout: Layout) -> str:
-        if layout.is_registered:
+        if _REGISTERED_PROPERTY in layout.properties:
             return self._own_folder()
         return re.sub(_VERSION_SUFFIX + "$", "", layout.location)
 
@@ -250,77 +269,19 @@ class Table:
         matches = map(pattern.fullmatch, files.children(self.spark, parent))
         return sorted(int(match[1]) for match in matches if match)
 
-    def _declare(
-        self, schema: StructType, location: str, partition_by: Sequence[str], properties: Mapping[str, str]
-    ) -> None:
-        positions = [schema.names.index(name) for name in partition_by]
-        properties = {**properties, _POSITIONS_PROPERTY: json.dumps(positions)}
-        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({_definitions(schema)}) USING parquet "
-            f"{partitioning if partition_by else ''} {_placement(location, properties)}"
-        )
-        if partition_by and files.children(self.spark, location):
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _insert(
-        self, rows: DataFrame, layout: Layout, overwrite: str | None = None, grouped: bool = False
-    ) -> Self:
-        if layout.is_registered:
-            raise ValueError(f"{self.name} is registered over files that it doesn't own")
-        require_columns(rows.columns, layout.columns, f"the load of {self.name}")
-        require_columns(layout.columns, rows.columns, self.name)
-        if overwrite:
-            # insertInto ignores the mode as a writer option, and as a session setting it would
-            # leak into the writes of other threads. So it is set on the table.
-            option = f"'partitionOverwriteMode' = '{overwrite}'"
-            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({option})")
-        rows.sparkSession.catalog.refreshTable(self.name)
-        if not grouped:
-            rows = group_for_writing(rows, layout.partition_by)
-        stored_order = [c for c in layout.columns if c not in layout.partition_by] + layout.partition_by
-        rows.selectExpr(*map(quoted, stored_order)).write.insertInto(self.name, bool(overwrite))
-        return self
 
-    def _switch_to(self, folder: str, layout: Layout, properties: Mapping[str, str]) -> None:
-        incoming = f"{self.name}__incoming"
-        kept = {key: value for key, value in layout.properties.items() if key != _REGISTERED_PROPERTY}
-        placement = _placement(folder, {**kept, **properties})
-        self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._outgoing}")
-        self.spark.sql(f"CREATE TABLE {incoming} LIKE {self.name} USING parquet {placement}")
-        if layout.partition_by:
-            self.spark.catalog.recoverPartitions(incoming)
-        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self._outgoing}")
-        try:
-            self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {self.name}")
-        finally:
-            self.require()
-        self.spark.sql(f"DROP TABLE {self._outgoing}")
-
-
-def _fit(rows: DataFrame, schema: StructType, max_lengths: Mapping[str, int]) -> DataFrame:
+def _max_lengths(schema: StructType) -> dict[str, int]:
+    return {field.name: field.dataType.length for field in schema if isinstance(field.dataType, VarcharType)}
+
+
+def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
     """Hold rows to a table's types and lengths, as an insert would, keeping further columns."""
     further = [field for field in rows.schema if field.name not in schema.names]
     typed = rows.to(StructType([*schema, *further]).toNullable())
-    return typed.withColumns({name: _at_most(name, limit) for name, limit in max_lengths.items()})
+    return typed.withColumns({name: _at_most(name, limit) for name, limit in _max_lengths(schema).items()})
 
 
 def _at_most(name: str, limit: int) -> Column:
     value = F.col(quoted(name))
     refusal = F.raise_error(f"{name} holds at most {limit} characters")
     return F.when(F.length(value) > limit, refusal).otherwise(value)
-
-
-def _definitions(schema: StructType) -> str:
-    return schema.toNullable().toDDL()
-
-
-def _placement(location: str, properties: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
-    return f"LOCATION {sql_text(location)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
-
-
-def sql_text(value: str) -> str:
-    """A string as an SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from varve.operators.joins import lookup
 from varve.storage import scratch
 from varve.storage.table import Table
 
@@ -17,15 +16,11 @@ _BUCKETS_PROPERTY = "varve.buckets"
 def for_each_batch(stream: DataFrame, progress: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands each batch to ``apply`` and records it in the folder ``progress``."""
 
-    def apply_cached(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            with scratch.scope():
-                apply(batch)
-        finally:
-            batch.unpersist()
+    def apply_in_scope(batch: DataFrame, _batch_id: int) -> None:
+        with scratch.scope():
+            apply(batch)
 
-    return stream.writeStream.foreachBatch(apply_cached).option("checkpointLocation", progress)
+    return stream.writeStream.foreachBatch(apply_in_scope).option("checkpointLocation", progress)
 
 
 def touched_partitions(batch: DataFrame, column: str) -> Column:
@@ -34,17 +29,25 @@ def touched_partitions(batch: DataFrame, column: str) -> Column:
 
 
 def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], partitions: Column) -> None:
-    """Append the distinct rows whose ``identity`` isn't stored yet; nulls equal nulls.
+    """Append each row whose ``identity`` isn't stored yet, once. Rows of one identity must be copies.
 
-    Only ``partitions`` are searched, so all copies of a row must fall into the same partition.
+    Only ``partitions`` are searched, and only their identity columns are read. One aggregation
+    removes the copies within the batch and those in the table, so nulls equal nulls and a flood of
+    copies shrinks before the shuffle.
     """
-    stored = table.read().where(partitions).select(*(F.col(name).alias(f"_stored_{name}") for name in identity))
-    is_copy = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in identity]
-    table.append(rows.distinct().join(stored, is_copy, "left_anti"))
+    stored = table.read().where(partitions).select(*identity, F.lit(True).alias("_stored"))
+    others = [F.any_value(name).alias(name) for name in rows.columns if name not in identity]
+    table.append(
+        rows.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*identity)
+        .agg(F.count("_stored").alias("_stored"), *others)
+        .where(F.col("_stored") == 0)
+        .drop("_stored")
+    )
 
 
 def create_bucketed(table: Table, columns: str, buckets: int | None = None) -> None:
-    """Create a table for ``update_keys``, split by a hash of the key. An existing one stays.
+    """Create a table for ``update_buckets``, split by a hash of the key. An existing one stays.
 
     More buckets mean less to rewrite for a small batch. The default is one per core.
     """
@@ -52,17 +55,11 @@ def create_bucketed(table: Table, columns: str, buckets: int | None = None) -> N
     table.create(f"{columns}, {BUCKET} int", {_BUCKETS_PROPERTY: str(count)})
 
 
-def update_keys(
+def update_buckets(
     table: Table, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Replace the rows of the batch's keys by ``combine`` of their stored and their new rows.
-
-    Only the buckets that hold these keys are rewritten, and their other keys are just copied.
-    """
+    """Replace the buckets that hold the batch's keys by ``combine`` of their stored and their new rows."""
     buckets = int(table.layout().properties[_BUCKETS_PROPERTY])
     batch = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     stored = table.read().where(touched_partitions(batch, BUCKET))
-    changed_keys = batch.select(*keys).distinct()
-    affected = lookup(stored, changed_keys, keys, "left_semi").select(*batch.columns)
-    unaffected = lookup(stored, changed_keys, keys, "left_anti")
-    table.overwrite_partitions(unaffected.unionByName(combine(affected.union(batch))))
+    table.overwrite_partitions(combine(stored.select(*batch.columns).union(batch)))

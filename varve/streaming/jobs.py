@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from varve.functions.times import utc_date, utc_hour
-from varve.operators.checks import screen
+from varve.operators.checks import first_match
 from varve.operators.dedupe import latest_per_key
 from varve.operators.history import chain_events
 from varve.plans.countries.jobs import silver_table, to_silver_layout
@@ -22,7 +22,7 @@ from varve.streaming.batches import (
     create_bucketed,
     for_each_batch,
     touched_partitions,
-    update_keys,
+    update_buckets,
 )
 
 # The status code that starts the error text of a throttled request.
@@ -60,25 +60,40 @@ def answered_lines_table(lake: Lakehouse) -> Table:
 
 def responses_to_bronze(lake: Lakehouse, responses: DataFrame) -> DataStreamWriter:
     """Append each response once: to bronze if it holds a profile, else to the unusable ones."""
+    faults = {
+        "failed": F.col("error_text").isNotNull(),
+        "not_a_json_object": F.isnull(RECORD),
+        "empty_object": is_empty_object(),
+    }
+    is_usable = F.isnull("reason")
+    judged = (
+        with_records(responses)
+        .withColumn("reason", first_match(faults))
+        .select(
+            *_RESPONSE,
+            profile_field("long_name"),
+            profile_field("market_cap"),
+            "error_text",
+            F.when(~is_usable, F.col("payload")).alias("payload"),
+            "reason",
+        )
+    )
 
-    def route(batch: DataFrame) -> list[tuple[Table, DataFrame]]:
-        faults = {
-            "failed": F.col("error_text").isNotNull(),
-            "not_a_json_object": F.isnull(RECORD),
-            "empty_object": is_empty_object(),
-        }
-        usable, unusable = screen(with_records(batch), faults)
-        profiles = usable.select(*_RESPONSE, profile_field("long_name"), profile_field("market_cap"))
-        return [(usable_responses_table(lake), profiles), (unusable_responses_table(lake), unusable.drop(RECORD))]
+    def route(rows: DataFrame) -> list[tuple[Table, DataFrame]]:
+        return [
+            (usable_responses_table(lake), rows.where(is_usable).drop("error_text", "payload", "reason")),
+            (unusable_responses_table(lake), rows.where(~is_usable).drop("long_name", "market_cap")),
+        ]
 
     def apply(batch: DataFrame) -> None:
-        days = touched_partitions(batch, "run_date")
-        for table, rows in route(batch):
+        parsed_once = materialize(batch)
+        days = touched_partitions(parsed_once, "run_date")
+        for table, rows in route(parsed_once):
             append_unseen(table, rows, ["response_id"], days)
 
-    for table, rows in route(responses):
+    for table, rows in route(judged):
         table.create(rows.schema)
-    return for_each_batch(responses, lake.stream_progress("responses_to_bronze"), apply)
+    return for_each_batch(judged, lake.stream_progress("responses_to_bronze"), apply)
 
 
 def countries_to_silver(lake: Lakehouse, countries: DataFrame) -> DataStreamWriter:
@@ -98,7 +113,7 @@ def customer_states(lake: Lakehouse, changes: DataFrame, buckets: int | None = N
     states = changes.select("customer_id", "change_id", *ATTRIBUTES, "datetime_updated", "is_deleted")
 
     def apply(batch: DataFrame) -> None:
-        update_keys(table, batch, CUSTOMER.keys, lambda rows: latest_per_key(rows, CUSTOMER.keys, CHANGE_ORDER))
+        update_buckets(table, batch, CUSTOMER.keys, lambda rows: latest_per_key(rows, CUSTOMER.keys, CHANGE_ORDER))
 
     create_bucketed(table, states.schema.toDDL(), buckets)
     return for_each_batch(states, lake.stream_progress("customer_states"), apply)
@@ -112,7 +127,7 @@ def customer_history(lake: Lakehouse, changes: DataFrame, buckets: int | None =
     )
 
     def apply(batch: DataFrame) -> None:
-        update_keys(table, batch, CUSTOMER.keys, lambda rows: chain_events(materialize(rows), CUSTOMER, ["change_id"]))
+        update_buckets(table, batch, CUSTOMER.keys, lambda rows: chain_events(rows, CUSTOMER, ["change_id"]))
 
     create_bucketed(table, f"{events.schema.toDDL()}, valid_to timestamp, is_current boolean", buckets)
     return for_each_batch(events, lake.stream_progress("customer_history"), apply)
