@@ -1,20 +1,21 @@
 """Estimating missing attributes with small models.
 
 Both models are fitted by distributed aggregation, have a size that the constants below bound, and
-are applied row by row without a shuffle.
+are applied to every row without a shuffle.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model tells apart this many of a category's commonest values.
+# A model knows this many of a category's commonest values, and this many of the commonest words.
 MAX_CATEGORIES = 256
-_WORD_BUCKETS = 2**15
+MAX_WORDS = 2**15
 _RIDGE_PENALTY = 1e-3
 # Keeps the exponential of any prediction finite and above zero.
 _MAX_LOG = 700.0
@@ -23,24 +24,25 @@ _MAX_LOG = 700.0
 def predict_category(rows: DataFrame, train: DataFrame, text: str, label: str, name: str) -> DataFrame:
     """Add the ``label`` that a naive Bayes model of the words in ``text`` finds likeliest.
 
-    The model learns from ``train`` only. Without labelled rows the prediction is null.
+    A word counts once per text, so one long text can't outweigh many short ones. Words aren't hashed:
+    smoothing over mostly empty buckets would drown the counts of a small training set. The model
+    learns from ``train`` only. Without labelled rows the prediction is null.
     """
     categories = _commonest(train, label)
     if not categories:
         return rows.withColumn(name, F.lit(None).cast(train.schema[label].dataType))
 
-    def with_features(frame: DataFrame) -> DataFrame:
-        words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-        hashing = HashingTF(inputCol="_words", outputCol="_features", numFeatures=_WORD_BUCKETS)
-        return hashing.transform(frame.withColumn("_words", words))
-
-    examples = train.select(text, _index(label, categories).alias("_label"))
+    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    # Every text gets the empty word, so that there is a vocabulary even if no text has a real one.
+    words = F.array_append(F.array_distinct(found), "").alias("_words")
+    examples = train.select(words, _index(label, categories).alias("_label")).where(F.col("_label") < len(categories))
+    counter = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=MAX_WORDS)
     learner = NaiveBayes(
         featuresCol="_features", labelCol="_label", predictionCol="_index", rawPredictionCol="", probabilityCol=""
     )
-    model = learner.fit(with_features(examples.where(F.col("_label") < len(categories))))
+    model = Pipeline(stages=[counter, learner]).fit(examples)
     predicted = F.get(F.lit(categories), F.col("_index").cast("int"))
-    return model.transform(with_features(rows)).select(*rows.columns, predicted.alias(name))
+    return model.transform(rows.select("*", words)).select(*rows.columns, predicted.alias(name))
 
 
 def predict_amount(
