@@ -137,7 +137,8 @@ class OrderedGroups:
         if not hot:
             return cls(keys, order, small, None)
         large, place = rows.where(hot.contains_row()), _packed(order)
-        return cls(keys, order, small, _with_slices(dedupe(large), hot, place, _cuts(large, hot, place)))
+        # The slices are read several times. Stored, they are the same in every use and every retry.
+        return cls(keys, order, small, materialize(_with_slices(dedupe(large), hot, place, _cuts(large, hot, place))))
 
     def with_columns(self, **functions: SlicedFunction) -> Self:
         """Add one column per function."""
@@ -163,19 +164,19 @@ class OrderedGroups:
         return finished if self._sliced is None else finished.unionByName(step(self._sliced))
 
     def _over_slices(self, functions: Mapping[str, SlicedFunction]) -> DataFrame:
-        place = _packed(self._order)
-        slices = Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.number")
+        place, one_slice = _packed(self._order), [_SLICE, *self._keys]
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carried = F.struct(*(f.carry(F.col(name), slices).alias(name) for name, f in functions.items()))
         per_slice = (
-            self._sliced.groupBy(_SLICE)
+            self._sliced.groupBy(*one_slice)
             .agg(*(f.summarize(place).alias(name) for name, f in functions.items()))
-            .select(_SLICE, carried.alias("_carried"))
+            .select(_packed(one_slice).alias("_carried_to"), carried.alias("_carried"))
         )
-        window = Window.partitionBy(_SLICE).orderBy(*self._order)
+        window = Window.partitionBy(*one_slice).orderBy(*self._order)
         return (
-            self._sliced.join(F.broadcast(per_slice), _SLICE, "left")
+            self._sliced.join(F.broadcast(per_slice), _packed(one_slice) == F.col("_carried_to"), "left")
             .withColumns({name: f.evaluate(F.col("_carried")[name], window) for name, f in functions.items()})
-            .drop("_carried")
+            .drop("_carried_to", "_carried")
         )
 
 
@@ -186,14 +187,11 @@ def _packed(columns: Sequence[Column | str]) -> Column:
 
 
 def _cuts(rows: DataFrame, hot: HotGroups, place: Column) -> DataFrame:
-    """Per hot group, the ascending places at which a sample of its rows falls into even slices.
-
-    They are stored, so that every use and every retry sees the same ones.
-    """
-    sampled = F.col("sampled")
-    step = F.size(sampled) / F.col("slices")
-    cuts = F.transform(F.sequence(F.lit(1), F.col("slices") - 1), lambda n: sampled[(n * step).cast("int")])
-    return materialize(
+    """Per hot group, the ascending places at which a sample of its rows falls into even slices."""
+    sampled, slices = F.col("sampled"), F.col("slices")
+    step = F.size(sampled) / slices
+    cuts = F.transform(F.sequence(F.lit(1), slices - 1), lambda number: sampled[(number * step).cast("int")])
+    return (
         rows.sample(_SAMPLES_PER_SLICE / hot.piece_rows, seed=0)
         .groupBy(hot.key_hash().alias("_key_hash"), hot.piece_count().alias("slices"))
         .agg(F.sort_array(F.collect_list(place)).alias("sampled"))
@@ -202,17 +200,16 @@ def _cuts(rows: DataFrame, hot: HotGroups, place: Column) -> DataFrame:
 
 
 def _with_slices(rows: DataFrame, hot: HotGroups, place: Column, cuts: DataFrame) -> DataFrame:
-    """Add each row's slice: its group, and the number of cuts that lie before it.
+    """Add each row's slice, which is the number of its group's cuts up to the row.
 
     The number is found by binary search. With one projection per step the search is compiled, which
     a higher-order function wouldn't be.
     """
     placed = rows.join(F.broadcast(cuts), hot.key_hash() == F.col("_key_hash"), "left")
-    placed, passed = placed.withColumns({"_place": place, "_passed": F.lit(0)}), F.col("_passed")
+    placed = placed.withColumns({"_place": place, _SLICE: F.lit(0)})
     most_cuts = max(hot.pieces.values()) - 1
     for power in reversed(range(most_cuts.bit_length())):
-        further = passed + 2**power
+        further = F.col(_SLICE) + 2**power
         is_passed = F.get("_cuts", further - 1) <= F.col("_place")
-        placed = placed.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
-    its_slice = F.struct(_packed(hot.keys).alias("group"), passed.alias("number"))
-    return placed.select(*rows.columns, its_slice.alias(_SLICE))
+        placed = placed.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+    return placed.select(*rows.columns, _SLICE)

@@ -1,15 +1,20 @@
-"""Building the company dimension, its lookup dimensions and its key map from the bronze profiles."""
+"""Building the company dimension, its lookup dimensions, its key map and its facts from the bronze profiles."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.functions.numbers import finite
 from varve.functions.times import ingest_date
 from varve.operators.dedupe import latest_per_key
 from varve.operators.dimension import Dimension
+from varve.operators.history import attach_versions
 from varve.operators.joins import lookup, without_members
 from varve.operators.numbering import number_rows, with_dense_keys
 from varve.plans.layers.bootstrap import DIM_COMPANY_COLUMNS, dim_company
+from varve.plans.layers.loading import BY_INGEST_DATE
 from varve.plans.profiles.jobs import LOAD_ORDER
 from varve.storage.lakehouse import GOLD, Lakehouse
 from varve.storage.table import Table
@@ -125,6 +130,32 @@ def extend_key_map(lake: Lakehouse, companies: DataFrame, profiles: DataFrame) -
     return table.append(without_members(known, stored, ["symbol"]).unionByName(new))
 
 
+def with_company_versions(records: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add the key and start of the version of each row's ``symbol``, on any exchange, on its ``ingest_date``."""
+    versions = companies.withColumnRenamed("company_symbol", "symbol")
+    return attach_versions(records, versions, replace(COMPANY, keys=["symbol"]), "ingest_date")
+
+
+def publish_daily_facts(lake: Lakehouse, profiles: DataFrame, companies: DataFrame) -> Table:
+    """Replace the profiles' days in the gold fact table, which has each symbol's last figures of a day.
+
+    A row points to the company version of its day. Without one its ``company_key`` is null, and
+    publishing the day again fills it in once the dimension has caught up.
+    """
+    figures = profiles.select(
+        "symbol",
+        ingest_date(),
+        *LOAD_ORDER,
+        "market_cap",
+        "total_revenue",
+        "employees",
+        finite(F.col("trailing_pe")).alias("trailing_pe"),
+    )
+    daily = latest_per_key(figures, ["symbol", "ingest_date"], LOAD_ORDER).drop(*LOAD_ORDER)
+    facts = with_company_versions(daily, companies).select("company_key", *daily.columns)
+    return lake.table(GOLD, "fact_company_daily", BY_INGEST_DATE).overwrite_partitions(facts)
+
+
 def _country_keys(countries: DataFrame) -> DataFrame:
     """Per common name the latest numeric code, and of equally late ones the smallest."""
     preference = F.struct("ingested_time", -F.col("iso_num").cast("bigint"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.operators.checks import screen
 from varve.operators.dimension import EXPIRED
+from varve.operators.history import audit_history
 from varve.operators.merge import ACTION, INSERTED
 from varve.operators.scd import new_or_changed
 from varve.plans import RUN_DATE
@@ -112,6 +113,17 @@ def profiles_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.profiles_with_versions(_profiles(spark, data_dir), _companies(spark, data_dir))
 
 
+def company_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold fact table: each symbol's figures per day, keyed by the company version of that day."""
+    lake = Lakehouse.temporary(spark)
+    return jobs.publish_daily_facts(lake, _profiles(spark, data_dir), _companies(spark, data_dir)).read()
+
+
+def company_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings, by symbol and exchange, whose history is broken, and in which ways."""
+    return audit_history(_companies(spark, data_dir), COMPANY)
+
+
 def dim_company_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the dimension's country and currency keys point to known rows."""
     return reports.check_foreign_keys(_companies(spark, data_dir), *_countries_and_currencies(spark, data_dir))

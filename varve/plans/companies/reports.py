@@ -1,16 +1,13 @@
 """Reports on the company dimension, and on which names and symbols mean the same company."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.times import ingest_date
 from varve.operators.checks import first_match
 from varve.operators.graphs import connected_components, follow_pointers
-from varve.operators.history import attach_versions
 from varve.operators.joins import lookup, salted_lookup
-from varve.plans.companies.jobs import COMPANY
+from varve.plans.companies.jobs import with_company_versions
 from varve.storage.scratch import materialize
 
 # Symbols that share one of these belong to the same issuer.
@@ -42,8 +39,7 @@ def _check_key(companies: DataFrame, key: str, targets: DataFrame) -> DataFrame:
 def profiles_with_versions(profiles: DataFrame, companies: DataFrame) -> DataFrame:
     """Each profile record with the version of its symbol, on any exchange, that held on its day."""
     records = profiles.select("record_id", "symbol", "market_cap", ingest_date()).distinct()
-    versions = companies.withColumnRenamed("company_symbol", "symbol")
-    return attach_versions(records, versions, replace(COMPANY, keys=["symbol"]), "ingest_date")
+    return with_company_versions(records, companies)
 
 
 def rename_chains(companies: DataFrame) -> DataFrame:

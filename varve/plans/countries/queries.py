@@ -47,6 +47,11 @@ def dim_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_country_history(_lake_with_bronze(spark, data_dir)).read()
 
 
+def country_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and rejected lines per CSV delivery, to tell which files to ask for again."""
+    return reports.delivery_faults(read_dataset(spark, data_dir, "country_csv_lines"))
+
+
 def stage_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and nulls per ingestion day at each stage of the clean-up."""
     return reports.audit_clean_up(_countries(spark, data_dir))

@@ -4,11 +4,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varve.functions.keys import KEY_WIDTH, fixed_width_key
 from varve.functions.times import ingest_date
 from varve.operators.joins import lookup
 from varve.plans.countries import jobs
+from varve.sources.csv_lines import MISPLACED_QUOTE, WRONG_FIELD_COUNT, parse_csv_lines
 from varve.storage.lakehouse import Lakehouse
 
 
@@ -50,6 +52,21 @@ def audit_clean_up(countries: DataFrame) -> DataFrame:
     )
 
 
+def delivery_faults(lines: DataFrame) -> DataFrame:
+    """Per delivered file with data lines: how many were accepted, and how many rejected for each reason."""
+    accepted, rejected = parse_csv_lines(lines, StructType.fromDDL(jobs.CSV_COLUMNS))
+    reason = F.col("reason")
+    return (
+        accepted.unionByName(rejected, allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(
+            F.min("received_at").alias("received_at"),
+            F.count_if(reason.isNull()).alias("accepted_lines"),
+            *(F.count_if(reason == fault).alias(f"{fault}_lines") for fault in (MISPLACED_QUOTE, WRONG_FIELD_COUNT)),
+        )
+    )
+
+
 def key_collisions(countries: DataFrame) -> DataFrame:
     """Per numeric code: whether it fits the fixed-width key, and how many codes share that key."""
     code = F.col("iso_num")

@@ -14,7 +14,7 @@ from varve.operators.numbering import number_rows
 from varve.operators.scd import due_versions
 from varve.plans.dimensions import add_versions
 from varve.plans.layers.bootstrap import dim_currency
-from varve.plans.layers.loading import BY_INGEST_DATE, land_and_load, stamp_ingestion
+from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.sources.deliveries import read_json_deliveries
 from varve.sources.records import explode_members, screen_keyed_objects
 from varve.storage.lakehouse import BRONZE, SILVER, Lakehouse
@@ -63,7 +63,9 @@ def ingest_currencies(lake: Lakehouse, source: str) -> Table:
     """Land the currency files at ``source`` and replace their days in bronze; broken files are set aside."""
     entries, rejected = parse_currency_files(read_json_deliveries(lake.spark, source))
     rejected_files_table(lake).overwrite_partitions(rejected)
-    return land_and_load(entries, lake.landing("currency_profiles"), "currency_profiles", bronze_table(lake))
+    landing = lake.landing("currency_profiles")
+    names = landing.write(entries, "currency_profiles", F.col("ingest_date"))
+    return bronze_table(lake).overwrite_partitions(landing.read(names, entries.schema), grouped=True)
 
 
 def load_currency_dimension(lake: Lakehouse, run_time: datetime) -> Table:

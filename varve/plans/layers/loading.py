@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from varve.functions.times import ingest_date
 from varve.operators.checks import require_columns
@@ -38,10 +37,3 @@ def load_landing_files(
     rows = LandingFolder(lake.spark, landing_path).read(names)
     require_columns(rows.columns, partition_by, landing_path)
     return table.overwrite_partitions(rows, grouped=True)
-
-
-def land_and_load(rows: DataFrame, landing: LandingFolder, stem: str, table: Table) -> Table:
-    """Land stamped rows as one file per ingestion day, and load just those files into the table."""
-    require_columns(rows.columns, table.partition_by, f"the load of {table.name}")
-    names = landing.write(rows, stem, F.col("ingest_date"))
-    return table.overwrite_partitions(landing.read(names, rows.schema), grouped=True)

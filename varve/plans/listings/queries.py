@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from varve.functions.keys import unique_id
 from varve.operators.numbering import assign_batches
 from varve.operators.sketches import quantiles
-from varve.plans.listings import reports, symbols
+from varve.plans.listings import jobs, reports, symbols
 from varve.sources.datasets import read_dataset
 from varve.storage.lakehouse import Lakehouse
 
@@ -17,10 +17,7 @@ PERCENT_POINTS = (5, 25, 50, 75, 95)
 
 def screener_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists after landing them as one CSV file per feed and day and reading those back."""
-    lines = _lines(spark, data_dir)
-    landing = Lakehouse.temporary(spark).landing("screener_lists", "csv")
-    names = landing.write(lines, F.concat("feed", F.lit("_screener")), F.col("list_date"))
-    return landing.read(names, lines.schema)
+    return jobs.land_lists(Lakehouse.temporary(spark), _lines(spark, data_dir), "csv")
 
 
 def screen_listings(spark: SparkSession, data_dir: str) -> DataFrame:

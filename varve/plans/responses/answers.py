@@ -9,6 +9,8 @@ from varve.sources.records import RECORD, parse_records
 
 # One day's responses for one feed.
 LOAD = ("feed", "run_date")
+# The order of the tries at one request.
+TRY_ORDER = ("fetched_at", "response_id")
 
 # The profile attributes that get a column of their own: their payload key and how it is read.
 PROFILE_FIELDS = {

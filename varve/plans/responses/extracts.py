@@ -1,25 +1,24 @@
 """The daily profile extracts: a feed's list lines, each with the service's answer for it."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.numbers import finite
 from varve.functions.times import utc_midnight
-from varve.operators.cleaning import convert_values, numeric_keys
+from varve.operators.cleaning import convert_records
 from varve.operators.dedupe import earliest_per_key, first_rows_per_key
 from varve.operators.joins import lookup
 from varve.operators.metrics import RowCounter
-from varve.plans.layers.loading import BY_INGEST_DATE, land_and_load, stamp_ingestion
+from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.plans.listings.symbols import INDEX_FEED, KEPT, is_preferred_share, requested_symbol, screen_verdict
-from varve.plans.responses.answers import PROFILE_FIELDS, lacks_market_cap, profile_field, with_records
+from varve.plans.responses.answers import PROFILE_FIELDS, TRY_ORDER, lacks_market_cap, profile_field, with_records
 from varve.sources.datasets import read_source
-from varve.sources.records import RECORD, explode_members, parse_records
+from varve.sources.records import RECORD
 from varve.storage.lakehouse import BRONZE, Lakehouse
-from varve.storage.scratch import materialize
 from varve.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -63,19 +62,30 @@ def extract_profiles(feed: Feed, lines: DataFrame, responses: DataFrame) -> Data
     Beside the common attributes, every key of the answer is kept: in ``payload`` or, for a feed
     that converts numbers, in the maps ``numbers`` and ``texts``.
     """
-    asked = _feed_lines(feed, lines, removed=False)
-    profiles = lookup(asked, _deciding_answers(feed, responses), _REQUEST, "inner")
+    answered = lookup(_feed_lines(feed, lines, removed=False), _deciding_tries(feed, responses), _REQUEST, "inner")
+    records = with_records(answered).where(F.col(RECORD).isNotNull()).drop("error_text")
+    if feed.needs_market_cap:
+        records = records.where(~lacks_market_cap())
+    # The symbol is part of every profile, whether or not the answer repeats it.
+    key_count = F.size(RECORD) + F.when(F.map_contains_key(RECORD, "symbol"), 0).otherwise(1)
+    profiles = records.select("*", *map(profile_field, PROFILE_FIELDS), key_count.alias("key_count"))
     if feed.converts_numbers:
-        profiles = _with_converted_values(materialize(profiles))
-    return stamp_ingestion(profiles, utc_midnight("list_date"))
+        profiles = convert_records(profiles.drop("payload"), identity=["line_id"], within=["list_date"])
+    return stamp_ingestion(profiles.drop(RECORD), utc_midnight("list_date"))
 
 
-def collect_profiles(lake: Lakehouse, feed: Feed, lists_source: str, responses_source: str) -> DataFrame:
-    """Land a feed's profiles without loading a table, and return the landed rows.
+def collect_profiles(
+    lake: Lakehouse, feed: Feed, lists_source: str, responses_source: str, days: Collection[date] | None = None
+) -> DataFrame:
+    """Land a feed's profiles of some days, by default of all, and return the landed rows.
 
     The symbols that the feed's rules remove are stored as a side list.
     """
-    lines, responses = _read_sources(lake, lists_source, responses_source)
+    lines = read_source(lake.spark, lists_source, "symbol_lists")
+    responses = read_source(lake.spark, responses_source, "profile_responses")
+    if days is not None:
+        lines = lines.where(F.col("list_date").isin(list(days)))
+        responses = responses.where(F.col("run_date").isin(list(days)))
     if feed.removes is not None:
         removed_symbols_table(lake, feed).overwrite_partitions(_feed_lines(feed, lines, removed=True))
     collected = RowCounter()
@@ -86,16 +96,12 @@ def collect_profiles(lake: Lakehouse, feed: Feed, lists_source: str, responses_s
     return landing.read(names, profiles.schema)
 
 
-def ingest_profiles(lake: Lakehouse, feed: Feed, lists_source: str, responses_source: str) -> Table:
-    """Land a feed's profiles per day and replace those days in its bronze table."""
-    lines, responses = _read_sources(lake, lists_source, responses_source)
-    dataset = f"{feed.name}_profiles"
-    profiles = extract_profiles(feed, lines, responses)
-    return land_and_load(profiles, lake.landing(dataset), dataset, bronze_table(lake, feed))
-
-
-def _read_sources(lake: Lakehouse, lists: str, responses: str) -> tuple[DataFrame, DataFrame]:
-    return read_source(lake.spark, lists, "symbol_lists"), read_source(lake.spark, responses, "profile_responses")
+def ingest_profiles(
+    lake: Lakehouse, feed: Feed, lists_source: str, responses_source: str, days: Collection[date] | None = None
+) -> Table:
+    """Land a feed's profiles per day, and replace those days in its bronze table from the landed files."""
+    landed = collect_profiles(lake, feed, lists_source, responses_source, days)
+    return bronze_table(lake, feed).overwrite_partitions(landed, grouped=True)
 
 
 def _feed_lines(feed: Feed, lines: DataFrame, removed: bool) -> DataFrame:
@@ -107,43 +113,12 @@ def _feed_lines(feed: Feed, lines: DataFrame, removed: bool) -> DataFrame:
     )
 
 
-def _deciding_answers(feed: Feed, responses: DataFrame) -> DataFrame:
-    """At most one profile per day and symbol. Only the tries that count are parsed."""
-    in_turn = ["fetched_at", "response_id"]
+def _deciding_tries(feed: Feed, responses: DataFrame) -> DataFrame:
+    """At most one response per day and symbol. Later tries, such as those of a polled symbol, aren't parsed."""
     logged = responses.where(F.col("feed") == feed.name).select(
-        F.col("run_date").alias("list_date"), "symbol", *in_turn, "error_text", "payload"
-    )
-    tries = with_records(first_rows_per_key(logged, _REQUEST, in_turn, feed.tries))
-    # The symbol is part of every profile, whether or not the answer repeats it.
-    keys = F.array_union(F.map_keys(RECORD), F.lit(["symbol"]))
-    answers = tries.where(F.col(RECORD).isNotNull()).select(
-        *_REQUEST,
-        *in_turn,
-        *map(profile_field, PROFILE_FIELDS),
-        F.size(keys).alias("key_count"),
-        "payload",
-        lacks_market_cap().alias("_lacks_market_cap"),
-    )
-    if feed.tries > 1:
-        answers = earliest_per_key(answers, _REQUEST, in_turn)
-    if feed.needs_market_cap:
-        answers = answers.where(~F.col("_lacks_market_cap"))
-    return answers.drop("_lacks_market_cap")
-
-
-def _with_converted_values(profiles: DataFrame) -> DataFrame:
-    """Replace ``payload`` by maps of its values. Infinities and other missing values are null."""
-    values = explode_members(parse_records(profiles, F.col("payload")).drop("payload"))
-    is_text = F.col("text_value").isNotNull()
-
-    def as_map(condition: Column, value: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(condition, F.struct("key_name", value))))
-
-    return (
-        convert_values(values, numeric_keys(values, within=["list_date"]))
-        .groupBy(*(name for name in profiles.columns if name != "payload"))
-        .agg(
-            as_map(~is_text, finite(F.col("number_value"))).alias("numbers"),
-            as_map(is_text, F.col("text_value")).alias("texts"),
-        )
+        F.col("run_date").alias("list_date"), "symbol", *TRY_ORDER, "error_text", "payload"
     )
+    tries = first_rows_per_key(logged, _REQUEST, TRY_ORDER, feed.tries)
+    if feed.tries == 1:
+        return tries
+    return earliest_per_key(with_records(tries).where(F.col(RECORD).isNotNull()).drop(RECORD), _REQUEST, TRY_ORDER)

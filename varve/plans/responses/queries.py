@@ -8,6 +8,7 @@ from varve.operators.sketches import hot_keys
 from varve.plans.responses import answers, extracts, jobs, reports
 from varve.sources.datasets import dataset_path, read_dataset
 from varve.sources.records import explode_members
+from varve.sources.service import FetchPolicy
 from varve.storage.lakehouse import Lakehouse
 
 # The payload keys without which a profile load is of no use.
@@ -94,6 +95,11 @@ def fetch_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fetch_coverage(read_dataset(spark, data_dir, "symbol_lists"), _responses(spark, data_dir))
 
 
+def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's symbols were answered at the first, second or third try, or not at all."""
+    return reports.retry_outcomes(_responses(spark, data_dir), FetchPolicy.max_tries)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols and customers that hold about a percent or more of their source's rows."""
 

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.errors import MissingColumnsError
 from varve.functions.variants import json_type
 from varve.operators.checks import as_names
 from varve.operators.cleaning import convert_values, numeric_keys
+from varve.operators.dedupe import first_rows_per_key
 from varve.operators.joins import lookup
 from varve.operators.snapshots import snapshot_changes
 from varve.plans.listings.symbols import requested_symbol
-from varve.plans.responses.answers import LOAD, distinct_records, valid_records, with_records
+from varve.plans.responses.answers import LOAD, TRY_ORDER, distinct_records, valid_records, with_records
 from varve.sources.records import RECORD, explode_members
 from varve.storage.scratch import materialize
 
@@ -119,3 +120,22 @@ def fetch_coverage(lines: DataFrame, responses: DataFrame) -> DataFrame:
         F.count_if(listed & answered.isNull()).alias("never_asked"),
         F.count_if(~listed & answered.isNotNull()).alias("unlisted"),
     )
+
+
+def retry_outcomes(responses: DataFrame, max_tries: int) -> DataFrame:
+    """Per feed and day, how many symbols got their first valid answer at each try.
+
+    ``answered_at_try`` is null for the symbols without one in ``max_tries``. The counts show what
+    one try more or fewer would gain or cost.
+    """
+    request = [*LOAD, "symbol"]
+    judged = with_records(responses).select(*request, *TRY_ORDER, F.col(RECORD).isNotNull().alias("is_valid"))
+    try_no = F.row_number().over(Window.partitionBy(*request).orderBy(*TRY_ORDER))
+    return (
+        first_rows_per_key(judged, request, TRY_ORDER, max_tries)
+        .withColumn("try_no", try_no)
+        .groupBy(*request)
+        .agg(F.min(F.when(F.col("is_valid"), F.col("try_no"))).alias("answered_at_try"))
+        .groupBy(*LOAD, "answered_at_try")
+        .agg(F.count("*").alias("symbol_count"))
+    )

@@ -13,6 +13,10 @@ from varve.functions.text import decode_escapes
 from varve.operators.checks import Screened, screen
 from varve.operators.columns import with_costly_columns
 
+# The reasons for which a line is rejected.
+MISPLACED_QUOTE = "misplaced_quote"
+WRONG_FIELD_COUNT = "wrong_field_count"
+
 # A quoted field with inner quotes doubled, or a bare one. Nothing backtracks, however long it is.
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -27,7 +31,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, encoding: str = "ISO-8
     fields = F.col("_fields")
     accepted, rejected = screen(
         with_costly_columns(body, _fields=_split(F.decode("raw_line", encoding))),
-        {"misplaced_quote": fields.isNull(), "wrong_field_count": F.size(fields) != len(schema)},
+        {MISPLACED_QUOTE: fields.isNull(), WRONG_FIELD_COUNT: F.size(fields) != len(schema)},
     )
     others = [name for name in lines.columns if name != "raw_line"]
     texts = accepted.select(*others, *(_unquote(F.get(fields, i)).alias(name) for i, name in enumerate(schema.names)))

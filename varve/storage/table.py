@@ -20,7 +20,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType, VarcharType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, VarcharType
 
 from varve.errors import MissingTableError
 from varve.functions.text import quoted
@@ -276,9 +276,11 @@ def _max_lengths(schema: StructType) -> dict[str, int]:
 
 def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
     """Hold rows to a table's types and lengths, as an insert would, keeping further columns."""
+    limits = _max_lengths(schema)
+    declared = [StructField(field.name, StringType()) if field.name in limits else field for field in schema]
     further = [field for field in rows.schema if field.name not in schema.names]
-    typed = rows.to(StructType([*schema, *further]).toNullable())
-    return typed.withColumns({name: _at_most(name, limit) for name, limit in _max_lengths(schema).items()})
+    typed = rows.to(StructType([*declared, *further]).toNullable())
+    return typed.withColumns({name: _at_most(name, limit) for name, limit in limits.items()})
 
 
 def _at_most(name: str, limit: int) -> Column:

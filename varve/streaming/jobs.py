@@ -195,3 +195,14 @@ def answered_lines(lake: Lakehouse, lines: DataFrame, responses: DataFrame) -> D
         append_unseen(pairs, pair_up(stored, arrived).union(pair_up(arrived, stored)), identity, days)
 
     return for_each_batch(arrivals, lake.stream_progress("answered_lines"), apply)
+
+
+# Each job by name, with the datasets whose rows it takes as streams.
+STREAMS = {
+    "responses_to_bronze": (responses_to_bronze, ["profile_responses"]),
+    "countries_to_silver": (countries_to_silver, ["bronze_countries"]),
+    "customer_states": (customer_states, ["customer_changes"]),
+    "customer_history": (customer_history, ["customer_changes"]),
+    "fetch_outcomes": (fetch_outcomes, ["profile_responses"]),
+    "answered_lines": (answered_lines, ["symbol_lists", "profile_responses"]),
+}

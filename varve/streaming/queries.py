@@ -1,11 +1,9 @@
 """Ready-made runs of the streaming jobs. Each replays its datasets as streams, with one restart."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from varve.plans.countries.jobs import silver_table
 from varve.sources.datasets import read_dataset
@@ -18,42 +16,42 @@ from varve.streaming.replay import replay
 
 def stream_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table with each usable response exactly once."""
-    lake = _replayed(spark, data_dir, jobs.responses_to_bronze, "profile_responses")
+    lake = _replayed(spark, data_dir, "responses_to_bronze")
     return jobs.usable_responses_table(lake).read()
 
 
 def stream_country_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver country table, without the repeats within and across batches."""
-    lake = _replayed(spark, data_dir, jobs.countries_to_silver, "bronze_countries")
+    lake = _replayed(spark, data_dir, "countries_to_silver")
     return silver_table(lake).read().drop("ingest_date")
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each customer who isn't deleted."""
-    lake = _replayed(spark, data_dir, jobs.customer_states, "customer_changes")
+    lake = _replayed(spark, data_dir, "customer_states")
     return _without_deletions(jobs.customer_states_table(lake))
 
 
 def stream_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 customer history, with late changes at their true place."""
-    lake = _replayed(spark, data_dir, jobs.customer_history, "customer_changes")
+    lake = _replayed(spark, data_dir, "customer_history")
     return _without_deletions(jobs.customer_history_table(lake))
 
 
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, errors and throttled requests per feed and hour."""
-    lake = _replayed(spark, data_dir, jobs.fetch_outcomes, "profile_responses")
+    lake = _replayed(spark, data_dir, "fetch_outcomes")
     return jobs.fetch_outcomes_table(lake).read().drop("fetch_date")
 
 
 def stream_listing_response_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list line paired with each successful response to it."""
-    lake = _replayed(spark, data_dir, jobs.answered_lines, "symbol_lists", "profile_responses")
+    lake = _replayed(spark, data_dir, "answered_lines")
     return jobs.answered_lines_table(lake).read()
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *datasets: str) -> Lakehouse:
-    lake = Lakehouse.temporary(spark)
+def _replayed(spark: SparkSession, data_dir: str, job_name: str) -> Lakehouse:
+    lake, (job, datasets) = Lakehouse.temporary(spark), jobs.STREAMS[job_name]
     replay(partial(job, lake), *(read_dataset(spark, data_dir, name) for name in datasets))
     return lake
 
