@@ -11,9 +11,10 @@ from pathlib import Path
 from random import Random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from varve.sources.datasets import COLUMNS
+from varve.sources.datasets import COLUMNS, dataset_path
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -56,13 +57,25 @@ PAYLOAD_VALUES = {
     "": ["1"],
     "officers": ["[]", '[{"longName":"inner"}]', '{"marketCap":5}'],
 }
-BROKEN_JSON = [None, "", " ", "null", "7", '"{}"', "[{}]", "<html>", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{'a': 1}"]
+BROKEN_JSON = [
+    *[None, "", " ", "null", "7", '"{}"', "[{}]", "<html>"],
+    *['{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{'a': 1}"],
+]
 CSV_FIELDS = [
     *["AX", "AX", "NA", "", '""', " a ", '"a,b"', '"a""b"', "C\xf4te", "\x85", "a\tb"],
-    *[r"Åland", r"\xe9\x22\x2c", r"a\b", "\\", r"\u12", r"\\u0041", r"\x5cu0041"],
+    *[r"\u00c5land", r"\xe9\x22\x2c", r"a\b", "\\", r"\u12", r"\\u0041", r"\x5cu0041"],
 ]
 CSV_NUMBERS = ["4", "004", "4.0", '"8"', "12345", "4.5", "-4", " 4", "n/a", "", "1234567890", r"\x34"]
 
+FLOODED_KEYS = {
+    "bronze_countries": {"iso2": "AX"},
+    "bronze_profiles": {"feed": "nyse", "symbol": "AB"},
+    "customer_changes": {"customer_id": 7},
+    "dim_customer": {"customer_id": 7},
+    "company_updates": {"company_symbol": "AB", "exchange_key": 1},
+    "dim_company": {"company_symbol": "AB", "exchange_key": 1},
+}
+
 
 def write_datasets(folder: Path, rows: Mapping[str, Sequence[Mapping]]) -> str:
     """Write every dataset; those that ``rows`` doesn't name are empty, and absent values are null."""
@@ -75,7 +88,26 @@ def write_datasets(folder: Path, rows: Mapping[str, Sequence[Mapping]]) -> str:
 
 def write_awkward_datasets(folder: Path, seed: int) -> str:
     random = Random(seed)
-    return write_datasets(folder, {**_market(random), **_master_data(random), **_companies(random), **_customers(random)})
+    rows = {**_market(random), **_master_data(random), **_companies(random), **_customers(random)}
+    return write_datasets(folder, rows)
+
+
+def write_flooded_datasets(folder: Path, data_dir: str) -> str:
+    """Copy datasets so that one key holds half the rows of each in ``FLOODED_KEYS``, enough to be split."""
+    for name in COLUMNS:
+        table = pq.read_table(dataset_path(data_dir, name))
+        if name in FLOODED_KEYS:
+            table = pa.concat_tables([table] * math.ceil(12_000 / len(table)))
+            # Deciding by the first column keeps the copies of a row alike.
+            floods = [Random(str(value)).random() < 0.5 for value in table.column(0).to_pylist()]
+            for column, key in FLOODED_KEYS[name].items():
+                flooded = pc.if_else(floods, pa.scalar(key, table[column].type), table[column])
+                table = table.set_column(table.column_names.index(column), column, flooded)
+        if name == "customer_snapshot":
+            newer = {**FLOODED_KEYS["dim_customer"], "datetime_updated": TIMES[0]}
+            table = pa.concat_tables([table, pa.Table.from_pylist([newer], table.schema)])
+        pq.write_table(table, dataset_path(str(folder), name))
+    return str(folder)
 
 
 def _draw(random: Random, count: int, numbered: str | None = None, repeats: bool = True, **pools) -> list[dict]:
@@ -199,7 +231,12 @@ def _master_data(random: Random) -> dict[str, list[dict]]:
         effective_date=TIMES,
     )
     files = _draw(random, 60, "file_id", repeats=False, received_at=TIMES, json_text=currency_file)
-    return {"country_csv_lines": lines, "bronze_countries": countries, "currency_files": files, "dim_currency": dimension}
+    return {
+        "country_csv_lines": lines,
+        "bronze_countries": countries,
+        "currency_files": files,
+        "dim_currency": dimension,
+    }
 
 
 def _companies(random: Random) -> dict[str, list[dict]]:

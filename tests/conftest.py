@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_data import write_awkward_datasets, write_datasets
+from tests.awkward_data import write_awkward_datasets, write_datasets, write_flooded_datasets
 from varve import Lakehouse, build_session
 
 
@@ -50,6 +50,11 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_datasets(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def flooded_data(samples: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_flooded_datasets(tmp_path_factory.mktemp("flooded"), f"{samples}/sf0.1")
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_datasets(tmp_path_factory.mktemp("empty"), {})

@@ -10,12 +10,23 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from varve.queries import Query
+from varve.sources.datasets import COLUMNS
+
+# What a failed Spark job raises.
+JOB_FAILURES = (PySparkException, Py4JJavaError)
+# Makes Spark treat small inputs like large ones: every join shuffles, into all partitions.
+FIXED_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def at(day: float) -> datetime:
@@ -29,6 +40,12 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def dataset(spark: SparkSession, name: str, *rows: Mapping[str, object]) -> DataFrame:
+    """Rows of the named dataset; the columns that a row doesn't mention are null."""
+    names = StructType.fromDDL(COLUMNS[name]).names
+    return frame(spark, COLUMNS[name], [tuple(map(row.get, names)) for row in rows])
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[tuple] | DataFrame) -> None:
     """The frame holds exactly these rows, each as often, in any order."""
     expected_rows = expected.collect() if isinstance(expected, DataFrame) else expected
@@ -51,19 +68,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-@contextmanager
-def running(spark: SparkSession, queries: Mapping[str, Query], data_dir: str) -> Iterator[dict[str, Future]]:
-    """Run queries side by side; each future holds a query's result as an Arrow table."""
+def run_side_by_side(spark: SparkSession, queries: Mapping[str, Query], data_dir: str) -> dict[str, Future]:
+    """Run queries to their end; each future holds a query's error, or its result as an Arrow table."""
 
     def run(query: Query) -> pa.Table:
         # Joining the session makes it, and so its settings, the active one of this thread.
         return query(spark.builder.getOrCreate(), data_dir).toArrow()
 
-    pool = ThreadPoolExecutor(6)
-    try:
-        yield {name: pool.submit(run, query) for name, query in queries.items()}
-    finally:
-        pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
 
 
 @contextmanager
@@ -92,6 +105,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def _bag(rows: Iterable[tuple]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
