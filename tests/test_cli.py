@@ -48,17 +48,18 @@ def test_master_data_goes_from_files_to_gold_and_the_dimension(run, tmp_path, ca
     assert "0007Axia" in shown and "0001Tester" in shown
 
 
-def test_profiles_go_from_a_screener_download_through_the_service_to_bronze(run, lake, tmp_path):
+def test_profiles_go_from_a_screener_download_through_the_service_to_gold(run, lake, tmp_path):
     (tmp_path / "members.csv").write_text("Symbol\nAB.C\n")
-    (tmp_path / "AB-C.json").write_text('{"longName": "Abc"}')
+    (tmp_path / "AB-C.json").write_text('{"marketCap": 12}')
     run(
-        f"symbol-list sp500 {tmp_path}/members.csv then fetch {tmp_path.as_uri()}/{{symbol}}.json --pause 0 --tasks 1 "
-        f"then profiles sp500 then load-landing {lake.landing('sp500_profiles').path} silver_db copy "
-        "--partition-by ingest_date"
+        f"bootstrap then symbol-list sp500 {tmp_path}/members.csv "
+        f"then fetch {tmp_path.as_uri()}/{{symbol}}.json --pause 0 --tasks 1 then profiles sp500 then publish-profiles "
+        f"then load-landing {lake.landing('sp500_profiles').path} silver_db copy --partition-by ingest_date"
     )
-    for table in ("{bronze_db}.bronze_sp500_profiles", "{silver_db}.copy"):
-        stored = lake.sql(f"SELECT symbol, long_name, string(ingest_date) FROM {table}")
-        assert_rows(stored, [("AB-C", "Abc", "2026-03-02")])
+    for table in ("{bronze_db}.bronze_sp500_profiles", "{silver_db}.copy", "{gold_db}.fact_company_daily"):
+        stored = lake.sql(f"SELECT symbol, market_cap, string(ingest_date) FROM {table}")
+        assert_rows(stored, [("AB-C", 12, "2026-03-02")])
+    assert_rows(lake.sql("SELECT symbol, market_cap FROM {silver_db}.silver_profiles"), [("AB-C", 12)])
 
 
 def test_first_loads_fill_empty_dimensions(run, lake, sample_data):

@@ -12,13 +12,15 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import functions as F
 
 from varve.functions.times import INGEST_ZONE
+from varve.plans.companies import jobs as companies
 from varve.plans.countries import jobs as countries
 from varve.plans.currencies import jobs as currencies
 from varve.plans.customers import jobs as customers
 from varve.plans.dimensions import load_history_between
-from varve.plans.layers.bootstrap import bootstrap
+from varve.plans.layers.bootstrap import bootstrap, dim_company, dim_currency
 from varve.plans.layers.loading import load_landing_files
 from varve.plans.listings import jobs as listings
+from varve.plans.profiles import jobs as profiles
 from varve.plans.responses import extracts
 from varve.plans.responses import jobs as responses
 from varve.queries import QUERIES
@@ -80,10 +82,11 @@ def _parser() -> ArgumentParser:
     fetch = command("fetch", _fetch, "url_template")
     fetch.add_argument("--tasks", type=int, default=FetchPolicy.tasks)
     fetch.add_argument("--pause", type=float, default=FetchPolicy.pause_per_request, help="seconds per request")
-    profiles = command("profiles", _profiles)
-    profiles.add_argument("feed", choices=extracts.FEEDS)
-    profiles.add_argument("--lists", help="default: what symbol-list has landed")
-    profiles.add_argument("--responses", help="default: what fetch has logged")
+    ingest = command("profiles", _profiles)
+    ingest.add_argument("feed", choices=extracts.FEEDS)
+    ingest.add_argument("--lists", help="default: what symbol-list has landed")
+    ingest.add_argument("--responses", help="default: what fetch has logged")
+    command("publish-profiles", _publish_profiles)
     command("backfill", _backfill, "responses")
 
     landing = command("load-landing", _load_landing, "landing_path")
@@ -164,6 +167,15 @@ def _profiles(step: Namespace) -> None:
     extracts.ingest_profiles(lake, extracts.FEEDS[step.feed], lists, log, days=[_day(step)])
 
 
+def _publish_profiles(step: Namespace) -> None:
+    """Rebuild the silver profiles from all feeds, and replace the run's day in the gold summary and facts."""
+    lake = _lake(step)
+    todays = extracts.loaded_profiles(lake, days=[_day(step)])
+    profiles.promote_to_silver(lake, extracts.loaded_profiles(lake))
+    profiles.publish_market_caps(lake, todays, dim_currency(lake).read())
+    companies.publish_daily_facts(lake, todays, dim_company(lake).read())
+
+
 def _backfill(step: Namespace) -> None:
     """Load the days of a response log that no earlier run has finished."""
     lake = _lake(step)

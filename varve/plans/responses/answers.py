@@ -14,11 +14,21 @@ TRY_ORDER = ("fetched_at", "response_id")
 
 # The profile attributes that get a column of their own: their payload key and how it is read.
 PROFILE_FIELDS = {
+    "short_name": ("shortName", as_text),
     "long_name": ("longName", as_text),
+    "display_name": ("displayName", as_text),
+    "exchange_code": ("exchange", as_text),
     "sector": ("sector", as_text),
+    "industry": ("industry", as_text),
+    "business_summary": ("longBusinessSummary", as_text),
+    "city": ("city", as_text),
     "country": ("country", as_text),
     "currency": ("currency", as_text),
+    "phone": ("phone", as_text),
+    "fax": ("fax", as_text),
+    "website": ("website", as_text),
     "employees": ("fullTimeEmployees", as_integer),
+    "total_revenue": ("totalRevenue", as_integer),
     "market_cap": ("marketCap", as_finite_number),
     "trailing_pe": ("trailingPE", as_finite_number),
 }

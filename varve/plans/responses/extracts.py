@@ -4,10 +4,13 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from varve.errors import MissingTableError
 from varve.functions.times import utc_midnight
 from varve.operators.cleaning import convert_records
 from varve.operators.dedupe import earliest_per_key, first_rows_per_key
@@ -16,7 +19,7 @@ from varve.operators.metrics import RowCounter
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.plans.listings.symbols import INDEX_FEED, KEPT, is_preferred_share, requested_symbol, screen_verdict
 from varve.plans.responses.answers import PROFILE_FIELDS, TRY_ORDER, lacks_market_cap, profile_field, with_records
-from varve.sources.datasets import read_source
+from varve.sources.datasets import COLUMNS, read_source
 from varve.sources.records import RECORD
 from varve.storage.lakehouse import BRONZE, Lakehouse
 from varve.storage.table import Table
@@ -104,6 +107,24 @@ def ingest_profiles(
     return bronze_table(lake, feed).overwrite_partitions(landed, grouped=True)
 
 
+def loaded_profiles(lake: Lakehouse, days: Collection[date] | None = None) -> DataFrame:
+    """All feeds' bronze profiles of some days, by default of all, as the silver and gold jobs take them.
+
+    A record is identified by its response, so the lines that repeat a symbol give copies of one
+    record. The service doesn't tell the first trading day.
+    """
+    tables = {feed: table for feed in FEEDS.values() if (table := bronze_table(lake, feed)).exists()}
+    if not tables:
+        raise MissingTableError(f"{lake.database(BRONZE)}.bronze_<feed>_profiles")
+    feeds = (table.read().withColumn("feed", F.lit(feed.name)) for feed, table in tables.items())
+    rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), feeds)
+    if days is not None:
+        rows = rows.where(F.col("ingest_date").isin(list(days)))
+    rows = rows.withColumns({"record_id": F.col("response_id"), "first_trade_date": F.lit(None)})
+    layout = StructType.fromDDL(COLUMNS["bronze_profiles"])
+    return rows.select([F.col(field.name).try_cast(field.dataType) for field in layout])
+
+
 def _feed_lines(feed: Feed, lines: DataFrame, removed: bool) -> DataFrame:
     is_removed = F.lit(False) if feed.removes is None else feed.removes()
     return (

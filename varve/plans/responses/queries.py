@@ -39,6 +39,14 @@ def amex_profiles_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.select("line_id", "list_date", "symbol", "long_name", "sector", "key_count")
 
 
+def all_feeds_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles of all four feeds, loaded to bronze and read in the layout that later jobs take."""
+    lake = Lakehouse.temporary(spark)
+    for feed in extracts.FEEDS.values():
+        extracts.ingest_profiles(lake, feed, *_sources(data_dir))
+    return extracts.loaded_profiles(lake)
+
+
 def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's load after one backfill run stopped halfway, mid-day, and another took over."""
     lake, responses = Lakehouse.temporary(spark), _responses(spark, data_dir)
