@@ -1,4 +1,5 @@
 import os
+import sys
 import time
 from collections.abc import Iterator
 
@@ -8,6 +9,14 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import write_awkward_datasets, write_datasets, write_flooded_datasets
 from varve import Lakehouse, build_session
 
+JVM_OPTIONS = [
+    # Tests run many plans once each, so time spent on optimising compiled code isn't won back.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    "-Djdk.lang.Process.launchMechanism=" + ("vfork" if sys.platform == "linux" else "posix_spawn"),
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -16,8 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     time.tzset()
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many plans once each, so time spent on optimising compiled code isn't won back.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",

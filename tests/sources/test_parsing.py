@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, at, frame, plan_of
 from varve.errors import MissingColumnsError
+from varve.operators.records import RECORD, parse_records, screen_keyed_objects
 from varve.sources.csv_lines import parse_csv_lines
 from varve.sources.datasets import dataset_path, read_dataset, read_source
 from varve.sources.deliveries import read_csv_deliveries, read_json_deliveries, read_screener_csv
-from varve.sources.records import RECORD, parse_records, screen_keyed_objects
 
 CODE_AND_NAME = "code int, name string"
 

@@ -1,6 +1,6 @@
-"""Errors that stop a job before it writes anything."""
+"""Errors that stop a job before it writes anything, and the column check that raises one."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 
 class MissingColumnsError(ValueError):
@@ -17,3 +17,16 @@ class MissingTableError(ValueError):
     def __init__(self, name: str):
         super().__init__(f"table {name} does not exist")
         self.name = name
+
+
+def as_names(names: str | Sequence[str]) -> list[str]:
+    """One name or several, as a list."""
+    return [names] if isinstance(names, str) else list(names)
+
+
+def require_columns(
+    present: Collection[str], required: str | Sequence[str], owner: str = "the input"
+) -> None:
+    """Raise ``MissingColumnsError`` naming every required column that is absent. Case matters."""
+    if missing := [name for name in as_names(required) if name not in present]:
+        raise MissingColumnsError(missing, owner)

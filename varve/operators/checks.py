@@ -1,6 +1,6 @@
-"""Checks on columns and rows."""
+"""Checks that tell sound rows from faulty ones."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -8,8 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.errors import MissingColumnsError
-
 
 class Screened(NamedTuple):
     """Rows that go on, and rows that are set aside with a ``reason``."""
@@ -18,19 +16,6 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def as_names(names: str | Sequence[str]) -> list[str]:
-    """One name or several, as a list."""
-    return [names] if isinstance(names, str) else list(names)
-
-
-def require_columns(
-    present: Collection[str], required: str | Sequence[str], owner: str = "the input"
-) -> None:
-    """Raise ``MissingColumnsError`` naming every required column that is absent. Case matters."""
-    if missing := [name for name in as_names(required) if name not in present]:
-        raise MissingColumnsError(missing, owner)
-
-
 def all_filled(columns: Sequence[str]) -> Column:
     """True if none of the columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in columns))

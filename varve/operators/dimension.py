@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.checks import all_filled, require_columns
+from varve.errors import require_columns
+from varve.operators.checks import all_filled
 from varve.operators.merge import ACTION, INSERTED, KEPT
 
 EXPIRED = "expired"

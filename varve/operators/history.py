@@ -124,7 +124,7 @@ def audit_history(dimension: DataFrame, spec: Dimension) -> DataFrame:
         "gap": F.count_if(end < next_start),
     }
     return (
-        lookup(keyed, starts, [*spec.keys, spec.valid_from])
+        salted_lookup(keyed, starts, [*spec.keys, spec.valid_from])
         .groupBy(*spec.keys)
         .agg(*(count.alias(name) for name, count in problems.items()))
         .unpivot(list(spec.keys), list(problems), "problem", "row_count")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from varve.operators.checks import require_columns
+from varve.errors import require_columns
 from varve.operators.joins import lookup, salted_lookup
 
 ACTION = "merge_action"

@@ -38,9 +38,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: Sequen
 
 
 def _restart_per_group(numbered: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
-    """Count from 1 in each group of consecutive numbers. As a struct, a group may hold nulls."""
+    """Count from 1 in each group of consecutive numbers. As a struct, a group may hold nulls.
+
+    The groups' first numbers are stored, so that while they are few the rows aren't shuffled again.
+    """
     grouped = numbered.withColumn("_group", F.struct(*within))
-    firsts = grouped.groupBy("_group").agg(F.min(name).alias("_first"))
+    firsts = materialize(grouped.groupBy("_group").agg(F.min(name).alias("_first")))
     restarted = lookup(grouped, firsts, ["_group"]).withColumn(name, F.col(name) - F.col("_first") + 1)
     return restarted.drop("_group", "_first")
 

@@ -102,7 +102,7 @@ def build_company_dimension(
 ) -> Table:
     """The first load of the gold company dimension. One that has rows already is refused."""
     table = dim_company(lake).create(DIM_COMPANY_COLUMNS)
-    if table.days():
+    if not table.read().isEmpty():
         raise ValueError(f"{table.name} already has a history, which a first load would lose")
     return table.append(first_company_versions(profiles, countries, currencies))
 

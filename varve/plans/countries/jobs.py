@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from varve.functions.keys import fixed_width_key
 from varve.functions.times import ingest_date
+from varve.metrics import RowCounter
 from varve.operators.history import history_from_loads
-from varve.operators.metrics import RowCounter
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.sources.csv_lines import parse_csv_lines
 from varve.sources.deliveries import read_csv_deliveries

@@ -11,12 +11,12 @@ from varve.functions.variants import as_text, is_integer, json_type
 from varve.operators.checks import Screened, length_faults, screen
 from varve.operators.dimension import Dimension
 from varve.operators.numbering import number_rows
+from varve.operators.records import explode_members, screen_keyed_objects
 from varve.operators.scd import due_versions
 from varve.plans.dimensions import add_versions
 from varve.plans.layers.bootstrap import dim_currency
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.sources.deliveries import read_json_deliveries
-from varve.sources.records import explode_members, screen_keyed_objects
 from varve.storage.lakehouse import BRONZE, SILVER, Lakehouse
 from varve.storage.table import Table
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from varve.operators import scd
 from varve.operators.dimension import Dimension
 from varve.operators.merge import ACTION, KEPT, Delete, Insert, Update, merge
-from varve.storage.scratch import materialize
+from varve.storage.scratch import materialize_counting
 from varve.storage.table import Table
 
 
@@ -58,9 +58,11 @@ def add_versions(
     """Make each change, one per key, its key's current row from ``as_of`` or from its own time.
 
     The changes are stored first. They are then computed once, and while they are few Spark
-    broadcasts them instead of shuffling the dimension.
+    broadcasts them instead of shuffling the dimension. If there are none, the table isn't rewritten.
     """
-    stored_changes = materialize(changes)
+    stored_changes, change_count = materialize_counting(changes)
+    if not change_count:
+        return table.read().withColumn(ACTION, F.lit(KEPT))
     return _rewrite_current(table, spec, lambda rows: scd.expire_and_insert(rows, stored_changes, spec, as_of))
 
 

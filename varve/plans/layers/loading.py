@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from varve.errors import require_columns
 from varve.functions.times import ingest_date
-from varve.operators.checks import require_columns
 from varve.storage.lakehouse import Lakehouse
 from varve.storage.landing import LandingFolder
 from varve.storage.table import Table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.variants import as_finite_number, as_integer, as_number, as_text
 from varve.operators.checks import first_match
-from varve.sources.records import RECORD, parse_records
+from varve.operators.records import RECORD, parse_records
 
 # One day's responses for one feed.
 LOAD = ("feed", "run_date")

@@ -12,15 +12,15 @@ from pyspark.sql.types import StructType
 
 from varve.errors import MissingTableError
 from varve.functions.times import utc_midnight
+from varve.metrics import RowCounter
 from varve.operators.cleaning import convert_records
 from varve.operators.dedupe import earliest_per_key, first_rows_per_key
 from varve.operators.joins import lookup
-from varve.operators.metrics import RowCounter
+from varve.operators.records import RECORD
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.plans.listings.symbols import INDEX_FEED, KEPT, is_preferred_share, requested_symbol, screen_verdict
 from varve.plans.responses.answers import PROFILE_FIELDS, TRY_ORDER, lacks_market_cap, profile_field, with_records
 from varve.sources.datasets import COLUMNS, read_source
-from varve.sources.records import RECORD
 from varve.storage.lakehouse import BRONZE, Lakehouse
 from varve.storage.table import Table
 
@@ -33,19 +33,20 @@ _REQUEST = ("list_date", "symbol")
 class Feed:
     """How a feed's profiles are collected.
 
-    ``removes`` builds the condition for lines that aren't asked for. A line takes the first valid
-    answer among its first ``tries``.
+    ``removes`` builds the condition for lines that aren't asked for, and ``lists_removed`` keeps them
+    as a side list. A line takes the first valid answer among its first ``tries``.
     """
 
     name: str
     removes: Callable[[], Column] | None = None
+    lists_removed: bool = False
     tries: int = 1
     needs_market_cap: bool = False
     converts_numbers: bool = False
 
 
 NASDAQ = Feed("nasdaq", lambda: screen_verdict() != KEPT, tries=3, needs_market_cap=True, converts_numbers=True)
-NYSE = Feed("nyse", is_preferred_share)
+NYSE = Feed("nyse", is_preferred_share, lists_removed=True)
 AMEX = Feed("amex")
 SP500 = Feed(INDEX_FEED)
 FEEDS = {feed.name: feed for feed in (NASDAQ, NYSE, AMEX, SP500)}
@@ -80,16 +81,13 @@ def extract_profiles(feed: Feed, lines: DataFrame, responses: DataFrame) -> Data
 def collect_profiles(
     lake: Lakehouse, feed: Feed, lists_source: str, responses_source: str, days: Collection[date] | None = None
 ) -> DataFrame:
-    """Land a feed's profiles of some days, by default of all, and return the landed rows.
-
-    The symbols that the feed's rules remove are stored as a side list.
-    """
+    """Land a feed's profiles of some days, by default of all, and return the landed rows."""
     lines = read_source(lake.spark, lists_source, "symbol_lists")
     responses = read_source(lake.spark, responses_source, "profile_responses")
     if days is not None:
         lines = lines.where(F.col("list_date").isin(list(days)))
         responses = responses.where(F.col("run_date").isin(list(days)))
-    if feed.removes is not None:
+    if feed.lists_removed:
         removed_symbols_table(lake, feed).overwrite_partitions(_feed_lines(feed, lines, removed=True))
     collected = RowCounter()
     profiles = collected.watch(extract_profiles(feed, lines, responses))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.operators.cleaning import infer_types
+from varve.operators.records import explode_members
 from varve.operators.sketches import hot_keys
 from varve.plans.responses import answers, extracts, jobs, reports
 from varve.sources.datasets import dataset_path, read_dataset
-from varve.sources.records import explode_members
 from varve.sources.service import FetchPolicy
 from varve.storage.lakehouse import Lakehouse
 

@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.errors import MissingColumnsError
+from varve.errors import MissingColumnsError, as_names
 from varve.functions.variants import json_type
-from varve.operators.checks import as_names
 from varve.operators.cleaning import convert_values, numeric_keys
 from varve.operators.dedupe import first_rows_per_key
 from varve.operators.joins import lookup
+from varve.operators.records import RECORD, explode_members
 from varve.operators.snapshots import snapshot_changes
 from varve.plans.listings.symbols import requested_symbol
 from varve.plans.responses.answers import LOAD, TRY_ORDER, distinct_records, valid_records, with_records
-from varve.sources.records import RECORD, explode_members
 from varve.storage.scratch import materialize
 
 

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One load compiles more classes than the default cache holds, and a stream needs them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is slower than not fusing the operators at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Each stream runs in a copy of the session, which would otherwise compile everything anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site costs several JVM calls for every column expression.

@@ -7,7 +7,7 @@ dataset may repeat whole rows, and any column that doesn't identify or date a ro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from varve.operators.checks import require_columns
+from varve.errors import require_columns
 from varve.storage.table import Table
 
 _COMPANY_NAMES = """

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.errors import require_columns
 from varve.functions.text import quoted
-from varve.operators.checks import require_columns
 from varve.sources.datasets import read_source
 
 # The headers of an exchange's screener download, with the list columns and types they become.

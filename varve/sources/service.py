@@ -82,11 +82,10 @@ def fetch_profiles(requests: DataFrame, client: ProfileClient, policy: FetchPoli
     log_schema = to_arrow_schema(StructType.fromDDL(_LOG_COLUMNS))
 
     def fetch_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for chunk in chunks for row in chunk.to_pylist())
         with ThreadPoolExecutor(policy.threads) as pool:
-            for chunk in chunks:
-                batches = batched(chunk.to_pylist(), policy.batch_size)
-                log = [entry for batch in batches for entry in fetch_batch(batch, client, policy, pool)]
-                yield pa.RecordBatch.from_pylist(log, log_schema)
+            for batch in batched(rows, policy.batch_size):
+                yield pa.RecordBatch.from_pylist(fetch_batch(batch, client, policy, pool), log_schema)
 
     return requests.repartition(policy.tasks, *REQUEST_KEY).mapInArrow(fetch_partition, _LOG_COLUMNS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from varve.functions.text import quoted
-from varve.operators.metrics import observed
+from varve.metrics import observed
 from varve.storage import files
 from varve.storage.table import group_for_writing
 

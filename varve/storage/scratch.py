@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from varve.operators.metrics import RowCounter
+from varve.metrics import RowCounter
 from varve.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"

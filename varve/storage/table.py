@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, VarcharType
 
-from varve.errors import MissingTableError
+from varve.errors import MissingTableError, require_columns
 from varve.functions.text import quoted
-from varve.operators.checks import require_columns
 from varve.storage import catalog, files
 from varve.storage.catalog import Layout
 

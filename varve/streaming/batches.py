@@ -1,6 +1,9 @@
 """Repeatable ways to apply one micro-batch to a stored table."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +26,33 @@ def for_each_batch(stream: DataFrame, progress: str, apply: Callable[[DataFrame]
     return stream.writeStream.foreachBatch(apply_in_scope).option("checkpointLocation", progress)
 
 
-def touched_partitions(batch: DataFrame, column: str) -> Column:
-    """A filter for the partitions, such as days or buckets, that the batch falls into."""
-    return F.col(column).isin([value for (value,) in batch.select(column).distinct().collect()])
+class Reach(NamedTuple):
+    """Filters for the stored ``partitions`` that a batch falls into, and the ``rows`` it may repeat."""
 
+    partitions: Column
+    rows: Column
 
-def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], partitions: Column) -> None:
+
+def reach_of(batch: DataFrame, partition: str, *ids: str) -> Reach:
+    """Find the batch's days or buckets, and its range of each id column.
+
+    Ids mostly ascend with time, so a small batch's range rules out most files of its day.
+    """
+    ranges = (F.struct(F.min(name), F.max(name)) for name in ids)
+    values, *bounds = batch.agg(F.collect_set(partition), *ranges).first()
+    partitions = F.col(partition).isin(values)
+    in_range = [F.col(name).between(low, high) for name, (low, high) in zip(ids, bounds)]
+    return Reach(partitions, partitions & reduce(or_, in_range) if ids else partitions)
+
+
+def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], candidates: Column) -> None:
     """Append each row whose ``identity`` isn't stored yet, once. Rows of one identity must be copies.
 
-    Only ``partitions`` are searched, and only their identity columns are read. One aggregation
+    Only the stored ``candidates`` are searched, and only their identity columns are read. One aggregation
     removes the copies within the batch and those in the table, so nulls equal nulls and a flood of
     copies shrinks before the shuffle.
     """
-    stored = table.read().where(partitions).select(*identity, F.lit(True).alias("_stored"))
+    stored = table.read().where(candidates).select(*identity, F.lit(True).alias("_stored"))
     others = [F.any_value(name).alias(name) for name in rows.columns if name not in identity]
     table.append(
         rows.unionByName(stored, allowMissingColumns=True)
@@ -61,5 +78,5 @@ def update_buckets(
     """Replace the buckets that hold the batch's keys by ``combine`` of their stored and their new rows."""
     buckets = int(table.layout().properties[_BUCKETS_PROPERTY])
     batch = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    stored = table.read().where(touched_partitions(batch, BUCKET))
+    stored = table.read().where(reach_of(batch, BUCKET).partitions)
     table.overwrite_partitions(combine(stored.select(*batch.columns).union(batch)))

@@ -8,22 +8,15 @@ from varve.functions.times import utc_date, utc_hour
 from varve.operators.checks import first_match
 from varve.operators.dedupe import latest_per_key
 from varve.operators.history import chain_events
+from varve.operators.records import RECORD
 from varve.plans.countries.jobs import silver_table, to_silver_layout
 from varve.plans.customers.jobs import ATTRIBUTES, CHANGE_ORDER, CUSTOMER
 from varve.plans.listings.symbols import requested_symbol
 from varve.plans.responses.answers import is_empty_object, profile_field, with_records
-from varve.sources.records import RECORD
 from varve.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from varve.storage.scratch import materialize
 from varve.storage.table import Table
-from varve.streaming.batches import (
-    BUCKET,
-    append_unseen,
-    create_bucketed,
-    for_each_batch,
-    touched_partitions,
-    update_buckets,
-)
+from varve.streaming.batches import BUCKET, append_unseen, create_bucketed, for_each_batch, reach_of, update_buckets
 
 # The status code that starts the error text of a throttled request.
 THROTTLED_PREFIX = "429"
@@ -87,9 +80,9 @@ def responses_to_bronze(lake: Lakehouse, responses: DataFrame) -> DataStreamWrit
 
     def apply(batch: DataFrame) -> None:
         parsed_once = materialize(batch)
-        days = touched_partitions(parsed_once, "run_date")
+        reach = reach_of(parsed_once, "run_date", "response_id")
         for table, rows in route(parsed_once):
-            append_unseen(table, rows, ["response_id"], days)
+            append_unseen(table, rows, ["response_id"], reach.rows)
 
     for table, rows in route(judged):
         table.create(rows.schema)
@@ -102,7 +95,7 @@ def countries_to_silver(lake: Lakehouse, countries: DataFrame) -> DataStreamWrit
     table = silver_table(lake).create(promoted.schema)
 
     def apply(batch: DataFrame) -> None:
-        append_unseen(table, batch, batch.columns, touched_partitions(batch, "ingest_date"))
+        append_unseen(table, batch, batch.columns, reach_of(batch, "ingest_date").rows)
 
     return for_each_batch(promoted, lake.stream_progress("countries_to_silver"), apply)
 
@@ -160,9 +153,9 @@ def fetch_outcomes(lake: Lakehouse, responses: DataFrame) -> DataStreamWriter:
     counts = fetch_outcomes_table(lake).create(hourly(outcomes).schema)
 
     def apply(batch: DataFrame) -> None:
-        days = touched_partitions(batch, "fetch_date")
-        append_unseen(ledger, batch, ["response_id"], days)
-        counts.overwrite_partitions(hourly(ledger.read().where(days)))
+        reach = reach_of(batch, "fetch_date", "response_id")
+        append_unseen(ledger, batch, ["response_id"], reach.rows)
+        counts.overwrite_partitions(hourly(ledger.read().where(reach.partitions)))
 
     return for_each_batch(outcomes, lake.stream_progress("fetch_outcomes"), apply)
 
@@ -189,10 +182,10 @@ def answered_lines(lake: Lakehouse, lines: DataFrame, responses: DataFrame) -> D
     identity = ["line_id", "response_id"]
 
     def apply(batch: DataFrame) -> None:
-        days = touched_partitions(batch, "run_date")
-        append_unseen(seen, batch, identity, days)
-        stored, arrived = seen.read().where(days), batch.distinct()
-        append_unseen(pairs, pair_up(stored, arrived).union(pair_up(arrived, stored)), identity, days)
+        reach = reach_of(batch, "run_date", *identity)
+        append_unseen(seen, batch, identity, reach.rows)
+        stored, arrived = seen.read().where(reach.partitions), batch.distinct()
+        append_unseen(pairs, pair_up(stored, arrived).union(pair_up(arrived, stored)), identity, reach.rows)
 
     return for_each_batch(arrivals, lake.stream_progress("answered_lines"), apply)
 
