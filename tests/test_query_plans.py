@@ -5,9 +5,12 @@ import re
 import pytest
 
 from tests.support import FIXED_SHUFFLES, plan_of, settings
+from varve.operators.full_extracts import merge_extract
+from varve.plans.customers.jobs import CUSTOMER
 from varve.queries import QUERIES
+from varve.sources.datasets import read_dataset
 
-# Every row of the input passes through each of these shuffles, or an aggregate of it does.
+# The number of shuffles in each report, on data without a hot key.
 SHUFFLES = {
     "screen_listings": 0,
     "split_and_normalize_symbols": 0,
@@ -35,6 +38,13 @@ def test_a_report_stays_in_the_jvm_with_few_shuffles_and_none_into_one_task(spar
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_full_extract_is_merged_in_one_join_that_reads_the_dimension_once(spark, sample_data):
+    dimension, extract = (read_dataset(spark, sample_data, name) for name in ("dim_customer", "customer_snapshot"))
+    plan = plan_of(merge_extract(dimension, extract, CUSTOMER))
+    assert plan.count("Join") == 1
+    assert len(re.findall(r"FileScan parquet \[[^\]]*is_active", plan)) == 1
+
+
 def test_filters_reach_the_files(spark, sample_data):
     assert "Not(EqualTo(feed,sp500))" in plan_of(QUERIES["screen_listings"](spark, sample_data))
 

@@ -1,93 +1,75 @@
-"""Type 2 loads from a full extract of the source, which should hold each living key exactly once."""
+"""Type 2 loads from a full extract of the source, which should hold each living key exactly once.
+
+Equal rows of an extract count once. A key that occurs on differing rows is in conflict.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.dimension import DEACTIVATED, EXPIRED, Dimension, open_versions, version_columns
-from varve.operators.joins import lookup, salted_lookup, without_members
+from varve.operators.joins import lookup, salted_full_join, salted_lookup
 from varve.operators.merge import ACTION, KEPT
 from varve.storage.scratch import materialize_counting
 
 _IN_CONFLICT = "_in_conflict"
 
 
-@dataclass(frozen=True)
-class Extract:
-    """A full extract without its repeated rows; see ``screen_extract``.
-
-    ``entries`` has one row per complete key. ``conflicts`` has the rows of the keys that occur on
-    differing rows, and ``keyless`` those with a null in the key; both say so in ``reason``.
-    """
+def undisputed_rows(extract: DataFrame, spec: Dimension) -> DataFrame:
+    """The one row of each complete key that isn't in conflict."""
+    return _entries(extract, spec).where(~F.col(_IN_CONFLICT)).select(*extract.columns)
 
-    entries: DataFrame
-    conflicts: DataFrame
-    keyless: DataFrame
 
-    def undisputed(self) -> DataFrame:
-        """The row of each key that has just one."""
-        return self.entries.where(~F.col(_IN_CONFLICT)).drop(_IN_CONFLICT)
+def keyless_rows(extract: DataFrame, spec: Dimension) -> DataFrame:
+    """The distinct rows with a null in the key, with that ``reason``."""
+    return extract.where(~spec.has_key()).distinct().withColumn("reason", F.lit("missing_key"))
 
 
-def screen_extract(rows: DataFrame, spec: Dimension) -> Extract:
-    """Reduce an extract to one stored entry per key, in one shuffle.
+def conflicting_rows(extract: DataFrame, spec: Dimension) -> DataFrame:
+    """The distinct rows of the keys in conflict, with that ``reason``.
 
-    A key's rows all agree if its least row is also its greatest. The extract is searched again for
-    the rows of the other keys only if there are any.
+    The keys are found first, and the extract is searched for their rows only if there are any.
     """
-    row = F.struct(*(name for name in rows.columns if name not in spec.keys))
-    per_key = (
-        rows.where(spec.has_key())
-        .groupBy(*spec.keys)
-        .agg(F.min(row).alias("_row"), (F.min(row) != F.max(row)).alias(_IN_CONFLICT))
-        .select(*spec.keys, "_row.*", _IN_CONFLICT)
-    )
-    entries, conflict_count = materialize_counting(per_key, F.col(_IN_CONFLICT))
-    disputed_keys = entries.where(_IN_CONFLICT).select(*spec.keys)
-    conflicts = lookup(rows, disputed_keys, spec.keys, "left_semi").distinct() if conflict_count else rows.limit(0)
-    return Extract(
-        entries,
-        conflicts=conflicts.withColumn("reason", F.lit("conflicting_rows")),
-        keyless=rows.where(~spec.has_key()).distinct().withColumn("reason", F.lit("missing_key")),
-    )
+    keys, key_count = materialize_counting(_entries(extract, spec).where(_IN_CONFLICT).select(*spec.keys))
+    rows = lookup(extract, keys, spec.keys, "left_semi").distinct() if key_count else extract.limit(0)
+    return rows.withColumn("reason", F.lit("conflicting_rows"))
 
 
 def merge_extract(
-    dimension: DataFrame, extract: Extract, spec: Dimension, close_deleted_at: datetime | None = None
+    dimension: DataFrame, extract: DataFrame, spec: Dimension, close_deleted_at: datetime | None = None
 ) -> DataFrame:
     """The dimension after a merge in which a key that the extract lacks counts as deleted.
 
     Each current row that is older than its key's source row ends at the source's time and gets a
     successor. Unknown keys and rows without a key are inserted. All rows of a missing key turn
     inactive and, if they are still open, end at ``close_deleted_at``. A key in conflict is left as
-    it is.
+    it is. One join decides all of this, with each of its rows yielding up to two.
     """
-    source = extract.undisputed()
-    spec.check(dimension, source)
-    source_values = {name: F.col(f"_source_{name}") for name in source.columns}
-    entries = extract.entries.select(
-        *spec.keys, _IN_CONFLICT, *(F.col(name).alias(f"_source_{name}") for name in source.columns)
+    spec.check(dimension, extract)
+    source_values = {name: F.col(f"_source_{name}") for name in extract.columns}
+    entries = _entries(extract, spec).select(
+        *spec.keys, _IN_CONFLICT, *(F.col(name).alias(f"_source_{name}") for name in extract.columns)
     )
-    source_time = source_values[spec.changed_at]
-    outdated = ~F.col(_IN_CONFLICT) & F.col(spec.is_current) & (F.col(spec.changed_at) < source_time)
+    is_stored, is_undisputed = F.col("_stored"), ~F.col(_IN_CONFLICT)
+    paired = salted_full_join(dimension.withColumn("_stored", F.lit(True)), entries, spec.keys)
 
+    source_time = source_values[spec.changed_at]
+    outdated = is_undisputed & F.col(spec.is_current) & (F.col(spec.changed_at) < source_time)
     stored = F.struct(*dimension.columns, F.lit(KEPT).alias(ACTION))
     closed = _edit(stored, {spec.is_current: False, spec.valid_to: source_time, ACTION: EXPIRED})
     end = F.coalesce(spec.valid_to, F.lit(close_deleted_at))
     deactivated = _edit(stored, {spec.is_active: False, spec.valid_to: end, ACTION: DEACTIVATED})
-    successor = F.struct(*version_columns(source_values, dimension, spec, source_time))
+    opened = F.struct(*version_columns(source_values, dimension, spec, source_time))
     outcome = (
-        F.when(F.isnull(_IN_CONFLICT), F.array(deactivated))
-        .when(outdated, F.array(closed, successor))
+        F.when(is_stored.isNull(), F.array(opened))
+        .when(F.isnull(_IN_CONFLICT), F.array(deactivated))
+        .when(outdated, F.array(closed, opened))
         .otherwise(F.array(stored))
     )
-    merged = salted_lookup(dimension, entries, spec.keys).select(F.inline(outcome))
-
-    arrivals = without_members(source, dimension, spec.keys).unionByName(extract.keyless.drop("reason"))
-    return merged.unionByName(open_versions(arrivals, dimension, spec, F.col(spec.changed_at)))
+    merged = paired.where(is_stored | is_undisputed).select(F.inline(outcome))
+    return merged.union(open_versions(keyless_rows(extract, spec), dimension, spec, F.col(spec.changed_at)))
 
 
 def content_changes(source: DataFrame, dimension: DataFrame, spec: Dimension, tracked: Sequence[str]) -> DataFrame:
@@ -111,12 +93,12 @@ def content_changes(source: DataFrame, dimension: DataFrame, spec: Dimension, tr
     return source.join(up_to_date, list(spec.keys), "left_anti")
 
 
-def preview_merge(dimension: DataFrame, rows: DataFrame, spec: Dimension) -> DataFrame:
-    """Per complete key, its row counts and the ``planned_action`` of merging the extract's rows."""
-    spec.check(dimension, rows)
+def preview_merge(dimension: DataFrame, extract: DataFrame, spec: Dimension) -> DataFrame:
+    """Per complete key, its row counts and the ``planned_action`` of merging the extract."""
+    spec.check(dimension, extract)
     in_source, time, is_current = F.col("_in_source"), F.col(spec.changed_at), F.col(spec.is_current)
     sides = (
-        rows.distinct()
+        extract.distinct()
         .select(*spec.keys, time, F.lit(False).alias(spec.is_current), F.lit(True).alias("_in_source"))
         .union(dimension.select(*spec.keys, time, is_current, F.lit(False)))
     )
@@ -143,6 +125,17 @@ def preview_merge(dimension: DataFrame, rows: DataFrame, spec: Dimension) -> Dat
     )
 
 
+def _entries(extract: DataFrame, spec: Dimension) -> DataFrame:
+    """One row per complete key. A key's rows all agree if its least row is also its greatest."""
+    row = F.struct(*(name for name in extract.columns if name not in spec.keys))
+    return (
+        extract.where(spec.has_key())
+        .groupBy(*spec.keys)
+        .agg(F.min(row).alias("_row"), (F.min(row) != F.max(row)).alias(_IN_CONFLICT))
+        .select(*spec.keys, "_row.*", _IN_CONFLICT)
+    )
+
+
 def _edit(row: Column, values: Mapping[str, object]) -> Column:
     for name, value in values.items():
         row = row.withField(name, F.lit(value))

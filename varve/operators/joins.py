@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.text import quoted
-from varve.operators.skew import find_hot_groups
+from varve.operators.skew import HotGroups, find_hot_groups
 
 _SALT = "_salt"
 _UNHASHABLE_TYPE = re.compile("map<|variant")
@@ -37,17 +37,44 @@ def salted_lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how:
     hot keys reads the key columns once more, so this is for rows that come straight from storage.
     """
     hot = find_hot_groups(rows, keys)
-    # Equal keys of different types have different hashes.
-    if not hot or rows.select(*keys).dtypes != entries.select(*keys).dtypes:
+    if not _can_salt(rows, entries, hot):
         return lookup(rows, entries, keys, how)
-    content = [quoted(name) for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)]
-    # The partition number also spreads wholly equal rows. Unlike a random one, it is the same in a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *content), hot.piece_count())
-    salted = rows.withColumn(_SALT, F.when(hot.contains_row(), salt).otherwise(0))
-    copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-    return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
+    return lookup(_with_salt(rows, hot), _with_every_salt(entries, hot), [*keys, _SALT], how).drop(_SALT)
+
+
+def salted_full_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ``salted_lookup`` that also keeps the entries without a row.
+
+    Adaptive execution never splits a full outer join, so here the salt is the only protection.
+    """
+    hot = find_hot_groups(rows, keys)
+    if not _can_salt(rows, entries, hot):
+        return rows.join(entries, list(keys), "full")
+    is_hot = hot.contains_row()
+    salted = _with_salt(rows, hot).withColumn("_has_row", F.lit(True))
+    joined = salted.join(_with_every_salt(entries, hot), [*keys, _SALT], "full")
+    # That one copy of an entry met no row says nothing, so the copied entries are tested on their own.
+    decided = joined.where(F.col("_has_row") | ~is_hot).drop(_SALT, "_has_row")
+    lone = without_members(entries.where(is_hot), rows.where(is_hot), keys)
+    return decided.unionByName(lone, allowMissingColumns=True)
 
 
 def without_members(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of rows that have one per key, those whose key doesn't occur in ``others`` or holds a null."""
     return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def _can_salt(rows: DataFrame, entries: DataFrame, hot: HotGroups) -> bool:
+    """Hot keys are known by their hashes, which differ between equal keys of different types."""
+    return bool(hot) and rows.select(*hot.keys).dtypes == entries.select(*hot.keys).dtypes
+
+
+def _with_salt(rows: DataFrame, hot: HotGroups) -> DataFrame:
+    content = [quoted(name) for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)]
+    # The partition number also spreads wholly equal rows. Unlike a random one, it is the same in a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), hot.piece_count())
+    return rows.withColumn(_SALT, F.when(hot.contains_row(), salt).otherwise(0))
+
+
+def _with_every_salt(entries: DataFrame, hot: HotGroups) -> DataFrame:
+    return entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))

@@ -67,7 +67,8 @@ def merge(
     is kept. Null keys match nothing. As in SQL, computing the result fails if there are matched
     clauses and two source rows match one target row.
 
-    This is a left join plus an anti join, because Spark can't split a hot key of a full outer join.
+    This is a left join plus an anti join. Unlike in a full outer join, a small source can then be
+    broadcast, and the target's rows aren't shuffled.
     """
     clauses = (*matched, *source_only, *target_only)
     assigned = [name for clause in clauses if not isinstance(clause, Delete) for name in clause.values]

@@ -50,9 +50,8 @@ def merge_extract(lake: Lakehouse, snapshot: DataFrame, close_deleted_at: dateti
     table = dimension_table(lake)
     dimension = table.read()
     CUSTOMER.check(dimension, snapshot)
-    extract = full_extracts.screen_extract(snapshot, CUSTOMER)
-    rejects_table(lake).replace(extract.conflicts)
-    table.rewrite(full_extracts.merge_extract(dimension, extract, CUSTOMER, close_deleted_at))
+    rejects_table(lake).replace(full_extracts.conflicting_rows(snapshot, CUSTOMER))
+    table.rewrite(full_extracts.merge_extract(dimension, snapshot, CUSTOMER, close_deleted_at))
     return table
 
 
@@ -64,9 +63,10 @@ def merge_changed_content(lake: Lakehouse, snapshot: DataFrame, tracked: Sequenc
     table = dimension_table(lake)
     dimension = table.read()
     CUSTOMER.check(dimension, snapshot, *tracked)
-    extract = full_extracts.screen_extract(snapshot, CUSTOMER)
-    rejects_table(lake).replace(extract.conflicts.union(extract.keyless))
-    add_versions(table, full_extracts.content_changes(extract.undisputed(), dimension, CUSTOMER, tracked), CUSTOMER)
+    conflicting = full_extracts.conflicting_rows(snapshot, CUSTOMER)
+    rejects_table(lake).replace(conflicting.union(full_extracts.keyless_rows(snapshot, CUSTOMER)))
+    undisputed = full_extracts.undisputed_rows(snapshot, CUSTOMER)
+    add_versions(table, full_extracts.content_changes(undisputed, dimension, CUSTOMER, tracked), CUSTOMER)
     return table
 
 
