@@ -73,7 +73,7 @@ def test_expiring_again_keeps_the_first_expiry_date(spark, table, updates):
     assert_rows(table.read(), dataset(spark, "dim_company", OUTDATED | CLOSED, *BYSTANDERS))
 
 
-def test_a_load_between_names_needs_both_tables_and_all_keys(spark, lake, table, updates):
+def test_a_load_between_names_needs_both_tables_and_all_their_columns(spark, lake, table, updates):
     source, absent = lake.table(BRONZE, "updates").append(updates).name, lake.table(BRONZE, "absent").name
     for names in [(absent, table.name), (source, absent)]:
         with pytest.raises(MissingTableError, match="absent"):
@@ -81,6 +81,8 @@ def test_a_load_between_names_needs_both_tables_and_all_keys(spark, lake, table,
     with pytest.raises(MissingColumnsError) as raised:
         load_history_between(spark, source, table.name, ["isin", "company_symbol", "previous_name"], RUN_DATE)
     assert raised.value.missing == ["isin", "previous_name"]
+    with pytest.raises(MissingColumnsError, match="effective_date, expiry_date, is_current"):
+        load_history_between(spark, table.name, source, COMPANY.keys, RUN_DATE)
 
 
 @pytest.mark.usefixtures("table")

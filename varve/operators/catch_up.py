@@ -19,6 +19,7 @@ def replay_batches(
     its key has no rows or has older current rows, and closes those.
     """
     spec.check(dimension, changes)
+    spec.check_history(dimension, spec.is_active)
     effective = materialize(_effective_changes(dimension, changes, spec, batch, is_deleted))
     time, deleted = F.col(spec.changed_at), F.col(is_deleted)
 

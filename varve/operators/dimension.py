@@ -44,6 +44,10 @@ class Dimension:
         shared = set(dimension.columns) & set(source.columns)
         require_columns(shared, [*self.keys, self.changed_at, *further], "the source or the dimension")
 
+    def check_history(self, dimension: DataFrame, *further: str) -> None:
+        """Raise ``MissingColumnsError`` unless the dimension has the validity columns and further ones."""
+        require_columns(dimension.columns, [self.valid_from, self.valid_to, self.is_current, *further], "the dimension")
+
     def has_key(self) -> Column:
         """True for a row whose key is complete."""
         return all_filled(self.keys)

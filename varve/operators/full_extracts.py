@@ -48,6 +48,7 @@ def merge_extract(
     it is. One join decides all of this, with each of its rows yielding up to two.
     """
     spec.check(dimension, extract)
+    spec.check_history(dimension, spec.is_active)
     source_values = {name: F.col(f"_source_{name}") for name in extract.columns}
     entries = _entries(extract, spec).select(
         *spec.keys, _IN_CONFLICT, *(F.col(name).alias(f"_source_{name}") for name in extract.columns)

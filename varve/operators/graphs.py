@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.joins import lookup
-from varve.storage.scratch import materialize_counting
+from varve.storage.scratch import materialize, materialize_counting
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not remaining:
             break
         lowest = F.min(F.least(_ranked("a", seed), _ranked("b", seed)))["node"]
-        renaming = links.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
+        renaming = materialize(links.groupBy(F.col("a").alias("node")).agg(lowest.alias("component")))
         renamings.append(renaming)
         links = _rename(_rename(links, "a", renaming), "b", renaming).where(F.col("a") < F.col("b"))
 

@@ -65,6 +65,7 @@ def due_versions(
     one row per key before they are joined, so a hot key weighs no more than any other.
     """
     spec.check(dimension, source)
+    spec.check_history(dimension)
     compared = latest_versions(source, spec, tie_break).join(key_states(dimension, spec), list(spec.keys), "left")
     keyed = compared.where(_change_type(spec).isNotNull()).select(*source.columns)
     return keyed.union(source.where(~spec.has_key()).distinct())
