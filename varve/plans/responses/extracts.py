@@ -15,7 +15,7 @@ from varve.functions.times import utc_midnight
 from varve.metrics import RowCounter
 from varve.operators.cleaning import convert_records
 from varve.operators.dedupe import earliest_per_key, first_rows_per_key
-from varve.operators.joins import lookup
+from varve.operators.joins import salted_lookup
 from varve.operators.records import RECORD
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.plans.listings.symbols import INDEX_FEED, KEPT, is_preferred_share, requested_symbol, screen_verdict
@@ -66,7 +66,8 @@ def extract_profiles(feed: Feed, lines: DataFrame, responses: DataFrame) -> Data
     Beside the common attributes, every key of the answer is kept: in ``payload`` or, for a feed
     that converts numbers, in the maps ``numbers`` and ``texts``.
     """
-    answered = lookup(_feed_lines(feed, lines, removed=False), _deciding_tries(feed, responses), _REQUEST, "inner")
+    asked = _feed_lines(feed, lines, removed=False)
+    answered = salted_lookup(asked, _deciding_tries(feed, responses), _REQUEST, "inner")
     records = with_records(answered).where(F.col(RECORD).isNotNull()).drop("error_text")
     if feed.needs_market_cap:
         records = records.where(~lacks_market_cap())
