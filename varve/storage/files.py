@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file at a path that is still free."""
+    system, located = _locate(spark, path)
+    with closing(system.create(located, False)) as output:
+        output.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is still free."""
     system, located = _locate(spark, target)

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -38,6 +38,11 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A fresh folder in the shared one that stays until the application ends, also inside a ``scope``."""
+    return Context().run(new_folder, spark)
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the scratch folders made in a block at its end, so that a stream doesn't pile them up."""
