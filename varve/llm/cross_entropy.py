@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.corpus import id_set, one_row_per_id
-from varve.llm.postings import Postings, with_corpus_totals
+from varve.llm.postings import Postings, sum_over_postings
 from varve.llm.ragged import Ragged
 from varve.llm.tasks import Batches, Columns, map_batches, text_slices
 from varve.llm.words import hashed_words
@@ -31,6 +31,7 @@ from varve.storage.scratch import materialize
 
 # The first two ids of a vocabulary. The boundary comes before a text's first word and after its last.
 _BOUNDARY, _UNKNOWN = 0, 1
+_MODELS = ("target", "background")
 _LOSSES = "doc_id bigint, n_tokens bigint, target_bits double, background_bits double"
 _COUNTING_SLICE_BYTES = 2**23
 
@@ -93,11 +94,9 @@ def cross_entropy_difference(
         bigrams, counts = Ragged(keys.astype(np.uint64), tokens.lengths).tally()
         return Postings(bigrams.values, batch["doc_id"].to_numpy()[bigrams.rows], _in_both(batch, bigrams, counts))
 
-    def numerators(postings: Postings, totals: np.ndarray) -> Columns:
+    def numerators(postings: Postings, totals: np.ndarray) -> np.ndarray:
         prior = vocabulary.value.prior_counts[postings.keys % len(vocabulary.value.counts)]
-        bits = -postings.counts[:, 1:] * np.log2(totals - postings.counts + prior)
-        rows, doc_ids = pd.factorize(postings.doc_ids)
-        return doc_ids, np.zeros(len(doc_ids), np.int64), *(np.bincount(rows, column) for column in bits.T)
+        return -postings.counts[:, 1:] * np.log2(totals - postings.counts + prior)
 
     def denominators(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
@@ -108,10 +107,9 @@ def cross_entropy_difference(
             yield batch["doc_id"], tokens.lengths, *(np.bincount(contexts.rows, column) for column in bits.T)
 
     all_tokens = int(vocabulary.value.counts[:, 1].sum())
-    losses = with_corpus_totals(texts, post_bigrams, numerators, _LOSSES, all_tokens).union(
-        map_batches(texts, denominators, _LOSSES)
-    )
-    per_token = [(F.sum(f"{name}_bits") / F.sum("n_tokens")).alias(f"{name}_entropy") for name in ("target", "background")]
+    gains = sum_over_postings(texts, post_bigrams, numerators, [f"{name}_bits" for name in _MODELS], all_tokens)
+    losses = map_batches(texts, denominators, _LOSSES).unionByName(gains, allowMissingColumns=True)
+    per_token = [(F.sum(f"{name}_bits") / F.sum("n_tokens")).alias(f"{name}_entropy") for name in _MODELS]
     scored = losses.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *per_token)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
@@ -129,13 +127,12 @@ def _count_words(texts: DataFrame, strength: float, min_share: float) -> _Vocabu
             in_target = np.repeat(batch["in_target"].to_numpy(), words.lengths)
             yield hashes.view(np.int64), np.bincount(codes, in_target).astype(np.int64), np.bincount(codes)
 
-    models = ("target", "background")
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in models]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MODELS]
     counted = materialize(map_batches(texts, count, "word bigint, target bigint, background bigint").groupBy("word").agg(*sums))
     all_words = counted.agg(*sums).first()
-    is_known = [F.col(name) >= max(min_share * all_words[name], 2) for name in models]
+    is_known = [F.col(name) >= max(min_share * all_words[name], 2) for name in _MODELS]
     known = counted.where(is_known[0] | is_known[1]).toArrow().sort_by([("background", "descending"), ("word", "ascending")])
-    counts = np.column_stack([known[name].to_numpy() for name in models])
+    counts = np.column_stack([known[name].to_numpy() for name in _MODELS])
     boundaries = texts.agg(F.count_if(F.col("in_target") == 1), F.count("*")).first()
     counts = np.vstack([list(boundaries), list(all_words) - counts.sum(axis=0), counts])
     return _Vocabulary(known["word"].to_numpy().view(np.uint64), counts, strength)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.corpus import id_set, one_row_per_id
-from varve.llm.postings import Postings, with_corpus_totals
+from varve.llm.postings import Postings, Totalled, with_corpus_totals
 from varve.llm.ragged import Ragged
 from varve.llm.tasks import Batches, Columns, map_batches, runs, text_slices
 from varve.llm.words import hashed_windows, hashed_words
@@ -115,9 +115,10 @@ def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min
         once = np.ones((len(shingles.values), 1), np.int32)
         return Postings(shingles.values, batch["doc_id"].to_numpy()[shingles.rows], once)
 
-    def keep_shared(postings: Postings, totals: np.ndarray) -> Columns:
-        shared = np.flatnonzero(totals[:, 0] > 1)
-        return postings.doc_ids[shared], totals[shared, 0], postings.keys[shared].view(np.int64)
+    def keep_shared(totalled: Totalled) -> Iterator[Columns]:
+        for postings, totals in totalled:
+            shared = np.flatnonzero(totals[:, 0] > 1)
+            yield postings.doc_ids[shared], totals[shared, 0], postings.keys[shared].view(np.int64)
 
     is_copy = F.col("doc_id") != F.col("set_id")
     sets = members.where(~is_copy).drop("doc_id")

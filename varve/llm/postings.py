@@ -9,7 +9,8 @@ them all that a hot n-gram brings, are sorted last and stream past the finished
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,7 +27,7 @@ POSTINGS_PER_BUCKET = 1_500_000
 
 # The kinds of shuffled rows, in the order in which a bucket reads them.
 _SUMS, _LONE, _SUMMED = range(3)
-_PACKED = "bucket int, kind int, keys binary, doc_ids binary, counts binary"
+_PACKED = "bucket int, kind int, doc_ids binary, keys binary, counts binary"
 
 
 class Postings(NamedTuple):
@@ -41,10 +42,13 @@ class Postings(NamedTuple):
         return type(self)(*(column[chosen] for column in self))
 
 
+Totalled = Iterator[tuple[Postings, np.ndarray]]
+
+
 def with_corpus_totals(
     documents: DataFrame,
     post: Callable[[pa.RecordBatch], Postings],
-    finish: Callable[[Postings, np.ndarray], Columns],
+    finish: Callable[[Totalled], Iterable[Columns]],
     schema: str,
     expected_postings: int,
 ) -> DataFrame:
@@ -53,28 +57,77 @@ def with_corpus_totals(
     ``post`` lists the postings of a slice of documents. Every posting reaches ``finish`` exactly once.
     ``expected_postings`` sets the number of buckets and has no effect on the result.
     """
-    buckets = max(math.ceil(expected_postings / POSTINGS_PER_BUCKET), 1)
-    tasks = min(buckets, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets, tasks = _buckets_and_tasks(documents, expected_postings)
+
+    def pack(postings: Postings, kind: int) -> Columns:
+        targets, *blobs = _pack(postings.keys, buckets, postings.doc_ids, postings.keys, postings.counts.astype(np.int32))
+        return targets, np.full(len(targets), kind), *blobs
 
     def scatter(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
             postings = post(batch)
             codes, keys, sums = _sum_by_key(postings)
             is_shared = np.bincount(codes) > 1
-            yield _pack(Postings(keys, np.zeros(len(keys), np.int64), sums).take(is_shared), _SUMS, buckets)
-            yield _pack(postings.take(~is_shared[codes]), _LONE, buckets)
-            yield _pack(postings.take(is_shared[codes]), _SUMMED, buckets)
+            yield pack(Postings(keys, np.zeros(len(keys), np.int64), sums).take(is_shared), _SUMS)
+            yield pack(postings.take(~is_shared[codes]), _LONE)
+            yield pack(postings.take(is_shared[codes]), _SUMMED)
 
-    def gather(batches: Batches) -> Iterator[Columns]:
-        for _, bucket in runs(batches, "bucket"):
-            for postings, totals in _total_bucket(bucket):
-                yield finish(postings, totals)
+    def gather(batches: Batches) -> Iterable[Columns]:
+        return finish(chain.from_iterable(_total_bucket(bucket) for _, bucket in runs(batches, "bucket")))
 
     dealt = map_batches(documents, scatter, _PACKED).repartitionById(tasks, F.col("bucket"))
     return map_batches(dealt.sortWithinPartitions("bucket", "kind"), gather, schema)
 
 
-def _total_bucket(bucket: Batches) -> Iterator[tuple[Postings, np.ndarray]]:
+def sum_over_postings(
+    documents: DataFrame,
+    post: Callable[[pa.RecordBatch], Postings],
+    measure: Callable[[Postings, np.ndarray], np.ndarray],
+    names: Sequence[str],
+    expected_postings: int,
+) -> DataFrame:
+    """By ``doc_id``, the sums of the ``names`` that ``measure`` computes from each posting and its corpus totals.
+
+    In a large corpus nearly every posting of a document lies in another task, so the values also travel back packed,
+    in single precision. A document may get a few rows, whose sums add up.
+    """
+    _, tasks = _buckets_and_tasks(documents, expected_postings)
+
+    def send_back(totalled: Totalled) -> Iterator[Columns]:
+        for doc_ids, sums in _sum_by_document((part.doc_ids, measure(part, totals)) for part, totals in totalled):
+            yield _pack(doc_ids.view(np.uint64), tasks, doc_ids, sums.astype(np.float32))
+
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        parts = (
+            (_unpack_ids(batch), Ragged.from_binary(batch["sums"], np.float32).values.reshape(-1, len(names)))
+            for batch in batches
+        )
+        for doc_ids, sums in _sum_by_document(parts):
+            yield doc_ids, *sums.T
+
+    sent = with_corpus_totals(documents, post, send_back, "task int, doc_ids binary, sums binary", expected_postings)
+    schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in names)])
+    return map_batches(sent.repartitionById(tasks, F.col("task")), add_up, schema)
+
+
+def _buckets_and_tasks(documents: DataFrame, expected_postings: int) -> tuple[int, int]:
+    buckets = max(math.ceil(expected_postings / POSTINGS_PER_BUCKET), 1)
+    return buckets, min(buckets, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _sum_by_document(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up rows of values by their ids. The sums are passed on whenever they are as many as a bucket's postings."""
+    held = []
+    for part in parts:
+        doc_ids, values = map(np.concatenate, zip(*held, part))
+        codes, distinct = pd.factorize(doc_ids, sort=True)
+        held = [(distinct, np.column_stack([np.bincount(codes, column) for column in values.T]))]
+        if len(distinct) >= POSTINGS_PER_BUCKET:
+            yield held.pop()
+    yield from held
+
+
+def _total_bucket(bucket: Batches) -> Totalled:
     held: dict[int, list[Postings]] = {_SUMS: [], _LONE: []}
     streamed: Iterable[Postings] = ()
     for (kind,), batches in runs(bucket, "kind"):
@@ -101,18 +154,27 @@ def _sum_by_key(postings: Postings) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return codes, keys, sums.astype(np.int64)
 
 
-def _pack(postings: Postings, kind: int, buckets: int) -> Columns:
-    targets = (scramble(postings.keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+def _pack(keys: np.ndarray, target_count: int, doc_ids: np.ndarray, *columns: np.ndarray) -> Columns:
+    """Deal entries out by their keys: one row per target, with its number and the bytes of each column.
+
+    Ids are written as steps from the one before, which Spark's compression shrinks to almost nothing.
+    """
+    targets = (scramble(keys) % np.uint64(target_count)).astype(np.min_scalar_type(target_count))
     order = np.argsort(targets, kind="stable")
-    targets = targets[order].astype(np.int32)
+    targets, doc_ids = targets[order].astype(np.int32), doc_ids[order]
     starts = np.flatnonzero(np.diff(targets, prepend=-1))
+    steps = np.diff(doc_ids, prepend=0)
+    steps[starts] = doc_ids[starts]
     sizes = np.diff(starts, append=len(targets))
-    keys, doc_ids, counts = postings.take(order)
-    blobs = (Ragged(column, sizes).to_binary() for column in (keys, doc_ids, counts.astype(np.int32)))
-    return targets[starts], np.full(len(starts), kind), *blobs
+    return targets[starts], *(Ragged(values, sizes).to_binary() for values in (steps, *(c[order] for c in columns)))
+
+
+def _unpack_ids(batch: pa.RecordBatch) -> np.ndarray:
+    steps = Ragged.from_binary(batch["doc_ids"], np.int64)
+    walked = np.cumsum(steps.values)
+    return walked - np.repeat((walked - steps.values)[steps.bounds[:-1]], steps.lengths)
 
 
 def _unpack(batch: pa.RecordBatch) -> Postings:
     keys = Ragged.from_binary(batch["keys"], np.uint64).values
-    doc_ids = Ragged.from_binary(batch["doc_ids"], np.int64).values
-    return Postings(keys, doc_ids, Ragged.from_binary(batch["counts"], np.int32).values.reshape(len(keys), -1))
+    return Postings(keys, _unpack_ids(batch), Ragged.from_binary(batch["counts"], np.int32).values.reshape(len(keys), -1))
