@@ -22,6 +22,29 @@ def test_sql_sees_the_layers_of_its_own_environment(spark, lake):
     assert not Lakehouse.temporary(spark).table(BRONZE, "notes").exists()
 
 
+def test_a_catalog_that_knows_nothing_finds_each_table_as_it_was_last_committed(spark, lake):
+    rows = spark.range(4).selectExpr("id % 2 AS part", "string(id) AS code")
+    kept = lake.table(BRONZE, "kept", ["part"]).create("part bigint, code varchar(3)").append(rows)
+    kept.rewrite(rows.where("code = '1'"), {"loaded": "yes"}, only=F.col("part") == 1)
+    kept.append(rows.where("code = '0'").withColumn("note", F.lit("new")), add_columns=True)
+    kept.stage(kept.read().limit(0))
+    lake.table(BRONZE, "dropped").append(rows).drop()
+
+    for _ in range(2):
+        reopened = Lakehouse(spark, lake.base, f"{lake.prefix}again_")
+    found = reopened.table(BRONZE, "kept")
+    assert (found.layout(), found.max_lengths()) == (kept.layout(), {"code": 3})
+    assert_rows(found.read(), [(0, "0", None), (0, "2", None), (1, "1", None), (0, "0", "new")])
+    assert not reopened.table(BRONZE, "dropped").exists()
+
+
+def test_a_temporary_lakehouse_leaves_the_catalog_with_its_scope(spark):
+    with scratch.scope():
+        lake = Lakehouse.temporary(spark)
+        lake.table(BRONZE, "numbers").append(spark.range(3))
+    assert lake.databases() == [] and not files.exists(spark, lake.base)
+
+
 def test_a_run_learns_from_storage_what_earlier_ones_finished(lake):
     Run(lake, "load").finish("a", "b")
     Run(lake, "other").finish("c")

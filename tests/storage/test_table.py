@@ -81,7 +81,9 @@ def test_replace_keeps_the_layout_and_leaves_no_old_partition(spark, table, load
     assert_rows(spark.read.parquet(layout.location).select(load.columns), load)
 
 
-@pytest.mark.parametrize("mode", [Table.append, Table.overwrite_partitions, Table.rewrite, Table.rebuild])
+@pytest.mark.parametrize(
+    "mode", [Table.append, Table.overwrite_partitions, Table.replace, Table.rewrite, Table.rebuild]
+)
 def test_a_failed_load_leaves_the_old_rows_and_can_be_repeated(table, load, mode):
     with pytest.raises(JOB_FAILURES, match="broken on purpose"):
         mode(table, load.union(failing(load)))
@@ -90,6 +92,53 @@ def test_a_failed_load_leaves_the_old_rows_and_can_be_repeated(table, load, mode
     assert_rows(table.read().where("id > 2"), load)
 
 
+def test_a_failed_replace_leaves_an_unpartitioned_table_and_the_next_may_read_it(lake, load):
+    table = lake.table(BRONZE, "plain").replace(load)
+    with pytest.raises(JOB_FAILURES, match="broken on purpose"):
+        table.replace(failing(load))
+    assert_rows(table.read(), load)
+    assert_rows(table.replace(table.read().where("id = 3")).read(), load.where("id = 3"))
+
+
+def test_a_covered_day_without_rows_is_emptied_and_no_other(table, load):
+    wednesday = load.where("id = 4")
+    monday_files = {path for path in table.read().inputFiles() if str(MONDAY) in path}
+    table.overwrite_partitions(wednesday, covering=[TUESDAY, WEDNESDAY])
+    assert_rows(table.read(), [FIRST_ROWS[0], *wednesday.collect()])
+    assert_rows(table.overwrite_partitions(load.limit(0), covering=[WEDNESDAY]).read(), FIRST_ROWS[:1])
+    assert monday_files <= set(table.read().inputFiles())
+
+
+def test_a_partial_rewrite_keeps_the_files_of_other_partitions_in_use(table, load):
+    first_folder, day = table.layout().location, F.col("day")
+    monday_files = {path for path in table.read().inputFiles() if str(MONDAY) in path}
+    table.rewrite(load.where(day == TUESDAY), only=day == TUESDAY)
+    table.rewrite(load.where(day == WEDNESDAY), only=day == WEDNESDAY)
+    assert_rows(table.read(), [FIRST_ROWS[0], *load.collect()])
+    assert monday_files < set(table.read().inputFiles())
+    assert table.superseded_folders() == [f"{first_folder}/day={TUESDAY}"]
+
+    table.overwrite_partitions(load.where("id = 3").withColumn("day", F.lit(MONDAY)), covering=[TUESDAY]).append(load)
+    assert_rows(table.read().select("id", "day"), [(3, MONDAY), (3, TUESDAY), (4, WEDNESDAY), (4, WEDNESDAY)])
+    assert_rows(table.replace(load).read(), load)
+
+
+def test_a_read_after_any_statement_of_a_swap_disturbs_neither_side(spark, table, load, monkeypatch):
+    table.rewrite(table.read().where("id = 2"), only=F.col("day") == TUESDAY)
+    run, seen = spark.sql, []
+
+    def run_and_read(statement: str):
+        result = run(statement)
+        if "RENAME" in statement:
+            seen.append((table.exists(), sorted(table.read().collect()), table.read()))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    table.rewrite(load)
+    assert [entry[:2] for entry in seen] == [(True, FIRST_ROWS), (True, load.collect())]
+    assert_rows(seen[0][2], FIRST_ROWS)
+
+
 def test_a_rewrite_reads_the_table_that_it_replaces(table):
     first_folder = table.layout().location
     moved = table.read().where("id = 1").withColumns({"day": F.lit(WEDNESDAY), "action": F.lit("moved")})
@@ -100,9 +149,11 @@ def test_a_rewrite_reads_the_table_that_it_replaces(table):
     assert table.superseded_folders() == [first_folder, f"{first_folder}.v1"]
 
 
-def test_a_rewrite_that_was_killed_between_its_renames_is_undone(spark, table):
+def test_a_rewrite_that_was_killed_between_its_renames_is_undone_by_the_next_writer(spark, table, load):
     spark.sql(f"ALTER TABLE {table.name} RENAME TO {table.name}__outgoing")
     assert_rows(table.read(), FIRST_ROWS)
+    assert not spark.catalog.tableExists(table.name)
+    assert_rows(table.append(load).read(), [*FIRST_ROWS, *load.collect()])
 
 
 def test_a_rebuild_may_change_the_columns(table, load):
@@ -121,18 +172,19 @@ def test_declared_lengths_hold_in_every_version(spark, lake):
     assert_rows(table.read(), [("USD",)])
 
 
-def test_dropping_keeps_the_files_and_can_be_repeated(table):
+def test_dropping_keeps_the_files_and_can_be_repeated(spark, table):
+    location = table.layout().location
     table.drop()
     table.drop()
     assert not table.exists()
-    assert_rows(table.create(COLUMNS).read(), FIRST_ROWS)
+    assert_rows(spark.read.parquet(location).select("id", "day", "name"), FIRST_ROWS)
 
 
-def test_a_table_is_not_declared_anew_over_an_outdated_version(table, load):
+def test_a_table_that_is_created_after_a_drop_has_no_rows_of_any_earlier_version(table, load):
     table.rewrite(load)
     table.drop()
-    with pytest.raises(FileExistsError, match="later versions"):
-        table.create(COLUMNS)
+    assert table.create(COLUMNS).read().isEmpty()
+    assert_rows(table.append(load).read(), load)
 
 
 def test_registered_files_are_never_changed(lake, load, tmp_path):

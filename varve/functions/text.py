@@ -1,5 +1,7 @@
 """Text clean-up for symbols and delivered fields, and quoting for SQL."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ def quoted(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A string as an SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string as an SQL literal, in which Spark substitutes no ``${variable}`` either."""
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
 
 
 def trim_white_space(text: Column) -> Column:
@@ -26,6 +28,11 @@ def trim_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def upper_case(text: Column) -> Column:
+    """The full Unicode upper case. Without a collation Spark would follow the JVM's locale, as in a dotted I."""
+    return F.upper(F.collate(text, "en")).cast("string")
+
+
 def dash_share_class(symbol: Column) -> Column:
     """Write a share class the way the profile service does: ``ABC.B`` becomes ``ABC-B``."""
     return F.replace(symbol, F.lit("."), F.lit("-"))

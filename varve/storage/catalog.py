@@ -2,12 +2,16 @@
 
 import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructField, StructType, VarcharType
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
+from varve.errors import MissingTableError
 from varve.functions.text import quoted, sql_text
 from varve.storage import files
 
@@ -15,6 +19,8 @@ from varve.storage import files
 _POSITIONS_PROPERTY = "varve.partition_positions"
 # Spark reads a varchar(n) column as a string and notes the declared type in this field metadata.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+# What Spark calls a null value in the name of a partition.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -27,14 +33,34 @@ class Layout:
     properties: dict[str, str]
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """All that it takes to put a table into a catalog.
+
+    ``kept_partitions`` names the partitions that don't lie in ``location``, each with the folder that holds it.
+    """
+
+    schema: StructType
+    partition_by: list[str]
+    location: str
+    properties: Mapping[str, str]
+    kept_partitions: Mapping[str, str] = field(default_factory=dict)
+
+
 def has_table(spark: SparkSession, name: str) -> bool:
-    """Whether the table is in the catalog. One whose ``swap`` was killed halfway is first put back."""
-    if spark.catalog.tableExists(name):
-        return True
-    if spark.catalog.tableExists(_outgoing(name)):
-        spark.sql(f"ALTER TABLE {_outgoing(name)} RENAME TO {name}")
-        return True
-    return False
+    """Whether the table is in the catalog, also if it is in the middle of a ``swap``."""
+    return any(map(spark.catalog.tableExists, _names_to_try(name)))
+
+
+def look_up[T](name: str, read: Callable[[str], T]) -> T:
+    """Call ``read`` with the name under which the table can be found just now. The catalog isn't changed."""
+    for candidate in _names_to_try(name):
+        try:
+            return read(candidate)
+        except AnalysisException as error:
+            if error.getCondition() not in ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND"):
+                raise
+    raise MissingTableError(name)
 
 
 def describe(spark: SparkSession, name: str) -> Layout:
@@ -55,55 +81,97 @@ def declared_schema(spark: SparkSession, name: str, layout: Layout) -> StructTyp
     """The table's columns as they were declared, with the lengths of its ``varchar`` columns."""
     stored = spark.table(name).schema
 
-    def declared(field: StructField) -> StructField:
-        length = re.fullmatch(r"varchar\((\d+)\)", field.metadata.get(_DECLARED_TYPE, ""))
-        return StructField(field.name, VarcharType(int(length[1])), metadata=field.metadata) if length else field
+    def declared(column: StructField) -> StructField:
+        length = re.fullmatch(r"varchar\((\d+)\)", column.metadata.get(_DECLARED_TYPE, ""))
+        return StructField(column.name, VarcharType(int(length[1])), metadata=column.metadata) if length else column
 
     return StructType([declared(stored[column]) for column in layout.columns])
 
 
-def declare(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    location: str,
-    partition_by: Sequence[str],
-    properties: Mapping[str, str],
-) -> None:
-    """Create a table over a location, along with the partitions that are there already."""
-    positions = [schema.names.index(column) for column in partition_by]
-    noted = {**properties, _POSITIONS_PROPERTY: json.dumps(positions)}
+def without_lengths(schema: StructType) -> StructType:
+    """The schema with plain strings in place of ``varchar`` columns, as DataFrames have them."""
+    return StructType([StructField(f.name, StringType()) if isinstance(f.dataType, VarcharType) else f for f in schema])
+
+
+def partitions(spark: SparkSession, name: str, condition: Column | None = None) -> list[str]:
+    """The names, like ``day=2026-03-02``, of a table's partitions, or of those whose values meet a condition."""
+    listed = spark.sql(f"SHOW PARTITIONS {name}").toDF("_name")
+    if condition is not None:
+        schema = spark.table(name).schema
+        for place, column in enumerate(describe(spark, name).partition_by):
+            escaped = F.nullif(F.substring_index(F.split("_name", "/")[place], "=", -1), F.lit(_NULL_PARTITION))
+            value = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+            listed = listed.withColumn(column, value.cast(schema[column].dataType))
+        listed = listed.where(condition)
+    return [partition for (partition,) in listed.select("_name").collect()]
+
+
+def column_definitions(schema: StructType) -> str:
+    """The columns as a statement lists them, all nullable and with their comments."""
+    bare = StructType([StructField(column.name, column.dataType) for column in schema]).toNullable()
+    if not any("comment" in column.metadata for column in schema):
+        return bare.toDDL()
+    comments = (f" COMMENT {sql_text(f.metadata['comment'])}" if "comment" in f.metadata else "" for f in schema)
+    return ", ".join(StructType([column]).toDDL() + comment for column, comment in zip(bare, comments))
+
+
+def declare(spark: SparkSession, name: str, table: Declaration) -> None:
+    """Create a table over a location, along with the partitions that are there already and those kept elsewhere."""
+    positions = [table.schema.names.index(column) for column in table.partition_by]
+    noted = {**table.properties, _POSITIONS_PROPERTY: json.dumps(positions)}
     pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in noted.items())
-    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})" if table.partition_by else ""
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {sql_text(location)} TBLPROPERTIES ({pairs})"
+        f"CREATE TABLE {name} ({column_definitions(table.schema)}) USING parquet {partitioning} "
+        f"LOCATION {sql_text(table.location)} TBLPROPERTIES ({pairs})"
     )
-    if partition_by and files.children(spark, location):
+    if table.partition_by and files.has_children(spark, table.location):
         spark.catalog.recoverPartitions(name)
+    if table.kept_partitions:
+        places = (
+            f"PARTITION ({_specification(partition)}) LOCATION {sql_text(f'{folder}/{partition}')}"
+            for partition, folder in table.kept_partitions.items()
+        )
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
 
 
 def swap(spark: SparkSession, name: str, successor: str) -> None:
     """Let another table take over a name, with its location, partitions and properties.
 
     Moving a partitioned table to a new location would leave its partitions pointing to the old
-    files, so the tables are renamed instead. Readers get the old rows or the new, never a mix.
+    files, so the tables are renamed instead. Between the two renames ``look_up`` finds the old one.
     """
     spark.sql(f"DROP TABLE IF EXISTS {_outgoing(name)}")
     spark.sql(f"ALTER TABLE {name} RENAME TO {_outgoing(name)}")
     try:
         spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
     except Exception:
-        spark.sql(f"ALTER TABLE {_outgoing(name)} RENAME TO {name}")
+        repair(spark, name)
         raise
     spark.sql(f"DROP TABLE {_outgoing(name)}")
 
 
+def repair(spark: SparkSession, name: str) -> None:
+    """Put back a table whose ``swap`` was killed halfway. Only the table's one writer may do that."""
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(_outgoing(name)):
+        spark.sql(f"ALTER TABLE {_outgoing(name)} RENAME TO {name}")
+
+
 def drop(spark: SparkSession, name: str) -> None:
     """Take a table out of the catalog, if it is there. Its files stay."""
-    if has_table(spark, name):
-        spark.sql(f"DROP TABLE IF EXISTS {_outgoing(name)}")
-        spark.sql(f"DROP TABLE {name}")
+    for entry in filter(spark.catalog.tableExists, (_outgoing(name), name)):
+        spark.sql(f"DROP TABLE {entry}")
+
+
+def _specification(partition: str) -> str:
+    pairs = (map(unquote, part.split("=")) for part in partition.split("/"))
+    values = {key: "NULL" if value == _NULL_PARTITION else sql_text(value) for key, value in pairs}
+    return ", ".join(f"{quoted(key)} = {value}" for key, value in values.items())
+
+
+def _names_to_try(name: str) -> list[str]:
+    """A swap may end between the first two tries, hence the third."""
+    return [name, _outgoing(name), name]
 
 
 def _outgoing(name: str) -> str:

@@ -1,6 +1,8 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Callable
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -25,18 +27,40 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
+    return sorted(_visible_names(spark, folder))
+
+
+def has_children(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds anything that isn't hidden."""
+    return any(_visible_names(spark, folder))
+
+
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, located = _locate(spark, folder)
-    if not system.exists(located):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(located))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    names = (status.getPath().getName() for status in system.listStatus(located)) if system.exists(located) else ()
+    return (name for name in names if not name.startswith((".", "_")))
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file at a path that is still free."""
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, located = _locate(spark, path)
+    with closing(system.open(located)) as source:
+        return bytes(source.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file at a path that is still free. It appears there whole or not at all."""
+    hidden = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}"
+    system, located = _locate(spark, hidden)
     with closing(system.create(located, False)) as output:
         output.write(content)
+    move(spark, hidden, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -47,6 +71,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def take_place(spark: SparkSession, newcomer: str, place: str, aside: str) -> None:
+    """Move the folder at ``place`` to ``aside`` and the newcomer to its place. If that fails, it is put back."""
+    move(spark, place, aside)
+    try:
+        move(spark, newcomer, place)
+    except Exception:
+        move(spark, aside, place)
+        raise
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless it exists."""
     system, located = _locate(spark, path)

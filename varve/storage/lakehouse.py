@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.text import sql_text
-from varve.storage import files, scratch
+from varve.storage import declarations, files, scratch
 from varve.storage.landing import LandingFolder
 from varve.storage.table import Table
 
@@ -23,21 +23,36 @@ SANDBOX = "test_db"
 class Lakehouse:
     """The layer databases of one environment, each in its own folder under ``base``.
 
-    Opening a lakehouse creates the layers that are missing. Environments can share a catalog by
-    taking different prefixes: with ``prefix="dev_"`` the bronze database is ``dev_bronze_db``.
+    Opening a lakehouse creates the layers that are missing, and puts the tables that earlier processes
+    left there back into a catalog that doesn't know them. No data file is touched. Environments can share
+    a catalog by taking different prefixes: with ``prefix="dev_"`` the bronze database is ``dev_bronze_db``.
     """
 
     def __init__(self, spark: SparkSession, base: str, prefix: str = ""):
         self.spark = spark
         self.base = files.absolute(spark, base)
         self.prefix = prefix
-        for layer in LAYERS:
+        found = [name for name in files.children(spark, self.base) if re.fullmatch(r"[a-z0-9_]+_db", name)]
+        for layer in sorted({*LAYERS, *found}):
             self.create_database(layer)
+        for layer in found:
+            for name in declarations.recorded_tables(spark, f"{self.base}/{layer}"):
+                self.table(layer, name).reopen()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
-        """An empty lakehouse in scratch space that shares no table with any other."""
-        return cls(spark, scratch.new_folder(spark), prefix=f"tmp{uuid.uuid4().hex[:12]}_")
+        """An empty lakehouse in scratch space that shares no table with any other.
+
+        Inside a ``scratch.scope`` its databases leave the catalog when the scope ends, along with its folder.
+        """
+        lake = cls(spark, scratch.new_folder(spark), prefix=f"tmp{uuid.uuid4().hex[:12]}_")
+
+        def drop_databases() -> None:
+            for layer in lake.databases():
+                spark.sql(f"DROP DATABASE {lake.database(layer)} CASCADE")
+
+        scratch.at_end_of_scope(drop_databases)
+        return lake
 
     def database(self, layer: str) -> str:
         """The name that a layer has in the catalog."""

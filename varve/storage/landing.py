@@ -5,7 +5,7 @@ A dataset is a folder with one landing file per name and day, such as
 parts, so that many tasks can write and read a large day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -58,8 +58,12 @@ class LandingFolder:
             F.lit(stem), F.lit("_"), F.date_format(day, "yyyyMMdd"), F.lit(f".{self.file_format}")
         )
 
-    def write(self, rows: DataFrame, stem: Column | str, day: Column) -> list[str]:
-        """Land all days in one job, replacing files of the same names, and return the names."""
+    def write(self, rows: DataFrame, stem: Column | str, day: Column, covering: Iterable[date] = ()) -> list[str]:
+        """Land all days in one job, replacing files of the same names, and return the names.
+
+        With a plain stem, ``covering`` names the days that the load stands for. The earlier file of one
+        that now has no rows is replaced by an empty one. It is read only if there is any earlier file.
+        """
         if _FILE in map(str.lower, rows.columns):
             raise ValueError(f"the column name {_FILE!r} is reserved for the landing file's name")
         if self.file_format == "csv":
@@ -72,7 +76,14 @@ class LandingFolder:
             .options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[self.file_format])
             .save(self.path, self.file_format, "overwrite")
         )
-        return sorted(observed(landed, "names", []))
+        names = set(observed(landed, "names", []))
+        earlier = {name: folder for name, folder in self._folders().items() if name not in names} if covering else {}
+        covered = {(stem, covered_day) for covered_day in covering} if earlier else set()
+        for name in (name for name in earlier if split_file_name(name) in covered):
+            empty = rows.limit(0).write.options(**_WRITE_OPTIONS[self.file_format])
+            empty.save(f"{self.path}/{earlier[name]}", self.file_format, "overwrite")
+            names.add(name)
+        return sorted(names)
 
     def names(self) -> list[str]:
         """The names of all landed files."""

@@ -4,7 +4,7 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import Context, ContextVar
 
@@ -32,9 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession) -> str:
     """A fresh folder in the shared one. It goes when the enclosing ``scope`` or the application ends."""
     folder = f"{shared_folder(spark)}/varve-{uuid.uuid4().hex}"
-    remove = files.make_temporary_folder(spark, folder)
-    if (removals := _removals.get()) is not None:
-        removals.callback(remove)
+    at_end_of_scope(files.make_temporary_folder(spark, folder))
     return folder
 
 
@@ -45,12 +43,18 @@ def lasting_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scope() -> Iterator[None]:
-    """Remove the scratch folders made in a block at its end, so that a stream doesn't pile them up."""
+    """Remove the scratch folders made in a block at its end, so that a long run doesn't pile them up."""
     with ExitStack() as removals:
         removals.callback(_removals.reset, _removals.set(removals))
         yield
 
 
+def at_end_of_scope(clean_up: Callable[[], object]) -> None:
+    """Have a function called when the enclosing ``scope`` ends, if there is one. The latest is called first."""
+    if (removals := _removals.get()) is not None:
+        removals.callback(clean_up)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them from storage.
 

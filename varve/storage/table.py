@@ -3,29 +3,32 @@
 =========================  ==================================================================
 ``append``                 adds rows by column name, and new columns if asked
 ``insert_by_position``     adds rows by declared column position
-``overwrite_partitions``   replaces the partitions that the load holds, and no others
-``replace``                replaces all content, in place
-``rewrite``                replaces all content at once, by rows computed from the table itself
-``rebuild``                replaces all content and the columns at once
+``overwrite_partitions``   replaces the partitions that the load holds or covers, and no others
+``replace``                replaces all content, in the same folder
+``rewrite``                replaces all content or some partitions at once, also under readers
+``rebuild``                replaces all content and the columns at once, also under readers
 =========================  ==================================================================
 
-All tables are external: dropping one leaves its files alone. One job writes a table at a time.
+A load that fails leaves the old rows. All tables are external: dropping one leaves its files alone.
+One job writes a table at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from typing import Self
+from functools import reduce
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, VarcharType
+from pyspark.sql.types import BooleanType, StructType, VarcharType
 
 from varve.errors import MissingTableError, require_columns
 from varve.functions.text import quoted
-from varve.storage import catalog, files
-from varve.storage.catalog import Layout
+from varve.metrics import observed
+from varve.storage import catalog, declarations, files
+from varve.storage.catalog import Declaration, Layout
 
 # Set on a table that only names files which belong to someone else.
 _REGISTERED_PROPERTY = "varve.registered"
@@ -44,6 +47,13 @@ def group_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *partition_by)
 
 
+class Staged(NamedTuple):
+    """A table's next version, written but not yet visible, and the ``written`` columns of its new files."""
+
+    declaration: Declaration
+    written: StructType
+
+
 @dataclass(frozen=True)
 class Table:
     """A table by its qualified name.
@@ -73,41 +83,58 @@ class Table:
 
     def layout(self) -> Layout:
         """The table's declared columns, partitioning, location and properties."""
-        return catalog.describe(self.spark, self.require().name)
+        return catalog.look_up(self.name, lambda name: catalog.describe(self.spark, name))
+
+    def is_registered(self) -> bool:
+        """Whether the table still only names someone else's files."""
+        return _REGISTERED_PROPERTY in self.layout().properties
 
     def max_lengths(self) -> dict[str, int]:
         """How many characters each column with a declared length can hold."""
-        return _max_lengths(catalog.declared_schema(self.spark, self.name, self.layout()))
+        layout = self.layout()
+        return _max_lengths(catalog.look_up(self.name, lambda name: catalog.declared_schema(self.spark, name, layout)))
 
     def read(self) -> DataFrame:
-        """The stored rows, with the columns in declared order."""
-        columns = self.layout().columns
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).selectExpr(*map(quoted, columns))
+        """The stored rows, with the columns in declared order. Reading never changes the catalog."""
+
+        def read_as(name: str) -> DataFrame:
+            layout = catalog.describe(self.spark, name)
+            if name != self.name:
+                return self._read_outgoing(name, layout)
+            self.spark.catalog.refreshTable(name)
+            return self.spark.table(name).selectExpr(*map(quoted, layout.columns))
+
+        return catalog.look_up(self.name, read_as)
 
     def days(self) -> set[date]:
-        """The days that a table partitioned by one date holds, from the catalog alone."""
+        """The days that a table partitioned by one date has been loaded for, from the catalog alone."""
         if not self.exists():
             return set()
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {date.fromisoformat(partition.rpartition("=")[2]) for (partition,) in partitions}
+        partitions = catalog.look_up(self.name, lambda name: catalog.partitions(self.spark, name))
+        return {date.fromisoformat(partition.rpartition("=")[2]) for partition in partitions}
+
+    def reopen(self) -> bool:
+        """Whether the table exists, after putting it back as last committed if the catalog has forgotten it."""
+        if self.exists():
+            return True
+        if declaration := declarations.latest(self.spark, self._own_folder()):
+            catalog.declare(self.spark, self.name, declaration)
+        return declaration is not None
 
     def create(self, schema: StructType | str, properties: Mapping[str, str] | None = None) -> Self:
         """Create the table from a schema or column definitions, unless it exists.
 
-        Files that a dropped table left in the folder become its rows again.
+        It starts empty: if a dropped table has left files in its folder, it takes a new one beside that.
         """
-        if self.exists():
+        if self.reopen():
             return self
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         require_columns(schema.names, self.partition_by, f"the partitioned table {self.name}")
-        folder = self._own_folder()
-        if self._versions(folder):
-            raise FileExistsError(f"{folder} has later versions, so {self.name} would start with outdated rows")
+        home = self._own_folder()
+        folder = self._next_folder(home) if files.has_children(self.spark, home) else home
         files.make_folder(self.spark, folder)
-        catalog.declare(self.spark, self.name, schema, folder, self.partition_by, properties or {})
-        return self
+        return self._declare(Declaration(schema, list(self.partition_by), folder, dict(properties or {})))
 
     def register(self, path: str, schema: StructType | None = None) -> Self:
         """Make existing Parquet files the table's content, without copying them.
@@ -116,13 +143,22 @@ class Table:
         folder of its own, with its declared partitioning; until then other loads are refused.
         """
         schema = schema or self.spark.read.parquet(path).schema
-        location = files.absolute(self.spark, path)
-        catalog.declare(self.spark, self.name, schema, location, (), {_REGISTERED_PROPERTY: "true"})
-        return self
+        return self._declare(Declaration(schema, [], files.absolute(self.spark, path), {_REGISTERED_PROPERTY: "true"}))
 
     def drop(self) -> None:
-        """Take the table out of the catalog, if it is there."""
-        catalog.drop(self.spark, self.name)
+        """Take the table out of the catalog, if it is there, also for later processes."""
+        if self.exists():
+            declarations.record(self.spark, self._home(self.layout()), None)
+            catalog.drop(self.spark, self.name)
+
+    def add_columns(self, schema: StructType) -> Self:
+        """Declare the schema's columns that the table lacks. Stored rows read as null in them."""
+        layout = self._writable_layout()
+        added = StructType([field for field in schema if field.name not in layout.columns])
+        if added.names:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({catalog.column_definitions(added)})")
+            declarations.record(self.spark, self._home(layout), self._declaration(self.layout()))
+        return self
 
     def append(self, rows: DataFrame, add_columns: bool = False) -> Self:
         """Add rows, matching columns by name. Earlier files aren't touched.
@@ -132,10 +168,7 @@ class Table:
         """
         layout = self.create(rows.schema)._writable_layout()
         if add_columns:
-            added = StructType([field for field in rows.schema if field.name not in layout.columns])
-            if added.names:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
-                layout = self.layout()
+            layout = self.add_columns(rows.schema).layout()
             rows = rows.withColumns({name: F.lit(None) for name in layout.columns if name not in rows.columns})
         return self._insert(rows, layout)
 
@@ -146,107 +179,174 @@ class Table:
             raise ValueError(f"{self.name} has {len(layout.columns)} columns, the load has {len(rows.columns)}")
         return self._insert(rows.toDF(*layout.columns), layout)
 
-    def overwrite_partitions(self, rows: DataFrame, grouped: bool = False) -> Self:
+    def overwrite_partitions(self, rows: DataFrame, grouped: bool = False, covering: Iterable[date] = ()) -> Self:
         """Replace each partition that the rows fall into, so that a load can be repeated.
 
+        In a table partitioned by one date, ``covering`` names the days that the load stands for: those
+        of them that now have no rows are emptied. It is read only if the table has any day yet.
+
         Spark swaps the partitions in only after every task has succeeded. Pass ``grouped`` to save
         a shuffle when the rows are read from files that are already split the same way.
         """
         layout = self.create(rows.schema)._writable_layout()
         if not layout.partition_by:
             raise ValueError(f"{self.name} has no partitions; use replace")
-        return self._insert(rows, layout, overwrite="dynamic", grouped=grouped)
+        stored_days = self.days() if covering else set()
+        if not (reloaded := stored_days and stored_days.intersection(covering)):
+            return self._insert(rows, layout, overwrite=True, grouped=grouped)
+
+        [day_column], loaded = layout.partition_by, Observation()
+        watched = rows.observe(loaded, F.collect_set(F.col(day_column).cast("string")).alias("days"))
+        self._insert(watched, layout, overwrite=True, grouped=grouped)
+        for day in reloaded.difference(map(date.fromisoformat, observed(loaded, "days", []))):
+            partition = f"{day_column}={day}"
+            folder = self._kept_partitions(layout).get(partition, layout.location)
+            self.read().drop(day_column).limit(0).write.parquet(f"{folder}/{partition}", mode="overwrite")
+            self.spark.catalog.refreshTable(self.name)
+        return self
 
     def replace(self, rows: DataFrame) -> Self:
         """Replace all rows and partitions. The table keeps its location and partitioning.
 
-        The old files go first, so the rows must not come from this table and a failure leaves it
-        empty. ``rewrite`` and ``rebuild`` have neither drawback.
+        The rows are written to a folder beside the table's, and the two change places once that has
+        succeeded. This breaks queries that are running; ``rewrite`` and ``rebuild`` don't.
         """
-        return self._insert(rows, self.create(rows.schema)._writable_layout(), overwrite="static")
+        layout = self.create(rows.schema)._writable_layout()
+        if not (files.has_children(self.spark, layout.location) or self._kept_partitions(layout)):
+            return self._insert(rows, layout)
+        require_columns(layout.columns, rows.columns, self.name)
+        staged = self.stage(rows)
+        aside = self._next_folder(self._home(layout))
+        files.take_place(self.spark, staged.declaration.location, layout.location, aside)
+        self.commit(staged._replace(declaration=replace(staged.declaration, location=layout.location)))
+        return self
 
     def rewrite(
-        self, rows: DataFrame, properties: Mapping[str, str] | None = None, carried: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        properties: Mapping[str, str] | None = None,
+        carried: DataFrame | None = None,
+        only: Column | None = None,
     ) -> DataFrame:
-        """Replace the content by rows that may be computed from it, all or nothing.
-
-        The new version is written to a folder of its own and takes over the table's name, along
-        with ``properties``, only when it is complete. So the rows see the old version throughout,
-        and a failure leaves it in place. Its files stay; see ``superseded_folders``.
+        """Replace the content by rows that may be computed from it, all or nothing: ``stage``, then ``commit``."""
+        return self.commit(self.stage(rows, properties, carried, only))
 
-        ``carried`` are further rows that come straight from the table. Being grouped by partition
-        already, they are copied without a shuffle.
-
-        Returns the rows as stored. Columns that the table doesn't declare, such as a merge's
-        actions, are kept in that result but don't become part of the table.
+    def stage(
+        self,
+        rows: DataFrame,
+        properties: Mapping[str, str] | None = None,
+        carried: DataFrame | None = None,
+        only: Column | None = None,
+    ) -> Staged:
+        """Write the table's next version, with further ``properties``, to a folder of its own.
+
+        The rows and all readers see the old version throughout, and a failure leaves it in place.
+        ``carried`` are further rows that are grouped by partition already and so need no shuffle.
+        Given ``only``, a condition on the partition columns, just these partitions are replaced and
+        all rows must fall into them; the others keep their files.
         """
-        layout = self.layout()
+        layout = self._layout_for_writer()
         require_columns(rows.columns, layout.columns, f"the load of {self.name}")
-        schema = catalog.declared_schema(self.spark, self.name, layout)
-        rows = _fit(rows, schema)
+        current = self._declaration(layout)
+        rows, kept = _fit(rows, current.schema), {}
         if carried is not None and self._next_partitioning(layout) != layout.partition_by:
             rows, carried = rows.unionByName(carried), None
-        folder = self._write_version(layout, schema, rows, properties, carried)
-        return self.spark.read.schema(rows.schema).parquet(folder).selectExpr(*map(quoted, rows.columns))
+        if only is not None:
+            untouched = catalog.partitions(self.spark, self.name, ~only.eqNullSafe(True))
+            kept = {partition: current.kept_partitions.get(partition, layout.location) for partition in untouched}
+        written = self._write_version(layout, rows, carried)
+        changed = {**written.properties, **(properties or {})}
+        return Staged(replace(written, schema=current.schema, properties=changed, kept_partitions=kept), rows.schema)
+
+    def commit(self, staged: Staged) -> DataFrame:
+        """Let a staged version take over the table's name. The old files stay; see ``superseded_folders``.
+
+        Returns the newly written rows. Columns that the table doesn't declare, such as a merge's
+        actions, are kept in that result but don't become part of the table.
+        """
+        home, incoming = self._home(self._layout_for_writer()), f"{self.name}__incoming"
+        catalog.drop(self.spark, incoming)
+        catalog.declare(self.spark, incoming, staged.declaration)
+        declarations.record(self.spark, home, staged.declaration)
+        catalog.swap(self.spark, self.name, incoming)
+        stored = self.spark.read.schema(staged.written).parquet(staged.declaration.location)
+        return stored.selectExpr(*map(quoted, staged.written.names))
 
     def rebuild(self, rows: DataFrame) -> Self:
         """Create the table from the rows, or give it their columns and content, all or nothing."""
-        if not self.exists():
-            return self.replace(rows)
-        self._write_version(self.layout(), rows.schema, rows)
+        if not self.reopen():
+            return self.append(rows)
+        self.commit(Staged(self._write_version(self._layout_for_writer(), rows), rows.schema))
         return self
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier or abandoned versions, for a retention policy to clear."""
+        """Folders of earlier or abandoned versions and partitions, for a retention policy to clear."""
         layout = self.layout()
-        home = self._first_folder(layout)
-        folders = [home, *(f"{home}.v{number}" for number in self._versions(home))]
-        return [folder for folder in folders if folder != layout.location and files.exists(self.spark, folder)]
+        home, kept, superseded = self._home(layout), self._kept_partitions(layout), []
+        for folder in [home, *(f"{home}.v{number}" for number in self._versions(home))]:
+            if folder in kept.values():
+                in_use = {partition.partition("/")[0] for partition, holder in kept.items() if holder == folder}
+                superseded += [f"{folder}/{name}" for name in files.children(self.spark, folder) if name not in in_use]
+            elif folder != layout.location and files.exists(self.spark, folder):
+                superseded.append(folder)
+        return superseded
+
+    def _declare(self, declaration: Declaration) -> Self:
+        catalog.declare(self.spark, self.name, declaration)
+        declarations.record(self.spark, self._own_folder(), declaration)
+        return self
+
+    def _declaration(self, layout: Layout) -> Declaration:
+        schema, kept = catalog.declared_schema(self.spark, self.name, layout), self._kept_partitions(layout)
+        return Declaration(schema, layout.partition_by, layout.location, layout.properties, kept)
+
+    def _kept_partitions(self, layout: Layout) -> Mapping[str, str]:
+        if not layout.partition_by:
+            return {}
+        return declarations.kept_partitions(self.spark, self._home(layout), layout.location)
+
+    def _read_outgoing(self, name: str, layout: Layout) -> DataFrame:
+        """The old version in the middle of a swap. Its catalog entry is about to go, so its folders are read."""
+        reader = self.spark.read.schema(catalog.without_lengths(catalog.declared_schema(self.spark, name, layout)))
+        paths = {layout.location: [layout.location]}
+        for partition, folder in self._kept_partitions(layout).items():
+            paths.setdefault(folder, []).append(f"{folder}/{partition}")
+        parts = (reader.option("basePath", folder).parquet(*inside) for folder, inside in paths.items())
+        return reduce(DataFrame.unionByName, parts).selectExpr(*map(quoted, layout.columns))
+
+    def _layout_for_writer(self) -> Layout:
+        catalog.repair(self.spark, self.name)
+        return self.layout()
 
     def _writable_layout(self) -> Layout:
-        layout = self.layout()
+        layout = self._layout_for_writer()
         if _REGISTERED_PROPERTY in layout.properties:
             raise ValueError(f"{self.name} is registered over files that it doesn't own")
         return layout
 
-    def _insert(self, rows: DataFrame, layout: Layout, overwrite: str | None = None, grouped: bool = False) -> Self:
+    def _insert(self, rows: DataFrame, layout: Layout, overwrite: bool = False, grouped: bool = False) -> Self:
         require_columns(rows.columns, layout.columns, f"the load of {self.name}")
         require_columns(layout.columns, rows.columns, self.name)
         if overwrite:
             # insertInto ignores the mode as a writer option, and as a session setting it would
             # leak into the writes of other threads. So it is set on the table.
-            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('partitionOverwriteMode' = '{overwrite}')")
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
         # A stream's batches belong to a session of their own, which caches tables separately.
         rows.sparkSession.catalog.refreshTable(self.name)
         if not grouped:
             rows = group_for_writing(rows, layout.partition_by)
         stored_order = [name for name in layout.columns if name not in layout.partition_by] + layout.partition_by
-        rows.selectExpr(*map(quoted, stored_order)).write.insertInto(self.name, bool(overwrite))
+        rows.selectExpr(*map(quoted, stored_order)).write.insertInto(self.name, overwrite)
         return self
 
-    def _write_version(
-        self,
-        layout: Layout,
-        schema: StructType,
-        rows: DataFrame,
-        properties: Mapping[str, str] | None = None,
-        carried: DataFrame | None = None,
-    ) -> str:
-        """Write the table's next version, switch to it, and return its folder."""
-        partition_by, home = self._next_partitioning(layout), self._first_folder(layout)
+    def _write_version(self, layout: Layout, rows: DataFrame, carried: DataFrame | None = None) -> Declaration:
+        """Write rows to the table's next folder, and return the declaration of just these rows."""
+        partition_by, folder = self._next_partitioning(layout), self._next_folder(self._home(layout))
         require_columns(rows.columns, partition_by, f"the load of {self.name}")
-        folder = f"{home}.v{max(self._versions(home), default=0) + 1}"
-        rows = group_for_writing(rows, partition_by)
-        if carried is not None:
-            rows = rows.unionByName(carried)
-        rows.write.parquet(folder, partitionBy=partition_by)
-
-        kept = {key: value for key, value in layout.properties.items() if key != _REGISTERED_PROPERTY}
-        incoming = f"{self.name}__incoming"
-        catalog.drop(self.spark, incoming)
-        catalog.declare(self.spark, incoming, schema, folder, partition_by, {**kept, **(properties or {})})
-        catalog.swap(self.spark, self.name, incoming)
-        return folder
+        grouped = group_for_writing(rows, partition_by)
+        (grouped if carried is None else grouped.unionByName(carried)).write.parquet(folder, partitionBy=partition_by)
+        properties = {key: value for key, value in layout.properties.items() if key != _REGISTERED_PROPERTY}
+        return Declaration(rows.schema, partition_by, folder, properties)
 
     def _next_partitioning(self, layout: Layout) -> list[str]:
         return list(self.partition_by) if _REGISTERED_PROPERTY in layout.properties else layout.partition_by
@@ -257,11 +357,14 @@ class Table:
         database, _, table = self.name.rpartition(".")
         return f"{self.spark.catalog.getDatabase(database).locationUri}/{table}"
 
-    def _first_folder(self, layout: Layout) -> str:
+    def _home(self, layout: Layout) -> str:
         if _REGISTERED_PROPERTY in layout.properties:
             return self._own_folder()
         return re.sub(_VERSION_SUFFIX + "$", "", layout.location)
 
+    def _next_folder(self, home: str) -> str:
+        return f"{home}.v{max(self._versions(home), default=0) + 1}"
+
     def _versions(self, home: str) -> list[int]:
         parent, _, name = home.rpartition("/")
         pattern = re.compile(re.escape(name) + _VERSION_SUFFIX)
@@ -275,11 +378,9 @@ def _max_lengths(schema: StructType) -> dict[str, int]:
 
 def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
     """Hold rows to a table's types and lengths, as an insert would, keeping further columns."""
-    limits = _max_lengths(schema)
-    declared = [StructField(field.name, StringType()) if field.name in limits else field for field in schema]
     further = [field for field in rows.schema if field.name not in schema.names]
-    typed = rows.to(StructType([*declared, *further]).toNullable())
-    return typed.withColumns({name: _at_most(name, limit) for name, limit in limits.items()})
+    typed = rows.to(StructType([*catalog.without_lengths(schema), *further]).toNullable())
+    return typed.withColumns({name: _at_most(name, limit) for name, limit in _max_lengths(schema).items()})
 
 
 def _at_most(name: str, limit: int) -> Column:
