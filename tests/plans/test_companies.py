@@ -9,6 +9,7 @@ from varve.plans.companies import jobs
 from varve.plans.companies.jobs import COMPANY
 from varve.plans.dimensions import expire_in_table, load_dimension, load_history_between
 from varve.plans.layers.bootstrap import dim_company
+from varve.sources.datasets import register_dataset
 from varve.storage.lakehouse import BRONZE
 
 START, RUN_DATE = date(2026, 3, 1), date(2026, 3, 15)
@@ -54,6 +55,23 @@ def test_each_type_stores_all_columns_and_can_run_twice(spark, table, updates, d
     assert table.layout().partition_by == ["effective_date"]
 
 
+def test_a_load_writes_only_the_days_that_it_changes_and_an_idle_one_none(spark, table, updates):
+    table.append(
+        dataset(spark, "dim_company", company(4, "ZZ", 1, day=1) | OPENED | {"effective_date": date(2025, 1, 1)})
+    )
+    bystanding = {path for path in table.read().inputFiles() if "2025-01-01" in path}
+    load_dimension(table, updates, COMPANY, 2, as_of=RUN_DATE)
+    loaded = set(table.read().inputFiles())
+    expire_in_table(table, updates.limit(0), COMPANY, RUN_DATE)
+    assert bystanding and bystanding < loaded == set(table.read().inputFiles())
+
+
+def test_a_registered_dimension_is_stored_partitioned_even_if_nothing_is_due(lake, updates, sample_data):
+    table = register_dataset(dim_company(lake), sample_data, "dim_company")
+    load_dimension(table, updates.limit(0), COMPANY, 2, as_of=RUN_DATE)
+    assert table.layout().partition_by == ["effective_date"]
+
+
 def test_other_dimension_types_are_refused(lake, updates):
     with pytest.raises(ValueError, match="1, 2 and 3"):
         load_dimension(dim_company(lake), updates, COMPANY, 6)

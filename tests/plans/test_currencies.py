@@ -54,3 +54,9 @@ def test_the_dimension_gains_a_keyed_version_per_newer_entry_and_none_on_a_rerun
         jobs.rejected_entries_table(lake).read().select("currency_code", "reason"),
         [("XXX", "currency_name_too_long"), ("XUA", "missing_name")],
     )
+
+
+def test_a_corrected_delivery_clears_its_days_rejects(lake, tmp_path):
+    for content, rejects in [([], 1), ({}, 0)]:
+        jobs.ingest_currencies(lake, deliver(tmp_path, 2, content))
+        assert jobs.rejected_files_table(lake).read().count() == rejects

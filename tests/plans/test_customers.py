@@ -51,7 +51,12 @@ def test_a_vanished_customer_ends_at_the_first_run_that_misses_them(lake, dimens
 
 def test_a_failed_merge_leaves_the_old_dimension_readable(lake, dimension, snapshot, monkeypatch):
     merge_extract = full_extracts.merge_extract
-    monkeypatch.setattr(full_extracts, "merge_extract", lambda *arguments: failing(merge_extract(*arguments)))
+
+    def failing_merge(*arguments):
+        merged, conflicting = merge_extract(*arguments)
+        return failing(merged), conflicting
+
+    monkeypatch.setattr(full_extracts, "merge_extract", failing_merge)
     with pytest.raises(JOB_FAILURES, match="broken on purpose"):
         jobs.merge_extract(lake, snapshot)
     assert_rows(dimension.read(), BEFORE)

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.operators.joins import is_broadcastable, lookup
+from varve.storage.scratch import materialize
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key the row that is greatest in ``order``, with nulls lowest."""
@@ -41,6 +44,19 @@ def first_rows_per_key(
     return rows.distinct().withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Each row once, where rows of one non-null ``identity`` are copies.
+
+    The repeated identities are found from their own columns. While they are few enough to be broadcast,
+    only their rows are shuffled; otherwise all rows are, once.
+    """
+    repeated = materialize(rows.groupBy(*identity).count().where(F.col("count") > 1).drop("count"))
+    if not is_broadcastable(repeated):
+        return rows.distinct()
+    single, copied = (lookup(rows, repeated, identity, how) for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct())
+
+
 def collapse_reloads(rows: DataFrame, stamp: str = "ingested_time") -> DataFrame:
     """One row per set of rows that differ only in their ingestion stamp.
 

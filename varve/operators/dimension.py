@@ -53,10 +53,10 @@ class Dimension:
         return all_filled(self.keys)
 
 
-def key_states(dimension: DataFrame, spec: Dimension) -> DataFrame:
-    """One row per stored key: that it is ``_known``, and the time of its ``_oldest_current`` row."""
+def key_states(dimension: DataFrame, spec: Dimension, *further: Column) -> DataFrame:
+    """One row per stored key: that it is ``_known``, the time of its ``_oldest_current`` row, and further sums."""
     oldest = F.min(F.when(F.col(spec.is_current), F.col(spec.changed_at)))
-    return dimension.groupBy(*spec.keys).agg(oldest.alias("_oldest_current"), F.lit(True).alias("_known"))
+    return dimension.groupBy(*spec.keys).agg(oldest.alias("_oldest_current"), F.lit(True).alias("_known"), *further)
 
 
 def close_versions(rows: DataFrame, spec: Dimension, closing: Column, end: Column) -> DataFrame:

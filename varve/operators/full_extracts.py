@@ -3,74 +3,82 @@
 Equal rows of an extract count once. A key that occurs on differing rows is in conflict.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.dimension import DEACTIVATED, EXPIRED, Dimension, open_versions, version_columns
-from varve.operators.joins import lookup, salted_full_join, salted_lookup
-from varve.operators.merge import ACTION, KEPT
+from varve.operators.checks import Screened
+from varve.operators.dimension import DEACTIVATED, Dimension, close_versions, key_states, open_versions
+from varve.operators.joins import lookup, salted_lookup
+from varve.operators.merge import ACTION
 from varve.storage.scratch import materialize_counting
 
 _IN_CONFLICT = "_in_conflict"
 
 
-def undisputed_rows(extract: DataFrame, spec: Dimension) -> DataFrame:
-    """The one row of each complete key that isn't in conflict."""
-    return _entries(extract, spec).where(~F.col(_IN_CONFLICT)).select(*extract.columns)
-
-
-def keyless_rows(extract: DataFrame, spec: Dimension) -> DataFrame:
-    """The distinct rows with a null in the key, with that ``reason``."""
-    return extract.where(~spec.has_key()).distinct().withColumn("reason", F.lit("missing_key"))
-
-
-def conflicting_rows(extract: DataFrame, spec: Dimension) -> DataFrame:
-    """The distinct rows of the keys in conflict, with that ``reason``.
-
-    The keys are found first, and the extract is searched for their rows only if there are any.
-    """
-    keys, key_count = materialize_counting(_entries(extract, spec).where(_IN_CONFLICT).select(*spec.keys))
-    rows = lookup(extract, keys, spec.keys, "left_semi").distinct() if key_count else extract.limit(0)
-    return rows.withColumn("reason", F.lit("conflicting_rows"))
+def screen_extract(extract: DataFrame, spec: Dimension) -> Screened:
+    """The one row of each complete key that isn't in conflict, and the other distinct rows with their ``reason``."""
+    entries, conflicts = materialize_counting(_entries(extract, spec), F.col(_IN_CONFLICT))
+    keyless = extract.where(~spec.has_key()).distinct().withColumn("reason", F.lit("missing_key"))
+    undisputed = entries.where(~F.col(_IN_CONFLICT)).select(*extract.columns)
+    return Screened(undisputed, _conflicting_rows(extract, entries, spec, conflicts).union(keyless))
 
 
 def merge_extract(
     dimension: DataFrame, extract: DataFrame, spec: Dimension, close_deleted_at: datetime | None = None
-) -> DataFrame:
-    """The dimension after a merge in which a key that the extract lacks counts as deleted.
+) -> Screened:
+    """The dimension after a merge in which a key that the extract lacks counts as deleted, and the rows in conflict.
 
     Each current row that is older than its key's source row ends at the source's time and gets a
     successor. Unknown keys and rows without a key are inserted. All rows of a missing key turn
-    inactive and, if they are still open, end at ``close_deleted_at``. A key in conflict is left as
-    it is. One join decides all of this, with each of its rows yielding up to two.
+    inactive and, if they are still open, end at ``close_deleted_at``. A key in conflict is left as it is.
+
+    Both sides are reduced to one row per key before they meet, and only the keys that call for an action
+    are stored. While these are few, as on most days, the history itself is never shuffled.
     """
     spec.check(dimension, extract)
     spec.check_history(dimension, spec.is_active)
-    source_values = {name: F.col(f"_source_{name}") for name in extract.columns}
-    entries = _entries(extract, spec).select(
-        *spec.keys, _IN_CONFLICT, *(F.col(name).alias(f"_source_{name}") for name in extract.columns)
+    time, is_undisputed = F.col(spec.changed_at), ~F.col(_IN_CONFLICT)
+    is_live = ~F.col(spec.is_active).eqNullSafe(False) | (F.isnull(spec.valid_to) & (close_deleted_at is not None))
+    states = key_states(dimension.where(spec.has_key()), spec, F.bool_or(is_live).alias("_live"))
+    has_vanished, is_new = F.isnull(_IN_CONFLICT) & F.col("_live"), F.isnull("_known")
+    decisions, conflicts = materialize_counting(
+        _entries(extract, spec)
+        .join(states, list(spec.keys), "full")
+        .where(has_vanished | is_new | ~is_undisputed | (F.col("_oldest_current") < time)),
+        F.col(_IN_CONFLICT),
     )
-    is_stored, is_undisputed = F.col("_stored"), ~F.col(_IN_CONFLICT)
-    paired = salted_full_join(dimension.withColumn("_stored", F.lit(True)), entries, spec.keys)
-
-    source_time = source_values[spec.changed_at]
-    outdated = is_undisputed & F.col(spec.is_current) & (F.col(spec.changed_at) < source_time)
-    stored = F.struct(*dimension.columns, F.lit(KEPT).alias(ACTION))
-    closed = _edit(stored, {spec.is_current: False, spec.valid_to: source_time, ACTION: EXPIRED})
-    end = F.coalesce(spec.valid_to, F.lit(close_deleted_at))
-    deactivated = _edit(stored, {spec.is_active: False, spec.valid_to: end, ACTION: DEACTIVATED})
-    opened = F.struct(*version_columns(source_values, dimension, spec, source_time))
-    outcome = (
-        F.when(is_stored.isNull(), F.array(opened))
-        .when(F.isnull(_IN_CONFLICT), F.array(deactivated))
-        .when(outdated, F.array(closed, opened))
-        .otherwise(F.array(stored))
+
+    source = F.when(is_undisputed, F.struct(*extract.columns)).alias("_source")
+    orders = decisions.where(~is_new).select(*spec.keys, source, has_vanished.alias("_vanished"))
+    ordered = salted_lookup(dimension, orders, spec.keys)
+    source_time = F.col("_source")[spec.changed_at]
+    is_outdated, is_deleted = F.col(spec.is_current) & (time < source_time), F.col("_vanished") | ~spec.has_key()
+    deactivated = {
+        spec.is_active: F.lit(False),
+        spec.valid_to: F.coalesce(spec.valid_to, F.lit(close_deleted_at)),
+        ACTION: F.lit(DEACTIVATED),
+    }
+    stored = close_versions(ordered, spec, is_outdated, source_time).withColumns(
+        {name: F.when(is_deleted, value).otherwise(F.col(name)) for name, value in deactivated.items()}
+    )
+    arrivals = (
+        ordered.where(is_outdated)
+        .select("_source.*")
+        .union(decisions.where(is_new & is_undisputed).select(*extract.columns))
+        .union(extract.where(~spec.has_key()).distinct())
     )
-    merged = paired.where(is_stored | is_undisputed).select(F.inline(outcome))
-    return merged.union(open_versions(keyless_rows(extract, spec), dimension, spec, F.col(spec.changed_at)))
+    merged = stored.select(*dimension.columns, ACTION).union(open_versions(arrivals, dimension, spec, time))
+    return Screened(merged, _conflicting_rows(extract, decisions, spec, conflicts))
+
+
+def _conflicting_rows(extract: DataFrame, entries: DataFrame, spec: Dimension, conflicts: int) -> DataFrame:
+    """The distinct rows of the keys in conflict. The extract is searched for them only if there are any."""
+    keys = entries.where(_IN_CONFLICT).select(*spec.keys)
+    rows = lookup(extract, keys, spec.keys, "left_semi").distinct() if conflicts else extract.limit(0)
+    return rows.withColumn("reason", F.lit("conflicting_rows"))
 
 
 def content_changes(source: DataFrame, dimension: DataFrame, spec: Dimension, tracked: Sequence[str]) -> DataFrame:
@@ -135,9 +143,3 @@ def _entries(extract: DataFrame, spec: Dimension) -> DataFrame:
         .agg(F.min(row).alias("_row"), (F.min(row) != F.max(row)).alias(_IN_CONFLICT))
         .select(*spec.keys, "_row.*", _IN_CONFLICT)
     )
-
-
-def _edit(row: Column, values: Mapping[str, object]) -> Column:
-    for name, value in values.items():
-        row = row.withField(name, F.lit(value))
-    return row

@@ -162,8 +162,7 @@ def attach_versions(facts: DataFrame, dimension: DataFrame, spec: Dimension, day
     versions = dimension.select(*spec.keys, spec.surrogate_key, spec.valid_from, spec.valid_to)
     candidates = (
         salted_lookup(versions, days, spec.keys, "inner")
-        .withColumn(day, F.explode("_days"))
-        .where(holds_at(spec, F.col(day)))
+        .withColumn(day, F.explode(F.filter("_days", lambda seen: holds_at(spec, seen))))
         .groupBy(*spec.keys, day, spec.surrogate_key)
         .agg(F.max(spec.valid_from).alias(spec.valid_from))
     )

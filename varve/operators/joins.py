@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.text import quoted
-from varve.operators.skew import HotGroups, find_hot_groups
+from varve.operators.skew import HotGroups, find_hot_groups, find_hot_pairs, task_count
 
 _SALT = "_salt"
 _UNHASHABLE_TYPE = re.compile("map<|variant")
@@ -35,28 +35,50 @@ def salted_lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how:
 
     A hot key's rows are dealt out over several salts, and its entry is copied to each. Finding the
     hot keys reads the key columns once more, so this is for rows that come straight from storage.
+    That is skipped if Spark is going to broadcast the entries. Without a hot key, entries that were
+    just aggregated by these keys aren't shuffled again.
     """
-    hot = find_hot_groups(rows, keys)
+    if is_broadcastable(entries):
+        return lookup(rows, entries, keys, how)
+    if not (hot := find_hot_groups(rows, keys)):
+        joined = rows.join(entries, list(keys), how)
+        return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
     if not _can_salt(rows, entries, hot):
         return lookup(rows, entries, keys, how)
     return lookup(_with_salt(rows, hot), _with_every_salt(entries, hot), [*keys, _SALT], how).drop(_SALT)
 
 
-def salted_full_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A ``salted_lookup`` that also keeps the entries without a row.
+def salted_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two sides that may both repeat a key, with the pairs spread evenly over the tasks.
+
+    Adaptive execution goes by the bytes that a task reads, so it can't see that a few thousand rows
+    on each side make millions of pairs. Here such a key's pairs are cut into a grid: each row takes
+    one piece of its own side and is copied to every piece of the other.
 
-    Adaptive execution never splits a full outer join, so here the salt is the only protection.
+    Rows take their piece by their position, which also spreads copies. So both sides must come
+    straight from storage, where a retried task finds them in the same order.
     """
-    hot = find_hot_groups(rows, keys)
-    if not _can_salt(rows, entries, hot):
-        return rows.join(entries, list(keys), "full")
-    is_hot = hot.contains_row()
-    salted = _with_salt(rows, hot).withColumn("_has_row", F.lit(True))
-    joined = salted.join(_with_every_salt(entries, hot), [*keys, _SALT], "full")
-    # That one copy of an entry met no row says nothing, so the copied entries are tested on their own.
-    decided = joined.where(F.col("_has_row") | ~is_hot).drop(_SALT, "_has_row")
-    lone = without_members(entries.where(is_hot), rows.where(is_hot), keys)
-    return decided.unionByName(lone, allowMissingColumns=True)
+    left_hot, right_hot = find_hot_pairs(left, right, keys)
+    if not _can_salt(left, right, left_hot):
+        return left.join(right, list(keys))
+    cell = [*keys, "_left_piece", "_right_piece"]
+
+    def in_cells(rows: DataFrame, own: str, own_hot: HotGroups, other: str, other_hot: HotGroups) -> DataFrame:
+        position = F.monotonically_increasing_id() + F.spark_partition_id()
+        placed = _with_every_salt(rows.withColumn(own, F.pmod(position, own_hot.piece_count()).cast("int")), other_hot)
+        # With a stated number of tasks, Spark doesn't merge them for reading few bytes.
+        return placed.withColumnRenamed(_SALT, other).repartition(task_count(rows), *cell)
+
+    paired = in_cells(left, "_left_piece", left_hot, "_right_piece", right_hot).join(
+        in_cells(right, "_right_piece", right_hot, "_left_piece", left_hot), cell
+    )
+    return paired.drop("_left_piece", "_right_piece")
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark knows the rows to be under the session's broadcast threshold, as it does of small stored ones."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def without_members(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from varve.functions.times import utc_date
 from varve.operators.dedupe import latest_per_key
 from varve.operators.dimension import Dimension, close_versions, key_states, open_versions
-from varve.operators.joins import salted_lookup
+from varve.operators.joins import salted_lookup, salted_pairs
 from varve.operators.merge import Insert, Update, from_source, merge
 
 
@@ -34,13 +34,13 @@ def newer_than_current(
     ``previous`` maps further result columns to the dimension columns that they show.
     """
     spec.check(dimension, source)
-    current = dimension.where(spec.is_current).select(
+    is_comparable = spec.has_key() & F.col(spec.changed_at).isNotNull()
+    current = dimension.where(F.col(spec.is_current) & is_comparable).select(
         *spec.keys,
         F.col(spec.changed_at).alias("_stored_at"),
         *(F.col(column).alias(name) for name, column in previous.items()),
     )
-    # A source row is paired up only if some pair of it counts, so unchanged copies never multiply.
-    pairs = new_or_changed(source, dimension, spec).join(current, list(spec.keys))
+    pairs = salted_pairs(source.where(is_comparable), current, spec.keys)
     return pairs.where(F.col(spec.changed_at) > F.col("_stored_at")).select(*source.columns, *previous)
 
 

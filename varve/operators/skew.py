@@ -1,9 +1,10 @@
 """Finding the groups of rows that are too large for one task, so that joins and windows can split them."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # All hot groups of an input together are split into at most this many pieces. That bounds what is
@@ -15,6 +16,8 @@ _PIECES_PER_TASK = 4
 _SAMPLE_EVERY = 100
 # Fewer sampled rows than this say little about a piece's size, and such a piece isn't worth a task.
 _MIN_SAMPLES_PER_PIECE = 15
+# Fewer pairs than this aren't worth a task either.
+_MIN_PAIRS_PER_CELL = 2_500
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,34 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     return HotGroups(keys, pieces, per_piece * _SAMPLE_EVERY)
 
 
-def _wanted_pieces(rows: DataFrame) -> int:
+def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotGroups, HotGroups]:
+    """Count both sides of a join for the keys that make half of a task's even share of the pairs, or more.
+
+    Returns into how many pieces to cut each side of such a key, so that the cells are about square.
+    """
+    sides = left.select(F.xxhash64(*keys).alias("key_hash"), F.lit(True).alias("is_left")).union(
+        right.select(F.xxhash64(*keys), F.lit(False))
+    )
+    is_left = F.col("is_left")
+    counted = sides.groupBy("key_hash").agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
+    pairs, total = F.col("left").cast("double") * F.col("right"), Observation()
+    large = counted.observe(total, F.sum(pairs).alias("pairs")).where(pairs >= 2 * _MIN_PAIRS_PER_CELL)
+    largest = large.orderBy(pairs.desc(), "key_hash").limit(MAX_PIECES).collect()
+    all_pairs = int(total.get["pairs"]) if largest else 0
+    per_cell = max(all_pairs // _wanted_pieces(left) + 1, _MIN_PAIRS_PER_CELL)
+    left_pieces, right_pieces = {}, {}
+    for key_hash, left_rows, right_rows in largest:
+        if (cells := left_rows * right_rows // per_cell) >= 2:
+            left_pieces[key_hash] = min(max(left_rows // math.isqrt(per_cell), 1), cells)
+            right_pieces[key_hash] = cells // left_pieces[key_hash]
+    return HotGroups(keys, left_pieces, math.isqrt(per_cell)), HotGroups(keys, right_pieces, math.isqrt(per_cell))
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a shuffle of the rows' session should keep busy."""
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(tasks * _PIECES_PER_TASK, MAX_PIECES)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _wanted_pieces(rows: DataFrame) -> int:
+    return min(task_count(rows) * _PIECES_PER_TASK, MAX_PIECES)

@@ -13,11 +13,13 @@ from varve.operators.dimension import Dimension
 from varve.operators.numbering import number_rows
 from varve.operators.records import explode_members, screen_keyed_objects
 from varve.operators.scd import due_versions
-from varve.plans.dimensions import add_versions
+from varve.plans.dimensions import add_stored_versions
 from varve.plans.layers.bootstrap import dim_currency
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.sources.deliveries import read_json_deliveries
+from varve.storage import scratch
 from varve.storage.lakehouse import BRONZE, SILVER, Lakehouse
+from varve.storage.partitions import days_of
 from varve.storage.table import Table
 
 CURRENCY = Dimension(["currency_iso_code"], "created_at", valid_from="effective_date", valid_to="expiry_date")
@@ -61,13 +63,15 @@ def parse_currency_files(files: DataFrame) -> Screened:
 
 def ingest_currencies(lake: Lakehouse, source: str) -> Table:
     """Land the currency files at ``source`` and replace their days in bronze; broken files are set aside."""
-    entries, rejected = parse_currency_files(read_json_deliveries(lake.spark, source))
-    rejected_files_table(lake).overwrite_partitions(rejected)
+    delivered = read_json_deliveries(lake.spark, source)
+    entries, rejected = parse_currency_files(delivered)
+    rejected_files_table(lake).overwrite_partitions(rejected, covering=days_of(delivered, ingest_date("received_at")))
     landing = lake.landing("currency_profiles")
     names = landing.write(entries, "currency_profiles", F.col("ingest_date"))
     return bronze_table(lake).overwrite_partitions(landing.read(names, entries.schema), grouped=True)
 
 
+@scratch.scope()
 def load_currency_dimension(lake: Lakehouse, run_time: datetime) -> Table:
     """Give each new or changed code a version from its latest bronze entry that fits the dimension.
 
@@ -87,7 +91,7 @@ def load_currency_dimension(lake: Lakehouse, run_time: datetime) -> Table:
     )
     changes = number_rows(due_versions(candidates, dimension, CURRENCY, tie_break="file_id"), CURRENCY.keys, "number")
     keyed = changes.withColumn("currency_key", padded_key(_highest_key(dimension) + F.col("number")))
-    add_versions(table, keyed, CURRENCY, run_time)
+    add_stored_versions(table, keyed, CURRENCY, run_time)
     return table
 
 

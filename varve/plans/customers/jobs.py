@@ -16,6 +16,7 @@ from varve.operators.history import chain_events
 from varve.operators.merge import Delete, Insert, Update, from_source
 from varve.operators.scd import source_is_newer
 from varve.plans.dimensions import add_versions, merge_into
+from varve.storage import scratch
 from varve.storage.lakehouse import SILVER, Lakehouse
 from varve.storage.table import Table
 
@@ -41,6 +42,7 @@ def unplaced_table(lake: Lakehouse) -> Table:
     return lake.table(SILVER, "dim_customer_unplaced")
 
 
+@scratch.scope()
 def merge_extract(lake: Lakehouse, snapshot: DataFrame, close_deleted_at: datetime | None = None) -> Table:
     """Merge a full extract: close changed versions, add new ones, deactivate vanished customers.
 
@@ -48,13 +50,13 @@ def merge_extract(lake: Lakehouse, snapshot: DataFrame, close_deleted_at: dateti
     source rows contradict each other is left alone, and these rows are set aside.
     """
     table = dimension_table(lake)
-    dimension = table.read()
-    CUSTOMER.check(dimension, snapshot)
-    rejects_table(lake).replace(full_extracts.conflicting_rows(snapshot, CUSTOMER))
-    table.rewrite(full_extracts.merge_extract(dimension, snapshot, CUSTOMER, close_deleted_at))
+    merged, conflicting = full_extracts.merge_extract(table.read(), snapshot, CUSTOMER, close_deleted_at)
+    rejects_table(lake).replace(conflicting)
+    table.rewrite(merged)
     return table
 
 
+@scratch.scope()
 def merge_changed_content(lake: Lakehouse, snapshot: DataFrame, tracked: Sequence[str] = ATTRIBUTES) -> Table:
     """Merge an extract, opening a version only where a ``tracked`` column changed.
 
@@ -63,9 +65,8 @@ def merge_changed_content(lake: Lakehouse, snapshot: DataFrame, tracked: Sequenc
     table = dimension_table(lake)
     dimension = table.read()
     CUSTOMER.check(dimension, snapshot, *tracked)
-    conflicting = full_extracts.conflicting_rows(snapshot, CUSTOMER)
-    rejects_table(lake).replace(conflicting.union(full_extracts.keyless_rows(snapshot, CUSTOMER)))
-    undisputed = full_extracts.undisputed_rows(snapshot, CUSTOMER)
+    undisputed, rejected = full_extracts.screen_extract(snapshot, CUSTOMER)
+    rejects_table(lake).replace(rejected)
     add_versions(table, full_extracts.content_changes(undisputed, dimension, CUSTOMER, tracked), CUSTOMER)
     return table
 
@@ -84,6 +85,7 @@ def apply_change_feed(table: Table, changes: DataFrame) -> DataFrame:
     )
 
 
+@scratch.scope()
 def fold_in_late_changes(lake: Lakehouse, changes: DataFrame) -> Table:
     """Rebuild the history from its versions' starts and the changes, each at its true time.
 
@@ -114,6 +116,7 @@ def applied_through(lake: Lakehouse) -> date | None:
     return None if recorded is None else date.fromisoformat(recorded)
 
 
+@scratch.scope()
 def replay_changes(lake: Lakehouse, changes: DataFrame, through: date | None = None) -> Table:
     """Catch up on the UTC arrival dates not yet applied, up to ``through``, as if run once a day.
 

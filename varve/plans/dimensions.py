@@ -1,9 +1,9 @@
-"""Loads of any stored dimension. Each rewrites the table, so it happens completely or not at all.
+"""Loads of any stored dimension. Each commits a new version of the table, so it happens completely or not at all.
 
 They return the stored rows with the ``merge_action`` that the load took on each.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from varve.operators import scd
 from varve.operators.dimension import Dimension
 from varve.operators.merge import ACTION, KEPT, Delete, Insert, Update, merge
-from varve.storage.scratch import materialize_counting
+from varve.storage.partitions import partitions_around
+from varve.storage.scratch import materialize
 from varve.storage.table import Table
 
 
@@ -60,15 +61,19 @@ def add_versions(
     The changes are stored first. They are then computed once, and while they are few Spark
     broadcasts them instead of shuffling the dimension. If there are none, the table isn't rewritten.
     """
-    stored_changes, change_count = materialize_counting(changes)
-    if not change_count:
-        return table.read().withColumn(ACTION, F.lit(KEPT))
-    return _rewrite_current(table, spec, lambda rows: scd.expire_and_insert(rows, stored_changes, spec, as_of))
+    return add_stored_versions(table, materialize(changes), spec, as_of)
+
+
+def add_stored_versions(
+    table: Table, changes: DataFrame, spec: Dimension, as_of: date | datetime | None = None
+) -> DataFrame:
+    """``add_versions`` for changes that are read from storage already."""
+    return rewrite_current(table, spec, lambda rows: scd.expire_and_insert(rows, changes, spec, as_of))
 
 
 def expire_in_table(table: Table, hits: DataFrame, spec: Dimension, as_of: date | datetime) -> DataFrame:
     """Close the stored current rows whose key occurs in ``hits``."""
-    return _rewrite_current(table, spec, lambda rows: scd.expire_keys(rows, hits, spec, as_of))
+    return rewrite_current(table, spec, lambda rows: scd.expire_keys(rows, hits, spec, as_of))
 
 
 def merge_into(
@@ -83,8 +88,27 @@ def merge_into(
     return table.rewrite(merge(table.read(), source, keys, matched, source_only, target_only))
 
 
-def _rewrite_current(table: Table, spec: Dimension, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Change only the current rows. The closed ones, most of a history, are neither joined nor shuffled."""
+def rewrite_current(
+    table: Table,
+    spec: Dimension,
+    change: Callable[[DataFrame], DataFrame],
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace the current rows by what ``change`` makes of them, and set ``properties`` in the same step.
+
+    The closed rows, most of a history, are neither joined nor shuffled. Only the partitions in which a
+    row changes or is added are written; all others keep their files.
+    """
     dimension, is_current = table.read(), F.col(spec.is_current).eqNullSafe(True)
-    closed = dimension.where(~is_current).withColumn(ACTION, F.lit(KEPT))
-    return table.rewrite(change(dimension.where(is_current)), carried=closed)
+    unchanged, changed = dimension.withColumn(ACTION, F.lit(KEPT)), change(dimension.where(is_current))
+    closed, partition_by = unchanged.where(~is_current), table.layout().partition_by
+    if table.is_registered():
+        return table.rewrite(changed, properties, closed)
+    touched = partitions_around(changed.where(F.col(ACTION) != KEPT), partition_by)
+    if touched is None and not properties:
+        return unchanged
+    # In a table split by validity, a closed row also changes the partition that it leaves.
+    if not partition_by or {spec.is_current, spec.valid_to} & set(partition_by):
+        return table.rewrite(changed, properties, closed)
+    only = F.lit(False) if touched is None else touched
+    return table.rewrite(changed.where(only), properties, closed.where(only), only).unionByName(unchanged.where(~only))
