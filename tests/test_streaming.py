@@ -1,12 +1,13 @@
 """What the streaming jobs do between batches. The customers in here are made up for the tests."""
 
 from collections.abc import Callable
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, counting_shuffled_rows, frame
 from varve import Lakehouse
 from varve.plans.countries.jobs import silver_table
 from varve.sources.datasets import COLUMNS, read_dataset
@@ -26,9 +27,9 @@ OUTPUTS = {
 class Feeder:
     """A job over watched folders, started anew for every run."""
 
-    def __init__(self, lake: Lakehouse, job_name: str):
+    def __init__(self, lake: Lakehouse, job_name: str, **options: object):
         self._lake = lake
-        self._job: Callable[..., DataStreamWriter] = jobs.STREAMS[job_name][0]
+        self._job: Callable[..., DataStreamWriter] = partial(jobs.STREAMS[job_name][0], **options)
         self._folders = {name: scratch.new_folder(lake.spark) for name in jobs.STREAMS[job_name][1]}
 
     def run(self, **deliveries: DataFrame) -> None:
@@ -73,8 +74,8 @@ def test_only_a_newer_change_brings_a_deleted_customer_back(spark, lake):
 
 
 def test_a_late_change_splits_a_stored_version_and_rewrites_only_its_bucket(spark, lake):
-    feeder, table = Feeder(lake, "customer_history"), jobs.customer_history_table(lake)
-    others = [(customer, 1, "Other") for customer in range(2, 40)]
+    feeder, table = Feeder(lake, "customer_history", bucket_bytes=10_000), jobs.customer_history_table(lake)
+    others = [(customer, 1, "Other") for customer in range(2, 8000)]
     feeder.run(customer_changes=changes(spark, (1, 1, "First"), (1, 9, None), *others))
     earlier_files = set(table.read().inputFiles())
     feeder.run(customer_changes=changes(spark, (1, 4, "Late")))
@@ -82,4 +83,15 @@ def test_a_late_change_splits_a_stored_version_and_rewrites_only_its_bucket(spar
         table.read().where("customer_id = 1 AND NOT is_deleted").select("first_name", "valid_from", "valid_to"),
         [("First", at(1), at(4)), ("Late", at(4), at(9))],
     )
-    assert len(earlier_files - set(table.read().inputFiles())) == 1
+    assert len(earlier_files - set(table.read().inputFiles())) == 1 < len(earlier_files)
+
+
+@pytest.mark.parametrize("job_name", ["customer_states", "customer_history"])
+def test_what_a_batch_shuffles_does_not_grow_with_the_stored_state(spark, job_name):
+    shuffled = []
+    for customers in (2000, 20_000):
+        feeder = Feeder(Lakehouse.temporary(spark), job_name)
+        feeder.run(customer_changes=changes(spark, *((customer, 1, "Old") for customer in range(customers))))
+        with counting_shuffled_rows(spark, shuffled):
+            feeder.run(customer_changes=changes(spark, *((customer, 2, "New") for customer in range(50))))
+    assert 0 < shuffled[1] <= 1.2 * shuffled[0] < 1000

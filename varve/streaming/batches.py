@@ -1,5 +1,6 @@
 """Repeatable ways to apply one micro-batch to a stored table."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from varve.storage import scratch
-from varve.storage.table import Table
+from varve.operators.joins import lookup
+from varve.storage import files, scratch
+from varve.storage.table import Table, group_for_writing
 
 BUCKET = "key_bucket"
+BUCKET_BYTES = 32 * 2**20
 _BUCKETS_PROPERTY = "varve.buckets"
 
 
@@ -45,8 +48,8 @@ def reach_of(batch: DataFrame, partition: str, *ids: str) -> Reach:
     return Reach(partitions, partitions & reduce(or_, in_range) if ids else partitions)
 
 
-def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], candidates: Column) -> None:
-    """Append each row whose ``identity`` isn't stored yet, once. Rows of one identity must be copies.
+def unseen_rows(table: Table, rows: DataFrame, identity: Sequence[str], candidates: Column) -> DataFrame:
+    """Each row whose ``identity`` isn't stored yet, once. Rows of one identity must be copies.
 
     Only the stored ``candidates`` are searched, and only their identity columns are read. One aggregation
     removes the copies within the batch and those in the table, so nulls equal nulls and a flood of
@@ -54,7 +57,7 @@ def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], candid
     """
     stored = table.read().where(candidates).select(*identity, F.lit(True).alias("_stored"))
     others = [F.any_value(name).alias(name) for name in rows.columns if name not in identity]
-    table.append(
+    return (
         rows.unionByName(stored, allowMissingColumns=True)
         .groupBy(*identity)
         .agg(F.count("_stored").alias("_stored"), *others)
@@ -63,20 +66,42 @@ def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], candid
     )
 
 
-def create_bucketed(table: Table, columns: str, buckets: int | None = None) -> None:
-    """Create a table for ``update_buckets``, split by a hash of the key. An existing one stays.
+def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str], candidates: Column) -> None:
+    """Append the ``unseen_rows``."""
+    table.append(unseen_rows(table, rows, identity, candidates))
 
-    More buckets mean less to rewrite for a small batch. The default is one per core.
-    """
-    count = buckets or table.spark.sparkContext.defaultParallelism
-    table.create(f"{columns}, {BUCKET} int", {_BUCKETS_PROPERTY: str(count)})
+
+def create_bucketed(table: Table, columns: str) -> None:
+    """Create a table for ``update_buckets``, split by a hash of the key. An existing one stays."""
+    table.create(f"{columns}, {BUCKET} int", {_BUCKETS_PROPERTY: "1"})
 
 
 def update_buckets(
-    table: Table, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> None:
-    """Replace the buckets that hold the batch's keys by ``combine`` of their stored and their new rows."""
+    """Replace the rows of the batch's keys by ``combine`` of their stored and their new rows.
+
+    Only these rows are shuffled. The other rows of their buckets are copied as they are, and all other
+    buckets keep their files. The buckets multiply as the table grows, so that each holds about
+    ``bucket_bytes`` and a batch of a given size rewrites ever less of the table.
+    """
     buckets = int(table.layout().properties[_BUCKETS_PROPERTY])
-    batch = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    stored = table.read().where(reach_of(batch, BUCKET).partitions)
-    table.overwrite_partitions(combine(stored.select(*batch.columns).union(batch)))
+    batch = _with_bucket(batch, keys, buckets)
+    changed = scratch.materialize(batch.select(*keys, BUCKET).distinct())
+    stored = table.read().where(reach_of(changed, BUCKET).partitions)
+    touched, carried = (lookup(stored, changed.drop(BUCKET), keys, how) for how in ("left_semi", "left_anti"))
+    combined = group_for_writing(combine(touched.select(*batch.columns).union(batch)), [BUCKET])
+    table.overwrite_partitions(combined.unionByName(carried), grouped=True)
+
+    # Waiting until the table has doubled keeps the cost of all regroupings in proportion to its size.
+    wanted = math.ceil(files.total_bytes(table.spark, table.layout().location) / bucket_bytes)
+    if wanted > 2 * buckets:
+        table.rewrite(_with_bucket(table.read(), keys, wanted), {_BUCKETS_PROPERTY: str(wanted)})
+
+
+def _with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))

@@ -1,5 +1,8 @@
 """The streaming jobs. Each returns a writer; the caller picks a trigger and starts it."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +11,7 @@ from varve.functions.times import utc_date, utc_hour
 from varve.operators.checks import first_match
 from varve.operators.dedupe import latest_per_key
 from varve.operators.history import chain_events
+from varve.operators.joins import salted_pairs
 from varve.operators.records import RECORD
 from varve.plans.countries.jobs import silver_table, to_silver_layout
 from varve.plans.customers.jobs import ATTRIBUTES, CHANGE_ORDER, CUSTOMER
@@ -16,7 +20,16 @@ from varve.plans.responses.answers import is_empty_object, profile_field, with_r
 from varve.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from varve.storage.scratch import materialize
 from varve.storage.table import Table
-from varve.streaming.batches import BUCKET, append_unseen, create_bucketed, for_each_batch, reach_of, update_buckets
+from varve.streaming.batches import (
+    BUCKET,
+    BUCKET_BYTES,
+    append_unseen,
+    create_bucketed,
+    for_each_batch,
+    reach_of,
+    unseen_rows,
+    update_buckets,
+)
 
 # The status code that starts the error text of a throttled request.
 THROTTLED_PREFIX = "429"
@@ -100,19 +113,20 @@ def countries_to_silver(lake: Lakehouse, countries: DataFrame) -> DataStreamWrit
     return for_each_batch(promoted, lake.stream_progress("countries_to_silver"), apply)
 
 
-def customer_states(lake: Lakehouse, changes: DataFrame, buckets: int | None = None) -> DataStreamWriter:
+def customer_states(lake: Lakehouse, changes: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataStreamWriter:
     """Keep each customer's latest change."""
     table = customer_states_table(lake)
     states = changes.select("customer_id", "change_id", *ATTRIBUTES, "datetime_updated", "is_deleted")
 
     def apply(batch: DataFrame) -> None:
-        update_buckets(table, batch, CUSTOMER.keys, lambda rows: latest_per_key(rows, CUSTOMER.keys, CHANGE_ORDER))
+        latest = partial(latest_per_key, keys=CUSTOMER.keys, order=CHANGE_ORDER)
+        update_buckets(table, batch, CUSTOMER.keys, latest, bucket_bytes)
 
-    create_bucketed(table, states.schema.toDDL(), buckets)
+    create_bucketed(table, states.schema.toDDL())
     return for_each_batch(states, lake.stream_progress("customer_states"), apply)
 
 
-def customer_history(lake: Lakehouse, changes: DataFrame, buckets: int | None = None) -> DataStreamWriter:
+def customer_history(lake: Lakehouse, changes: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataStreamWriter:
     """Keep each customer's type 2 history; a late change splits the version that it falls into."""
     table = customer_history_table(lake)
     events = changes.select(
@@ -120,9 +134,10 @@ def customer_history(lake: Lakehouse, changes: DataFrame, buckets: int | None =
     )
 
     def apply(batch: DataFrame) -> None:
-        update_buckets(table, batch, CUSTOMER.keys, lambda rows: chain_events(rows, CUSTOMER, ["change_id"]))
+        chained = partial(chain_events, spec=CUSTOMER, precedence=["change_id"])
+        update_buckets(table, batch, CUSTOMER.keys, chained, bucket_bytes)
 
-    create_bucketed(table, f"{events.schema.toDDL()}, valid_to timestamp, is_current boolean", buckets)
+    create_bucketed(table, f"{events.schema.toDDL()}, valid_to timestamp, is_current boolean")
     return for_each_batch(events, lake.stream_progress("customer_history"), apply)
 
 
@@ -163,8 +178,9 @@ def fetch_outcomes(lake: Lakehouse, responses: DataFrame) -> DataStreamWriter:
 def answered_lines(lake: Lakehouse, lines: DataFrame, responses: DataFrame) -> DataStreamWriter:
     """Append each pair of a list line and a successful response to it, whichever comes first.
 
-    Both sides are stored as they arrive, and a batch joins its own rows to the other side's stored
-    days. Unlike in a stream-stream join, Spark can then split a symbol that is polled all day.
+    Both sides are stored as they arrive. A batch pairs its new lines with all responses of their days,
+    and the earlier lines with its new responses, so each pair is built once. Unlike in a stream-stream
+    join, a symbol that floods both sides is split over many tasks.
     """
     listed = lines.select(
         "line_id", "feed", F.col("list_date").alias("run_date"), requested_symbol().alias("symbol"), "security_name"
@@ -172,20 +188,26 @@ def answered_lines(lake: Lakehouse, lines: DataFrame, responses: DataFrame) -> D
     answered = responses.where(F.isnull("error_text")).select(*_RESPONSE)
     arrivals = listed.unionByName(answered, allowMissingColumns=True).where(F.col("symbol").isNotNull())
 
-    def pair_up(with_lines: DataFrame, with_responses: DataFrame) -> DataFrame:
-        left = with_lines.where(F.col("line_id").isNotNull()).select(*listed.columns)
-        right = with_responses.where(F.col("response_id").isNotNull()).select(*_RESPONSE)
-        return left.join(right, list(_REQUEST)).select("line_id", *_RESPONSE, "security_name")
-
+    pair_columns, identity = ["line_id", *_RESPONSE, "security_name"], ["line_id", "response_id"]
     seen = lake.table(SILVER, "answered_lines_arrivals", ["run_date"]).create(arrivals.schema)
-    pairs = answered_lines_table(lake).create(pair_up(seen.read(), seen.read()).schema)
-    identity = ["line_id", "response_id"]
+    pairs = answered_lines_table(lake).create(arrivals.select(*pair_columns).schema)
+
+    def side(for_new_lines: DataFrame, for_earlier_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The lines or the responses of both pairings, marked so that one join does the two."""
+        marked = for_new_lines.withColumn("_new", F.lit(True)).unionByName(
+            for_earlier_lines.withColumn("_new", F.lit(False))
+        )
+        return marked.where(F.col(columns[0]).isNotNull()).select(*columns, "_new")
 
     def apply(batch: DataFrame) -> None:
         reach = reach_of(batch, "run_date", *identity)
-        append_unseen(seen, batch, identity, reach.rows)
-        stored, arrived = seen.read().where(reach.partitions), batch.distinct()
-        append_unseen(pairs, pair_up(stored, arrived).union(pair_up(arrived, stored)), identity, reach.rows)
+        earlier, new = seen.read().where(reach.partitions), materialize(unseen_rows(seen, batch, identity, reach.rows))
+        paired = salted_pairs(
+            side(new, earlier, listed.columns), side(new.unionByName(earlier), new, _RESPONSE), [*_REQUEST, "_new"]
+        )
+        # The arrivals count as seen only after their pairs are stored, so a batch that runs again finds them anew.
+        append_unseen(pairs, paired.select(*pair_columns), identity, reach.rows)
+        seen.append(new)
 
     return for_each_batch(arrivals, lake.stream_progress("answered_lines"), apply)
 
