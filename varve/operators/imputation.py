@@ -1,48 +1,74 @@
-"""Estimating missing attributes with small models.
+"""Estimating missing attributes with simple models.
 
-Both models are fitted by distributed aggregation, have a size that the constants below bound, and
-are applied to every row without a shuffle.
+Both models are fitted by distributed aggregation. What they learn per word and per category stays in
+DataFrames that are joined to the rows, so there may be any number of either.
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model knows this many of a category's commonest values, and this many of the commonest words.
-MAX_CATEGORIES = 256
-MAX_WORDS = 2**15
+from varve.operators.joins import lookup, salted_lookup
+from varve.storage.scratch import materialize
+
+# The share of a word's probability in a category that comes from its frequency in all texts.
+_SMOOTHING = 0.5
+# Logarithms are rounded to whole multiples of this, so that their sums don't depend on the order of adding.
+_LOG_UNIT = 1e-6
 _RIDGE_PENALTY = 1e-3
+# A category's effect is shrunk as if it had so many further rows without any effect.
+_EFFECT_PENALTY = 1.0
 # Keeps the exponential of any prediction finite and above zero.
 _MAX_LOG = 700.0
 
 
 def predict_category(rows: DataFrame, train: DataFrame, text: str, label: str, name: str) -> DataFrame:
-    """Add the ``label`` that a naive Bayes model of the words in ``text`` finds likeliest.
+    """Add the ``label`` that a naive Bayes model of the words in ``text`` finds likeliest; the least of equals.
+
+    A word counts once per text, so one long text can't outweigh many short ones. It is smoothed towards
+    its frequency in all texts, which gives it the same probability in every category that lacks it. So
+    a text need only meet the categories that know one of its words, and the commonest.
 
-    A word counts once per text, so one long text can't outweigh many short ones. Words aren't hashed:
-    smoothing over mostly empty buckets would drown the counts of a small training set. The model
-    learns from ``train`` only. Without labelled rows the prediction is null.
+    The model learns from ``train`` only. Without labelled rows the prediction is null.
     """
-    categories = _commonest(train, label)
-    if not categories:
+    content = F.lower(F.collate(F.coalesce(text, F.lit("")), "en")).cast("string")
+    word = F.explode(F.array_distinct(F.regexp_extract_all(content, F.lit(r"[\p{L}\p{N}]+"), 0))).alias("_word")
+    labelled = train.where(F.col(label).isNotNull()).select(F.col(label).alias("_label"), text)
+    priors = materialize(labelled.groupBy("_label").agg(_whole(F.log(F.count("*"))).alias("_prior")))
+    if (commonest := priors.orderBy(F.desc("_prior"), "_label").first()) is None:
         return rows.withColumn(name, F.lit(None).cast(train.schema[label].dataType))
 
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    # Every text gets the empty word, so that there is a vocabulary even if no text has a real one.
-    words = F.array_append(F.array_distinct(found), "").alias("_words")
-    examples = train.select(words, _index(label, categories).alias("_label")).where(F.col("_label") < len(categories))
-    counter = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=MAX_WORDS)
-    learner = NaiveBayes(
-        featuresCol="_features", labelCol="_label", predictionCol="_index", rawPredictionCol="", probabilityCol=""
+    keyed = rows.withColumn("_text", F.unhex(F.sha2(content, 256)))
+    sightings = materialize(keyed.select("_text", word).distinct())
+    scores = (
+        salted_lookup(sightings, _word_evidence(labelled.select("_label", word)), ["_word"], "inner")
+        .select("_text", F.inline("_evidence"))
+        .groupBy("_text", "_label")
+        .agg(F.sum("_weight").alias("_weight"))
     )
-    model = Pipeline(stages=[counter, learner]).fit(examples)
-    predicted = F.get(F.lit(categories), F.col("_index").cast("int"))
-    return model.transform(rows.select("*", words)).select(*rows.columns, predicted.alias(name))
+    ranked = F.struct((-F.col("_weight") - F.col("_prior")).alias("cost"), "_label")
+    best = lookup(scores, priors, ["_label"]).groupBy("_text").agg(F.min(ranked).alias("_best"))
+    least_cost = F.lit(-commonest["_prior"]).cast("bigint")
+    fallback = F.struct(least_cost.alias("cost"), F.lit(commonest["_label"]).alias("_label"))
+    return lookup(keyed, best, ["_text"]).select(*rows.columns, F.least("_best", fallback)["_label"].alias(name))
+
+
+def _word_evidence(sightings: DataFrame) -> DataFrame:
+    """Per word, for each category that has it, the logarithm of how much likelier it is there than in the others."""
+    counts = materialize(sightings.groupBy("_word", "_label").agg(F.count("*").alias("_count")))
+    total = counts.agg(F.sum("_count")).first()[0] or 1
+    for key in ("_word", "_label"):
+        counts = lookup(counts, counts.groupBy(key).agg(F.sum("_count").alias(f"{key}_count")), [key])
+    lift = (F.col("_count") / F.col("_label_count")) / (F.col("_word_count") / total)
+    weight = _whole(F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING)).alias("_weight")
+    return materialize(counts.groupBy("_word").agg(F.collect_list(F.struct("_label", weight)).alias("_evidence")))
+
+
+def _whole(logarithm: Column) -> Column:
+    return F.round(logarithm / _LOG_UNIT).cast("bigint")
 
 
 def predict_amount(
@@ -50,39 +76,45 @@ def predict_amount(
 ) -> DataFrame:
     """Add an estimate of the positive ``label`` from other ``amounts`` and a ``category``.
 
-    Amounts span orders of magnitude, so the model is a ridge regression between logarithms. An
-    amount that is null or not positive counts as unknown, and the others then get slopes of their
-    own. The model learns from ``train`` only. Without labelled rows the estimate is null.
+    Amounts span orders of magnitude, so the model is a ridge regression between logarithms, with an
+    effect for every category. An amount that is null or not positive counts as unknown, and the others
+    then get slopes of their own. The model learns from ``train`` only. Without labelled rows the
+    estimate is null.
     """
-    labelled = train.where(F.col(label) > 0)
-    categories = _commonest(labelled, category)
-    if not categories and labelled.isEmpty():
-        return rows.withColumn(name, F.lit(None).cast("double"))
-
     logs = [F.log(amount) for amount in amounts]
     known = [F.coalesce(log, F.lit(0.0)) for log in logs]
     unknown = [log.isNull().cast("double") for log in logs]
     stand_ins = [gap * log for i, gap in enumerate(unknown) for j, log in enumerate(known) if i != j]
-    memberships = [F.col(category).eqNullSafe(value).cast("double") for value in categories]
-    inputs = {f"_input_{i}": value for i, value in enumerate([*known, *unknown, *stand_ins, *memberships])}
-
-    def with_features(frame: DataFrame) -> DataFrame:
-        return VectorAssembler(inputCols=list(inputs), outputCol="_features").transform(frame.withColumns(inputs))
-
-    learner = LinearRegression(
-        featuresCol="_features", labelCol="_label", predictionCol="_log", regParam=_RIDGE_PENALTY, solver="normal"
-    )
-    model = learner.fit(with_features(labelled).withColumn("_label", F.log(label)))
-    estimate = F.exp(F.greatest(F.least("_log", F.lit(_MAX_LOG)), F.lit(-_MAX_LOG)))
-    return model.transform(with_features(rows)).select(*rows.columns, estimate.alias(name))
+    inputs, key = [F.lit(1.0), *known, *unknown, *stand_ins], F.struct(category).alias("_category")
 
+    labelled = train.where(F.col(label) > 0)
+    if (slopes := _fit_slopes(labelled, key, [*inputs, F.log(label)])) is None:
+        return rows.withColumn(name, F.lit(None).cast("double"))
+    linear = sum(slope * value for slope, value in zip(slopes.tolist(), inputs))
+    effect = F.sum(F.log(label) - linear) / (F.count("*") + _EFFECT_PENALTY)
+    effects = materialize(labelled.groupBy(key).agg(effect.alias("_effect")))
+    logarithm = linear + F.coalesce("_effect", F.lit(0.0))
+    estimate = F.exp(F.greatest(F.least(logarithm, F.lit(_MAX_LOG)), F.lit(-_MAX_LOG)))
+    return salted_lookup(rows.select("*", key), effects, ["_category"]).select(*rows.columns, estimate.alias(name))
 
-def _commonest(rows: DataFrame, column: str) -> list:
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    return [row[0] for row in counts.orderBy(F.desc("count"), column).limit(MAX_CATEGORIES).collect()]
 
+def _fit_slopes(rows: DataFrame, key: Column, values: Sequence[Column]) -> np.ndarray | None:
+    """Regress the last value on the others, of which the first is the constant 1. None without rows.
 
-def _index(column: str, categories: list) -> Column:
-    """A value's place among the categories; one past the last for any other value."""
-    position = F.array_position(F.lit(categories), F.col(column))
-    return F.when(position > 0, position - 1).otherwise(len(categories)).cast("double")
+    Given the slopes, each category's best effect has a closed form. Putting that in leaves normal
+    equations with one row per slope, however many categories there are.
+    """
+    cells = list(combinations_with_replacement(range(len(values)), 2))
+    sums = [f"sum(x{i}) AS x{i}" for i in range(len(values))] + [f"sum(x{i} * x{j}) AS x{i}_{j}" for i, j in cells]
+    named = rows.select(key, *(value.alias(f"x{i}") for i, value in enumerate(values)))
+    per_category = named.groupBy("_category").agg(*map(F.expr, sums))
+    row_count, *products = per_category.selectExpr(
+        "sum(x0)", *(f"sum(x{i}_{j} - x{i} * x{j} / (x0 + {_EFFECT_PENALTY}))" for i, j in cells)
+    ).first()
+    if row_count is None:
+        return None
+    gram = np.zeros((len(values), len(values)))
+    for (i, j), product in zip(cells, products):
+        gram[i, j] = gram[j, i] = product
+    penalties = np.diag([0.0] + [_RIDGE_PENALTY * row_count] * (len(values) - 2))
+    return np.linalg.solve(gram[:-1, :-1] + penalties, gram[:-1, -1])
