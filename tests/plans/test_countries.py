@@ -58,3 +58,10 @@ def test_a_failed_stage_stops_the_chain_and_a_restart_skips_finished_ones(lake,
     monkeypatch.setattr(jobs, "load_bronze", broken)
     jobs.run_country_chain(lake, source, "load")
     assert_rows(jobs.gold_table(lake).read().select("country_name"), [("Axia",)])
+
+
+def test_a_corrected_delivery_clears_its_days_rejects(lake, tmp_path):
+    for day in (2, 3):
+        jobs.ingest_countries(lake, deliver(tmp_path, day, "BX,cut short"))
+    jobs.ingest_countries(lake, deliver(tmp_path, 3, "BX,BXA,8,Bxia,"))
+    assert_rows(jobs.rejects_table(lake).read().select("ingest_date"), [(date(2026, 3, 2),)])

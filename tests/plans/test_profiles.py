@@ -23,3 +23,4 @@ def test_a_recomputed_day_replaces_only_that_day_of_the_summary(spark, lake):
     publish({2: 20, 3: 30})
     summary = publish({3: 31}).read().select("ingest_date", "total_market_cap")
     assert_rows(summary, [(date(2026, 3, 2), 20), (date(2026, 3, 3), 31)])
+    assert_rows(publish({3: 0}).read().select("ingest_date", "total_market_cap"), [(date(2026, 3, 2), 20)])

@@ -72,11 +72,23 @@ def test_a_screener_download_becomes_a_symbol_list(spark, tmp_path):
     download, day = tmp_path / "screener.csv", date(2026, 3, 2)
     download.write_text('Volume,Symbol,Last Sale,Name,Market Cap\n7,NA,$1,"A, ""B""\nC",5e7\nn/a, AB ,$2,,\n')
     assert_rows(
-        read_screener_csv(spark, str(download), "nyse", day),
-        [(0, "nyse", day, "NA", 'A, "B"\nC', 5e7, 7, None, None), (1, "nyse", day, " AB ", *[None] * 5)],
+        read_screener_csv(spark, str(download), "nyse", day).drop("line_id"),
+        [("nyse", day, "NA", 'A, "B"\nC', 5e7, 7, None, None), ("nyse", day, " AB ", *[None] * 5)],
     )
 
 
+def test_line_ids_ascend_in_a_download_and_differ_between_feeds_and_days(spark, tmp_path):
+    download = tmp_path / "screener.csv"
+    download.write_text("Symbol\nB\nA\n")
+    lists = [
+        sorted(read_screener_csv(spark, str(download), feed, date(2026, 3, day)).collect())
+        for feed in ("nyse", "amex")
+        for day in (2, 3)
+    ]
+    assert all([line.symbol for line in lines] == ["B", "A"] for lines in lists)
+    assert len({line.line_id for lines in lists for line in lines}) == 8
+
+
 def test_a_source_of_the_wrong_kind_is_refused(spark, sample_data):
     with pytest.raises(MissingColumnsError) as raised:
         read_source(spark, dataset_path(sample_data, "customer_snapshot"), "customer_changes")

@@ -17,6 +17,7 @@ from varve.sources.csv_lines import parse_csv_lines
 from varve.sources.deliveries import read_csv_deliveries
 from varve.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from varve.storage.landing import LandingFolder, split_file_name
+from varve.storage.partitions import days_of
 from varve.storage.progress import Run
 from varve.storage.table import Table
 
@@ -60,10 +61,11 @@ def gold_table(lake: Lakehouse) -> Table:
 def land_deliveries(lake: Lakehouse, source: str) -> list[str]:
     """Parse the CSV deliveries at ``source``, land them per day, and return the files' names.
 
-    Malformed lines go to the rejects table with their ``file_id`` and ``line_no``.
+    Malformed lines, with their ``file_id`` and ``line_no``, replace the delivered days in the rejects table.
     """
-    accepted, rejected = parse_csv_lines(read_csv_deliveries(lake.spark, source), StructType.fromDDL(CSV_COLUMNS))
-    rejects_table(lake).overwrite_partitions(rejected.withColumn("ingest_date", ingest_date("received_at")))
+    lines, day = read_csv_deliveries(lake.spark, source), ingest_date("received_at")
+    accepted, rejected = parse_csv_lines(lines, StructType.fromDDL(CSV_COLUMNS))
+    rejects_table(lake).overwrite_partitions(rejected.withColumn("ingest_date", day), covering=days_of(lines, day))
     stamped = stamp_ingestion(accepted, F.col("received_at")).to(StructType.fromDDL(LANDED_COLUMNS))
     return landing_folder(lake).write(stamped, "country_iso_profiles", F.col("ingest_date"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.functions.keys import KEY_WIDTH, fixed_width_key
+from varve.functions.text import upper_case
 from varve.functions.times import ingest_date
 from varve.operators.joins import lookup
 from varve.plans.countries import jobs
@@ -85,7 +86,7 @@ def names_containing(countries: DataFrame, text: str) -> DataFrame:
     """The countries with an ``iso3`` whose upper-cased name contains the text."""
     return (
         countries.where(F.col("iso3").isNotNull())
-        .select("iso2", "iso3", "country", F.upper("country").alias("country_uppercase"))
+        .select("iso2", "iso3", "country", upper_case(F.col("country")).alias("country_uppercase"))
         .where(F.col("country_uppercase").contains(text))
     )
 

@@ -1,5 +1,9 @@
 """The silver and gold tables that are made from the bronze profiles."""
 
+from collections.abc import Collection
+from datetime import date
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from varve.operators.dedupe import latest_per_key
 from varve.operators.joins import lookup
 from varve.plans.layers.loading import BY_INGEST_DATE
 from varve.storage.lakehouse import GOLD, SILVER, Lakehouse
+from varve.storage.partitions import days_of
 from varve.storage.table import Table
 
 # The order in which profile records were loaded.
@@ -74,7 +79,10 @@ def market_cap_by_sector(profiles: DataFrame, currencies: DataFrame) -> DataFram
     )
 
 
-def publish_market_caps(lake: Lakehouse, profiles: DataFrame, currencies: DataFrame) -> Table:
-    """Replace the profiles' days in the gold summary of market caps."""
+def publish_market_caps(
+    lake: Lakehouse, profiles: DataFrame, currencies: DataFrame, days: Collection[date] = ()
+) -> Table:
+    """Replace the profiles' days in the gold summary of market caps, and any further ``days`` that have none."""
     table = lake.table(GOLD, "daily_market_cap_by_sector", BY_INGEST_DATE)
-    return table.overwrite_partitions(market_cap_by_sector(profiles, currencies))
+    covering = chain(days, days_of(profiles, ingest_date()))
+    return table.overwrite_partitions(market_cap_by_sector(profiles, currencies), covering=covering)

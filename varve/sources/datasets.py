@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from varve.errors import require_columns
 from varve.storage.table import Table
 
+# The path of some Parquet files, or their rows.
+Source = str | DataFrame
+
 _COMPANY_NAMES = """
     company_key bigint, company_symbol string,
     company_shortname string, company_fullname string, company_display string,
@@ -21,6 +24,9 @@ _COMPANY_DETAILS = """
 """
 _CUSTOMER = "customer_id bigint, email string, first_name string, datetime_updated timestamp"
 
+# The three exchange lists and the index.
+FEED_NAMES = ("nasdaq", "nyse", "amex", "sp500")
+
 COLUMNS = {
     # The lines of each feed's daily list of securities; line_id ascends in list order.
     "symbol_lists": """
@@ -61,6 +67,10 @@ COLUMNS = {
         {_COMPANY_NAMES}, previous_name string, name_change_date date, {_COMPANY_DETAILS},
         is_current boolean, effective_date date, expiry_date date
     """,
+    # What the company dimension's keys point to. A member may have been entered again under a later key.
+    "dim_exchange": "exchange_key bigint, exchange_code string, exchange_name string",
+    "dim_industry": "industry_key bigint, industry string, sector string",
+    "dim_location": "location_key bigint, city string, country string",
     # A full extract of the source's customers; deleted ones are absent.
     "customer_snapshot": _CUSTOMER,
     # The source's change feed. Changes may arrive late or twice.
@@ -80,10 +90,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(COLUMNS[name]).parquet(dataset_path(data_dir, name))
 
 
-def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at any path as the named dataset, or ``MissingColumnsError`` if they aren't one."""
-    rows, columns = spark.read.parquet(path), StructType.fromDDL(COLUMNS[name])
-    require_columns(rows.columns, columns.names, path)
+def read_source(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Any source as the named dataset, or ``MissingColumnsError`` if it isn't one."""
+    is_path, columns = isinstance(source, str), StructType.fromDDL(COLUMNS[name])
+    rows = spark.read.parquet(source) if is_path else source
+    require_columns(rows.columns, columns.names, source if is_path else name)
     return rows.to(columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from varve.errors import require_columns
 from varve.functions.text import quoted
-from varve.sources.datasets import read_source
+from varve.sources.datasets import FEED_NAMES, read_source
 
 # The headers of an exchange's screener download, with the list columns and types they become.
 SCREENER_COLUMNS = {
@@ -23,6 +23,10 @@ SCREENER_COLUMNS = {
     "Industry": ("industry", "string"),
 }
 
+# Spark numbers up to 2**33 rows in the one task that reads a download.
+_IDS_PER_LIST = 10**10
+_IDS_PER_DAY = 100 * _IDS_PER_LIST
+
 # Latin-1 gives every byte a character of its own, so splitting through it keeps the bytes intact.
 _BYTEWISE = "ISO-8859-1"
 
@@ -53,18 +57,24 @@ def read_json_deliveries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_screener_csv(spark: SparkSession, path: str, feed: str, list_date: date) -> DataFrame:
-    """One screener download as a symbol list, with ``line_id`` ascending in the file's order.
+    """One screener download as a symbol list. Only ``Symbol`` is required; numbers that can't be read are null.
 
-    Only the ``Symbol`` column is required. Numbers that can't be read are null.
+    ``line_id`` ascends in the file's order. Every feed and day has a range of ids of its own, so no two
+    lists share an id and reading a download again gives the same ones.
     """
+    if feed not in FEED_NAMES:
+        raise ValueError(f"the feeds are {', '.join(FEED_NAMES)}, not {feed!r}")
     rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
     require_columns(rows.columns, "Symbol", path)
+    if len(rows.inputFiles()) > 1:
+        raise ValueError(f"a download is one file, but {path} holds several")
     columns = [
         (F.col(quoted(header)) if header in rows.columns else F.lit(None)).try_cast(kind).alias(name)
         for header, (name, kind) in SCREENER_COLUMNS.items()
     ]
+    first_id = list_date.toordinal() * _IDS_PER_DAY + FEED_NAMES.index(feed) * _IDS_PER_LIST
     return rows.select(
-        F.monotonically_increasing_id().alias("line_id"),
+        (F.monotonically_increasing_id() + first_id).alias("line_id"),
         F.lit(feed).alias("feed"),
         F.lit(list_date).alias("list_date"),
         *columns,
