@@ -16,31 +16,29 @@ Shingles are compared by 64-bit hashes. Two texts of a million words have a chan
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.corpus import id_set, one_row_per_id
+from varve.llm.jaccard_tiles import LINKED, TILE, Members, verify_tiles
 from varve.llm.postings import Postings, Totalled, with_corpus_totals
 from varve.llm.ragged import Ragged
-from varve.llm.tasks import Batches, Columns, map_batches, runs, text_slices
+from varve.llm.tasks import Batches, Columns, map_batches, text_slices
 from varve.llm.words import hashed_windows, hashed_words
 from varve.operators.graphs import connected_components
 from varve.operators.joins import lookup, salted_lookup
-from varve.storage.scratch import materialize
+from varve.storage.scratch import materialize, materialize_counting
 
 # A block holds about so many members, or so many shingles if that makes fewer.
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 2**20
-# Overlaps are products of 0/1 matrices, which are built so many shingles at a time.
-_MATRIX_COLUMNS = 4096
-_TILE = ("left_anchor", "left_block", "right_anchor", "right_block")
+# From this size on it saves work to give a class blocks of its own.
+_SETTLED_SETS = 512
 
 
 def near_duplicate_classes(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -52,36 +50,54 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 5, min_per
     Texts of any length are used whole. A null or wordless text has an empty set and links to nothing. Rows without an
     id take no part, and rows that share an id are one document, with the greatest of their texts.
     """
-    return _classes(one_row_per_id(documents.select("doc_id", "text")), shingle_words, min_percent)
+    members, sets = _prepare(one_row_per_id(documents.select("doc_id", "text")), shingle_words, min_percent)
+    classes = _classes(_link(sets, _routes(sets, min_percent), min_percent))
+    return salted_lookup(members, classes, ["set_id"]).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("class_id", "set_id").alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """The row with the smallest id of each of the ``near_duplicate_classes``, with all its columns."""
-    documents = one_row_per_id(documents)
-    classes = _classes(documents, shingle_words, min_percent)
-    return documents.join(id_set(classes.where(F.col("doc_id") != F.col("component_id"))), "doc_id", "left_anti")
-
+    """The row with the smallest id of each of the ``near_duplicate_classes``, with all its columns.
 
-def _classes(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    The classes are the same, but since no links are counted, a huge family of near copies takes linear work. At first
+    only blocks with neighbouring numbers meet, which connects most of a family. Then the remaining tiles are visited,
+    except those within one large class, whose links could no longer change anything.
+    """
+    documents = one_row_per_id(documents)
+    members, sets = _prepare(documents, shingle_words, min_percent)
+    is_crowded = F.greatest("blocks", "partner_blocks") > 2
+    routes, crowded = materialize_counting(_routes(sets, min_percent), is_crowded)
+    classes = _classes(_link(sets, routes, min_percent, reach=1))
+    if crowded:
+        large = classes.where(F.col("class_size") >= _SETTLED_SETS).select("set_id", F.col("class_id").alias("settled"))
+        rest = lookup(sets.drop("settled"), routes.where(is_crowded).select("group").distinct(), ["group"], "left_semi")
+        rest = materialize(_with_group(rest.join(large, "set_id", "left")))
+        known = classes.select("set_id", F.col("class_id").alias("root"), "links")
+        classes = _classes(known.unionByName(_link(rest, _routes(rest, min_percent), min_percent)))
+    surplus = members.where(F.col("doc_id") != F.col("set_id")).select("doc_id")
+    surplus = surplus.union(classes.where(F.col("set_id") != F.col("class_id")).select("set_id"))
+    return documents.join(id_set(surplus), "doc_id", "left_anti")
+
+
+def _prepare(documents: DataFrame, shingle_words: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("a shingle needs a word, and the threshold is a percentage above 0")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     members = _equal_sets(texts, shingle_words)
-    sets = _prefixed_sets(texts, members, shingle_words, min_percent)
-    tiles = _tiles(sets, min_percent).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    verify = partial(_verify_tiles, min_percent=min_percent)
-    linked = materialize(map_batches(tiles, verify, "set_id bigint, root bigint, links bigint"))
+    return members, _prefixed_sets(texts, members, shingle_words, min_percent)
+
 
+def _classes(linked: DataFrame) -> DataFrame:
+    """Per linked ``set_id`` its ``links``, and the smallest id and the number of sets of its connected component."""
     components = connected_components(linked.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
     found = materialize(links.join(components.withColumnRenamed("node", "set_id"), "set_id"))
-    found = lookup(found, found.groupBy("component").agg(F.min("set_id").alias("smallest")), ["component"])
-    return salted_lookup(members, found, ["set_id"]).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("smallest", "set_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+    totals = found.groupBy("component").agg(F.min("set_id").alias("class_id"), F.count("*").alias("class_size"))
+    return lookup(found, totals, ["component"])
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -131,8 +147,7 @@ def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min
     )
     in_order = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
     least_overlap = F.call_function("div", F.col("size") * min_percent + 99, F.lit(100))
-    prefix = F.slice("shared", 1, F.col("n_prefix"))
-    return materialize(
+    prefixed = (
         # Collecting reduces nothing, so the rows are shuffled as they are.
         sightings.repartition("set_id")
         .groupBy("set_id")
@@ -140,42 +155,64 @@ def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min
         .join(sets, "set_id")
         .withColumn("n_prefix", (F.col("n_shared") - least_overlap + 1).cast("int"))
         .where(F.col("n_prefix") > 0)
-        .withColumn("group", F.unhex(F.md5(F.to_json(F.struct("size", prefix)))))
+        .withColumn("settled", F.lit(None).cast("bigint"))
     )
+    return materialize(_with_group(prefixed))
+
 
+def _with_group(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("group", F.unhex(F.md5(F.to_json(F.struct("size", "settled", _prefix())))))
 
-def _tiles(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Each set once for every tile that holds candidates of its group. Any two sets meet in at most one tile."""
-    load = F.greatest("n_shared", F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))
-    groups = sets.groupBy("group", "size").agg(
-        F.any_value(F.slice("shared", 1, F.col("n_prefix"))).alias("prefix"),
-        F.min("set_id").alias("group_id"),
-        F.count("*").alias("members"),
-        F.sum(load).alias("load"),
+
+def _prefix() -> Column:
+    return F.slice("shared", 1, F.col("n_prefix"))
+
+
+def _routes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Per ``group`` and ``partner`` anchor that may hold candidates for it, how many blocks both anchors have.
+
+    The sets of a class that is ``settled`` have that as their anchor, and aren't their own partners.
+    """
+    groups = materialize(
+        sets.groupBy("group", "size", "settled").agg(
+            F.any_value(_prefix()).alias("prefix"),
+            F.min("set_id").alias("group_id"),
+            F.count("*").alias("members"),
+            F.sum(F.greatest("n_shared", F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))).alias("load"),
+        )
     )
-    groups = materialize(groups)
     index = groups.select("group_id", "members", F.explode("prefix").alias("shingle"))
     busy = index.groupBy("shingle").agg(F.sum("members").alias("holders")).where(F.col("holders") > 1)
-    anchor = F.max(F.struct("holders", "shingle"))["shingle"].alias("anchor")
-    anchors = lookup(index, busy, ["shingle"], "inner").groupBy("group_id").agg(anchor)
-    groups = materialize(groups.join(anchors, "group_id"))
+    busiest = F.max(F.struct("holders", "shingle"))["shingle"].alias("anchor")
+    anchors = lookup(index, busy, ["shingle"], "inner").groupBy("group_id").agg(busiest)
+    groups = materialize(groups.join(anchors, "group_id").withColumn("anchor", F.coalesce("settled", "anchor")))
     blocks = groups.groupBy("anchor").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"))
-
     partners = lookup(_partner_anchors(groups, min_percent), blocks.toDF("partner", "partner_blocks"), ["partner"])
-    routes = lookup(groups.select("group", "group_id", "anchor"), blocks, ["anchor"]).join(partners, "group_id")
-    home = F.struct(F.col("anchor"), F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block"))
+    return lookup(groups.select("group", "group_id", "anchor"), blocks, ["anchor"]).join(partners, "group_id")
+
+
+def _link(sets: DataFrame, routes: DataFrame, min_percent: int, reach: int = 2**62) -> DataFrame:
+    """Send each set to the partner blocks whose numbers are within ``reach`` of its own, and verify the tiles.
+
+    Any two sets meet in at most one tile.
+    """
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    first, last = F.greatest(block - reach, F.lit(0)), F.least(block + reach, F.col("partner_blocks") - 1)
+    home = F.struct(F.col("anchor"), block.alias("block"))
     away = F.struct(F.col("partner").alias("anchor"), F.col("partner_block").alias("block"))
     corners = [side[part] for side in (F.least(home, away), F.greatest(home, away)) for part in ("anchor", "block")]
-    return (
+    tiles = (
         sets.join(routes, "group")
-        .withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1)))
+        .withColumn("partner_block", F.explode(F.when(first <= last, F.sequence(first, last))))
         .select(
-            *(corner.alias(name) for corner, name in zip(corners, _TILE)),
+            *(corner.alias(name) for corner, name in zip(corners, TILE)),
             (home <= away).alias("on_left"),
             (home >= away).alias("on_right"),
-            *_Members._fields,
+            *Members._fields,
         )
     )
+    verify = partial(verify_tiles, min_percent=min_percent)
+    return materialize(map_batches(tiles.repartition(*TILE).sortWithinPartitions(*TILE), verify, LINKED))
 
 
 def _partner_anchors(groups: DataFrame, min_percent: int) -> DataFrame:
@@ -189,83 +226,5 @@ def _partner_anchors(groups: DataFrame, min_percent: int) -> DataFrame:
         & (100 * F.col("largest") >= min_percent * F.col("size"))
         & (100 * F.col("size") >= min_percent * F.col("smallest"))
     )
-    own = groups.select("group_id", F.col("anchor").alias("partner"))
+    own = groups.where(F.isnull("settled")).select("group_id", F.col("anchor").alias("partner"))
     return own.unionByName(others.select("group_id", "partner")).distinct()
-
-
-class _Members(NamedTuple):
-    """The sets on one side of a tile, column by column."""
-
-    set_id: np.ndarray
-    group_id: np.ndarray
-    size: np.ndarray
-    copies: np.ndarray
-    n_prefix: np.ndarray
-    shared: Ragged
-
-    @classmethod
-    def of(cls, tile: pa.RecordBatch, side: str) -> Self:
-        rows = tile.filter(tile[side])
-        return cls(*(rows[name].to_numpy() for name in cls._fields[:-1]), Ragged.from_lists(rows["shared"]))
-
-    def take(self, chosen: np.ndarray) -> Self:
-        return type(self)(*(column.take(chosen) for column in self))
-
-    def groups(self) -> tuple[Ragged, np.ndarray, np.ndarray]:
-        """The groups' prefixes and sizes, and each member's place among the groups."""
-        _, heads, places = np.unique(self.group_id, return_index=True, return_inverse=True)
-        return self.shared.take(heads, self.n_prefix[heads]), self.size[heads], places
-
-
-def _verify_tiles(batches: Batches, min_percent: int) -> Iterator[Columns]:
-    for corners, parts in runs(batches, *_TILE):
-        tile = pa.concat_batches(list(parts))
-        left, right = _Members.of(tile, "on_left"), _Members.of(tile, "on_right")
-        candidates = _candidates(left, right, min_percent)
-        rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-        left, right = left.take(rows), right.take(columns)
-        overlap = _overlaps(left.shared, right.shared)
-        union = left.size[:, None] + right.size - overlap
-        linked = candidates[np.ix_(rows, columns)] & (100 * overlap >= min_percent * union)
-        if not linked.any():
-            continue
-        left_roots, right_roots = _roots(linked, left.set_id, right.set_id)
-        found = [(left.set_id, left_roots, linked @ right.copies)]
-        if corners[:2] != corners[2:]:
-            found.append((right.set_id, right_roots, left.copies @ linked))
-        for set_ids, roots, links in found:
-            yield set_ids[links > 0], roots[links > 0], links[links > 0]
-
-
-def _candidates(left: _Members, right: _Members, min_percent: int) -> np.ndarray:
-    """Filter the pairs of groups by prefix and size, and expand the verdicts to their members."""
-    left_prefixes, left_sizes, left_places = left.groups()
-    right_prefixes, right_sizes, right_places = right.groups()
-    smaller, larger = np.minimum.outer(left_sizes, right_sizes), np.maximum.outer(left_sizes, right_sizes)
-    passes = (100 * smaller >= min_percent * larger) & (_overlaps(left_prefixes, right_prefixes) > 0)
-    return passes[np.ix_(left_places, right_places)] & (left.set_id[:, None] != right.set_id)
-
-
-def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
-    """How many values each set on the left shares with each on the right."""
-    codes, distinct = pd.factorize(np.concatenate([left.values, right.values]))
-    rows = np.concatenate([left.rows, len(left) + right.rows])
-    overlap = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, len(distinct), _MATRIX_COLUMNS):
-        width = min(_MATRIX_COLUMNS, len(distinct) - start)
-        inside = (codes >= start) & (codes < start + width)
-        holds = np.zeros((len(left) + len(right), width), np.float32)
-        holds[rows[inside], codes[inside] - start] = 1
-        overlap += (holds[: len(left)] @ holds[len(left) :].T).astype(np.int64)
-    return overlap
-
-
-def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the ids on both sides, the smallest id that the tile's links connect each to."""
-    nothing = np.iinfo(np.int64).max
-    while True:
-        right = np.minimum(right, np.where(linked, left[:, None], nothing).min(axis=0))
-        lowered = np.minimum(left, np.where(linked, right, nothing).min(axis=1))
-        if np.array_equal(lowered, left):
-            return left, right
-        left = lowered
