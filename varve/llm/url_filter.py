@@ -46,16 +46,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     if redirects is not None:
         edges = edges.union(redirects.select("url", urls.resolve(F.col("url"), F.col("location"))))
 
-    mentioned = edges.select(F.explode(F.array("url", "target")).alias("url")).distinct()
-    all_urls = linking.select("page_id", "url", F.lit(True).alias("is_page")).unionByName(mentioned, True)
     ends = edges.select(urls.address(F.col("url")).alias("a"), urls.address(F.col("target")).alias("b"))
+    aliases = ends.select(F.explode(F.array("a", "b")).alias("address")).distinct()
+    all_urls = linking.select("page_id", "url", F.lit(True).alias("is_page")).unionByName(
+        aliases.select(F.concat(F.lit("://"), "address").alias("url")), allowMissingColumns=True
+    )
     classes = connected_components(ends).withColumnRenamed("node", "address")
     ruled = materialize(
         lookup(_with_rule(all_urls, rules), classes, ["address"]).withColumn(
             "component", F.coalesce("component", "address")
         )
     )
-    blocked = ruled.where(F.col("verdict") == BLOCK).groupBy("component").agg(F.min("url").alias("blocked_alias"))
+    blocked = ruled.where(F.col("verdict") == BLOCK).groupBy("component").agg(F.min("address").alias("blocked_alias"))
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     return salted_lookup(ruled.where("is_page"), blocked, ["component"]).select(
         "page_id",
