@@ -50,9 +50,9 @@ class _Vocabulary:
         return self.target_strength * totals / totals[0]
 
     @cached_property
-    def prior_counts(self) -> np.ndarray:
-        """By id, strength * p(w) in both models, where p adds one to every count."""
-        return self.strengths * (self.counts + 1) / (self.counts + 1).sum(axis=0)
+    def probabilities(self) -> np.ndarray:
+        """By id, p(w) in both models, with one added to every count."""
+        return (self.counts + 1) / (self.counts + 1).sum(axis=0)
 
     @cached_property
     def _places(self) -> pd.Index:
@@ -94,21 +94,25 @@ def cross_entropy_difference(
         bigrams, counts = Ragged(keys.astype(np.uint64), tokens.lengths).tally()
         return Postings(bigrams.values, batch["doc_id"].to_numpy()[bigrams.rows], _in_both(batch, bigrams, counts))
 
-    def numerators(postings: Postings, totals: np.ndarray) -> np.ndarray:
-        prior = vocabulary.value.prior_counts[postings.keys % len(vocabulary.value.counts)]
-        return -postings.counts[:, 1:] * np.log2(totals - postings.counts + prior)
-
-    def denominators(batches: Batches) -> Iterator[Columns]:
+    # A token's loss is split into what its two words tell alone, and the small rest that needs the bigram's count.
+    def word_losses(batches: Batches) -> Iterator[Columns]:
+        model = vocabulary.value
         for batch in text_slices(batches):
-            tokens = vocabulary.value.tokens(batch["text"])
-            contexts, counts = tokens.tally()
-            elsewhere = vocabulary.value.counts[contexts.values] - _in_both(batch, contexts, counts)
-            bits = counts[:, None] * np.log2(elsewhere + vocabulary.value.strengths)
-            yield batch["doc_id"], tokens.lengths, *(np.bincount(contexts.rows, column) for column in bits.T)
+            tokens = model.tokens(batch["text"])
+            words, counts = tokens.tally()
+            own_share = _in_both(batch, words, counts) / (model.counts[words.values] + model.strengths)
+            bits = counts[:, None] * np.log2((1 - own_share) / model.probabilities[words.values])
+            yield batch["doc_id"], tokens.lengths, *(np.bincount(words.rows, column) for column in bits.T)
+
+    def bigram_losses(postings: Postings, totals: np.ndarray) -> np.ndarray:
+        model = vocabulary.value
+        before, word = np.divmod(postings.keys, len(model.counts))
+        observed = (totals - postings.counts) / model.probabilities[word] + model.strengths
+        return postings.counts[:, 1:] * np.log2((model.counts[before] + model.strengths) / observed)
 
     all_tokens = int(vocabulary.value.counts[:, 1].sum())
-    gains = sum_over_postings(texts, post_bigrams, numerators, [f"{name}_bits" for name in _MODELS], all_tokens)
-    losses = map_batches(texts, denominators, _LOSSES).unionByName(gains, allowMissingColumns=True)
+    rest = sum_over_postings(texts, post_bigrams, bigram_losses, [f"{name}_bits" for name in _MODELS], all_tokens)
+    losses = map_batches(texts, word_losses, _LOSSES).unionByName(rest, allowMissingColumns=True)
     per_token = [(F.sum(f"{name}_bits") / F.sum("n_tokens")).alias(f"{name}_entropy") for name in _MODELS]
     scored = losses.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *per_token)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
@@ -128,10 +132,12 @@ def _count_words(texts: DataFrame, strength: float, min_share: float) -> _Vocabu
             yield hashes.view(np.int64), np.bincount(codes, in_target).astype(np.int64), np.bincount(codes)
 
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MODELS]
-    counted = materialize(map_batches(texts, count, "word bigint, target bigint, background bigint").groupBy("word").agg(*sums))
+    by_slice = map_batches(texts, count, "word bigint, target bigint, background bigint")
+    counted = materialize(by_slice.groupBy("word").agg(*sums))
     all_words = counted.agg(*sums).first()
     is_known = [F.col(name) >= max(min_share * all_words[name], 2) for name in _MODELS]
-    known = counted.where(is_known[0] | is_known[1]).toArrow().sort_by([("background", "descending"), ("word", "ascending")])
+    commonest_first = [("background", "descending"), ("word", "ascending")]
+    known = counted.where(is_known[0] | is_known[1]).toArrow().sort_by(commonest_first)
     counts = np.column_stack([known[name].to_numpy() for name in _MODELS])
     boundaries = texts.agg(F.count_if(F.col("in_target") == 1), F.count("*")).first()
     counts = np.vstack([list(boundaries), list(all_words) - counts.sum(axis=0), counts])
