@@ -35,7 +35,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, total_share: float = 1.0,
     key = F.struct("source").alias("key")
     sizes = documents.groupBy(key).agg(F.sum(F.size(words(F.col("text")))).alias("source_size"))
     weighted = sizes.join(weights.groupBy(key).agg(F.sum("weight").alias("weight")), "key", "left")
-    sources = materialize(weighted.select("key.source", "source_size", F.greatest("weight", F.lit(0.0)).alias("weight")))
+    weight = F.greatest("weight", F.lit(0.0)).alias("weight")
+    sources = materialize(weighted.select("key.source", "source_size", weight))
     words_per_weight = _fill_level(sources, total_share, max_rate)
     target = F.least(F.col("weight") * words_per_weight, F.col("source_size") * float(max_rate))
     return sources.withColumns({"target": target, "rate": target / F.greatest("source_size", F.lit(1))})

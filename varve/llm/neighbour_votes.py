@@ -94,7 +94,8 @@ def fit_voting_model(
     terms = np.frombuffer(b"".join(row.terms for row in rows), np.float32).reshape(len(rows), TERMS)
     # The right singular vectors of the document-term matrix, strongest first, without those that it doesn't span.
     strengths, directions = np.linalg.eigh((terms.T @ terms).astype(np.float64))
-    projection = np.ascontiguousarray(directions[:, strengths > 1e-6 * strengths[-1]][:, ::-1][:, :dimensions], np.float32)
+    spanned = directions[:, strengths > 1e-6 * strengths[-1]][:, ::-1]
+    projection = np.ascontiguousarray(spanned[:, :dimensions], np.float32)
     return VotingModel(projection, _unit_rows(terms @ projection), np.array([row.label for row in rows]), neighbours)
 
 

@@ -137,7 +137,8 @@ class Block(NamedTuple):
         """The block of some rows of a pivot table, padded to ``width`` components."""
         vectors = Ragged.from_lists(rows["vector"]).to_matrix(width)
         distances = Ragged.from_binary(rows["distances"], np.float64).values.reshape(len(rows), pivots)
-        return cls(rows["vec_id"].to_numpy(), vectors, np.square(vectors, dtype=np.float64).sum(axis=1), distances.T.copy())
+        squares = np.square(vectors, dtype=np.float64).sum(axis=1)
+        return cls(rows["vec_id"].to_numpy(), vectors, squares, distances.T.copy())
 
 
 def search_block(candidates: Block, queries: Block, number: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -151,8 +152,8 @@ def search_block(candidates: Block, queries: Block, number: int, k: int) -> tupl
         # Steps double, so that at most twice as many are scored as one at a time would need.
         step, waiting = np.split(waiting, [max(k, scored)])
         scored += len(step)
-        ids = np.concatenate([ids, candidates.ids[step]])
-        scores = np.concatenate([scores, _inner_products(candidates.vectors[step], queries.vectors[number], fits_bigint)])
+        products = _inner_products(candidates.vectors[step], queries.vectors[number], fits_bigint)
+        ids, scores = np.concatenate([ids, candidates.ids[step]]), np.concatenate([scores, products])
         if len(scores) >= k:
             to_reach = np.partition(scores, -k)[-k]
             ids, scores = ids[scores >= to_reach], scores[scores >= to_reach]

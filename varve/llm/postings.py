@@ -60,7 +60,8 @@ def with_corpus_totals(
     buckets, tasks = _buckets_and_tasks(documents, expected_postings)
 
     def pack(postings: Postings, kind: int) -> Columns:
-        targets, *blobs = _pack(postings.keys, buckets, postings.doc_ids, postings.keys, postings.counts.astype(np.int32))
+        keys, doc_ids, counts = postings
+        targets, *blobs = _pack(keys, buckets, doc_ids, keys, counts.astype(np.int32))
         return targets, np.full(len(targets), kind), *blobs
 
     def scatter(batches: Batches) -> Iterator[Columns]:
@@ -177,4 +178,5 @@ def _unpack_ids(batch: pa.RecordBatch) -> np.ndarray:
 
 def _unpack(batch: pa.RecordBatch) -> Postings:
     keys = Ragged.from_binary(batch["keys"], np.uint64).values
-    return Postings(keys, _unpack_ids(batch), Ragged.from_binary(batch["counts"], np.int32).values.reshape(len(keys), -1))
+    counts = Ragged.from_binary(batch["counts"], np.int32).values.reshape(len(keys), -1)
+    return Postings(keys, _unpack_ids(batch), counts)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.corpus import id_set
 from varve.llm.signals import measure_texts
+from varve.operators.checks import all_matches
 from varve.operators.joins import lookup
 from varve.storage.scratch import materialize
 
@@ -135,7 +136,7 @@ def apply_rules(measured: DataFrame, calibration: DataFrame, rules: Sequence[Rul
     are repeated. Any other is kept unless it is above a cutoff of its stratum; a value equal to the cutoff passes.
     """
     cutoffs = calibration.select(_stratum_key(), "cutoffs")
-    broken = F.array_compact(F.array(*(F.when(rule.value() > F.col("cutoffs")[rule.name], rule.name) for rule in rules)))
+    broken = all_matches({rule.name: rule.value() > F.col("cutoffs")[rule.name] for rule in rules})
     return lookup(measured.select("*", _stratum_key()), cutoffs, ["key"]).select(
         *measured.columns,
         _base_failed().alias("base_failed"),

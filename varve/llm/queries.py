@@ -44,8 +44,8 @@ def risk_controlled_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = scratch.materialize(measure_texts(read_corpus(spark, data_dir, "documents"), "lang").drop("document"))
     calibration = quality_rules.calibrate(measured, read_corpus(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality_rules.apply_rules(measured, calibration)
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return quality_rules.apply_rules(measured, calibration).select("doc_id", *counts, "base_failed", "kept", broken)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in whole-file gzip, normalize the archives, and read every record back by its offset."""
-    folder = scratch.new_folder(spark)
+    pages, folder = read_corpus(spark, data_dir, "pages"), scratch.new_folder(spark)
     with scratch.scope():
-        archives = warc.write_archives(read_corpus(spark, data_dir, "pages"), scratch.new_folder(spark), datetime.now(UTC))
+        archives = warc.write_archives(pages, scratch.new_folder(spark), datetime.now(UTC))
         index = warc.normalize_archives(archives, folder)
     return warc.read_records(index, folder).select(
         warc.page_id(F.col("record_id")).alias("page_id"),

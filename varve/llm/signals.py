@@ -86,6 +86,8 @@ def _with_repeats(split: DataFrame) -> DataFrame:
 
 def _with_equal_neighbour(ordered: str, key: Callable[[Column], Column]) -> Column:
     """The elements of an array that is sorted by a key whose key occurs more than once."""
-    return F.filter(
-        ordered, lambda element, n: (key(element) == key(F.get(ordered, n - 1))) | (key(element) == key(F.get(ordered, n + 1)))
-    )
+
+    def is_repeated(element: Column, place: Column) -> Column:
+        return (key(element) == key(F.get(ordered, place - 1))) | (key(element) == key(F.get(ordered, place + 1)))
+
+    return F.filter(ordered, is_repeated)

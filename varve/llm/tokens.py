@@ -48,8 +48,9 @@ class Encoder:
         """Each text's unsigned 32-bit ids, followed by ``end_id``. A null text counts as empty."""
         texts = texts.fill_null("").cast(pa.large_string())
         whole = pc.or_(pc.match_substring_regex(texts, _INNER_SPACE), not self._splits_at_spaces)
-        encoded = pa.concat_arrays([self._by_words(texts.filter(pc.invert(whole))), self._by_texts(texts.filter(whole))])
-        ids = Ragged.from_lists(encoded.take(pc.sort_indices(pc.sort_indices(whole))))
+        encoded = [self._by_words(texts.filter(pc.invert(whole))), self._by_texts(texts.filter(whole))]
+        original_order = pc.sort_indices(pc.sort_indices(whole))
+        ids = Ragged.from_lists(pa.concat_arrays(encoded).take(original_order))
         return Ragged(np.insert(ids.values, ids.bounds[1:], end_id), ids.lengths + 1)
 
     def _whole(self, text: str) -> list[int]:
@@ -80,7 +81,8 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         learned = map(self._encode_words, batched(words.take(new).to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), pa.concat_arrays([self._ids, *learned])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(places)
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.Array:

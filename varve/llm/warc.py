@@ -30,7 +30,9 @@ from varve.storage import files
 from varve.storage.scratch import materialize
 
 INDEX_SUFFIX = ".index.jsonl"
-_INDEX = "file string, offset bigint, length bigint, block_bytes bigint, record_id string, record_type string, url string"
+_INDEX = """
+    file string, offset bigint, length bigint, block_bytes bigint, record_id string, record_type string, url string
+"""
 _CAPTURES = """
     record_id string, record_type string, url string, refers_to string,
     payload_bytes bigint, payload_digest string, payload binary
@@ -68,8 +70,8 @@ def write_archives(
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Batches) -> Iterator[Columns]:
-        rows = chain.from_iterable(batch[part].to_pylist() for batch in batches for part in text_ranges(batch["payload"]))
-        records = (warc_records.compose(date=date, **row) for row in rows)
+        slices = (batch[part] for batch in batches for part in text_ranges(batch["payload"]))
+        records = (warc_records.compose(date=date, **row) for rows in slices for row in rows.to_pylist())
         task = TaskContext.get()
         for number, first in zip(count(), records):
             # Another attempt may see the rows in another order, so attempts must not share file names.
@@ -177,7 +179,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     # Index rows are tiny beside the work that they stand for, so the number of tasks follows the bytes to be read.
     stretches = (places.agg(F.sum("length")).first()[0] or 0) // _STRETCH_BYTES + 1
     tasks = min(stretches, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return map_batches(places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset"), read, _CAPTURES)
+    in_order = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    return map_batches(in_order, read, _CAPTURES)
 
 
 def _record_parts(head: Head, plain: BinaryIO) -> Iterator[bytes]:
