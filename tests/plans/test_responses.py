@@ -11,7 +11,7 @@ from tests.support import assert_rows, at, dataset, run_sql
 from varve.errors import MissingColumnsError
 from varve.plans.responses import extracts, jobs, reports
 from varve.sources.datasets import dataset_path, read_dataset
-from varve.sources.service import FetchPolicy
+from varve.sources.service import FetchPolicy, Response
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 PASSING = {"market_cap": 1e9, "volume": 20_000, "sector": "Energy", "industry": "Oil"}
@@ -29,41 +29,79 @@ def sources(folder, feed: str, answers: list[tuple[date, str, dict]]) -> list[st
 
 
 def test_nasdaq_stores_every_key_cleaned_and_reloads_single_days(lake, tmp_path):
-    profile = {"marketCap": "12", "trailingPE": "Infinity", "rare": {"a": 1}}
+    profile = {
+        "marketCap": "12", "trailingPE": "Infinity", "fax": "inf", "rare": {"a": 1}, "beta": "1.5", "eps": "-inf"
+    }
     first = sources(tmp_path, "nasdaq", [(MONDAY, "AB", profile), (TUESDAY, "AB", profile)])
     extracts.ingest_profiles(lake, extracts.NASDAQ, *first)
-    corrected = sources(tmp_path, "nasdaq", [(day, "XY", {"marketCap": "n/a"}) for day in (MONDAY, TUESDAY)])
-    bronze = extracts.ingest_profiles(lake, extracts.NASDAQ, *corrected, days=[TUESDAY])
+    corrected = sources(tmp_path, "nasdaq", [(day, "inf", {"marketCap": "n/a", "new": 7}) for day in (MONDAY, TUESDAY)])
+    bronze = extracts.ingest_profiles(lake, extracts.NASDAQ, *corrected, days=[TUESDAY]).read()
     assert_rows(
-        bronze.read().select("ingest_date", "symbol", "numbers", "texts"),
-        [
-            (MONDAY, "AB", {"marketCap": 12.0, "trailingPE": None}, {"rare": '{"a":1}'}),
-            (TUESDAY, "XY", {}, {"marketCap": "n/a"}),
-        ],
+        bronze.select("ingest_date", "symbol", "market_cap", "trailing_pe", "fax", "rare", "beta", "eps", "new"),
+        [(MONDAY, "AB", 12.0, None, None, '{"a":1}', 1.5, None, None), (TUESDAY, "inf", *[None] * 6, 7.0)],
+    )
+    kept = dict.fromkeys(["trailingPE", "fax", "eps"]) | {"marketCap": "12", "rare": '{"a":1}', "beta": "1.5"}
+    assert_rows(
+        bronze.selectExpr("CAST(record AS map<string, string>)"), [(kept,), ({"marketCap": "n/a", "new": "7"},)]
     )
     assert lake.landing("nasdaq_profiles").names() == [f"nasdaq_profiles_2026030{day}.parquet" for day in (2, 3)]
 
 
+@pytest.mark.parametrize("days", [None, [TUESDAY]])
+def test_a_day_that_is_reloaded_without_profiles_is_empty_in_landing_and_bronze(lake, tmp_path, days):
+    first = sources(tmp_path, "nasdaq", [(day, "AB", {"marketCap": 1}) for day in (MONDAY, TUESDAY)])
+    stored = extracts.ingest_profiles(lake, extracts.NASDAQ, *first).read().inputFiles()
+    corrected = sources(tmp_path, "nasdaq", [(TUESDAY, "AB", {"marketCap": 0})])
+    bronze = extracts.ingest_profiles(lake, extracts.NASDAQ, *corrected, days=days).read()
+    for rows in (bronze, lake.landing("nasdaq_profiles").read()):
+        assert_rows(rows.select("ingest_date"), [(MONDAY,)])
+    assert {path for path in stored if str(MONDAY) in path} <= set(bronze.inputFiles())
+
+
 def test_nyse_keeps_removed_symbols_and_reports_its_count(lake, tmp_path, caplog):
     paths = sources(tmp_path, "nyse", [(MONDAY, "AB", {"rare": 1}), (MONDAY, "AB^C", {})])
     with caplog.at_level(logging.INFO, "varve"):
         profiles = extracts.collect_profiles(lake, extracts.NYSE, *paths)
-    assert_rows(profiles.select("symbol", "payload"), [("AB", '{"rare": 1}')])
+    assert_rows(profiles.selectExpr("symbol", "to_json(record)"), [("AB", '{"rare":1}')])
     assert_rows(extracts.removed_symbols_table(lake, extracts.NYSE).read(), [(1, MONDAY, "AB^C")])
     assert "nyse: collected 1 profiles" in caplog.text
+    extracts.collect_profiles(lake, extracts.NYSE, *sources(tmp_path, "nyse", [(MONDAY, "AB", {})]))
+    assert extracts.removed_symbols_table(lake, extracts.NYSE).read().isEmpty()
 
 
-def test_a_second_fetch_asks_only_for_what_the_log_lacks(spark, lake):
-    def fetch(run: int, *symbols: str | None):
-        lines = [{"feed": "nyse", "list_date": MONDAY, "symbol": symbol} for symbol in symbols]
-        policy = FetchPolicy(tasks=2, pause_per_request=0, pause_per_batch=0)
-        requests = jobs.list_requests(dataset(spark, "symbol_lists", *lines))
-        return jobs.fetch_into_log(lake, requests, lambda _: json.dumps({"run": run}), policy).read()
+def test_a_second_fetch_asks_for_what_is_new_or_failed_and_the_extract_takes_that(spark, lake, caplog):
+    def listed(*symbols: str | None):
+        shared = {"feed": "nyse", "list_date": MONDAY}
+        return dataset(
+            spark, "symbol_lists", *(shared | {"line_id": n, "symbol": name} for n, name in enumerate(symbols))
+        )
 
-    fetch(1, "AB", " AB", "", None)
-    log = fetch(2, "AB", "XY")
-    assert_rows(log.select("symbol", "payload"), [("AB", '{"run": 1}'), ("XY", '{"run": 2}')])
-    assert log.select("response_id").distinct().count() == 2
+    def fetch(run: int, lines, down: str | None = None):
+        def service(request):
+            return Response(None, "503") if request["symbol"] == down else Response(
+                json.dumps({"longName": f"Run {run}"})
+            )
+
+        policy = FetchPolicy(tasks=2, pause_per_request=0, pause_per_batch=0, first_retry_wait=0)
+        return jobs.fetch_into_log(lake, jobs.list_requests(lines), service, policy).read()
+
+    fetch(1, listed("AB", " AB", "", None, "OUT"), down="OUT")
+    with caplog.at_level(logging.INFO, "varve"):
+        log = fetch(2, lines := listed("AB", "OUT", "XY"))
+    assert log.select("response_id").distinct().count() == log.count() == 6
+    assert "collected 2 profiles" in caplog.text
+    assert_rows(jobs.request_outcomes(log).select("tries", "answered"), [(1, True)] * 3)
+    profiles = extracts.extract_profiles(extracts.NYSE, lines, jobs.latest_tries(log))
+    assert_rows(profiles.select("symbol", "long_name"), [("AB", "Run 1"), ("OUT", "Run 2"), ("XY", "Run 2")])
+
+
+def test_symbols_are_asked_for_in_list_order(spark, lake):
+    symbols = [f"S{number * 37 % 100}" for number in range(100)]
+    lines = ({"line_id": n, "feed": "nyse", "list_date": MONDAY, "symbol": symbol} for n, symbol in enumerate(symbols))
+    policy = FetchPolicy(tasks=1, threads=1, batch_size=30, pause_per_request=0, pause_per_batch=0)
+    requests = jobs.list_requests(dataset(spark, "symbol_lists", *lines))
+    log = jobs.fetch_into_log(lake, requests, lambda _: Response("{}"), policy).read()
+    assert [row.symbol for row in log.orderBy("response_id").collect()] == symbols
 
 
 def test_a_resumed_backfill_replaces_the_unfinished_day_and_no_finished_one(spark, lake):

@@ -5,21 +5,22 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from varve.sources.service import FetchPolicy, Request, UrlClient, fetch_batch
+from varve.sources.service import FetchPolicy, Request, Response, UrlClient, fetch_batch
 
 ANSWERS = {
     "FIRST": ['{"marketCap": 1}'],
     "EMPTY": ["{}"],
     "THIRD": [OSError("429 slow down"), '{"cut', '{"marketCap": 3}'],
     "NEVER": [TimeoutError(), None, "[]", "{}"],
+    "LAX": ['{"a": NaN}', "{}"],
 }
 
 
-def scripted_service(request: Request) -> str | None:
+def scripted_service(request: Request) -> Response:
     answer = ANSWERS[request["symbol"]][request["attempt"] - 1]
     if isinstance(answer, OSError):
         raise answer
-    return answer
+    return Response(answer)
 
 
 @pytest.fixture
@@ -41,6 +42,8 @@ def test_only_errors_are_retried_and_every_try_is_logged():
     assert sorted((entry["symbol"], entry["attempt"], entry["error_text"], entry["payload"]) for entry in log) == [
         ("EMPTY", 1, None, "{}"),
         ("FIRST", 1, None, '{"marketCap": 1}'),
+        ("LAX", 1, None, '{"a": NaN}'),
+        ("LAX", 2, None, "{}"),
         ("NEVER", 1, "TimeoutError", None),
         ("NEVER", 2, None, None),
         ("NEVER", 3, None, "[]"),
@@ -51,8 +54,9 @@ def test_only_errors_are_retried_and_every_try_is_logged():
 
 
 def test_requests_and_batches_are_paced_and_retry_waits_double(waits):
-    fetch(["NEVER"], FetchPolicy(max_tries=4, pause_per_request=0.5, pause_per_batch=9, first_retry_wait=1))
-    assert waits == [0.5, 1, 0.5, 2, 0.5, 4, 0.5, 9]
+    fetch(["NEVER"], FetchPolicy(pause_per_batch=9))
+    pause = pytest.approx(0.75, abs=0.25)
+    assert waits == [pause, 1, pause, 2, pause, 4, 9]
 
 
 @pytest.mark.usefixtures("waits")
@@ -64,6 +68,6 @@ def test_a_bug_in_the_client_is_raised_and_not_logged_as_an_outage():
 def test_the_url_client_escapes_the_symbol(tmp_path):
     (tmp_path / "A#B.json").write_text("{}")
     client = UrlClient(tmp_path.as_uri() + "/{symbol}.json")
-    assert client({"symbol": "A#B"}) == "{}"
+    assert client({"symbol": "A#B"}) == Response("{}")
     with pytest.raises(OSError):
         client({"symbol": "A"})

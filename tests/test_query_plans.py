@@ -7,6 +7,8 @@ import pytest
 from tests.support import FIXED_SHUFFLES, plan_of, settings
 from varve.operators.full_extracts import merge_extract
 from varve.plans.customers.jobs import CUSTOMER
+from varve.plans.responses import extracts
+from varve.plans.responses.answers import distinct_records
 from varve.queries import QUERIES
 from varve.sources.datasets import read_dataset
 
@@ -38,11 +40,26 @@ def test_a_report_stays_in_the_jvm_with_few_shuffles_and_none_into_one_task(spar
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
-def test_a_full_extract_is_merged_in_one_join_that_reads_the_dimension_once(spark, sample_data):
+def test_few_decisions_of_a_merge_reach_the_history_without_shuffling_it_or_regrouping_the_extract(spark, sample_data):
     dimension, extract = (read_dataset(spark, sample_data, name) for name in ("dim_customer", "customer_snapshot"))
-    plan = plan_of(merge_extract(dimension, extract, CUSTOMER))
-    assert plan.count("Join") == 1
-    assert len(re.findall(r"FileScan parquet \[[^\]]*is_active", plan)) == 1
+    plan = plan_of(merge_extract(dimension, extract, CUSTOMER).accepted)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|SortAggregate", plan)
+
+
+@pytest.mark.parametrize("feed", [extracts.NASDAQ, extracts.SP500], ids=lambda feed: feed.name)
+def test_an_extract_reads_and_parses_the_payloads_once(spark, sample_data, feed):
+    lines, responses = (read_dataset(spark, sample_data, name) for name in ("symbol_lists", "profile_responses"))
+    with settings(spark, FIXED_SHUFFLES):
+        plan = plan_of(extracts.extract_profiles(feed, lines, responses))
+    assert plan.count("parseJson") == len(re.findall(r"FileScan parquet \[[^\]]*payload", plan)) == 1
+    # One shuffle for the lines, one for the answers and, with several tries, two for their narrow columns.
+    assert plan.count("Exchange") == (2 if feed.tries == 1 else 4)
+
+
+def test_only_the_payloads_of_repeated_responses_are_shuffled(spark, sample_data):
+    plan = plan_of(distinct_records(read_dataset(spark, sample_data, "profile_responses")))
+    assert re.search("LeftAnti.*Exchange hashpartitioning.*LeftSemi", plan, re.DOTALL)
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_filters_reach_the_files(spark, sample_data):

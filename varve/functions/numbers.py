@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # How the profile service spells an infinite number when it sends one as text.
 INFINITY_SPELLINGS = ("Infinity", "-Infinity", "inf", "-inf")
 
-_DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def finite(number: Column) -> Column:
@@ -17,7 +17,7 @@ def finite(number: Column) -> Column:
 
 def is_decimal_text(text: Column) -> Column:
     """True for signed ASCII digits with optional fraction and exponent, between optional spaces."""
-    return text.rlike(_DECIMAL_NUMBER)
+    return text.rlike(DECIMAL_NUMBER)
 
 
 def decimal_number(text: Column) -> Column:

@@ -17,11 +17,14 @@ WITH lines AS (
     WHERE error_text IS NULL AND json_type(try_cast(payload AS JSON)) = 'OBJECT'
     QUALIFY row_number() OVER (PARTITION BY feed, run_date, symbol ORDER BY fetched_at, response_id) = 1
 ), members AS (
-    SELECT response_id, m.key, m.type, m.value ->> '$' AS text, try_cast(text AS DOUBLE) AS number
+    SELECT response_id, feed, m.key, m.type, m.value ->> '$' AS text, try_cast(text AS DOUBLE) AS number
     FROM answers, json_each(try_cast(payload AS JSON)) AS m
     QUALIFY row_number() OVER (PARTITION BY response_id, m.key ORDER BY m.id DESC) = 1
 ), records AS (
-    SELECT response_id, map_from_entries(list((key, text))) AS texts,
+    SELECT response_id,
+           map_from_entries(
+               list((key, text)) FILTER (feed <> 'nasdaq' OR text NOT IN ('Infinity', '-Infinity', 'inf', '-inf'))
+           ) AS texts,
            map_from_entries(list((key, number)) FILTER (isfinite(number))) AS numbers,
            map_from_entries(list((key, try_cast(text AS BIGINT))) FILTER (type LIKE '%BIGINT')) AS integers,
            bool_or(key = 'marketCap' AND type <> 'NULL' AND (type = 'VARCHAR' OR number IS DISTINCT FROM 0)) AS valued

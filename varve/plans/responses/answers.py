@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.variants import as_finite_number, as_integer, as_number, as_text
 from varve.operators.checks import first_match
+from varve.operators.dedupe import without_copies
 from varve.operators.records import RECORD, parse_records
 
 # One day's responses for one feed.
@@ -47,7 +48,7 @@ def valid_records(responses: DataFrame) -> DataFrame:
 
 def distinct_records(responses: DataFrame) -> DataFrame:
     """The responses that have a ``record``, each once however often it was logged."""
-    return valid_records(responses.distinct())
+    return valid_records(without_copies(responses, ["response_id"]))
 
 
 def profile_field(name: str) -> Column:

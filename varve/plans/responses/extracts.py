@@ -1,10 +1,11 @@
 """The daily profile extracts: a feed's list lines, each with the service's answer for it."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,18 @@ from pyspark.sql.types import StructType
 from varve.errors import MissingTableError
 from varve.functions.times import utc_midnight
 from varve.metrics import RowCounter
-from varve.operators.cleaning import convert_records
+from varve.operators.cleaning import null_infinite_members
 from varve.operators.dedupe import earliest_per_key, first_rows_per_key
 from varve.operators.joins import salted_lookup
 from varve.operators.records import RECORD
 from varve.plans.layers.loading import BY_INGEST_DATE, stamp_ingestion
 from varve.plans.listings.symbols import INDEX_FEED, KEPT, is_preferred_share, requested_symbol, screen_verdict
-from varve.plans.responses.answers import PROFILE_FIELDS, TRY_ORDER, lacks_market_cap, profile_field, with_records
-from varve.sources.datasets import COLUMNS, read_source
+from varve.plans.responses.answers import PROFILE_FIELDS, TRY_ORDER, lacks_market_cap, profile_field, valid_records
+from varve.plans.responses.typed_tables import fit_table
+from varve.sources.datasets import COLUMNS, Source, read_source
 from varve.storage.lakehouse import BRONZE, Lakehouse
+from varve.storage.landing import split_file_name
+from varve.storage.partitions import days_of
 from varve.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -42,10 +46,10 @@ class Feed:
     lists_removed: bool = False
     tries: int = 1
     needs_market_cap: bool = False
-    converts_numbers: bool = False
+    nulls_infinities: bool = False
 
 
-NASDAQ = Feed("nasdaq", lambda: screen_verdict() != KEPT, tries=3, needs_market_cap=True, converts_numbers=True)
+NASDAQ = Feed("nasdaq", lambda: screen_verdict() != KEPT, tries=3, needs_market_cap=True, nulls_infinities=True)
 NYSE = Feed("nyse", is_preferred_share, lists_removed=True)
 AMEX = Feed("amex")
 SP500 = Feed(INDEX_FEED)
@@ -63,47 +67,58 @@ def removed_symbols_table(lake: Lakehouse, feed: Feed) -> Table:
 def extract_profiles(feed: Feed, lines: DataFrame, responses: DataFrame) -> DataFrame:
     """One stamped row per line of the feed that has a profile, under the symbol that was asked for.
 
-    Beside the common attributes, every key of the answer is kept: in ``payload`` or, for a feed
-    that converts numbers, in the maps ``numbers`` and ``texts``.
+    Beside the common attributes, every key of the answer is kept in ``record``.
     """
-    asked = _feed_lines(feed, lines, removed=False)
-    answered = salted_lookup(asked, _deciding_tries(feed, responses), _REQUEST, "inner")
-    records = with_records(answered).where(F.col(RECORD).isNotNull()).drop("error_text")
+    records = salted_lookup(_feed_lines(feed, lines, removed=False), _answers(feed, responses), _REQUEST, "inner")
     if feed.needs_market_cap:
         records = records.where(~lacks_market_cap())
+    if feed.nulls_infinities:
+        records = records.withColumn(RECORD, null_infinite_members(F.col(RECORD)))
     # The symbol is part of every profile, whether or not the answer repeats it.
     key_count = F.size(RECORD) + F.when(F.map_contains_key(RECORD, "symbol"), 0).otherwise(1)
     profiles = records.select("*", *map(profile_field, PROFILE_FIELDS), key_count.alias("key_count"))
-    if feed.converts_numbers:
-        profiles = convert_records(profiles.drop("payload"), identity=["line_id"], within=["list_date"])
-    return stamp_ingestion(profiles.drop(RECORD), utc_midnight("list_date"))
+    return stamp_ingestion(profiles, utc_midnight("list_date"))
 
 
 def collect_profiles(
-    lake: Lakehouse, feed: Feed, lists_source: str, responses_source: str, days: Collection[date] | None = None
+    lake: Lakehouse, feed: Feed, lists: Source, responses: Source, days: Collection[date] | None = None
 ) -> DataFrame:
-    """Land a feed's profiles of some days, by default of all, and return the landed rows."""
-    lines = read_source(lake.spark, lists_source, "symbol_lists")
-    responses = read_source(lake.spark, responses_source, "profile_responses")
+    """Land a feed's profiles of some days, by default of all that it has lists for, and return the landed rows."""
+    return _land(lake, feed, lists, responses, days)[0]
+
+
+def ingest_profiles(
+    lake: Lakehouse, feed: Feed, lists: Source, responses: Source, days: Collection[date] | None = None
+) -> Table:
+    """Land a feed's profiles per day, and replace those days in its bronze table from the landed files.
+
+    A day that has no profile any more is emptied. Every key beyond the common attributes gets a typed column.
+    """
+    (landed, landed_days), table = _land(lake, feed, lists, responses, days), bronze_table(lake, feed)
+    rows = fit_table(table, landed, skip=[key for key, _ in PROFILE_FIELDS.values()])
+    return table.overwrite_partitions(rows, grouped=True, covering=landed_days)
+
+
+def _land(
+    lake: Lakehouse, feed: Feed, lists: Source, responses: Source, days: Collection[date] | None
+) -> tuple[DataFrame, list[date]]:
+    lines = read_source(lake.spark, lists, "symbol_lists").where(F.col("feed") == feed.name)
+    log = read_source(lake.spark, responses, "profile_responses")
     if days is not None:
-        lines = lines.where(F.col("list_date").isin(list(days)))
-        responses = responses.where(F.col("run_date").isin(list(days)))
+        lines, log = lines.where(F.col("list_date").isin(list(days))), log.where(F.col("run_date").isin(list(days)))
+
+    def loaded_days() -> Iterable[date]:
+        return days_of(lines, "list_date") if days is None else days
+
     if feed.lists_removed:
-        removed_symbols_table(lake, feed).overwrite_partitions(_feed_lines(feed, lines, removed=True))
+        removed = _feed_lines(feed, lines, removed=True)
+        removed_symbols_table(lake, feed).overwrite_partitions(removed, covering=loaded_days())
     collected = RowCounter()
-    profiles = collected.watch(extract_profiles(feed, lines, responses))
+    profiles = collected.watch(extract_profiles(feed, lines, log))
     landing = lake.landing(f"{feed.name}_profiles")
-    names = landing.write(profiles, f"{feed.name}_profiles", F.col("ingest_date"))
+    names = landing.write(profiles, f"{feed.name}_profiles", F.col("ingest_date"), covering=loaded_days())
     logger.info("%s: collected %d profiles", feed.name, collected.count)
-    return landing.read(names, profiles.schema)
-
-
-def ingest_profiles(
-    lake: Lakehouse, feed: Feed, lists_source: str, responses_source: str, days: Collection[date] | None = None
-) -> Table:
-    """Land a feed's profiles per day, and replace those days in its bronze table from the landed files."""
-    landed = collect_profiles(lake, feed, lists_source, responses_source, days)
-    return bronze_table(lake, feed).overwrite_partitions(landed, grouped=True)
+    return landing.read(names, profiles.schema), [split_file_name(name)[1] for name in names]
 
 
 def loaded_profiles(lake: Lakehouse, days: Collection[date] | None = None) -> DataFrame:
@@ -115,13 +130,14 @@ def loaded_profiles(lake: Lakehouse, days: Collection[date] | None = None) -> Da
     tables = {feed: table for feed in FEEDS.values() if (table := bronze_table(lake, feed)).exists()}
     if not tables:
         raise MissingTableError(f"{lake.database(BRONZE)}.bronze_<feed>_profiles")
-    feeds = (table.read().withColumn("feed", F.lit(feed.name)) for feed, table in tables.items())
-    rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), feeds)
-    if days is not None:
-        rows = rows.where(F.col("ingest_date").isin(list(days)))
-    rows = rows.withColumns({"record_id": F.col("response_id"), "first_trade_date": F.lit(None)})
     layout = StructType.fromDDL(COLUMNS["bronze_profiles"])
-    return rows.select([F.col(field.name).try_cast(field.dataType) for field in layout])
+
+    def in_layout(feed: Feed, table: Table) -> DataFrame:
+        rows = table.read() if days is None else table.read().where(F.col("ingest_date").isin(list(days)))
+        added = {"feed": F.lit(feed.name), "record_id": F.col("response_id"), "first_trade_date": F.lit(None)}
+        return rows.withColumns(added).select([F.col(field.name).try_cast(field.dataType) for field in layout])
+
+    return reduce(DataFrame.union, starmap(in_layout, tables.items()))
 
 
 def _feed_lines(feed: Feed, lines: DataFrame, removed: bool) -> DataFrame:
@@ -133,12 +149,17 @@ def _feed_lines(feed: Feed, lines: DataFrame, removed: bool) -> DataFrame:
     )
 
 
-def _deciding_tries(feed: Feed, responses: DataFrame) -> DataFrame:
-    """At most one response per day and symbol. Later tries, such as those of a polled symbol, aren't parsed."""
+def _answers(feed: Feed, responses: DataFrame) -> DataFrame:
+    """Per day and symbol the first valid answer among the tries that count. A payload is parsed and shuffled once.
+
+    Which try is the last to count follows from narrow columns alone.
+    """
     logged = responses.where(F.col("feed") == feed.name).select(
         F.col("run_date").alias("list_date"), "symbol", *TRY_ORDER, "error_text", "payload"
     )
-    tries = first_rows_per_key(logged, _REQUEST, TRY_ORDER, feed.tries)
     if feed.tries == 1:
-        return tries
-    return earliest_per_key(with_records(tries).where(F.col(RECORD).isNotNull()).drop(RECORD), _REQUEST, TRY_ORDER)
+        return valid_records(earliest_per_key(logged, _REQUEST, TRY_ORDER))
+    counting = first_rows_per_key(logged.select(*_REQUEST, *TRY_ORDER), _REQUEST, TRY_ORDER, feed.tries)
+    last_tries = counting.groupBy(*_REQUEST).agg(F.max(F.struct(*TRY_ORDER)).alias("_last_try"))
+    first_valid = earliest_per_key(valid_records(logged), _REQUEST, TRY_ORDER).join(last_tries, list(_REQUEST))
+    return first_valid.where(F.struct(*TRY_ORDER) <= F.col("_last_try")).drop("_last_try")

@@ -1,5 +1,6 @@
 """Jobs that fill and reshape the response log."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from itertools import batched
@@ -8,43 +9,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.keys import unique_id
+from varve.operators.dedupe import latest_per_key
 from varve.operators.joins import lookup, without_members
 from varve.operators.widening import widen_records
 from varve.plans.listings.symbols import requested_symbol
 from varve.plans.responses.answers import distinct_records
 from varve.sources.service import REQUEST_KEY, FetchPolicy, ProfileClient, fetch_profiles
+from varve.storage import scratch
 from varve.storage.lakehouse import BRONZE, Lakehouse
 from varve.storage.progress import Run, finished_steps
-from varve.storage.scratch import materialize
 from varve.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 def fetch_log_table(lake: Lakehouse) -> Table:
     return lake.table(BRONZE, "profile_fetch_log", ["run_date"])
 
 
 def list_requests(lines: DataFrame) -> DataFrame:
-    """One request per feed, day and non-empty symbol, however often the list repeats it."""
-    asked = lines.select("feed", F.col("list_date").alias("run_date"), requested_symbol().alias("symbol"))
-    return asked.where(F.col("symbol") != "").distinct()
+    """One request per feed, day and non-empty symbol, with the ``line_id`` at which the list first has it."""
+    asked = lines.select("feed", F.col("list_date").alias("run_date"), requested_symbol().alias("symbol"), "line_id")
+    return asked.where(F.col("symbol") != "").groupBy(*REQUEST_KEY).agg(F.min("line_id").alias("line_id"))
 
 
+@scratch.scope()
 def fetch_into_log(
     lake: Lakehouse, requests: DataFrame, client: ProfileClient, policy: FetchPolicy = FetchPolicy()
 ) -> Table:
-    """Ask the service for the requests that the fetch log lacks, and append every try to the log.
+    """Ask the service for the requests that the fetch log has no answer to, and append every try to the log.
 
-    The answers are stored as they come, before any shuffle, so a lost executor repeats only the
-    requests of its unfinished tasks.
+    So a rerun after an outage asks again for what failed; ``run_no`` tells the runs apart. The answers are
+    stored as they come, before any shuffle, so a lost executor repeats only the requests of its unfinished tasks.
     """
-    log, last_id = fetch_log_table(lake), 0
+    log, last_id, last_run = fetch_log_table(lake), 0, 0
     if log.exists():
-        requests = without_members(requests, log.read(), REQUEST_KEY)
-        last_id = log.read().agg(F.max("response_id")).first()[0] or 0
-    tries = materialize(fetch_profiles(requests, client, policy).withColumn("response_id", unique_id(last_id + 1)))
+        requests = without_members(requests, log.read().where("answered"), REQUEST_KEY)
+        last_id, last_run = (last or 0 for last in log.read().agg(F.max("response_id"), F.max("run_no")).first())
+    numbers = {"response_id": unique_id(last_id + 1), "run_no": F.lit(last_run + 1)}
+    fetched = fetch_profiles(requests, client, policy).withColumns(numbers)
+    tries, collected = scratch.materialize_counting(fetched, F.col("answered"))
+    logger.info("%s: collected %d profiles", log.name, collected)
     return log.append(tries)
 
 
+def latest_tries(log: DataFrame) -> DataFrame:
+    """Of each request, the tries of the last run that asked for it. These are the ones for an extract to go by."""
+    last_runs = log.groupBy(*REQUEST_KEY).agg(F.max("run_no").alias("run_no"))
+    return log.join(last_runs, last_runs.columns, "left_semi")
+
+
+def request_outcomes(log: DataFrame) -> DataFrame:
+    """Per request, from its latest run: its ``tries``, whether it was ``answered``, and the last response it got."""
+    response = F.struct("service_id", "error_text", "payload")
+    per_run = log.groupBy(*REQUEST_KEY, "run_no").agg(
+        F.max("attempt").alias("tries"),
+        F.bool_or("answered").alias("answered"),
+        F.max_by(response, F.when(F.col("has_response"), F.col("attempt"))).alias("response"),
+    )
+    return latest_per_key(per_run, REQUEST_KEY, ["run_no"]).select(*REQUEST_KEY, "tries", "answered", "response.*")
+
+
+@scratch.scope()
 def build_wide_table(lake: Lakehouse, responses: DataFrame) -> Table:
     """Rebuild the table with one row per valid answer and one typed column per payload key."""
     records = distinct_records(responses).withColumnRenamed("symbol", "requested_symbol")

@@ -17,7 +17,7 @@ WITH lines AS (
     QUALIFY row_number() OVER (PARTITION BY response_id, m.key ORDER BY m.id DESC) = 1
 )
 SELECT line_id, asked AS symbol,
-       max(text) FILTER (key_name = 'longName') AS long_name,
+       max(text) FILTER (key_name = 'longName' AND text NOT IN ('Infinity', '-Infinity', 'inf', '-inf')) AS long_name,
        max(try_cast(text AS DOUBLE)) FILTER (
            key_name = 'marketCap' AND isfinite(try_cast(text AS DOUBLE))) AS market_cap,
        max(try_cast(text AS DOUBLE)) FILTER (

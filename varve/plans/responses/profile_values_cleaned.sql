@@ -20,4 +20,4 @@ SELECT response_id, key_name,
        CASE WHEN as_number THEN text::DOUBLE END AS number_value,
        CASE WHEN NOT as_number THEN text END AS text_value
 FROM decided
-WHERE type NOT IN ('ARRAY', 'OBJECT')
+WHERE type NOT IN ('ARRAY', 'OBJECT') AND (NOT as_number OR isfinite(try_cast(text AS DOUBLE)))

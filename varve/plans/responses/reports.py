@@ -69,11 +69,12 @@ def key_union(responses: DataFrame) -> DataFrame:
 
 
 def cleaned_values(responses: DataFrame) -> DataFrame:
-    """Every scalar payload value that isn't missing, as a number or as text."""
+    """Every scalar payload value that isn't missing or infinite, as a number or as text."""
     # Copies can't change whether a key is numeric, so the pass that decides it needn't remove them.
     numeric = numeric_keys(explode_members(valid_records(responses)), LOAD)
     values = convert_values(explode_members(distinct_records(responses)), numeric)
-    scalars = values.where(~F.col("is_missing") & ~F.col("json_type").isin("array", "object"))
+    has_value = F.col("number_value").isNotNull() | F.col("text_value").isNotNull()
+    scalars = values.where(has_value & ~F.col("json_type").isin("array", "object"))
     return scalars.select("response_id", "key_name", "number_value", "text_value")
 
 
