@@ -89,6 +89,7 @@ def write_datasets(folder: Path, rows: Mapping[str, Sequence[Mapping]]) -> str:
 def write_awkward_datasets(folder: Path, seed: int) -> str:
     random = Random(seed)
     rows = {**_market(random), **_master_data(random), **_companies(random), **_customers(random)}
+    rows |= _lookups(random)
     return write_datasets(folder, rows)
 
 
@@ -265,6 +266,18 @@ def _companies(random: Random) -> dict[str, list[dict]]:
     return {"dim_company": dimension, "company_updates": _draw(random, 80, "company_key", **shared, created_at=TIMES)}
 
 
+def _lookups(random: Random) -> dict[str, list[dict]]:
+    exchanges = [(-(2**40), "NMS"), (0, "NMS"), (1, ""), (2, "NMS"), (3, None), (2**40, "nms")]
+    industries = [None, "", "Energy", "energy"]
+    return {
+        "dim_exchange": [
+            {"exchange_key": key, "exchange_code": code, "exchange_name": code} for key, code in exchanges
+        ],
+        "dim_industry": _draw(random, 8, "industry_key", repeats=False, industry=industries, sector=industries),
+        "dim_location": _draw(random, 120, "location_key", repeats=False, city=NAMES, country=NAMES),
+    }
+
+
 def _customers(random: Random) -> dict[str, list[dict]]:
     values = {"email": [None, "", "a@post.example", "A@post.example"], "first_name": [None, "～", "\U0001f600"]}
     ids, times = [None, None, *range(40)], [None, datetime(1500, 1, 1, tzinfo=UTC), *TIMES]

@@ -1,7 +1,13 @@
 """The commands from delivered files to stored tables. All deliveries are made up for the tests."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import varve
 from tests.support import assert_rows
 from varve.cli import main
 from varve.queries import QUERIES
@@ -48,6 +54,34 @@ def test_master_data_goes_from_files_to_gold_and_the_dimension(run, tmp_path, ca
     assert "0007Axia" in shown and "0001Tester" in shown
 
 
+def test_a_later_process_goes_on_with_the_tables_of_an_earlier_one(run, lake, tmp_path):
+    (tmp_path / "first.json").write_text('{"XTS": {"name": "Tester"}}')
+    (tmp_path / "second.json").write_text('{"XXX": {"name": "Other"}}')
+    run(f"bootstrap then currencies {tmp_path}/first.json")
+    line = f"-m varve --base {lake.base} bootstrap then currencies {tmp_path}/second.json then sql"
+    statement = "SELECT currency_key || currency_name FROM {silver_db}.dim_currency"
+    environment = os.environ | {"PYTHONPATH": str(Path(varve.__file__).parents[1])}
+    shown = subprocess.check_output(
+        [sys.executable, *line.split(), statement], cwd=tmp_path, env=environment, timeout=300
+    )
+    assert b"0001Tester" in shown and b"0002Other" in shown
+
+
+def test_the_company_command_gives_the_facts_their_keys(run, lake, tmp_path):
+    (tmp_path / "countries.csv").write_text("header\nAX,AXA,7,Republic of Axia,Axia\n")
+    (tmp_path / "members.csv").write_text("Symbol\nAB\n")
+    (tmp_path / "AB.json").write_text('{"marketCap": 12, "longName": "Ash", "exchange": "X", "country": "Axia"}')
+    run(
+        f"bootstrap then countries {tmp_path}/countries.csv then symbol-list amex {tmp_path}/members.csv "
+        f"then fetch {tmp_path.as_uri()}/{{symbol}}.json --pause 0 then profiles amex then companies "
+        "then publish-profiles then compact bronze_db.profile_fetch_log"
+    )
+    joined = "{gold_db}.fact_company_daily JOIN {gold_db}.company_directory USING (company_key, market_cap)"
+    assert_rows(
+        lake.sql(f"SELECT company_key, exchange_code, country_name FROM {joined}"), [(1, "X", "Republic of Axia")]
+    )
+
+
 def test_profiles_go_from_a_screener_download_through_the_service_to_gold(run, lake, tmp_path):
     (tmp_path / "members.csv").write_text("Symbol\nAB.C\n")
     (tmp_path / "AB-C.json").write_text('{"marketCap": 12}')

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from varve.functions.times import INGEST_ZONE
 from varve.plans.companies import jobs as companies
+from varve.plans.companies import maintenance
+from varve.plans.companies.lookups import Lookups
 from varve.plans.countries import jobs as countries
 from varve.plans.currencies import jobs as currencies
 from varve.plans.customers import jobs as customers
@@ -28,7 +30,10 @@ from varve.session import build_session
 from varve.sources.datasets import COLUMNS, read_source
 from varve.sources.deliveries import read_screener_csv
 from varve.sources.service import FetchPolicy, UrlClient
+from varve.storage import scratch
+from varve.storage.compaction import TARGET_FILE_BYTES, compact
 from varve.storage.lakehouse import LAYERS, Lakehouse
+from varve.storage.table import Table
 from varve.streaming.jobs import STREAMS
 
 
@@ -46,7 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("varve").setLevel(logging.INFO)
     for step in steps:
-        step.run(step)
+        with scratch.scope():
+            step.run(step)
 
 
 def _parser() -> ArgumentParser:
@@ -78,7 +84,9 @@ def _parser() -> ArgumentParser:
     chain.add_argument("--through", choices=countries.STAGES, default="gold")
     command("currencies", _currencies, "source")
 
-    command("symbol-list", _symbol_list, "feed", "csv_file")
+    listing = command("symbol-list", _symbol_list)
+    listing.add_argument("feed", choices=extracts.FEEDS)
+    listing.add_argument("csv_file")
     fetch = command("fetch", _fetch, "url_template")
     fetch.add_argument("--tasks", type=int, default=FetchPolicy.tasks)
     fetch.add_argument("--pause", type=float, default=FetchPolicy.pause_per_request, help="seconds per request")
@@ -86,6 +94,7 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("feed", choices=extracts.FEEDS)
     ingest.add_argument("--lists", help="default: what symbol-list has landed")
     ingest.add_argument("--responses", help="default: what fetch has logged")
+    command("companies", _companies)
     command("publish-profiles", _publish_profiles)
     command("backfill", _backfill, "responses")
 
@@ -95,6 +104,9 @@ def _parser() -> ArgumentParser:
     landing.add_argument("--partition-by", nargs="+", required=True)
     landing.add_argument("--files", nargs="+", help="default: all")
 
+    compaction = command("compact", _compact, "table")
+    compaction.add_argument("--file-mib", type=int, default=TARGET_FILE_BYTES // 2**20, help="the target file size")
+
     history = command("load-history", _load_history, "source_table", "target_table")
     history.add_argument("--keys", nargs="+", required=True)
     history.add_argument("--surrogate-key")
@@ -163,17 +175,28 @@ def _profiles(step: Namespace) -> None:
     """Land a feed's profiles for the run's day and load them into bronze."""
     lake = _lake(step)
     lists = step.lists or listings.landing_folder(lake).path
-    log = step.responses or responses.fetch_log_table(lake).layout().location
+    log = step.responses or responses.latest_tries(responses.fetch_log_table(lake).read())
     extracts.ingest_profiles(lake, extracts.FEEDS[step.feed], lists, log, days=[_day(step)])
 
 
+def _companies(step: Namespace) -> None:
+    """Bring the company dimension, its lookup dimensions and the directory up to the run's day's loaded profiles."""
+    lake = _lake(step)
+    loaded = extracts.loaded_profiles(lake)
+    companies.extend_lookup_dimensions(lake, loaded)
+    dimensions = (companies.lookup_table(lake, name).read() for name in companies.LOOKUP_DIMENSIONS)
+    lookups = Lookups(*dimensions, countries.bronze_table(lake).read(), dim_currency(lake).read())
+    dimension = maintenance.apply_daily_profiles(lake, loaded, lookups, through=_day(step))
+    maintenance.publish_directory(lake, dimension.read(), lookups, loaded)
+
+
 def _publish_profiles(step: Namespace) -> None:
     """Rebuild the silver profiles from all feeds, and replace the run's day in the gold summary and facts."""
     lake = _lake(step)
     todays = extracts.loaded_profiles(lake, days=[_day(step)])
     profiles.promote_to_silver(lake, extracts.loaded_profiles(lake))
-    profiles.publish_market_caps(lake, todays, dim_currency(lake).read())
-    companies.publish_daily_facts(lake, todays, dim_company(lake).read())
+    profiles.publish_market_caps(lake, todays, dim_currency(lake).read(), days=[_day(step)])
+    companies.publish_daily_facts(lake, todays, dim_company(lake).read(), days=[_day(step)])
 
 
 def _backfill(step: Namespace) -> None:
@@ -187,10 +210,15 @@ def _load_landing(step: Namespace) -> None:
     load_landing_files(_lake(step), step.landing_path, step.layer, step.table, step.partition_by, step.files)
 
 
+def _compact(step: Namespace) -> None:
+    """Merge the small files of a partitioned table named like bronze_db.profile_fetch_log."""
+    compact(Table(_lake(step).spark, step.prefix + step.table), step.file_mib * 2**20)
+
+
 def _load_history(step: Namespace) -> None:
     """Run a type 2 load, as of the run's day, between two tables named like silver_db.dim_company."""
     names = (step.prefix + name for name in (step.source_table, step.target_table))
-    load_history_between(build_session(), *names, step.keys, _day(step), step.surrogate_key)
+    load_history_between(_lake(step).spark, *names, step.keys, _day(step), step.surrogate_key)
 
 
 def _merge_customers(step: Namespace) -> None:

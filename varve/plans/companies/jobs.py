@@ -1,8 +1,11 @@
 """Building the company dimension, its lookup dimensions, its key map and its facts from the bronze profiles."""
 
+from collections.abc import Collection
 from dataclasses import replace
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,11 +14,14 @@ from varve.functions.times import ingest_date
 from varve.operators.dedupe import latest_per_key
 from varve.operators.dimension import Dimension
 from varve.operators.history import attach_versions
-from varve.operators.joins import lookup, without_members
+from varve.operators.joins import without_members
 from varve.operators.numbering import number_rows, with_dense_keys
+from varve.plans.companies.lookups import as_company_rows, with_country_and_currency_keys
 from varve.plans.layers.bootstrap import DIM_COMPANY_COLUMNS, dim_company
 from varve.plans.layers.loading import BY_INGEST_DATE
 from varve.plans.profiles.jobs import LOAD_ORDER
+from varve.sources.datasets import COLUMNS
+from varve.storage import scratch
 from varve.storage.lakehouse import GOLD, Lakehouse
 from varve.storage.table import Table
 
@@ -33,43 +39,54 @@ LOOKUP_DIMENSIONS = {
     "industry": ("industry", "sector"),
     "location": ("city", "country"),
 }
+_MEMBER = ("dimension_name", "parent_name", "member_name")
+
+
+def lookup_table(lake: Lakehouse, name: str) -> Table:
+    """One of the ``LOOKUP_DIMENSIONS`` in gold."""
+    return lake.table(GOLD, f"dim_{name}")
+
+
+def lookup_members(lake: Lakehouse) -> DataFrame:
+    """The members of all three stored lookup dimensions, in one layout."""
+    parts = (
+        lookup_table(lake, name).read().select(F.inline(F.array(_member(name))), f"{name}_key", "symbol_count")
+        for name in LOOKUP_DIMENSIONS
+    )
+    return reduce(DataFrame.union, parts).toDF(*_MEMBER, "member_key", "symbol_count")
 
-# The dimension's columns that are copied from a profile column.
-_COPIED_COLUMNS = {
-    "company_symbol": "symbol",
-    "company_shortname": "short_name",
-    "company_fullname": "long_name",
-    "company_display": "display_name",
-    "business_description": "business_summary",
-    "fax_number": "fax",
-    "ipo_date": "first_trade_date",
-    "created_at": "ingested_time",
-    "updated_at": "ingested_time",
-}
 
+@scratch.scope()
+def extend_lookup_dimensions(lake: Lakehouse, profiles: DataFrame) -> None:
+    """Enter the exchanges, industries and locations that the gold dimensions lack, from one scan of the profiles.
 
-def build_lookup_dimensions(lake: Lakehouse, profiles: DataFrame) -> dict[str, Table]:
-    """Rebuild the gold exchange, industry and location dimensions from one scan of the profiles."""
-    sightings = [
-        F.struct(
-            F.lit(name).alias("dimension_name"),
-            (F.col(parent) if parent else F.lit(None)).cast("string").alias("parent_name"),
-            F.col(member).alias("member_name"),
-        )
-        for name, (member, parent) in LOOKUP_DIMENSIONS.items()
-    ]
-    members = (
-        profiles.select("symbol", F.inline(F.array(*sightings)))
-        .where(F.col("member_name").isNotNull())
-        .groupBy("dimension_name", "parent_name", "member_name")
+    New members take the next free keys in ascending order, and note how many symbols they were first seen with.
+    Stored members never change, so the keys in the company dimension stay valid.
+    """
+    for name in LOOKUP_DIMENSIONS:
+        lookup_table(lake, name).create(f"{COLUMNS[f'dim_{name}']}, symbol_count bigint")
+    stored = lookup_members(lake)
+    highest_keys = dict(stored.groupBy("dimension_name").agg(F.max("member_key")).collect())
+    newcomers = (
+        profiles.select("symbol", F.explode(F.array(*map(_member, LOOKUP_DIMENSIONS))).alias("member"))
+        .where(F.col("member.member_name").isNotNull())
+        .groupBy("member")
         .agg(F.count_distinct("symbol").alias("symbol_count"))
+        .join(stored.select(F.struct(*_MEMBER).alias("member")), "member", "left_anti")
+        .select("member.*", "symbol_count")
     )
-    numbered = number_rows(members, ["parent_name", "member_name"], "member_key", within=["dimension_name"])
-    columns = [F.col("member_key").cast("int"), "parent_name", "member_name", "symbol_count"]
-    return {
-        name: lake.table(GOLD, f"dim_{name}").rebuild(numbered.where(F.col("dimension_name") == name).select(*columns))
-        for name in LOOKUP_DIMENSIONS
-    }
+    numbered = number_rows(newcomers, ["parent_name", "member_name"], "number", within=["dimension_name"])
+    for name, (member, parent) in LOOKUP_DIMENSIONS.items():
+        key = (F.col("number") + highest_keys.get(name, 0)).alias(f"{name}_key")
+        names = [F.col("member_name").alias(member), *([F.col("parent_name").alias(parent)] if parent else [])]
+        rows = numbered.where(F.col("dimension_name") == name).select(key, *names, "symbol_count")
+        lookup_table(lake, name).append(rows, add_columns=True)
+
+
+def _member(dimension_name: str) -> Column:
+    member, parent = LOOKUP_DIMENSIONS[dimension_name]
+    values = [F.lit(dimension_name), F.col(parent) if parent else F.lit(None).cast("string"), F.col(member)]
+    return F.struct(*(value.alias(name) for value, name in zip(values, _MEMBER)))
 
 
 def first_company_versions(profiles: DataFrame, countries: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -85,18 +102,16 @@ def first_company_versions(profiles: DataFrame, countries: DataFrame, currencies
         companies,
         {"exchange_key": ["exchange_code"], "industry_key": ["industry"], "location_key": ["country", "city"]},
     )
-    keyed = lookup(keyed, _country_keys(countries), ["country"])
-    keyed = lookup(keyed, _currency_keys(currencies), ["currency"])
-    return keyed.withColumns(
-        {
-            **{name: F.col(source) for name, source in _COPIED_COLUMNS.items()},
-            **dict.fromkeys(["previous_name", "name_change_date", "expiry_date"], F.lit(None)),
-            "is_current": F.lit(True),
-            "effective_date": ingest_date(),
-        }
-    ).to(StructType.fromDDL(DIM_COMPANY_COLUMNS))
+    opened = {
+        **dict.fromkeys(["previous_name", "name_change_date", "expiry_date"], F.lit(None)),
+        "is_current": F.lit(True),
+        "effective_date": ingest_date("created_at"),
+    }
+    rows = as_company_rows(with_country_and_currency_keys(keyed, countries, currencies))
+    return rows.withColumns(opened).to(StructType.fromDDL(DIM_COMPANY_COLUMNS))
 
 
+@scratch.scope()
 def build_company_dimension(
     lake: Lakehouse, profiles: DataFrame, countries: DataFrame, currencies: DataFrame
 ) -> Table:
@@ -107,6 +122,7 @@ def build_company_dimension(
     return table.append(first_company_versions(profiles, countries, currencies))
 
 
+@scratch.scope()
 def extend_key_map(lake: Lakehouse, companies: DataFrame, profiles: DataFrame) -> Table:
     """Add the symbols that the stored map from symbol to ``durable_key`` lacks.
 
@@ -136,8 +152,10 @@ def with_company_versions(records: DataFrame, companies: DataFrame) -> DataFrame
     return attach_versions(records, versions, replace(COMPANY, keys=["symbol"]), "ingest_date")
 
 
-def publish_daily_facts(lake: Lakehouse, profiles: DataFrame, companies: DataFrame) -> Table:
-    """Replace the profiles' days in the gold fact table, which has each symbol's last figures of a day.
+def publish_daily_facts(
+    lake: Lakehouse, profiles: DataFrame, companies: DataFrame, days: Collection[date] = ()
+) -> Table:
+    """Replace the profiles' days, and any further ``days``, in the gold table of each symbol's last figures of a day.
 
     A row points to the company version of its day. Without one its ``company_key`` is null, and
     publishing the day again fills it in once the dimension has caught up.
@@ -153,23 +171,4 @@ def publish_daily_facts(lake: Lakehouse, profiles: DataFrame, companies: DataFra
     )
     daily = latest_per_key(figures, ["symbol", "ingest_date"], LOAD_ORDER).drop(*LOAD_ORDER)
     facts = with_company_versions(daily, companies).select("company_key", *daily.columns)
-    return lake.table(GOLD, "fact_company_daily", BY_INGEST_DATE).overwrite_partitions(facts)
-
-
-def _country_keys(countries: DataFrame) -> DataFrame:
-    """Per common name the latest numeric code, and of equally late ones the smallest."""
-    preference = F.struct("ingested_time", -F.col("iso_num").cast("bigint"))
-    return (
-        countries.where(F.col("iso_num").isNotNull())
-        .groupBy(F.col("country_common").alias("country"))
-        .agg(F.max_by("iso_num", preference).alias("country_key"))
-    )
-
-
-def _currency_keys(currencies: DataFrame) -> DataFrame:
-    """Per code the greatest key among its current rows."""
-    return (
-        currencies.where("is_current")
-        .groupBy(F.col("currency_iso_code").alias("currency"))
-        .agg(F.max("currency_key").alias("currency_key"))
-    )
+    return lake.table(GOLD, "fact_company_daily", BY_INGEST_DATE).overwrite_partitions(facts, covering=days)

@@ -1,22 +1,23 @@
 """Ready-made runs of the company jobs and reports."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.times import ingest_date
 from varve.operators.checks import screen
 from varve.operators.dimension import EXPIRED
 from varve.operators.history import audit_history
 from varve.operators.merge import ACTION, INSERTED
 from varve.operators.scd import new_or_changed
 from varve.plans import RUN_DATE
-from varve.plans.companies import jobs, reports
+from varve.plans.companies import jobs, maintenance, reports
 from varve.plans.companies.jobs import COMPANY
+from varve.plans.companies.lookups import Lookups
 from varve.plans.dimensions import expire_in_table, load_dimension, load_history_between
 from varve.plans.layers.bootstrap import dim_company
 from varve.sources.datasets import read_dataset, register_dataset
 from varve.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
+from varve.storage.partitions import days_of
 from varve.storage.table import Table
 
 _IDENTITY = ("company_key", "company_symbol", "exchange_key")
@@ -25,7 +26,7 @@ _VALIDITY = ("is_current", "effective_date", "expiry_date")
 
 def company_scd2_expire_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension after a type 2 load: outdated rows expired, their successors inserted."""
-    table = _stored_dimension(spark, data_dir)
+    table = dim_company(Lakehouse.temporary(spark)).append(_companies(spark, data_dir))
     load_dimension(table, _updates(spark, data_dir), COMPANY, 2, as_of=RUN_DATE)
     return table.read().select(*_IDENTITY, "company_fullname", "previous_name", "phone", "created_at", *_VALIDITY)
 
@@ -86,9 +87,11 @@ def company_scd3_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_lookup_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the stored exchange, industry and location dimensions."""
-    tables = jobs.build_lookup_dimensions(Lakehouse.temporary(spark), _profiles(spark, data_dir))
-    labelled = (table.read().select(F.lit(name).alias("dimension_name"), "*") for name, table in tables.items())
-    return reduce(DataFrame.union, labelled)
+    lake = Lakehouse.temporary(spark)
+    jobs.extend_lookup_dimensions(lake, _profiles(spark, data_dir))
+    return jobs.lookup_members(lake).select(
+        "dimension_name", F.col("member_key").cast("int"), "parent_name", "member_name", "symbol_count"
+    )
 
 
 def dim_company_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +105,30 @@ def dim_company_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def company_profiles_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dimension after following the daily profiles, in one run that stops halfway and one that resumes."""
+    lake, lookups = Lakehouse.temporary(spark), _lookups(spark, data_dir)
+    profiles = register_dataset(lake.table(BRONZE, "bronze_profiles"), data_dir, "bronze_profiles").read()
+    table = register_dataset(dim_company(lake), data_dir, "dim_company")
+    days = sorted(days_of(profiles, ingest_date()))
+    for through in [*days[: len(days) // 2][-1:], None]:
+        maintenance.apply_daily_profiles(lake, profiles, lookups, through=through)
+    names = ["company_fullname", "previous_name", "name_change_date"]
+    return table.read().select(*COMPANY.keys, *names, "phone", "website", "created_at", *_VALIDITY)
+
+
+def stage_company_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table: each listing's latest profile, with its keys, unless the dimension already agrees."""
+    sources = _profiles(spark, data_dir), _companies(spark, data_dir), _lookups(spark, data_dir)
+    return maintenance.stage_updates(Lakehouse.temporary(spark), *sources).read()
+
+
+def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of current companies with their keys spelled out and their latest market cap."""
+    sources = _companies(spark, data_dir), _lookups(spark, data_dir), _profiles(spark, data_dir)
+    return maintenance.publish_directory(Lakehouse.temporary(spark), *sources).read()
+
+
 def extend_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored key map after giving newly seen symbols the next free keys."""
     lake = Lakehouse.temporary(spark)
@@ -155,6 +182,11 @@ def _countries_and_currencies(spark: SparkSession, data_dir: str) -> tuple[DataF
     return read_dataset(spark, data_dir, "bronze_countries"), read_dataset(spark, data_dir, "dim_currency")
 
 
+def _lookups(spark: SparkSession, data_dir: str) -> Lookups:
+    dimensions = (read_dataset(spark, data_dir, f"dim_{name}") for name in jobs.LOOKUP_DIMENSIONS)
+    return Lookups(*dimensions, *_countries_and_currencies(spark, data_dir))
+
+
 def _stored_dimension(spark: SparkSession, data_dir: str) -> Table:
     return register_dataset(dim_company(Lakehouse.temporary(spark)), data_dir, "dim_company")
 
