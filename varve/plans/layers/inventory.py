@@ -10,14 +10,14 @@ from varve.functions.text import quoted
 from varve.storage.lakehouse import Lakehouse
 
 
-def table_shapes(lake: Lakehouse, names: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each (layer, table name): whether it exists and, if so, its numbers of columns and rows."""
+def table_shapes(lake: Lakehouse, names: Sequence[tuple[str, str]], helper_columns: Sequence[str] = ()) -> DataFrame:
+    """For each (layer, table name): whether it exists and, if so, its numbers of rows and non-helper columns."""
     databases = lake.databases()
 
     def shape(layer: str, name: str) -> DataFrame:
         table = lake.table(layer, name)
         exists = layer in databases and table.exists()
-        rows = table.read() if exists else lake.spark.range(0)
+        rows = table.read().drop(*helper_columns) if exists else lake.spark.range(0)
         return rows.agg(
             *_labels(layer, name),
             F.lit(exists).alias("table_exists"),
