@@ -11,45 +11,40 @@ from varve.llm.corpus import is_held_out, read_corpus
 from varve.llm.cross_entropy import cross_entropy_difference
 
 
-def brute_force(texts: dict, target: set, strength: float, min_share: float) -> dict[int, tuple]:
+def brute_force(texts: dict, target: set, strength: float) -> dict[int, tuple]:
     """Count both models anew without each document."""
-    words = {doc_id: split_words(text) for doc_id, text in texts.items()}
+    bigrams = {doc_id: list(pairwise(["<s>", *split_words(text), "<s>"])) for doc_id, text in texts.items()}
+    vocabulary = {word for pairs in bigrams.values() for _, word in pairs}
     corpora = [target & set(texts), set(texts)]
-    counted = [Counter(word for doc_id in corpus for word in words[doc_id]) for corpus in corpora]
-    known = {
-        word for counts in counted for word, count in counts.items() if count >= max(2, min_share * counts.total())
-    }
-    bigrams = {
-        doc_id: list(pairwise(["<s>", *(word if word in known else "<?>" for word in parts), "<s>"]))
-        for doc_id, parts in words.items()
-    }
-    unigrams = [Counter(word for doc_id in corpus for _, word in bigrams[doc_id]) for corpus in corpora]
+    sizes = [sum(len(bigrams[doc_id]) for doc_id in corpus) for corpus in corpora]
 
-    def entropy(doc_id: int, corpus: set, counts: Counter) -> float:
+    def entropy(doc_id: int, corpus: set, size: int) -> float:
         pairs = Counter(pair for other in corpus - {doc_id} for pair in bigrams[other])
-        contexts = Counter(before for before, _ in pairs.elements())
-        weight = strength * max(counts.total(), 1) / max(unigrams[0].total(), 1)
+        contexts, words = (Counter(pair[side] for pair in pairs.elements()) for side in (0, 1))
+        scale = max(sizes[0], 1) / max(size, 1)
         chances = [
-            (pairs[before, word] + weight * (counts[word] + 1) / (counts.total() + len(known) + 2))
-            / (contexts[before] + weight)
+            (scale * pairs[before, word] + strength * (scale * words[word] + 1) / (scale * size + len(vocabulary)))
+            / (scale * contexts[before] + strength)
             for before, word in bigrams[doc_id]
         ]
         return -sum(map(math.log2, chances)) / len(chances)
 
-    entropies = {doc_id: [entropy(doc_id, *model) for model in zip(corpora, unigrams)] for doc_id in texts}
+    entropies = {doc_id: [entropy(doc_id, *model) for model in zip(corpora, sizes)] for doc_id in texts}
     return {doc_id: (len(bigrams[doc_id]), one, other, one - other) for doc_id, (one, other) in entropies.items()}
 
 
-@pytest.mark.parametrize("target", [set(), {0, 3, *range(10, 30), 999}])
-def test_scores_match_brute_force_in_small_buckets(spark, monkeypatch, target):
+TARGET = {0, 3, *range(10, 30), 999}
+
+
+@pytest.mark.parametrize(("target", "common_share"), [(set(), 0.002), (TARGET, 1e-9), (TARGET, 0.002), (TARGET, 1)])
+def test_scores_match_brute_force_in_small_buckets_whatever_is_broadcast(spark, monkeypatch, target, common_share):
     monkeypatch.setattr(postings, "POSTINGS_PER_BUCKET", 1000)
-    texts = dict(
-        enumerate([*ODD_TEXTS, *(f"hot pair {prose(seed % 40, 60)}" for seed in range(60)), prose(99, 20_000)])
-    )
+    families = [f"hot pair {prose(seed % 40, 60)}" for seed in range(60)]
+    texts = dict(enumerate([*ODD_TEXTS, *families, prose(99, 20_000)]))
     docs = documents(spark, [*texts.items(), (12, texts[12]), (None, "no id")])
     ids = frame(spark, "doc_id bigint", zip([*target, *target, None]))
-    found = {row[0]: row[1:] for row in cross_entropy_difference(docs, ids, 20, 0.002).collect()}
-    assert found == {doc_id: pytest.approx(row) for doc_id, row in brute_force(texts, target, 20, 0.002).items()}
+    found = {row[0]: row[1:] for row in cross_entropy_difference(docs, ids, 20, common_share).collect()}
+    assert found == {doc_id: pytest.approx(row) for doc_id, row in brute_force(texts, target, 20).items()}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -1,15 +1,17 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010), with two matched word bigram models.
 
-The *target* model is counted on the chosen documents and the *background* model on all. Both have one vocabulary, in
-which rare words are one unknown word, and both smooth a bigram towards its word's own probability p(w):
+The *target* model is counted on the chosen documents and the *background* model on all. They share one vocabulary,
+all V words of the corpus, and both smooth a bigram towards its word's own probability among the N counted tokens:
 
-    P(w | v) = (c(v, w) + strength * p(w)) / (c(v) + strength)
+    P(w | v) = (c(v, w) + strength * p(w)) / (c(v) + strength)          p(w) = (c(w) + 1) / (N + V)
 
-The background's strength is scaled by its size over the target's. That is the same as scaling its counts down to the
-target's size, so that neither model is sharper merely for having seen more text. A document's own counts are taken
-out of c before it is scored; otherwise the score would mostly tell whether it was among the target's documents.
+The background's counts are scaled down to the target's size, so that neither model is sharper merely for having seen
+more text. A document's own occurrences are taken out of every c before it is scored; otherwise the score would mostly
+tell whether it was among the target's documents.
 
-All bigrams of all documents are counted, without pruning. They stay spread over the buckets of ``postings``.
+No word or bigram is pruned; they are told apart by hashes, and their counts stay spread over the buckets of
+``postings``. All bigrams that end in a rare word meet in one bucket, which so learns c(w) too. Those that end in a
+common word are spread out, and the counts of the few common words are broadcast instead.
 """
 
 from collections.abc import Iterator
@@ -23,122 +25,127 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.corpus import id_set, one_row_per_id
-from varve.llm.postings import Postings, sum_over_postings
+from varve.llm.postings import Postings, Totals, sum_over_postings
 from varve.llm.ragged import Ragged
 from varve.llm.tasks import Batches, Columns, map_batches, text_slices
-from varve.llm.words import hashed_words
-from varve.storage.scratch import materialize
+from varve.llm.words import hashed_words, scramble
+from varve.storage import scratch
 
-# The first two ids of a vocabulary. The boundary comes before a text's first word and after its last.
-_BOUNDARY, _UNKNOWN = 0, 1
 _MODELS = ("target", "background")
-_LOSSES = "doc_id bigint, n_tokens bigint, target_bits double, background_bits double"
+# The token that comes before a text's first word and after its last.
+_BOUNDARY = 1
 _COUNTING_SLICE_BYTES = 2**23
 
 
 @dataclass(frozen=True)
-class _Vocabulary:
-    """The ``hashes`` of the known words, and by id the ``counts`` in the target and in the background."""
+class _Models:
+    """What every task knows of both models: their ``tokens``, and the ``counts`` of the ``common`` words."""
 
-    hashes: np.ndarray
+    strength: float
+    vocabulary_size: int
+    tokens: np.ndarray
+    common: np.ndarray
     counts: np.ndarray
-    target_strength: float
 
     @cached_property
-    def strengths(self) -> np.ndarray:
-        totals = np.maximum(self.counts.sum(axis=0), 1)
-        return self.target_strength * totals / totals[0]
+    def _places(self) -> pd.Index:
+        return pd.Index(self.common)
 
     @cached_property
-    def probabilities(self) -> np.ndarray:
-        """By id, p(w) in both models, with one added to every count."""
-        return (self.counts + 1) / (self.counts + 1).sum(axis=0)
+    def _place_mask(self) -> np.uint64:
+        """The low bits of a bigram's key hold its word's place among the common ones; the others are a hash."""
+        return np.uint64(2 ** len(self.common).bit_length() - 1)
 
-    @cached_property
-    def _places(self) -> pd.Index:
-        return pd.Index(self.hashes)
-
-    def tokens(self, texts: pa.Array) -> Ragged:
-        """The ids of each text's words, and the closing boundary."""
-        words = hashed_words(texts)
-        ids = self._places.get_indexer(words.values) + _UNKNOWN + 1
-        return Ragged(np.insert(ids, words.bounds[1:], _BOUNDARY), words.lengths + 1)
+    def post(self, batch: pa.RecordBatch) -> Postings:
+        """Each document's distinct bigrams, with their counts for both models and the count of their second word."""
+        tokens = _tokens(batch["text"])
+        # Every text ends in the boundary, so shifting the whole batch also puts one before each text.
+        bigrams = Ragged(scramble(scramble(np.roll(tokens.values, 1)) + tokens.values), tokens.lengths)
+        chosen, bigram_counts = _count_in_rows(bigrams)
+        words, rows, counts = tokens.values[chosen], tokens.rows[chosen], bigram_counts[chosen]
+        places = self._places.get_indexer(words)
+        return Postings(
+            keys=bigrams.values[chosen] & ~self._place_mask | np.maximum(places, 0).astype(np.uint64),
+            families=words * (places < 0),
+            doc_ids=batch["doc_id"].to_numpy()[rows],
+            counts=np.column_stack(
+                [counts * batch["in_target"].to_numpy()[rows], counts, _count_in_rows(tokens)[1][chosen]]
+            ),
+        )
+
+    def losses(self, postings: Postings, totals: Totals) -> np.ndarray:
+        """Per posting its tokens, and their bits in both models."""
+        occurrences, own_bigrams = postings.counts[:, 1:2], postings.counts[:, :2]
+        words, is_common = totals.of_family[:, :2].copy(), postings.families == 0
+        words[is_common] = self.counts[postings.keys[is_common] & self._place_mask]
+        size = max(self.tokens[0], 1)
+        scale = size / np.maximum(self.tokens, 1)
+        words = (words - postings.counts[:, 2:] * (own_bigrams > 0)) * scale
+        bigrams = (totals.of_key[:, :2] - own_bigrams) * scale
+        numerators = bigrams + self.strength * (words + 1) / (self.tokens * scale + self.vocabulary_size)
+        # A text has each token as often first in a bigram as second, so w can pay for the bigram that it starts.
+        return np.hstack([occurrences, occurrences * np.log2((words + self.strength) / numerators)])
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target_ids: DataFrame, strength: float = 1000.0, min_share: float = 1e-6
+    documents: DataFrame, target_ids: DataFrame, strength: float = 1000.0, common_share: float = 1e-6
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``target_entropy`` and ``background_entropy`` in bits per token, and ``score``.
 
     The score is the first entropy less the second: the lower, the more the ``text`` is like the documents that
-    ``target_ids`` lists. A word is known if it occurs twice or more and makes up ``min_share`` of the target's or of
-    the background's words. So at most 2 / ``min_share`` words are known at any size, which bounds the only broadcast.
+    ``target_ids`` lists. A word is common from ``common_share`` of all tokens on. So at most 1 / ``common_share`` words
+    are broadcast at any size; the choice affects the balance of the work and not the scores.
 
     A text's tokens are its words and its end, so a null or empty text has one. Without target documents the target
     model is uniform. Rows without an id take no part, and rows that share an id are one document, with the greatest
     of their texts.
     """
-    if strength <= 0 or min_share <= 0:
-        raise ValueError("the smoothing strength and the least share of a known word are above 0")
+    if strength <= 0 or common_share <= 0:
+        raise ValueError("the smoothing strength and the share of a common word are above 0")
     texts = (
         one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
         .join(id_set(target_ids).withColumn("in_target", F.lit(1)), "doc_id", "left")
         .fillna({"in_target": 0})
     )
-    vocabulary = documents.sparkSession.sparkContext.broadcast(_count_words(texts, strength, min_share))
-
-    def post_bigrams(batch: pa.RecordBatch) -> Postings:
-        tokens = vocabulary.value.tokens(batch["text"])
-        # Every text ends in the boundary, so shifting the whole batch also puts one before each text.
-        keys = np.roll(tokens.values, 1) * len(vocabulary.value.counts) + tokens.values
-        bigrams, counts = Ragged(keys.astype(np.uint64), tokens.lengths).tally()
-        return Postings(bigrams.values, batch["doc_id"].to_numpy()[bigrams.rows], _in_both(batch, bigrams, counts))
-
-    # A token's loss is split into what its two words tell alone, and the small rest that needs the bigram's count.
-    def word_losses(batches: Batches) -> Iterator[Columns]:
-        model = vocabulary.value
-        for batch in text_slices(batches):
-            tokens = model.tokens(batch["text"])
-            words, counts = tokens.tally()
-            own_share = _in_both(batch, words, counts) / (model.counts[words.values] + model.strengths)
-            bits = counts[:, None] * np.log2((1 - own_share) / model.probabilities[words.values])
-            yield batch["doc_id"], tokens.lengths, *(np.bincount(words.rows, column) for column in bits.T)
-
-    def bigram_losses(postings: Postings, totals: np.ndarray) -> np.ndarray:
-        model = vocabulary.value
-        before, word = np.divmod(postings.keys, len(model.counts))
-        observed = (totals - postings.counts) / model.probabilities[word] + model.strengths
-        return postings.counts[:, 1:] * np.log2((model.counts[before] + model.strengths) / observed)
-
-    all_tokens = int(vocabulary.value.counts[:, 1].sum())
-    rest = sum_over_postings(texts, post_bigrams, bigram_losses, [f"{name}_bits" for name in _MODELS], all_tokens)
-    losses = map_batches(texts, word_losses, _LOSSES).unionByName(rest, allowMissingColumns=True)
-    per_token = [(F.sum(f"{name}_bits") / F.sum("n_tokens")).alias(f"{name}_entropy") for name in _MODELS]
-    scored = losses.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *per_token)
+    models = documents.sparkSession.sparkContext.broadcast(_count_words(texts, strength, common_share))
+    losses = sum_over_postings(
+        texts,
+        lambda batch: models.value.post(batch),
+        lambda postings, totals: models.value.losses(postings, totals),
+        ["tokens", *_MODELS],
+        expected_postings=int(models.value.tokens[1]),
+    )
+    per_token = [(F.sum(name) / F.sum("tokens")).alias(f"{name}_entropy") for name in _MODELS]
+    scored = losses.groupBy("doc_id").agg(F.sum("tokens").cast("bigint").alias("n_tokens"), *per_token)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _in_both(batch: pa.RecordBatch, entries: Ragged, counts: np.ndarray) -> np.ndarray:
-    """What entries of the batch's documents add to the target's counts and to the background's."""
-    return np.column_stack([counts * batch["in_target"].to_numpy()[entries.rows], counts])
+def _tokens(texts: pa.Array) -> Ragged:
+    words = hashed_words(texts)
+    return Ragged(np.insert(words.values, words.bounds[1:], _BOUNDARY), words.lengths + 1)
+
+
+def _count_in_rows(hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct hash of each row, and for every place how often its row has that hash."""
+    codes, distinct = pd.factorize(hashes.values + scramble(hashes.rows.astype(np.uint64)))
+    places = np.empty(len(distinct), np.intp)
+    places[codes] = np.arange(len(codes))
+    return places, np.bincount(codes)[codes]
 
 
-def _count_words(texts: DataFrame, strength: float, min_share: float) -> _Vocabulary:
+@scratch.scope()
+def _count_words(texts: DataFrame, strength: float, common_share: float) -> _Models:
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches, _COUNTING_SLICE_BYTES):
-            words = hashed_words(batch["text"])
-            codes, hashes = pd.factorize(words.values)
-            in_target = np.repeat(batch["in_target"].to_numpy(), words.lengths)
+            tokens = _tokens(batch["text"])
+            codes, hashes = pd.factorize(tokens.values)
+            in_target = np.repeat(batch["in_target"].to_numpy(), tokens.lengths)
             yield hashes.view(np.int64), np.bincount(codes, in_target).astype(np.int64), np.bincount(codes)
 
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MODELS]
     by_slice = map_batches(texts, count, "word bigint, target bigint, background bigint")
-    counted = materialize(by_slice.groupBy("word").agg(*sums))
-    all_words = counted.agg(*sums).first()
-    is_known = [F.col(name) >= max(min_share * all_words[name], 2) for name in _MODELS]
-    commonest_first = [("background", "descending"), ("word", "ascending")]
-    known = counted.where(is_known[0] | is_known[1]).toArrow().sort_by(commonest_first)
-    counts = np.column_stack([known[name].to_numpy() for name in _MODELS])
-    boundaries = texts.agg(F.count_if(F.col("in_target") == 1), F.count("*")).first()
-    counts = np.vstack([list(boundaries), list(all_words) - counts.sum(axis=0), counts])
-    return _Vocabulary(known["word"].to_numpy().view(np.uint64), counts, strength)
+    counted = scratch.materialize(by_slice.groupBy("word").agg(*sums))
+    vocabulary_size, *tokens = counted.agg(F.count("*"), *sums).first()
+    common = counted.where(F.col("background") >= common_share * tokens[1]).toArrow().sort_by("word")
+    counts = np.column_stack([common[name].to_numpy() for name in _MODELS])
+    return _Models(strength, vocabulary_size, np.array(tokens), common["word"].to_numpy().view(np.uint64), counts)

@@ -128,13 +128,13 @@ def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min
 
     def post(batch: pa.RecordBatch) -> Postings:
         shingles = _shingle_sets(batch["text"], shingle_words)
-        once = np.ones((len(shingles.values), 1), np.int32)
-        return Postings(shingles.values, batch["doc_id"].to_numpy()[shingles.rows], once)
+        keys, doc_ids = shingles.values, batch["doc_id"].to_numpy()[shingles.rows]
+        return Postings(keys, np.zeros_like(keys), doc_ids, np.ones((len(keys), 1), np.uint8))
 
     def keep_shared(totalled: Totalled) -> Iterator[Columns]:
         for postings, totals in totalled:
-            shared = np.flatnonzero(totals[:, 0] > 1)
-            yield postings.doc_ids[shared], totals[shared, 0], postings.keys[shared].view(np.int64)
+            shared = np.flatnonzero(totals.of_key[:, 0] > 1)
+            yield postings.doc_ids[shared], totals.of_key[shared, 0], postings.keys[shared].view(np.int64)
 
     is_copy = F.col("doc_id") != F.col("set_id")
     sets = members.where(~is_copy).drop("doc_id")

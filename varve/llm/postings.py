@@ -1,7 +1,8 @@
 """Telling every document how often each of its n-grams occurs in the whole corpus, in a single shuffle.
 
-In SQL this is a ``groupBy`` on the n-gram and a join back, with a row per n-gram and document, which shuffles many
-times the corpus. Here each slice of documents sends a few packed arrays to each hash bucket of n-grams instead.
+In SQL this is a ``groupBy`` on the n-gram and a join back, which shuffles a row per n-gram and document twice. Here
+each slice of documents sends all that it has for one hash bucket of n-grams as one row of packed arrays. The buckets
+grow in number with the corpus and not in size, so the rows get shorter as it grows, down to one posting each.
 
 A slice sums up the n-grams that several of its documents share. A bucket holds in memory only those sums and the
 lone postings, so one entry per n-gram and slice, like any partial aggregation. The postings behind the sums, among
@@ -20,29 +21,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.ragged import Ragged
-from varve.llm.tasks import Batches, Columns, map_batches, runs, text_slices
+from varve.llm.tasks import Batches, Columns, map_batches, runs, tasks_for, text_ranges, text_slices
 from varve.llm.words import scramble
 
-POSTINGS_PER_BUCKET = 1_500_000
+POSTINGS_PER_BUCKET = 1_000_000
 
 # The kinds of shuffled rows, in the order in which a bucket reads them.
 _SUMS, _LONE, _SUMMED = range(3)
-_PACKED = "bucket int, kind int, doc_ids binary, keys binary, counts binary"
+_PACKED = "bucket int, doc_ids binary, keys binary, families binary, counts binary, count_bytes int, kind int"
 
 
 class Postings(NamedTuple):
-    """Entries that say that a document holds a key. ``counts`` has a row per entry and a column per counter."""
+    """Entries that say that a document holds a key. ``counts`` has a row per entry and a column per counter.
+
+    Keys may belong to ``families`` of moderate size, which are totalled too; 0 stands for none.
+    """
 
     keys: np.ndarray
+    families: np.ndarray
     doc_ids: np.ndarray
     counts: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> Self:
-        """The entries at the given places, or where a mask is true."""
-        return type(self)(*(column[chosen] for column in self))
+    def take(self, places: np.ndarray) -> Self:
+        """The entries at the given places."""
+        return type(self)(*(column.take(places, axis=0) for column in self))
+
+
+class Totals(NamedTuple):
+    """For each of some postings, the counts of its key and of its family, summed over all documents."""
+
+    of_key: np.ndarray
+    of_family: np.ndarray
 
 
-Totalled = Iterator[tuple[Postings, np.ndarray]]
+Totalled = Iterator[tuple[Postings, Totals]]
 
 
 def with_corpus_totals(
@@ -52,55 +64,59 @@ def with_corpus_totals(
     schema: str,
     expected_postings: int,
 ) -> DataFrame:
-    """The rows that ``finish`` makes of postings and, for each, the sum of its key's counts over all documents.
+    """The rows that ``finish`` makes of postings and their totals.
 
     ``post`` lists the postings of a slice of documents. Every posting reaches ``finish`` exactly once.
     ``expected_postings`` sets the number of buckets and has no effect on the result.
     """
-    buckets, tasks = _buckets_and_tasks(documents, expected_postings)
+    buckets = _bucket_count(expected_postings)
 
     def pack(postings: Postings, kind: int) -> Columns:
-        keys, doc_ids, counts = postings
-        targets, *blobs = _pack(keys, buckets, doc_ids, keys, counts.astype(np.int32))
-        return targets, np.full(len(targets), kind), *blobs
+        keys, families, doc_ids, counts = postings
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        targets, *blobs = _pack(np.where(families, families, keys), buckets, doc_ids, keys, families, counts)
+        return targets, *blobs, np.full(len(targets), counts.itemsize), np.full(len(targets), kind)
 
     def scatter(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
             postings = post(batch)
-            codes, keys, sums = _sum_by_key(postings)
+            codes, sums = _sum_by(postings.keys, postings.counts)
             is_shared = np.bincount(codes) > 1
-            yield pack(Postings(keys, np.zeros(len(keys), np.int64), sums).take(is_shared), _SUMS)
-            yield pack(postings.take(~is_shared[codes]), _LONE)
-            yield pack(postings.take(is_shared[codes]), _SUMMED)
+            summed = np.flatnonzero(is_shared[codes])
+            heads = postings.take(summed[np.unique(codes[summed], return_index=True)[1]])
+            yield pack(heads._replace(counts=sums[is_shared]), _SUMS)
+            yield pack(postings.take(np.flatnonzero(~is_shared[codes])), _LONE)
+            yield pack(postings.take(summed), _SUMMED)
 
     def gather(batches: Batches) -> Iterable[Columns]:
-        return finish(chain.from_iterable(_total_bucket(bucket) for _, bucket in runs(batches, "bucket")))
+        slices = (batch[rows] for batch in batches for rows in text_ranges(batch["keys"]))
+        return finish(chain.from_iterable(_total_bucket(bucket) for _, bucket in runs(slices, "bucket")))
 
-    dealt = map_batches(documents, scatter, _PACKED).repartitionById(tasks, F.col("bucket"))
+    dealt = map_batches(documents, scatter, _PACKED).repartitionById(tasks_for(documents, buckets), F.col("bucket"))
     return map_batches(dealt.sortWithinPartitions("bucket", "kind"), gather, schema)
 
 
 def sum_over_postings(
     documents: DataFrame,
     post: Callable[[pa.RecordBatch], Postings],
-    measure: Callable[[Postings, np.ndarray], np.ndarray],
+    measure: Callable[[Postings, Totals], np.ndarray],
     names: Sequence[str],
     expected_postings: int,
 ) -> DataFrame:
-    """By ``doc_id``, the sums of the ``names`` that ``measure`` computes from each posting and its corpus totals.
+    """By ``doc_id``, the sums of the ``names`` that ``measure`` computes from each posting and its totals.
 
-    In a large corpus nearly every posting of a document lies in another task, so the values also travel back packed,
-    in single precision. A document may get a few rows, whose sums add up.
+    In a large corpus nearly every posting of a document lies in another task, so the values also travel back packed.
+    A document may get a few rows, whose sums add up.
     """
-    _, tasks = _buckets_and_tasks(documents, expected_postings)
+    tasks = tasks_for(documents, _bucket_count(expected_postings))
 
     def send_back(totalled: Totalled) -> Iterator[Columns]:
         for doc_ids, sums in _sum_by_document((part.doc_ids, measure(part, totals)) for part, totals in totalled):
-            yield _pack(doc_ids.view(np.uint64), tasks, doc_ids, sums.astype(np.float32))
+            yield _pack(doc_ids.view(np.uint64), tasks, doc_ids, sums)
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         parts = (
-            (_unpack_ids(batch), Ragged.from_binary(batch["sums"], np.float32).values.reshape(-1, len(names)))
+            (_unpack_ids(batch), Ragged.from_binary(batch["sums"], np.float64).values.reshape(-1, len(names)))
             for batch in batches
         )
         for doc_ids, sums in _sum_by_document(parts):
@@ -111,21 +127,8 @@ def sum_over_postings(
     return map_batches(sent.repartitionById(tasks, F.col("task")), add_up, schema)
 
 
-def _buckets_and_tasks(documents: DataFrame, expected_postings: int) -> tuple[int, int]:
-    buckets = max(math.ceil(expected_postings / POSTINGS_PER_BUCKET), 1)
-    return buckets, min(buckets, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _sum_by_document(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Add up rows of values by their ids. The sums are passed on whenever they are as many as a bucket's postings."""
-    held = []
-    for part in parts:
-        doc_ids, values = map(np.concatenate, zip(*held, part))
-        codes, distinct = pd.factorize(doc_ids, sort=True)
-        held = [(distinct, np.column_stack([np.bincount(codes, column) for column in values.T]))]
-        if len(distinct) >= POSTINGS_PER_BUCKET:
-            yield held.pop()
-    yield from held
+def _bucket_count(expected_postings: int) -> int:
+    return max(math.ceil(expected_postings / POSTINGS_PER_BUCKET), 1)
 
 
 def _total_bucket(bucket: Batches) -> Totalled:
@@ -137,22 +140,44 @@ def _total_bucket(bucket: Batches) -> Totalled:
             break
         held[kind].extend(map(_unpack, batches))
 
-    first_lone = sum(len(part.keys) for part in held[_SUMS])
-    entries = Postings(*map(np.concatenate, zip(*held.pop(_SUMS), *held.pop(_LONE))))
-    codes, keys, totals = _sum_by_key(entries)
-    yield Postings(*(column[first_lone:] for column in entries)), totals[codes[first_lone:]]
+    entries = Postings(*map(np.concatenate, zip(*held[_SUMS], *held[_LONE])))
+    levels = [_sum_by(column, entries.counts) for column in (entries.keys, entries.families)]
+
+    def totals_at(places: np.ndarray | slice) -> Totals:
+        return Totals(*(sums.take(codes[places], axis=0) for codes, sums in levels))
 
-    summed = np.unique(codes[:first_lone])
-    places = pd.Index(keys[summed])
+    start = sum(len(part.keys) for part in held[_SUMS])
+    summed_keys, summed_places = np.unique(entries.keys[:start], return_index=True)
+    for postings in held[_LONE]:
+        yield postings, totals_at(slice(start, start := start + len(postings.keys)))
+    index = pd.Index(summed_keys)
     for postings in streamed:
-        yield postings, totals[summed[places.get_indexer(postings.keys)]]
+        yield postings, totals_at(summed_places[index.get_indexer(postings.keys)])
+
 
+def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's place among the distinct keys, and their summed counts."""
+    codes, _ = pd.factorize(keys)
+    return codes, np.column_stack([np.bincount(codes, counter).astype(np.int64) for counter in counts.T])
 
-def _sum_by_key(postings: Postings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each entry's place among the distinct keys, those keys, and their summed counts."""
-    codes, keys = pd.factorize(postings.keys)
-    sums = np.column_stack([np.bincount(codes, counter) for counter in postings.counts.T])
-    return codes, keys, sums.astype(np.int64)
+
+def _sum_by_document(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up rows of values by their ids. The sums are passed on when they are half as many as a bucket's postings."""
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        doc_ids, values = map(np.concatenate, zip(*held))
+        codes, distinct = pd.factorize(doc_ids, sort=True)
+        return distinct, np.column_stack([np.bincount(codes, column) for column in values.T])
+
+    waiting = []
+    for part in parts:
+        waiting.append(part)
+        if sum(len(doc_ids) for doc_ids, _ in waiting) >= POSTINGS_PER_BUCKET:
+            waiting = [merged(waiting)]
+            if 2 * len(waiting[0][0]) >= POSTINGS_PER_BUCKET:
+                yield waiting.pop()
+    if waiting:
+        yield merged(waiting)
 
 
 def _pack(keys: np.ndarray, target_count: int, doc_ids: np.ndarray, *columns: np.ndarray) -> Columns:
@@ -166,8 +191,8 @@ def _pack(keys: np.ndarray, target_count: int, doc_ids: np.ndarray, *columns: np
     starts = np.flatnonzero(np.diff(targets, prepend=-1))
     steps = np.diff(doc_ids, prepend=0)
     steps[starts] = doc_ids[starts]
-    sizes = np.diff(starts, append=len(targets))
-    return targets[starts], *(Ragged(values, sizes).to_binary() for values in (steps, *(c[order] for c in columns)))
+    sizes, ordered = np.diff(starts, append=len(targets)), [steps, *(column.take(order, axis=0) for column in columns)]
+    return targets[starts], *(Ragged(values, sizes).to_binary() for values in ordered)
 
 
 def _unpack_ids(batch: pa.RecordBatch) -> np.ndarray:
@@ -177,6 +202,9 @@ def _unpack_ids(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _unpack(batch: pa.RecordBatch) -> Postings:
-    keys = Ragged.from_binary(batch["keys"], np.uint64).values
-    counts = Ragged.from_binary(batch["counts"], np.int32).values.reshape(len(keys), -1)
-    return Postings(keys, _unpack_ids(batch), counts)
+    keys, families = (Ragged.from_binary(batch[name], np.uint64).values for name in ("keys", "families"))
+    counts = [
+        Ragged.from_binary(rows["counts"], f"u{count_bytes}").values
+        for (count_bytes,), (rows,) in runs(iter([batch]), "count_bytes")
+    ]
+    return Postings(keys, families, _unpack_ids(batch), np.concatenate(counts).reshape(len(keys), -1))

@@ -56,6 +56,11 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     return rows.mapInArrow(converted, columns)
 
 
+def tasks_for(rows: DataFrame, units: int) -> int:
+    """A task for each unit of work, up to the number of shuffle partitions of the rows' session."""
+    return max(min(units, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+
+
 def size_ranges(sizes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows whose sizes add up to ``size``, or exceed it by less than their last row."""
     return _equal_ranges([(np.cumsum(sizes) - sizes) // size])
