@@ -45,7 +45,9 @@ def test_a_document_gets_the_whole_part_of_the_rate_and_one_drawn_copy(spark):
     summary = sorted(copies.groupBy("rate").agg(F.min("copies"), F.max("copies"), F.avg("copies")).collect())
     assert summary == [(0.375, 0, 1, pytest.approx(0.375, abs=0.015)), (2.25, 2, 3, pytest.approx(2.25, abs=0.015))]
     assert_rows(count_copies(docs.repartition(5), plan).select(copies.columns), copies)
-    assert not count_copies(docs, plan, seed=1).select(copies.columns).exceptAll(copies).isEmpty()
+    assert_rows(plan.select("seed"), [(0,), (0,)])
+    reseeded = plan_mix(docs, plan.select("source", "weight"), seeds=[1])
+    assert not count_copies(docs, reseeded).select(copies.columns).exceptAll(copies).isEmpty()
     assert_rows(mix(docs, plan).groupBy("doc_id").count(), copies.where("copies > 0").drop("rate"))
 
 
@@ -57,9 +59,10 @@ def test_a_single_source_comes_back_unchanged(spark, rows):
     assert_rows(mixed, docs)
 
 
-def test_the_query_comes_near_every_target(spark, samples):
-    rows = queries.source_mix(spark, f"{samples}/sf0.1").toPandas()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_query_comes_near_every_target(spark, samples, size):
+    rows = queries.source_mix(spark, f"{samples}/{size}").toPandas()
     sources = rows.groupby(["source_size", "target"], as_index=False).taken.sum()
     assert sources.target.sum() == pytest.approx(rows["size"].sum())
-    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.25)
+    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.06)
     assert (rows.taken <= 3 * rows["size"]).all()

@@ -6,7 +6,7 @@ millions of them and one may hold most of the corpus.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.corpus import whole_row
@@ -23,23 +23,40 @@ def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFra
     return number_rows(sources, ["is_null", "source"], "number").select("source", weight.alias("weight"))
 
 
-def plan_mix(documents: DataFrame, weights: DataFrame, total_share: float = 1.0, max_rate: float = 3.0) -> DataFrame:
-    """Per ``source`` its ``source_size`` in words, its ``target`` in the mix, and the repetition ``rate`` for that.
+def plan_mix(
+    documents: DataFrame,
+    weights: DataFrame,
+    total_share: float = 1.0,
+    max_rate: float = 3.0,
+    seeds: Sequence[int] = range(32),
+    tolerance: float = 0.03,
+) -> DataFrame:
+    """Per ``source`` its ``source_size`` in words, its ``target`` in the mix, and the ``rate`` and ``seed`` for that.
 
     The sources share ``total_share`` times all words by their ``weight``. A target stops at ``max_rate`` times its
     source's size, and the excess is shared among the others until none is above; if all stop, the mix is smaller.
 
+    A source draws with the first of the ``seeds`` that brings it within ``tolerance`` of its target, or else with the
+    one that comes nearest. That matters only where a source has so few documents that chance could throw it off.
+
     Null is a source like any other. One without words or without a positive weight has target and rate 0, and
     several weights of one source add up.
     """
-    key = F.struct("source").alias("key")
-    sizes = documents.groupBy(key).agg(F.sum(F.size(words(F.col("text")))).alias("source_size"))
-    weighted = sizes.join(weights.groupBy(key).agg(F.sum("weight").alias("weight")), "key", "left")
-    weight = F.greatest("weight", F.lit(0.0)).alias("weight")
-    sources = materialize(weighted.select("key.source", "source_size", weight))
+    sized = materialize(_sized(documents).select("key", "size", "identity"))
+    sizes = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
+    weighted = sizes.join(weights.groupBy(_source_key()).agg(F.sum("weight").alias("weight")), "key", "left")
+    sources = materialize(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
     words_per_weight = _fill_level(sources, total_share, max_rate)
     target = F.least(F.col("weight") * words_per_weight, F.col("source_size") * float(max_rate))
-    return sources.withColumns({"target": target, "rate": target / F.greatest("source_size", F.lit(1))})
+    rates = sources.withColumns({"target": target, "rate": target / F.greatest("source_size", F.lit(1))})
+
+    def trial(turn: int, seed: Column) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
+        return F.struct(F.greatest(miss, F.col("target") * tolerance), F.lit(turn), seed.alias("seed"))
+
+    trials = F.array(*(trial(turn, F.lit(seed).cast("bigint")) for turn, seed in enumerate(seeds)))
+    plan = lookup(sized, rates, ["key"]).groupBy(*rates.columns).agg(F.array_min(trials)["seed"].alias("seed"))
+    return materialize(plan.select("key.source", "*").drop("key"))
 
 
 def _fill_level(sources: DataFrame, total_share: float, max_rate: float) -> float:
@@ -56,25 +73,33 @@ def _fill_level(sources: DataFrame, total_share: float, max_rate: float) -> floa
         level = words_left / weight_left
 
 
-def count_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def count_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Per input row its ``document``, ``doc_id`` and ``size`` in words, its source's plan, and its ``copies``.
 
     A document is taken floor(rate) times, and once more with the probability of the rate's fraction. The draw is a
     hash of seed, id and text: reruns and retried tasks agree, and so do repeated rows. A null text has size 0, and a
     source that the plan lacks gives no copies.
     """
-    key = F.struct("source").alias("key")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
-    sized = documents.select(
-        whole_row(), "doc_id", key, F.size(words(F.col("text"))).cast("bigint").alias("size"), draw.alias("draw")
-    )
-    rate = F.coalesce("rate", F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
-    planned = lookup(sized, plan.select(key, "source_size", "target", "rate"), ["key"])
-    return planned.withColumn("copies", copies).drop("key", "draw")
-
-
-def mix(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+    planned = lookup(_sized(documents), plan.select(_source_key(), "source_size", "target", "rate", "seed"), ["key"])
+    return planned.withColumn("copies", F.coalesce(_copies(F.col("seed")), F.lit(0))).drop("key", "identity")
+
+
+def mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: every row, unchanged, as often as ``count_copies`` says."""
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return count_copies(documents, plan, seed).select("document", repeats).select("document.*")
+    return count_copies(documents, plan).select("document", repeats).select("document.*")
+
+
+def _copies(seed: Column) -> Column:
+    draw, rate = F.shiftrightunsigned(F.xxhash64(seed, "identity"), 11) / 2**53, F.col("rate")
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
+
+
+def _sized(documents: DataFrame) -> DataFrame:
+    size, identity = F.size(words(F.col("text"))).cast("bigint"), F.xxhash64("doc_id", "text")
+    return documents.select(whole_row(), "doc_id", _source_key(), size.alias("size"), identity.alias("identity"))
+
+
+def _source_key() -> Column:
+    """Inside a struct, a null source joins like any other."""
+    return F.struct("source").alias("key")
