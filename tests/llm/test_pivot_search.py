@@ -37,7 +37,7 @@ def test_results_match_brute_force_across_blocks_with_ties_and_a_hot_vector(spar
     chance = random.Random(dimensions)
     rows = [(vec_id, [chance.randrange(-8, 9) / 7 for _ in range(dimensions)]) for vec_id in range(-100, 300)]
     rows += [(vec_id, [1.0] * dimensions) for vec_id in range(300, 500)]
-    assert_rows(searched(spark, rows, 10, block_rows=130, block_queries=50), brute_force(rows, 10))
+    assert_rows(searched(spark, rows, 10, block_values=50 * (dimensions + 6)), brute_force(rows, 10))
 
 
 def test_odd_vectors_have_defined_results(spark):

@@ -43,6 +43,12 @@ def id_set(rows: DataFrame) -> DataFrame:
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
+def bounded_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
+    """At most ``size`` rows, those whose ids hash lowest. Only about twice as many are ever brought together."""
+    draw = F.shiftrightunsigned(F.xxhash64(id_column), 11) / 2**53
+    return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw).limit(size)
+
+
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """The documents that have a ``doc_id``, each once. Of rows that share an id, one with the greatest text stays."""
     identified = documents.where(F.col("doc_id").isNotNull())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.llm.corpus import whole_row
+from varve.llm.corpus import bounded_sample, whole_row
 from varve.llm.ragged import Ragged
 from varve.llm.tasks import Batches, Columns, map_batches, ship_library, text_ranges
 from varve.llm.words import hashed_windows, hashed_words
@@ -76,11 +76,8 @@ def fit_voting_model(
     of one id count as their mean, and of several texts the greatest is taken.
     """
     judged = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    sample = materialize(
-        judged.join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled)
-    )
+    usable = materialize(judged.join(documents.select("doc_id").distinct(), "doc_id"))
+    sample = bounded_sample(usable, "doc_id", max_labelled)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def weigh(batches: Batches) -> Iterator[Columns]:

@@ -20,14 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.llm.corpus import bounded_sample
 from varve.llm.ragged import Ragged
-from varve.llm.tasks import Batches, Columns, map_batches, runs
+from varve.llm.tasks import Batches, Columns, map_batches, runs, tasks_for
 from varve.storage.scratch import materialize_counting
 
 _TABLE = "vec_id bigint, vector array<bigint>, distances binary"
 _LONG = np.iinfo(np.int64)
 # Bounds are computed in doubles and widened by this share, far more than their rounding errors.
 _SLACK = 1e-9
+# A small table is cut finer to keep the tasks busy, but not below this: large blocks eliminate more.
+_LEAST_BLOCK_ROWS = 4096
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -56,7 +59,7 @@ def build_pivot_table(vectors: DataFrame, pivots: int = 32, sample_size: int = 4
 
     The pivots are picked far apart from a sample of at most ``sample_size`` vectors. They affect only the speed.
     """
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_size).select("vector").toArrow()
+    sample = bounded_sample(vectors.select("vec_id", "vector"), "vec_id", sample_size).toArrow()
     sampled = Ragged.from_lists(sample["vector"].combine_chunks())
     points = sampled.to_matrix(sampled.lengths.max(initial=0)).astype(np.float64)
     chosen = [np.zeros(points.shape[1])]
@@ -81,17 +84,18 @@ def _measure(vectors: DataFrame, pivots: np.ndarray) -> PivotTable:
     return PivotTable(pivots, *materialize_counting(map_batches(distinct, add_distances, _TABLE)))
 
 
-def search(
-    table: PivotTable, queries: DataFrame, k: int = 10, block_rows: int = 4096, block_queries: int = 4096
-) -> DataFrame:
+def search(table: PivotTable, queries: DataFrame, k: int = 10, block_values: int = 2**22) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` are rows like the indexed ones, and the candidate with a query's own id is left out. Ties go to the
     smaller ``vec_id``. A shorter vector counts as padded with zeros, and a score beyond 64 bits as the nearest bigint.
+    A block holds up to about ``block_values`` components and distances, of eight bytes each.
     """
     pivots = table.pivots
     asked = _measure(queries, pivots)
-    row_blocks, query_blocks = math.ceil(table.count / block_rows) or 1, math.ceil(asked.count / block_queries) or 1
+    block_rows = max(block_values // sum(pivots.shape), 1)
+    row_blocks = max(math.ceil(table.count / block_rows), tasks_for(queries, table.count // _LEAST_BLOCK_ROWS))
+    query_blocks = math.ceil(asked.count / block_rows) or 1
     tiles = _in_tiles(table.rows, "row_block", row_blocks, "query_block", query_blocks).unionByName(
         _in_tiles(asked.rows, "query_block", query_blocks, "row_block", row_blocks)
     )
@@ -106,7 +110,7 @@ def search(
                 ids, scores, _ = zip(*found)
                 yield np.repeat(probes.ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
 
-    tasks = min(row_blocks * query_blocks, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = tasks_for(queries, row_blocks * query_blocks)
     task = ((F.col("row_block") * query_blocks + F.col("query_block")) % tasks).cast("int")
     dealt = tiles.repartitionById(tasks, task).sortWithinPartitions("row_block", "query_block")
     # Spark applies this limit in each task before the shuffle, too.

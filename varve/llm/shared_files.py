@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.llm.tasks import tasks_for
 from varve.storage import files
 
 
@@ -19,7 +20,7 @@ class DamagedFileError(ValueError):
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
     """Make an output folder and return its full address. One that already holds files is refused."""
-    if files.children(spark, folder):
+    if files.has_children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(spark, folder)
     return files.absolute(spark, folder)
@@ -27,8 +28,7 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
 
 def spread_files(listing: DataFrame) -> DataFrame:
     """Deal rows that each stand for a whole file over the tasks. Spark would take so few bytes for little work."""
-    tasks = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return listing.repartition(max(min(listing.count(), tasks), 1))
+    return listing.repartition(tasks_for(listing, listing.count()))
 
 
 def open_input(address: str) -> pa.NativeFile:

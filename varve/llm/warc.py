@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from varve.llm import warc_records
 from varve.llm.shared_files import DamagedFileError, claim_folder, complete_output, open_input, spread_files
-from varve.llm.tasks import Batches, Columns, map_batches, size_ranges, text_ranges
+from varve.llm.tasks import Batches, Columns, map_batches, size_ranges, tasks_for, text_ranges
 from varve.llm.warc_records import RECORD_END, Head
 from varve.operators.joins import lookup
 from varve.storage import files
@@ -178,7 +178,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     places = index.select("file", "offset", "length", "block_bytes")
     # Index rows are tiny beside the work that they stand for, so the number of tasks follows the bytes to be read.
     stretches = (places.agg(F.sum("length")).first()[0] or 0) // _STRETCH_BYTES + 1
-    tasks = min(stretches, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = tasks_for(index, stretches)
     in_order = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return map_batches(in_order, read, _CAPTURES)
 
