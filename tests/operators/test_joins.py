@@ -3,7 +3,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import FIXED_SHUFFLES, assert_rows, largest_task_share, plan_of, settings
-from varve.operators.joins import lookup, salted_lookup, salted_pairs
+from varve.operators.joins import lookup, salted_full_join, salted_lookup, salted_pairs
 from varve.operators.skew import find_hot_groups
 
 
@@ -32,6 +32,13 @@ def test_lookups_equal_a_plain_join(spark, flooded, entries, join, how):
         assert_rows(join(flooded, entries, ["key"], how), flooded.join(entries, "key", how))
 
 
+def test_a_salted_full_join_keeps_each_unmatched_entry_once(spark, flooded, entries):
+    # In one partition all copies of a row get the same salt, so the other salts meet no row.
+    for rows in (flooded, flooded.select("key").coalesce(1)):
+        with settings(spark, FIXED_SHUFFLES):
+            assert_rows(salted_full_join(rows, entries, ["key"]), rows.join(entries, "key", "full"))
+
+
 @pytest.mark.parametrize(("left_copies", "right_copies"), [(700, 700), (1, 90_000), (90_000, 1), (5, 5)])
 def test_the_pairs_of_a_key_that_floods_a_join_spread_over_the_tasks(spark, left_copies, right_copies):
     def side(copies: int, name: str) -> DataFrame:
@@ -58,7 +65,8 @@ def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies(spark, entries):
     copies = spark.range(64_000, numPartitions=32).selectExpr("id DIV 64000 AS key")
     with settings(spark, FIXED_SHUFFLES):
         assert largest_task_share(copies.join(entries, "key", "left")) == 1
-        assert largest_task_share(salted_lookup(copies, entries, ["key"])) < 1 / 3
+        for join in (salted_lookup, salted_full_join):
+            assert largest_task_share(join(copies, entries, ["key"])) < 1 / 3
 
 
 def test_adaptive_execution_can_split_a_lookup_into_fresh_aggregates(spark, flooded):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import FIXED_SHUFFLES, plan_of, settings
-from varve.operators.full_extracts import merge_extract
+from varve.operators.full_extracts import merge_extract, store_extract
 from varve.plans.customers.jobs import CUSTOMER
 from varve.plans.responses import extracts
 from varve.plans.responses.answers import distinct_records
@@ -40,10 +40,10 @@ def test_a_report_stays_in_the_jvm_with_few_shuffles_and_none_into_one_task(spar
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
-def test_few_decisions_of_a_merge_reach_the_history_without_shuffling_it_or_regrouping_the_extract(spark, sample_data):
-    dimension, extract = (read_dataset(spark, sample_data, name) for name in ("dim_customer", "customer_snapshot"))
-    plan = plan_of(merge_extract(dimension, extract, CUSTOMER).accepted)
-    assert not re.search("SortMergeJoin|ShuffledHashJoin|SortAggregate", plan)
+def test_a_stored_extract_is_merged_in_one_shuffled_join_without_being_aggregated_again(spark, sample_data):
+    dimension, rows = (read_dataset(spark, sample_data, name) for name in ("dim_customer", "customer_snapshot"))
+    plan = plan_of(merge_extract(dimension, store_extract(rows, CUSTOMER)[0], CUSTOMER))
+    assert re.findall(r"\w+Join|SortAggregate", plan) == ["SortMergeJoin", "BroadcastHashJoin"]
 
 
 @pytest.mark.parametrize("feed", [extracts.NASDAQ, extracts.SP500], ids=lambda feed: feed.name)

@@ -3,82 +3,99 @@
 Equal rows of an extract count once. A key that occurs on differing rows is in conflict.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.checks import Screened
-from varve.operators.dimension import DEACTIVATED, Dimension, close_versions, key_states, open_versions
-from varve.operators.joins import lookup, salted_lookup
-from varve.operators.merge import ACTION
-from varve.storage.scratch import materialize_counting
+from varve.operators.dimension import DEACTIVATED, EXPIRED, Dimension, open_versions, version_columns
+from varve.operators.joins import lookup, salted_full_join, salted_lookup
+from varve.operators.merge import ACTION, KEPT
+from varve.storage.scratch import materialize, materialize_counting
 
 _IN_CONFLICT = "_in_conflict"
 
 
-def screen_extract(extract: DataFrame, spec: Dimension) -> Screened:
-    """The one row of each complete key that isn't in conflict, and the other distinct rows with their ``reason``."""
-    entries, conflicts = materialize_counting(_entries(extract, spec), F.col(_IN_CONFLICT))
-    keyless = extract.where(~spec.has_key()).distinct().withColumn("reason", F.lit("missing_key"))
-    undisputed = entries.where(~F.col(_IN_CONFLICT)).select(*extract.columns)
-    return Screened(undisputed, _conflicting_rows(extract, entries, spec, conflicts).union(keyless))
+class Extract(NamedTuple):
+    """The ``rows`` of an extract, and their ``entries``: one per complete key, which says if that is in conflict."""
+
+    rows: DataFrame
+    entries: DataFrame
+    spec: Dimension
+
+    def undisputed_rows(self) -> DataFrame:
+        """The one row of each complete key that isn't in conflict."""
+        return self.entries.where(~F.col(_IN_CONFLICT)).select(*self.rows.columns)
+
+    def keyless_rows(self) -> DataFrame:
+        """The distinct rows with a null in the key, with that ``reason``."""
+        return self.rows.where(~self.spec.has_key()).distinct().withColumn("reason", F.lit("missing_key"))
+
+
+def store_extract(rows: DataFrame, spec: Dimension) -> tuple[Extract, DataFrame]:
+    """Aggregate an extract once for all later steps, and list the distinct rows in conflict with that ``reason``.
+
+    The extract is searched for these only if there are any.
+    """
+    entries, conflicts = materialize_counting(_entries(rows, spec), F.col(_IN_CONFLICT))
+    keys = entries.where(_IN_CONFLICT).select(*spec.keys)
+    conflicting = lookup(rows, keys, spec.keys, "left_semi").distinct() if conflicts else rows.limit(0)
+    return Extract(rows, entries, spec), conflicting.withColumn("reason", F.lit("conflicting_rows"))
 
 
 def merge_extract(
-    dimension: DataFrame, extract: DataFrame, spec: Dimension, close_deleted_at: datetime | None = None
-) -> Screened:
-    """The dimension after a merge in which a key that the extract lacks counts as deleted, and the rows in conflict.
+    dimension: DataFrame, extract: DataFrame | Extract, spec: Dimension, close_deleted_at: datetime | None = None
+) -> DataFrame:
+    """The dimension after a merge in which a key that the extract lacks counts as deleted.
 
     Each current row that is older than its key's source row ends at the source's time and gets a
     successor. Unknown keys and rows without a key are inserted. All rows of a missing key turn
     inactive and, if they are still open, end at ``close_deleted_at``. A key in conflict is left as it is.
 
-    Both sides are reduced to one row per key before they meet, and only the keys that call for an action
-    are stored. While these are few, as on most days, the history itself is never shuffled.
+    One outer join decides about the current rows, each yielding up to two. Of the closed rows, most of
+    a history, only the keys take part, so that a retired key isn't taken for a new one.
     """
-    spec.check(dimension, extract)
+    rows = extract.rows if isinstance(extract, Extract) else extract
+    spec.check(dimension, rows)
     spec.check_history(dimension, spec.is_active)
-    time, is_undisputed = F.col(spec.changed_at), ~F.col(_IN_CONFLICT)
-    is_live = ~F.col(spec.is_active).eqNullSafe(False) | (F.isnull(spec.valid_to) & (close_deleted_at is not None))
-    states = key_states(dimension.where(spec.has_key()), spec, F.bool_or(is_live).alias("_live"))
-    has_vanished, is_new = F.isnull(_IN_CONFLICT) & F.col("_live"), F.isnull("_known")
-    decisions, conflicts = materialize_counting(
-        _entries(extract, spec)
-        .join(states, list(spec.keys), "full")
-        .where(has_vanished | is_new | ~is_undisputed | (F.col("_oldest_current") < time)),
-        F.col(_IN_CONFLICT),
-    )
-
-    source = F.when(is_undisputed, F.struct(*extract.columns)).alias("_source")
-    orders = decisions.where(~is_new).select(*spec.keys, source, has_vanished.alias("_vanished"))
-    ordered = salted_lookup(dimension, orders, spec.keys)
-    source_time = F.col("_source")[spec.changed_at]
-    is_outdated, is_deleted = F.col(spec.is_current) & (time < source_time), F.col("_vanished") | ~spec.has_key()
-    deactivated = {
-        spec.is_active: F.lit(False),
-        spec.valid_to: F.coalesce(spec.valid_to, F.lit(close_deleted_at)),
-        ACTION: F.lit(DEACTIVATED),
-    }
-    stored = close_versions(ordered, spec, is_outdated, source_time).withColumns(
-        {name: F.when(is_deleted, value).otherwise(F.col(name)) for name, value in deactivated.items()}
+    if rows is extract:
+        extract = Extract(rows, _entries(rows, spec), spec)
+    stored = F.struct(*dimension.columns, F.lit(KEPT).alias(ACTION))
+    end = F.coalesce(spec.valid_to, F.lit(close_deleted_at))
+    deactivated = _edit(stored, {spec.is_active: False, spec.valid_to: end, ACTION: DEACTIVATED})
+
+    is_current, is_undisputed = F.col(spec.is_current), ~F.col(_IN_CONFLICT)
+    history = dimension.where(~is_current.eqNullSafe(True))
+    known_keys = history.select(*spec.keys, F.lit(False).alias(spec.is_current))
+    source_values = {name: F.col(f"_source_{name}") for name in rows.columns}
+    entries = extract.entries.select(
+        *spec.keys, _IN_CONFLICT, *(F.col(name).alias(f"_source_{name}") for name in rows.columns)
     )
-    arrivals = (
-        ordered.where(is_outdated)
-        .select("_source.*")
-        .union(decisions.where(is_new & is_undisputed).select(*extract.columns))
-        .union(extract.where(~spec.has_key()).distinct())
+    known = dimension.where(is_current).unionByName(known_keys, allowMissingColumns=True)
+
+    source_time = source_values[spec.changed_at]
+    closed = _edit(stored, {spec.is_current: False, spec.valid_to: source_time, ACTION: EXPIRED})
+    opened = F.struct(*version_columns(source_values, dimension, spec, source_time))
+    outcome = (
+        F.when(is_current.isNull(), F.array(opened))
+        .when(F.isnull(_IN_CONFLICT), F.array(deactivated))
+        .when(is_undisputed & (F.col(spec.changed_at) < source_time), F.array(closed, opened))
+        .otherwise(F.array(stored))
     )
-    merged = stored.select(*dimension.columns, ACTION).union(open_versions(arrivals, dimension, spec, time))
-    return Screened(merged, _conflicting_rows(extract, decisions, spec, conflicts))
+    paired = salted_full_join(known, entries, spec.keys).where(F.coalesce(is_current, is_undisputed))
+    keyless = open_versions(extract.keyless_rows(), dimension, spec, F.col(spec.changed_at))
+    merged = paired.select(F.inline(outcome)).union(keyless)
+    if history.isEmpty():
+        return merged
 
-
-def _conflicting_rows(extract: DataFrame, entries: DataFrame, spec: Dimension, conflicts: int) -> DataFrame:
-    """The distinct rows of the keys in conflict. The extract is searched for them only if there are any."""
-    keys = entries.where(_IN_CONFLICT).select(*spec.keys)
-    rows = lookup(extract, keys, spec.keys, "left_semi").distinct() if conflicts else extract.limit(0)
-    return rows.withColumn("reason", F.lit("conflicting_rows"))
+    # Only keys that vanish now are stored, so they are mostly few enough to spare the history a shuffle.
+    would_change = ~F.col(spec.is_active).eqNullSafe(False) | ~end.eqNullSafe(F.col(spec.valid_to))
+    vanished = history.where(would_change).select(*spec.keys).distinct().join(entries, list(spec.keys), "left_anti")
+    marked = salted_lookup(history, materialize(vanished.withColumn("_vanished", F.lit(True))), spec.keys)
+    row = F.when(F.col("_vanished") | ~spec.has_key(), deactivated).otherwise(stored)
+    return merged.union(marked.select(F.inline(F.array(row))))
 
 
 def content_changes(source: DataFrame, dimension: DataFrame, spec: Dimension, tracked: Sequence[str]) -> DataFrame:
@@ -143,3 +160,9 @@ def _entries(extract: DataFrame, spec: Dimension) -> DataFrame:
         .agg(F.min(row).alias("_row"), (F.min(row) != F.max(row)).alias(_IN_CONFLICT))
         .select(*spec.keys, "_row.*", _IN_CONFLICT)
     )
+
+
+def _edit(row: Column, values: Mapping[str, object]) -> Column:
+    for name, value in values.items():
+        row = row.withField(name, F.lit(value))
+    return row

@@ -48,6 +48,23 @@ def salted_lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how:
     return lookup(_with_salt(rows, hot), _with_every_salt(entries, hot), [*keys, _SALT], how).drop(_SALT)
 
 
+def salted_full_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ``salted_lookup`` that also keeps the entries without a row.
+
+    Adaptive execution never splits a full outer join, so here the salt is the only protection.
+    Rows that are few enough to be broadcast can't overload a task and aren't sampled.
+    """
+    if is_broadcastable(rows) or not _can_salt(rows, entries, hot := find_hot_groups(rows, keys)):
+        return rows.join(entries, list(keys), "full")
+    is_hot = hot.contains_row()
+    salted = _with_salt(rows, hot).withColumn("_has_row", F.lit(True))
+    joined = salted.join(_with_every_salt(entries, hot), [*keys, _SALT], "full")
+    # That one copy of an entry met no row says nothing, so the copied entries are tested on their own.
+    decided = joined.where(F.col("_has_row") | ~is_hot).drop(_SALT, "_has_row")
+    lone = without_members(entries.where(is_hot), rows.where(is_hot), keys)
+    return decided.unionByName(lone, allowMissingColumns=True)
+
+
 def salted_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of two sides that may both repeat a key, with the pairs spread evenly over the tasks.
 

@@ -50,9 +50,11 @@ def merge_extract(lake: Lakehouse, snapshot: DataFrame, close_deleted_at: dateti
     source rows contradict each other is left alone, and these rows are set aside.
     """
     table = dimension_table(lake)
-    merged, conflicting = full_extracts.merge_extract(table.read(), snapshot, CUSTOMER, close_deleted_at)
+    dimension = table.read()
+    CUSTOMER.check(dimension, snapshot)
+    extract, conflicting = full_extracts.store_extract(snapshot, CUSTOMER)
     rejects_table(lake).replace(conflicting)
-    table.rewrite(merged)
+    table.rewrite(full_extracts.merge_extract(dimension, extract, CUSTOMER, close_deleted_at))
     return table
 
 
@@ -65,9 +67,10 @@ def merge_changed_content(lake: Lakehouse, snapshot: DataFrame, tracked: Sequenc
     table = dimension_table(lake)
     dimension = table.read()
     CUSTOMER.check(dimension, snapshot, *tracked)
-    undisputed, rejected = full_extracts.screen_extract(snapshot, CUSTOMER)
-    rejects_table(lake).replace(rejected)
-    add_versions(table, full_extracts.content_changes(undisputed, dimension, CUSTOMER, tracked), CUSTOMER)
+    extract, conflicting = full_extracts.store_extract(snapshot, CUSTOMER)
+    rejects_table(lake).replace(conflicting.union(extract.keyless_rows()))
+    changes = full_extracts.content_changes(extract.undisputed_rows(), dimension, CUSTOMER, tracked)
+    add_versions(table, changes, CUSTOMER)
     return table
 
 
