@@ -15,13 +15,15 @@ from tokenizers import Tokenizer
 from varve.llm.ragged import Ragged
 
 # Texts are encoded in slices of this size; the larger a slice, the fewer of its words are distinct.
-ENCODING_SLICE_BYTES = 2**23
+ENCODING_SLICE_BYTES = 2**22
 # A worker remembers the ids of about so many words. That only saves time; any other word is encoded anew.
 _REMEMBERED_WORDS = 2**20
 _WORDS_PER_CALL = 1024
-# A space between white space, or between white space and the end, may lie inside a token.
-_INNER_SPACE = r"[\t-\r\x{85}\pZ] ([\t-\r\x{85}\pZ]|$)"
-_PROBE = " It's one of the 1,024 tests in\nthe  U.S. \n(naïve) - 7 8 : end. "
+# Marks the places where a text is cut into words. No UTF-8 text holds this byte.
+_CUT = b"\xff"
+# A space or line feed between white space, or between white space and the end, may lie inside a token.
+_INNER_SPACE = r"[\t-\r\x{85}\pZ][ \n]([\t-\r\x{85}\pZ]|$)"
+_PROBE = "It's one of the 1,024 tests in\nthe  U.S.\n\nSee: \n(naïve) - 7 8 :\r\n'tis the end. "
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,8 +34,8 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes each distinct word once.
 
-    That is exact for tokenizers that start a new token at the space before a word, as byte-level and word-level
-    BPE do. Others are recognised on a probe and get every text whole, as do texts with runs of white space.
+    That is exact for tokenizers that start a new token at the space or line feed before a word, as byte-level and
+    word-level BPE do. Others are recognised on a probe and get every text whole, as do texts with runs of white space.
     """
 
     def __init__(self, definition: str):
@@ -60,15 +62,13 @@ class Encoder:
         return pa.array([np.array(self._whole(text), np.uint32) for text in texts.to_pylist()], self._ids.type)
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        parts = pc.split_pattern(texts, " ")
-        bounds = parts.offsets.to_numpy()
-        split = parts.flatten().dictionary_encode()
-        # Every part but a text's first had a space before it.
-        spaced = pc.binary_replace_slice(split.dictionary, 0, 0, " ")
-        codes = split.indices.to_numpy().copy()
-        codes[bounds[:-1]] = len(spaced) + np.arange(len(texts))
-        ids = self._word_ids(pa.concat_arrays([spaced, parts.flatten().take(bounds[:-1])])).take(codes)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+        marked = texts.cast(pa.large_binary())
+        for space in (b"\n", b" "):
+            marked = pc.replace_substring(marked, space, _CUT + space)
+        parts = pc.split_pattern(marked, _CUT)
+        words = parts.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary.cast(pa.large_string())).take(words.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
