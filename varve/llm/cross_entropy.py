@@ -21,11 +21,12 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.corpus import id_set, one_row_per_id
-from varve.llm.postings import Postings, Totals, sum_over_postings
+from varve.llm.postings import Counting, Postings, Totals, sum_over_postings
 from varve.llm.ragged import Ragged
 from varve.llm.tasks import Batches, Columns, map_batches, text_slices
 from varve.llm.words import hashed_words, scramble
@@ -33,8 +34,10 @@ from varve.storage import scratch
 
 _MODELS = ("target", "background")
 # The token that comes before a text's first word and after its last.
-_BOUNDARY = 1
+_BOUNDARY = xxhash.xxh3_64_intdigest(b"")
 _COUNTING_SLICE_BYTES = 2**23
+# Losses are added as integers, so that no sum depends on the partitioning. A text may have 2**34 bits.
+_UNITS_PER_BIT = 2**29
 
 
 @dataclass(frozen=True)
@@ -52,39 +55,40 @@ class _Models:
         return pd.Index(self.common)
 
     @cached_property
-    def _place_mask(self) -> np.uint64:
-        """The low bits of a bigram's key hold its word's place among the common ones; the others are a hash."""
-        return np.uint64(2 ** len(self.common).bit_length() - 1)
+    def _place_bits(self) -> int:
+        """The low bits of a bigram's key hold the place of a common second word, and the others its first word."""
+        return len(self.common).bit_length()
 
-    def post(self, batch: pa.RecordBatch) -> Postings:
+    def post(self, batch: pa.RecordBatch) -> Iterator[Postings]:
         """Each document's distinct bigrams, with their counts for both models and the count of their second word."""
         tokens = _tokens(batch["text"])
+        places = self._places.get_indexer(tokens.values)
+        is_rare = places < 0
+        names = np.where(is_rare, tokens.values, places.astype(np.uint64))
         # Every text ends in the boundary, so shifting the whole batch also puts one before each text.
-        bigrams = Ragged(scramble(scramble(np.roll(tokens.values, 1)) + tokens.values), tokens.lengths)
-        chosen, bigram_counts = _count_in_rows(bigrams)
-        words, rows, counts = tokens.values[chosen], tokens.rows[chosen], bigram_counts[chosen]
-        places = self._places.get_indexer(words)
-        return Postings(
-            keys=bigrams.values[chosen] & ~self._place_mask | np.maximum(places, 0).astype(np.uint64),
-            families=words * (places < 0),
-            doc_ids=batch["doc_id"].to_numpy()[rows],
-            counts=np.column_stack(
-                [counts * batch["in_target"].to_numpy()[rows], counts, _count_in_rows(tokens)[1][chosen]]
-            ),
-        )
+        before = np.roll(names, 1)
+        keys, families = np.where(is_rare, before, before << self._place_bits | names), names * is_rare
+        chosen, counts = _count_in_rows(Ragged(keys ^ scramble(families), tokens.lengths))
+        in_target, doc_ids = (batch[name].to_numpy()[tokens.rows] for name in ("in_target", "doc_id"))
+        counters = np.column_stack([counts * in_target, counts, _count_in_rows(tokens)[1]])
+        # A common word's place is much shorter than a rare word's hash, so each combination is a part of its own.
+        combinations = (2 * np.roll(is_rare, 1) + is_rare)[chosen]
+        for combination in np.unique(combinations):
+            yield Postings(keys, families, doc_ids, counters).take(chosen[combinations == combination])
 
     def losses(self, postings: Postings, totals: Totals) -> np.ndarray:
-        """Per posting its tokens, and their bits in both models."""
+        """Per posting its tokens, and their losses in both models in ``_UNITS_PER_BIT``."""
         occurrences, own_bigrams = postings.counts[:, 1:2], postings.counts[:, :2]
         words, is_common = totals.of_family[:, :2].copy(), postings.families == 0
-        words[is_common] = self.counts[postings.keys[is_common] & self._place_mask]
+        words[is_common] = self.counts[postings.keys[is_common] % 2**self._place_bits]
         size = max(self.tokens[0], 1)
         scale = size / np.maximum(self.tokens, 1)
         words = (words - postings.counts[:, 2:] * (own_bigrams > 0)) * scale
         bigrams = (totals.of_key[:, :2] - own_bigrams) * scale
         numerators = bigrams + self.strength * (words + 1) / (self.tokens * scale + self.vocabulary_size)
         # A text has each token as often first in a bigram as second, so w can pay for the bigram that it starts.
-        return np.hstack([occurrences, occurrences * np.log2((words + self.strength) / numerators)])
+        bits = occurrences * np.log2((words + self.strength) / numerators)
+        return np.hstack([occurrences, np.rint(bits * _UNITS_PER_BIT).astype(np.int64)])
 
 
 def cross_entropy_difference(
@@ -108,15 +112,10 @@ def cross_entropy_difference(
         .fillna({"in_target": 0})
     )
     models = documents.sparkSession.sparkContext.broadcast(_count_words(texts, strength, common_share))
-    losses = sum_over_postings(
-        texts,
-        lambda batch: models.value.post(batch),
-        lambda postings, totals: models.value.losses(postings, totals),
-        ["tokens", *_MODELS],
-        expected_postings=int(models.value.tokens[1]),
-    )
-    per_token = [(F.sum(name) / F.sum("tokens")).alias(f"{name}_entropy") for name in _MODELS]
-    scored = losses.groupBy("doc_id").agg(F.sum("tokens").cast("bigint").alias("n_tokens"), *per_token)
+    counting = Counting(lambda batch: models.value.post(batch), 3, expected_postings=int(models.value.tokens[1]))
+    losses = sum_over_postings(texts, counting, lambda *totalled: models.value.losses(*totalled), ["tokens", *_MODELS])
+    per_token = [(F.sum(name) / F.sum("tokens") / _UNITS_PER_BIT).alias(f"{name}_entropy") for name in _MODELS]
+    scored = losses.groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), *per_token)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 

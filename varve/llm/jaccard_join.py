@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.corpus import id_set, one_row_per_id
 from varve.llm.jaccard_tiles import LINKED, TILE, Members, verify_tiles
-from varve.llm.postings import Postings, Totalled, with_corpus_totals
+from varve.llm.postings import Counting, Postings, Totalled, with_corpus_totals
 from varve.llm.ragged import Ragged
 from varve.llm.tasks import Batches, Columns, map_batches, text_slices
 from varve.llm.words import hashed_windows, hashed_words
@@ -126,10 +126,10 @@ def _equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The sets that may link, with their ``shared`` shingles from rare to common, of which ``n_prefix`` are prefix."""
 
-    def post(batch: pa.RecordBatch) -> Postings:
+    def post(batch: pa.RecordBatch) -> Iterator[Postings]:
         shingles = _shingle_sets(batch["text"], shingle_words)
         keys, doc_ids = shingles.values, batch["doc_id"].to_numpy()[shingles.rows]
-        return Postings(keys, np.zeros_like(keys), doc_ids, np.ones((len(keys), 1), np.uint8))
+        yield Postings(keys, np.zeros_like(keys), doc_ids, np.ones((len(keys), 1), np.uint8))
 
     def keep_shared(totalled: Totalled) -> Iterator[Columns]:
         for postings, totals in totalled:
@@ -140,10 +140,9 @@ def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min
     sets = members.where(~is_copy).drop("doc_id")
     sightings = with_corpus_totals(
         texts.join(id_set(members.where(is_copy)), "doc_id", "left_anti"),
-        post,
+        Counting(post, counters=1, expected_postings=sets.agg(F.sum("size")).first()[0] or 0),
         keep_shared,
         "set_id bigint, frequency bigint, shingle bigint",
-        expected_postings=sets.agg(F.sum("size")).first()[0] or 0,
     )
     in_order = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
     least_overlap = F.call_function("div", F.col("size") * min_percent + 99, F.lit(100))

@@ -1,8 +1,8 @@
 """Telling every document how often each of its n-grams occurs in the whole corpus, in a single shuffle.
 
 In SQL this is a ``groupBy`` on the n-gram and a join back, which shuffles a row per n-gram and document twice. Here
-each slice of documents sends all that it has for one hash bucket of n-grams as one row of packed arrays. The buckets
-grow in number with the corpus and not in size, so the rows get shorter as it grows, down to one posting each.
+each slice of documents sends all that it has for one hash bucket of n-grams as one of the ``parcels``. The buckets
+grow in number with the corpus and not in size, so the parcels get smaller as it grows, down to one posting each.
 
 A slice sums up the n-grams that several of its documents share. A bucket holds in memory only those sums and the
 lone postings, so one entry per n-gram and slice, like any partial aggregation. The postings behind the sums, among
@@ -20,21 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.ragged import Ragged
-from varve.llm.tasks import Batches, Columns, map_batches, runs, tasks_for, text_ranges, text_slices
+from varve.llm import parcels
+from varve.llm.tasks import Batches, Columns, map_batches, runs, tasks_for, text_slices
 from varve.llm.words import scramble
 
 POSTINGS_PER_BUCKET = 1_000_000
 
 # The kinds of shuffled rows, in the order in which a bucket reads them.
 _SUMS, _LONE, _SUMMED = range(3)
-_PACKED = "bucket int, doc_ids binary, keys binary, families binary, counts binary, count_bytes int, kind int"
 
 
 class Postings(NamedTuple):
     """Entries that say that a document holds a key. ``counts`` has a row per entry and a column per counter.
 
-    Keys may belong to ``families`` of moderate size, which are totalled too; 0 stands for none.
+    Keys may belong to ``families`` of moderate size, which are named by a hash and totalled too; 0 stands for none.
+    A key need only be unique within its family.
     """
 
     keys: np.ndarray
@@ -42,6 +42,10 @@ class Postings(NamedTuple):
     doc_ids: np.ndarray
     counts: np.ndarray
 
+    def identities(self) -> np.ndarray:
+        """What tells the keys of all families apart."""
+        return self.keys ^ scramble(self.families)
+
     def take(self, places: np.ndarray) -> Self:
         """The entries at the given places."""
         return type(self)(*(column.take(places, axis=0) for column in self))
@@ -54,81 +58,81 @@ class Totals(NamedTuple):
     of_family: np.ndarray
 
 
+class Counting(NamedTuple):
+    """How to count: ``post`` lists the postings of a slice of documents, each with so many ``counters``.
+
+    It may list them in several parts, so that small keys travel in fewer bytes. ``expected_postings`` sets the number
+    of buckets and has no effect on the result.
+    """
+
+    post: Callable[[pa.RecordBatch], Iterable[Postings]]
+    counters: int
+    expected_postings: int
+
+    @property
+    def buckets(self) -> int:
+        return max(math.ceil(self.expected_postings / POSTINGS_PER_BUCKET), 1)
+
+
 Totalled = Iterator[tuple[Postings, Totals]]
 
 
 def with_corpus_totals(
-    documents: DataFrame,
-    post: Callable[[pa.RecordBatch], Postings],
-    finish: Callable[[Totalled], Iterable[Columns]],
-    schema: str,
-    expected_postings: int,
+    documents: DataFrame, counting: Counting, finish: Callable[[Totalled], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """The rows that ``finish`` makes of postings and their totals.
-
-    ``post`` lists the postings of a slice of documents. Every posting reaches ``finish`` exactly once.
-    ``expected_postings`` sets the number of buckets and has no effect on the result.
-    """
-    buckets = _bucket_count(expected_postings)
+    """The rows that ``finish`` makes of the documents' postings and their totals. Each reaches it exactly once."""
+    buckets = counting.buckets
 
     def pack(postings: Postings, kind: int) -> Columns:
         keys, families, doc_ids, counts = postings
-        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        targets, *blobs = _pack(np.where(families, families, keys), buckets, doc_ids, keys, families, counts)
-        return targets, *blobs, np.full(len(targets), counts.itemsize), np.full(len(targets), kind)
+        packed = parcels.pack(np.where(families, families, keys), buckets, doc_ids, [keys, families, *counts.T])
+        return *packed, np.full(len(packed[0]), kind)
 
     def scatter(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches):
-            postings = post(batch)
-            codes, sums = _sum_by(postings.keys, postings.counts)
+        for postings in chain.from_iterable(counting.post(batch.sort_by("doc_id")) for batch in text_slices(batches)):
+            codes, sums = _sum_by(postings.identities(), postings.counts)
             is_shared = np.bincount(codes) > 1
             summed = np.flatnonzero(is_shared[codes])
-            heads = postings.take(summed[np.unique(codes[summed], return_index=True)[1]])
-            yield pack(heads._replace(counts=sums[is_shared]), _SUMS)
+            heads = np.sort(summed[np.unique(codes[summed], return_index=True)[1]])
+            yield pack(postings.take(heads)._replace(counts=sums[codes[heads]]), _SUMS)
             yield pack(postings.take(np.flatnonzero(~is_shared[codes])), _LONE)
             yield pack(postings.take(summed), _SUMMED)
 
     def gather(batches: Batches) -> Iterable[Columns]:
-        slices = (batch[rows] for batch in batches for rows in text_ranges(batch["keys"]))
-        return finish(chain.from_iterable(_total_bucket(bucket) for _, bucket in runs(slices, "bucket")))
+        return finish(chain.from_iterable(_total_bucket(bucket) for _, bucket in runs(batches, "target")))
 
-    dealt = map_batches(documents, scatter, _PACKED).repartitionById(tasks_for(documents, buckets), F.col("bucket"))
-    return map_batches(dealt.sortWithinPartitions("bucket", "kind"), gather, schema)
+    scattered = map_batches(documents, scatter, f"{parcels.parcel_schema(2 + counting.counters)}, kind int")
+    dealt = scattered.repartitionById(tasks_for(documents, buckets), F.col("target"))
+    return map_batches(dealt.sortWithinPartitions("target", "kind", "layout"), gather, schema)
 
 
 def sum_over_postings(
-    documents: DataFrame,
-    post: Callable[[pa.RecordBatch], Postings],
-    measure: Callable[[Postings, Totals], np.ndarray],
-    names: Sequence[str],
-    expected_postings: int,
+    documents: DataFrame, counting: Counting, measure: Callable[[Postings, Totals], np.ndarray], names: Sequence[str]
 ) -> DataFrame:
-    """By ``doc_id``, the sums of the ``names`` that ``measure`` computes from each posting and its totals.
+    """By ``doc_id``, the sums of the non-negative integer ``names`` that ``measure`` computes for each posting.
 
-    In a large corpus nearly every posting of a document lies in another task, so the values also travel back packed.
-    A document may get a few rows, whose sums add up.
+    In a large corpus nearly every posting of a document lies in another task, so the values travel back in parcels
+    too. A document may get a few rows, whose sums add up.
     """
-    tasks = tasks_for(documents, _bucket_count(expected_postings))
+    tasks = tasks_for(documents, counting.buckets)
 
     def send_back(totalled: Totalled) -> Iterator[Columns]:
         for doc_ids, sums in _sum_by_document((part.doc_ids, measure(part, totals)) for part, totals in totalled):
-            yield _pack(doc_ids.view(np.uint64), tasks, doc_ids, sums)
+            yield parcels.pack(doc_ids.view(np.uint64), tasks, doc_ids, sums.T)
 
     def add_up(batches: Batches) -> Iterator[Columns]:
-        parts = (
-            (_unpack_ids(batch), Ragged.from_binary(batch["sums"], np.float64).values.reshape(-1, len(names)))
-            for batch in batches
-        )
+        parts = ((doc_ids, np.column_stack(columns).view(np.int64)) for doc_ids, columns in parcels.unpack(batches))
         for doc_ids, sums in _sum_by_document(parts):
             yield doc_ids, *sums.T
 
-    sent = with_corpus_totals(documents, post, send_back, "task int, doc_ids binary, sums binary", expected_postings)
-    schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in names)])
-    return map_batches(sent.repartitionById(tasks, F.col("task")), add_up, schema)
+    sent = with_corpus_totals(documents, counting, send_back, parcels.parcel_schema(len(names)))
+    schema = ", ".join(f"{name} bigint" for name in ("doc_id", *names))
+    return map_batches(sent.repartitionById(tasks, F.col("target")).sortWithinPartitions("layout"), add_up, schema)
 
 
-def _bucket_count(expected_postings: int) -> int:
-    return max(math.ceil(expected_postings / POSTINGS_PER_BUCKET), 1)
+def _unpack(batches: Batches) -> Iterator[Postings]:
+    for doc_ids, (keys, families, *counts) in parcels.unpack(batches):
+        yield Postings(keys, families, doc_ids, np.column_stack(counts).astype(np.int32))
 
 
 def _total_bucket(bucket: Batches) -> Totalled:
@@ -136,23 +140,24 @@ def _total_bucket(bucket: Batches) -> Totalled:
     streamed: Iterable[Postings] = ()
     for (kind,), batches in runs(bucket, "kind"):
         if kind == _SUMMED:
-            streamed = map(_unpack, batches)
+            streamed = _unpack(batches)
             break
-        held[kind].extend(map(_unpack, batches))
+        held[kind].extend(_unpack(batches))
 
-    entries = Postings(*map(np.concatenate, zip(*held[_SUMS], *held[_LONE])))
-    levels = [_sum_by(column, entries.counts) for column in (entries.keys, entries.families)]
+    entries = ((part.identities(), part.families, part.counts) for part in (*held[_SUMS], *held[_LONE]))
+    identities, families, counts = map(np.concatenate, zip(*entries))
+    levels = [_sum_by(identities, counts), _sum_by(families, counts)]
 
     def totals_at(places: np.ndarray | slice) -> Totals:
         return Totals(*(sums.take(codes[places], axis=0) for codes, sums in levels))
 
     start = sum(len(part.keys) for part in held[_SUMS])
-    summed_keys, summed_places = np.unique(entries.keys[:start], return_index=True)
+    summed_keys, summed_places = np.unique(identities[:start], return_index=True)
     for postings in held[_LONE]:
         yield postings, totals_at(slice(start, start := start + len(postings.keys)))
     index = pd.Index(summed_keys)
     for postings in streamed:
-        yield postings, totals_at(summed_places[index.get_indexer(postings.keys)])
+        yield postings, totals_at(summed_places[index.get_indexer(postings.identities())])
 
 
 def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,45 +171,15 @@ def _sum_by_document(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator
 
     def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         doc_ids, values = map(np.concatenate, zip(*held))
-        codes, distinct = pd.factorize(doc_ids, sort=True)
-        return distinct, np.column_stack([np.bincount(codes, column) for column in values.T])
+        sums = pd.DataFrame(values).groupby(doc_ids).sum()
+        return sums.index.to_numpy(), sums.to_numpy()
 
-    waiting = []
+    waiting, added = [], 0
     for part in parts:
         waiting.append(part)
-        if sum(len(doc_ids) for doc_ids, _ in waiting) >= POSTINGS_PER_BUCKET:
-            waiting = [merged(waiting)]
+        if 2 * (added := added + len(part[0])) >= POSTINGS_PER_BUCKET:
+            waiting, added = [merged(waiting)], 0
             if 2 * len(waiting[0][0]) >= POSTINGS_PER_BUCKET:
                 yield waiting.pop()
     if waiting:
         yield merged(waiting)
-
-
-def _pack(keys: np.ndarray, target_count: int, doc_ids: np.ndarray, *columns: np.ndarray) -> Columns:
-    """Deal entries out by their keys: one row per target, with its number and the bytes of each column.
-
-    Ids are written as steps from the one before, which Spark's compression shrinks to almost nothing.
-    """
-    targets = (scramble(keys) % np.uint64(target_count)).astype(np.min_scalar_type(target_count))
-    order = np.argsort(targets, kind="stable")
-    targets, doc_ids = targets[order].astype(np.int32), doc_ids[order]
-    starts = np.flatnonzero(np.diff(targets, prepend=-1))
-    steps = np.diff(doc_ids, prepend=0)
-    steps[starts] = doc_ids[starts]
-    sizes, ordered = np.diff(starts, append=len(targets)), [steps, *(column.take(order, axis=0) for column in columns)]
-    return targets[starts], *(Ragged(values, sizes).to_binary() for values in ordered)
-
-
-def _unpack_ids(batch: pa.RecordBatch) -> np.ndarray:
-    steps = Ragged.from_binary(batch["doc_ids"], np.int64)
-    walked = np.cumsum(steps.values)
-    return walked - np.repeat((walked - steps.values)[steps.bounds[:-1]], steps.lengths)
-
-
-def _unpack(batch: pa.RecordBatch) -> Postings:
-    keys, families = (Ragged.from_binary(batch[name], np.uint64).values for name in ("keys", "families"))
-    counts = [
-        Ragged.from_binary(rows["counts"], f"u{count_bytes}").values
-        for (count_bytes,), (rows,) in runs(iter([batch]), "count_bytes")
-    ]
-    return Postings(keys, families, _unpack_ids(batch), np.concatenate(counts).reshape(len(keys), -1))
