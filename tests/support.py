@@ -111,17 +111,6 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-@contextmanager
-def counting_shuffled_rows(spark: SparkSession, counts: list[int]) -> Iterator[None]:
-    """Append the number of rows that the stages of a block write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    yield
-    context.listenerBus().waitUntilEmpty()
-    stages = map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId()))
-    counts.append(sum(stage.shuffleWriteRecords() for stage in stages))
-
-
 def _bag(rows: Iterable[tuple]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 

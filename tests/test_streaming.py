@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_rows, at, counting_shuffled_rows, frame
-from varve import Lakehouse
+from tests.support import assert_rows, at, frame, plan_of
+from varve import Lakehouse, Table
 from varve.plans.countries.jobs import silver_table
 from varve.sources.datasets import COLUMNS, read_dataset
 from varve.storage import scratch
+from varve.storage.lakehouse import SILVER
 from varve.streaming import jobs
+from varve.streaming.batches import BUCKET, create_bucketed, update_buckets
 
 OUTPUTS = {
     "responses_to_bronze": [jobs.usable_responses_table, jobs.unusable_responses_table],
@@ -86,12 +88,23 @@ def test_a_late_change_splits_a_stored_version_and_rewrites_only_its_bucket(spar
     assert len(earlier_files - set(table.read().inputFiles())) == 1 < len(earlier_files)
 
 
-@pytest.mark.parametrize("job_name", ["customer_states", "customer_history"])
-def test_what_a_batch_shuffles_does_not_grow_with_the_stored_state(spark, job_name):
-    shuffled = []
-    for customers in (2000, 20_000):
-        feeder = Feeder(Lakehouse.temporary(spark), job_name)
-        feeder.run(customer_changes=changes(spark, *((customer, 1, "Old") for customer in range(customers))))
-        with counting_shuffled_rows(spark, shuffled):
-            feeder.run(customer_changes=changes(spark, *((customer, 2, "New") for customer in range(50))))
-    assert 0 < shuffled[1] <= 1.2 * shuffled[0] < 1000
+@pytest.mark.parametrize("stored_keys", [2000, 20_000])
+def test_only_the_rows_of_a_batchs_keys_are_shuffled_however_many_are_stored(spark, lake, monkeypatch, stored_keys):
+    table, combined, plans = lake.table(SILVER, "states", [BUCKET]), [], []
+    create_bucketed(table, "id bigint")
+    update_buckets(table, spark.range(stored_keys), ["id"], lambda rows: rows)
+    write = Table.overwrite_partitions
+
+    def combine(rows: DataFrame) -> DataFrame:
+        combined.append(rows.count())
+        return rows.distinct()
+
+    def explain_and_write(target: Table, rows: DataFrame, grouped: bool) -> Table:
+        plans.append(plan_of(rows))
+        return write(target, rows, grouped)
+
+    monkeypatch.setattr(Table, "overwrite_partitions", explain_and_write)
+    update_buckets(table, spark.range(-10, 40), ["id"], combine)
+    assert (combined, table.read().count()) == ([90], stored_keys + 10)
+    above_union, carried = plans[0].partition("Union")[0], plans[0].partition("LeftAnti")[2]
+    assert carried and "hashpartitioning" not in above_union + carried and "SortMergeJoin" not in plans[0]

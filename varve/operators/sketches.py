@@ -14,6 +14,8 @@ _LOG_BUCKETS = 14
 _QUANTILE_ACCURACY = 1000
 # The frequent-items sketch is off by less than this many times rows / tracked items.
 _FREQUENT_ITEMS_ERROR = 3.5
+# The sketches of all tasks are first merged into at most so many.
+_MERGE_GROUPS = 1024
 
 
 def daily_cardinalities(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
@@ -72,17 +74,22 @@ def hot_keys(rows: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """The non-null keys that flood a table, as text, with ``total_rows`` and ``estimated_rows``.
 
     Every key with ``min_share`` of the rows is found and none with less than half of that, because
-    the estimates are off by less than a quarter of it. Only one sketch per task is shuffled.
+    the estimates are off by less than a quarter of it. Only one sketch per task is shuffled, and they
+    are merged in two steps, so that no task gets them all.
     """
     tolerance = min_share / 4
     threshold = min_share - tolerance
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / tolerance)
     most_that_can_pass = math.ceil(1 / (threshold - tolerance))
-    frequent = F.call_function(
-        "approx_top_k", F.col(key).cast("string"), F.lit(most_that_can_pass), F.lit(tracked)
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("item"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most_that_can_pass))
     return (
-        rows.agg(F.count("*").alias("total_rows"), frequent.alias("frequent"))
+        rows.select(F.col(key).cast("string").alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("total_rows"), frequent.alias("frequent"))
         .select("total_rows", F.inline("frequent"))
         .where(F.col("item").isNotNull() & (F.col("count") >= threshold * F.col("total_rows")))
         .select(F.col("item").alias("key_value"), "total_rows", F.col("count").alias("estimated_rows"))

@@ -37,14 +37,14 @@ class Reach(NamedTuple):
 
 
 def reach_of(batch: DataFrame, partition: str, *ids: str) -> Reach:
-    """Find the batch's days or buckets, and its range of each id column.
+    """Find the batch's days or buckets, and its range of each id, which is a column or SQL expression.
 
     Ids mostly ascend with time, so a small batch's range rules out most files of its day.
     """
-    ranges = (F.struct(F.min(name), F.max(name)) for name in ids)
+    ranges = (F.struct(F.min(value), F.max(value)) for value in map(F.expr, ids))
     values, *bounds = batch.agg(F.collect_set(partition), *ranges).first()
     partitions = F.col(partition).isin(values)
-    in_range = [F.col(name).between(low, high) for name, (low, high) in zip(ids, bounds)]
+    in_range = [F.expr(value).between(low, high) for value, (low, high) in zip(ids, bounds)]
     return Reach(partitions, partitions & reduce(or_, in_range) if ids else partitions)
 
 

@@ -108,7 +108,7 @@ def countries_to_silver(lake: Lakehouse, countries: DataFrame) -> DataStreamWrit
     table = silver_table(lake).create(promoted.schema)
 
     def apply(batch: DataFrame) -> None:
-        append_unseen(table, batch, batch.columns, reach_of(batch, "ingest_date").rows)
+        append_unseen(table, batch, batch.columns, reach_of(batch, "ingest_date", "unix_micros(ingested_time)").rows)
 
     return for_each_batch(promoted, lake.stream_progress("countries_to_silver"), apply)
 
@@ -144,7 +144,7 @@ def customer_history(lake: Lakehouse, changes: DataFrame, bucket_bytes: int = BU
 def fetch_outcomes(lake: Lakehouse, responses: DataFrame) -> DataStreamWriter:
     """Keep the numbers of responses and errors per feed and UTC hour.
 
-    A narrow ledger holds each response once, and a batch recounts the days that it touches.
+    A narrow ledger holds each response once, and a batch recounts from its first hour on, in its days.
     """
     error = F.col("error_text")
     outcomes = responses.select(
@@ -170,7 +170,10 @@ def fetch_outcomes(lake: Lakehouse, responses: DataFrame) -> DataStreamWriter:
     def apply(batch: DataFrame) -> None:
         reach = reach_of(batch, "fetch_date", "response_id")
         append_unseen(ledger, batch, ["response_id"], reach.rows)
-        counts.overwrite_partitions(hourly(ledger.read().where(reach.partitions)))
+        first_hour = F.timestamp_seconds(F.lit(batch.agg(F.min(F.unix_seconds(utc_hour("fetched_at")))).first()[0]))
+        recounted = hourly(ledger.read().where(reach.partitions & (F.col("fetched_at") >= first_hour)))
+        settled = counts.read().where(reach.partitions & (F.col("window_start") < first_hour))
+        counts.overwrite_partitions(recounted.unionByName(settled))
 
     return for_each_batch(outcomes, lake.stream_progress("fetch_outcomes"), apply)
 
