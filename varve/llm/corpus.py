@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.text import quoted
 from varve.sources.datasets import dataset_path
 from varve.storage.scratch import materialize_counting
 
@@ -43,6 +44,11 @@ def id_set(rows: DataFrame) -> DataFrame:
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id isn't in an ``id_set``, with their columns in the same order."""
+    return documents.join(ids, "doc_id", "left_anti").select(*map(quoted, documents.columns))
+
+
 def bounded_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
     """At most ``size`` rows, those whose ids hash lowest. Only about twice as many are ever brought together."""
     draw = F.shiftrightunsigned(F.xxhash64(id_column), 11) / 2**53
@@ -62,4 +68,4 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max_by("document", F.struct("text")).alias("document"))
     )
-    return identified.join(repeated, "doc_id", "left_anti").unionByName(chosen.select("document.*"))
+    return without_ids(identified, repeated).unionByName(chosen.select("document.*"))

@@ -70,10 +70,10 @@ class _Models:
         keys, families = np.where(is_rare, before, before << self._place_bits | names), names * is_rare
         chosen, counts = _count_in_rows(Ragged(keys ^ scramble(families), tokens.lengths))
         in_target, doc_ids = (batch[name].to_numpy()[tokens.rows] for name in ("in_target", "doc_id"))
-        counters = np.column_stack([counts * in_target, counts, _count_in_rows(tokens)[1]])
+        counters = np.column_stack([counts * in_target, counts, _count_in_rows(tokens)[1]]).astype(np.int32)
         # A common word's place is much shorter than a rare word's hash, so each combination is a part of its own.
         combinations = (2 * np.roll(is_rare, 1) + is_rare)[chosen]
-        for combination in np.unique(combinations):
+        for combination in range(4):
             yield Postings(keys, families, doc_ids, counters).take(chosen[combinations == combination])
 
     def losses(self, postings: Postings, totals: Totals) -> np.ndarray:

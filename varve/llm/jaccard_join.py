@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.corpus import id_set, one_row_per_id
+from varve.llm.corpus import id_set, one_row_per_id, without_ids
 from varve.llm.jaccard_tiles import LINKED, TILE, Members, verify_tiles
 from varve.llm.postings import Counting, Postings, Totalled, with_corpus_totals
 from varve.llm.ragged import Ragged
@@ -80,7 +80,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, min_perce
         classes = _classes(known.unionByName(_link(rest, _routes(rest, min_percent), min_percent)))
     surplus = members.where(F.col("doc_id") != F.col("set_id")).select("doc_id")
     surplus = surplus.union(classes.where(F.col("set_id") != F.col("class_id")).select("set_id"))
-    return documents.join(id_set(surplus), "doc_id", "left_anti")
+    return without_ids(documents, id_set(surplus))
 
 
 def _prepare(documents: DataFrame, shingle_words: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
@@ -139,7 +139,7 @@ def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min
     is_copy = F.col("doc_id") != F.col("set_id")
     sets = members.where(~is_copy).drop("doc_id")
     sightings = with_corpus_totals(
-        texts.join(id_set(members.where(is_copy)), "doc_id", "left_anti"),
+        without_ids(texts, id_set(members.where(is_copy))),
         Counting(post, counters=1, expected_postings=sets.agg(F.sum("size")).first()[0] or 0),
         keep_shared,
         "set_id bigint, frequency bigint, shingle bigint",

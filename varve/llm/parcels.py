@@ -24,9 +24,9 @@ def parcel_schema(columns: int) -> str:
 
 
 def pack(keys: np.ndarray, target_count: int, doc_ids: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
-    """Deal entries out to the targets by a hash of their ``keys``. Ascending ids take the least room."""
+    """Deal entries out to the targets by a hash of their ``keys``."""
     targets = (scramble(keys) % np.uint64(target_count)).astype(np.min_scalar_type(target_count))
-    order = np.argsort(targets, kind="stable")
+    order = np.lexsort([doc_ids, targets])
     targets, doc_ids = targets[order].astype(np.int32), doc_ids[order]
     starts = np.flatnonzero(np.diff(targets, prepend=-1))
     sizes, steps = np.diff(starts, append=len(targets)), np.diff(doc_ids, prepend=0)

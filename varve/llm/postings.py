@@ -1,11 +1,11 @@
 """Telling every document how often each of its n-grams occurs in the whole corpus, in a single shuffle.
 
 In SQL this is a ``groupBy`` on the n-gram and a join back, which shuffles a row per n-gram and document twice. Here
-each slice of documents sends all that it has for one hash bucket of n-grams as one of the ``parcels``. The buckets
+each load of documents sends all that it has for one hash bucket of n-grams as one of the ``parcels``. The buckets
 grow in number with the corpus and not in size, so the parcels get smaller as it grows, down to one posting each.
 
-A slice sums up the n-grams that several of its documents share. A bucket holds in memory only those sums and the
-lone postings, so one entry per n-gram and slice, like any partial aggregation. The postings behind the sums, among
+A load sums up the n-grams that several of its documents share. A bucket holds in memory only those sums and the
+lone postings, so one entry per n-gram and load, like any partial aggregation. The postings behind the sums, among
 them all that a hot n-gram brings, are sorted last and stream past the finished totals.
 """
 
@@ -61,8 +61,8 @@ class Totals(NamedTuple):
 class Counting(NamedTuple):
     """How to count: ``post`` lists the postings of a slice of documents, each with so many ``counters``.
 
-    It may list them in several parts, so that small keys travel in fewer bytes. ``expected_postings`` sets the number
-    of buckets and has no effect on the result.
+    It may list them in a fixed number of parts, so that small keys travel in fewer bytes. ``expected_postings`` sets
+    the number of buckets and has no effect on the result.
     """
 
     post: Callable[[pa.RecordBatch], Iterable[Postings]]
@@ -89,11 +89,11 @@ def with_corpus_totals(
         return *packed, np.full(len(packed[0]), kind)
 
     def scatter(batches: Batches) -> Iterator[Columns]:
-        for postings in chain.from_iterable(counting.post(batch.sort_by("doc_id")) for batch in text_slices(batches)):
+        for postings in _in_loads(map(counting.post, text_slices(batches))):
             codes, sums = _sum_by(postings.identities(), postings.counts)
             is_shared = np.bincount(codes) > 1
             summed = np.flatnonzero(is_shared[codes])
-            heads = np.sort(summed[np.unique(codes[summed], return_index=True)[1]])
+            heads = summed[np.unique(codes[summed], return_index=True)[1]]
             yield pack(postings.take(heads)._replace(counts=sums[codes[heads]]), _SUMS)
             yield pack(postings.take(np.flatnonzero(~is_shared[codes])), _LONE)
             yield pack(postings.take(summed), _SUMMED)
@@ -130,6 +130,16 @@ def sum_over_postings(
     return map_batches(sent.repartitionById(tasks, F.col("target")).sortWithinPartitions("layout"), add_up, schema)
 
 
+def _in_loads(slices: Iterator[Iterable[Postings]]) -> Iterator[Postings]:
+    """Join the like parts of consecutive slices, about a bucket's worth at a time, which makes for fuller parcels."""
+    for first in slices:
+        load = [list(first)]
+        while sum(len(part.keys) for part in chain(*load)) < POSTINGS_PER_BUCKET and (more := next(slices, None)):
+            load.append(list(more))
+        for alike in zip(*load, strict=True):
+            yield Postings(*map(np.concatenate, zip(*alike)))
+
+
 def _unpack(batches: Batches) -> Iterator[Postings]:
     for doc_ids, (keys, families, *counts) in parcels.unpack(batches):
         yield Postings(keys, families, doc_ids, np.column_stack(counts).astype(np.int32))
