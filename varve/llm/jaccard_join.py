@@ -120,7 +120,7 @@ def _equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     alone = {"set_id": F.coalesce("set_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
-    return materialize(salted_lookup(signed, repeated, ["digest"]).withColumns(alone).drop("digest"))
+    return materialize(lookup(signed, repeated, ["digest"]).withColumns(alone).drop("digest"))
 
 
 def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
