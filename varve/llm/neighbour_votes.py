@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.corpus import bounded_sample, whole_row
 from varve.llm.ragged import Ragged
-from varve.llm.tasks import Batches, Columns, map_batches, ship_library, text_ranges
+from varve.llm.tasks import Batches, Columns, map_batches, prepare_workers, release_memory, text_ranges
 from varve.llm.words import hashed_windows, hashed_words
 from varve.storage.scratch import materialize
 
@@ -106,12 +106,14 @@ def score_quality(documents: DataFrame, model: VotingModel) -> DataFrame:
 
 
 def _score_column(spark: SparkSession, model: VotingModel) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(shared.value.score(texts))
+        release_memory()
 
     return score("text")
 

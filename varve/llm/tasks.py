@@ -24,12 +24,19 @@ Columns = Sequence[object]
 
 # Working arrays take some tens of bytes per byte of text, so this keeps a task under a few hundred megabytes.
 SLICE_BYTES = 2**21
+_BATCH_BYTES = 2**23
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once per application, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library's code to the executors, once per application, so that they need not have it installed.
+
+    Unless the session has a limit of its own, Arrow batches are also limited to ``_BATCH_BYTES``. Each is held several
+    times outside the JVM's heap, and Spark's default suits narrow rows rather than texts.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
     if spark.sparkContext in _supplied:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
@@ -43,15 +50,22 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and shouldn't sit on it while others work."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are converted to the schema's types."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
     def converted(batches: Batches) -> Batches:
         for values in work(batches):
             yield pa.record_batch(list(values), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(converted, columns)
 
