@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tests.support import assert_rows, at, frame, plan_of
 from varve import Lakehouse, Table
 from varve.plans.countries.jobs import silver_table
 from varve.sources.datasets import COLUMNS, read_dataset
+from varve.sources.deliveries import read_screener_csv
 from varve.storage import scratch
 from varve.storage.lakehouse import SILVER
 from varve.streaming import jobs
@@ -67,6 +69,16 @@ def test_a_replayed_batch_changes_nothing(spark, lake, sample_data, job_name):
         assert_rows(table.read(), rows)
 
 
+def test_two_downloads_of_one_day_give_all_their_pairs(spark, lake, tmp_path):
+    (tmp_path / "screener.csv").write_text("Symbol\nA\nB\n")
+    feeder, day, requests = Feeder(lake, "answered_lines"), at(2).date(), list(product(["nyse", "amex"], "AB"))
+    answers = [(number, feed, day, symbol, at(2), None, "{}") for number, (feed, symbol) in enumerate(requests)]
+    nyse, amex = (read_screener_csv(spark, f"{tmp_path}/screener.csv", feed, day) for feed in ("nyse", "amex"))
+    feeder.run(symbol_lists=nyse)
+    feeder.run(symbol_lists=amex, profile_responses=frame(spark, COLUMNS["profile_responses"], answers))
+    assert_rows(jobs.answered_lines_table(lake).read().select("feed", "symbol"), requests)
+
+
 def test_only_a_newer_change_brings_a_deleted_customer_back(spark, lake):
     feeder = Feeder(lake, "customer_states")
     feeder.run(customer_changes=changes(spark, (1, 5, None), (2, 5, None)))

@@ -76,9 +76,9 @@ def _change_type(spec: Dimension) -> Column:
     return F.when(F.isnull("_known"), "new").when(F.col("_oldest_current") < F.col(spec.changed_at), "changed")
 
 
-def expire_keys(dimension: DataFrame, hits: DataFrame, spec: Dimension, as_of: date | datetime) -> DataFrame:
-    """Close, at ``as_of``, the current rows whose key occurs in ``hits``."""
-    return _close_current(dimension, hits.select(*spec.keys).distinct(), spec, F.lit(as_of))
+def expire_keys(dimension: DataFrame, keys: DataFrame, spec: Dimension, as_of: date | datetime) -> DataFrame:
+    """Close, at ``as_of``, the current rows of some distinct ``keys``."""
+    return _close_current(dimension, keys, spec, F.lit(as_of))
 
 
 def expire_and_insert(

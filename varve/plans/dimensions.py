@@ -73,7 +73,8 @@ def add_stored_versions(
 
 def expire_in_table(table: Table, hits: DataFrame, spec: Dimension, as_of: date | datetime) -> DataFrame:
     """Close the stored current rows whose key occurs in ``hits``."""
-    return rewrite_current(table, spec, lambda rows: scd.expire_keys(rows, hits, spec, as_of))
+    keys = materialize(hits.select(*spec.keys).distinct())
+    return rewrite_current(table, spec, lambda rows: scd.expire_keys(rows, keys, spec, as_of))
 
 
 def merge_into(

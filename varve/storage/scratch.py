@@ -4,7 +4,7 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import Context, ContextVar
 
@@ -55,15 +55,16 @@ def at_end_of_scope(clean_up: Callable[[], object]) -> None:
         removals.callback(clean_up)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and return them from storage.
 
     This cuts the lineage and pins values that would differ on recomputation. Spark also learns
     the true size, so it broadcasts the result exactly when it is under the broadcast threshold.
+    Columns in ``partition_by`` move to the end, and a filter on them reads only its own files.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,6 +1,5 @@
 """The streaming jobs. Each returns a writer; the caller picks a trigger and starts it."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -189,24 +188,24 @@ def answered_lines(lake: Lakehouse, lines: DataFrame, responses: DataFrame) -> D
         "line_id", "feed", F.col("list_date").alias("run_date"), requested_symbol().alias("symbol"), "security_name"
     )
     answered = responses.where(F.isnull("error_text")).select(*_RESPONSE)
-    arrivals = listed.unionByName(answered, allowMissingColumns=True).where(F.col("symbol").isNotNull())
+    both = listed.unionByName(answered, allowMissingColumns=True).where(F.col("symbol").isNotNull())
+    arrivals = both.withColumn("is_line", F.col("line_id").isNotNull())
 
     pair_columns, identity = ["line_id", *_RESPONSE, "security_name"], ["line_id", "response_id"]
-    seen = lake.table(SILVER, "answered_lines_arrivals", ["run_date"]).create(arrivals.schema)
+    seen = lake.table(SILVER, "answered_lines_arrivals", ["run_date", "is_line"]).create(arrivals.schema)
     pairs = answered_lines_table(lake).create(arrivals.select(*pair_columns).schema)
 
-    def side(for_new_lines: DataFrame, for_earlier_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The lines or the responses of both pairings, marked so that one join does the two."""
-        marked = for_new_lines.withColumn("_new", F.lit(True)).unionByName(
-            for_earlier_lines.withColumn("_new", F.lit(False))
-        )
-        return marked.where(F.col(columns[0]).isNotNull()).select(*columns, "_new")
-
     def apply(batch: DataFrame) -> None:
         reach = reach_of(batch, "run_date", *identity)
-        earlier, new = seen.read().where(reach.partitions), materialize(unseen_rows(seen, batch, identity, reach.rows))
+        new = materialize(unseen_rows(seen, batch, identity, reach.rows), ["is_line"])
+        earlier = seen.read().where(reach.partitions)
+        known = new.withColumn("_new", F.lit(True)).unionByName(earlier.withColumn("_new", F.lit(False)))
+        # Every response is offered to the new lines, and a new response to the earlier lines too.
+        offered = F.explode(F.when(F.col("_new"), F.lit([True, False])).otherwise(F.lit([True]))).alias("_new")
         paired = salted_pairs(
-            side(new, earlier, listed.columns), side(new.unionByName(earlier), new, _RESPONSE), [*_REQUEST, "_new"]
+            known.where("is_line").select(*listed.columns, "_new"),
+            known.where("NOT is_line").select(*_RESPONSE, offered),
+            [*_REQUEST, "_new"],
         )
         # The arrivals count as seen only after their pairs are stored, so a batch that runs again finds them anew.
         append_unseen(pairs, paired.select(*pair_columns), identity, reach.rows)
