@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -139,6 +140,21 @@ def test_a_read_after_any_statement_of_a_swap_disturbs_neither_side(spark, table
     assert_rows(seen[0][2], FIRST_ROWS)
 
 
+def test_readers_in_other_threads_always_see_one_whole_version(spark, lake):
+    table = lake.table(BRONZE, "plain").append(spark.range(10).withColumn("version", F.lit(0)))
+
+    def rewrite_repeatedly() -> None:
+        for version in range(1, 6):
+            table.rewrite(table.read().withColumn("version", F.lit(version)))
+
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(rewrite_repeatedly)
+        while not writer.done():
+            assert_rows(spark.sql(f"SELECT count(*) FROM {table.name} GROUP BY version"), [(10,)])
+    writer.result()
+    assert_rows(table.read().select("version").distinct(), [(5,)])
+
+
 def test_a_rewrite_reads_the_table_that_it_replaces(table):
     first_folder = table.layout().location
     moved = table.read().where("id = 1").withColumns({"day": F.lit(WEDNESDAY), "action": F.lit("moved")})

@@ -135,6 +135,11 @@ def declare(spark: SparkSession, name: str, table: Declaration) -> None:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
 
 
+def relocate(spark: SparkSession, name: str, location: str) -> None:
+    """Point an unpartitioned table to other files, in a single step."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+
+
 def swap(spark: SparkSession, name: str, successor: str) -> None:
     """Let another table take over a name, with its location, partitions and properties.
 

@@ -264,12 +264,16 @@ class Table:
         Returns the newly written rows. Columns that the table doesn't declare, such as a merge's
         actions, are kept in that result but don't become part of the table.
         """
-        home, incoming = self._home(self._layout_for_writer()), f"{self.name}__incoming"
-        catalog.drop(self.spark, incoming)
-        catalog.declare(self.spark, incoming, staged.declaration)
-        declarations.record(self.spark, home, staged.declaration)
-        catalog.swap(self.spark, self.name, incoming)
-        stored = self.spark.read.schema(staged.written).parquet(staged.declaration.location)
+        layout, version, incoming = self._layout_for_writer(), staged.declaration, f"{self.name}__incoming"
+        if not version.partition_by and replace(version, location=layout.location) == self._declaration(layout):
+            declarations.record(self.spark, self._home(layout), version)
+            catalog.relocate(self.spark, self.name, version.location)
+        else:
+            catalog.drop(self.spark, incoming)
+            catalog.declare(self.spark, incoming, version)
+            declarations.record(self.spark, self._home(layout), version)
+            catalog.swap(self.spark, self.name, incoming)
+        stored = self.spark.read.schema(staged.written).parquet(version.location)
         return stored.selectExpr(*map(quoted, staged.written.names))
 
     def rebuild(self, rows: DataFrame) -> Self:
