@@ -38,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     ``location``). An alias need not be a page itself, and loops do no harm.
 
     A null URL, or one without ``://``, has an empty host and path and no aliases. Null HTML has no links. Repeated
-    rows are each judged.
+    rows are each judged, whole pages are searched, other columns are ignored, and no pages give no rows.
     """
     links = F.transform(urls.alias_links(F.col("html")), lambda link: urls.resolve(F.col("url"), link))
     linking = materialize(pages.select("page_id", "url", links.alias("targets")))
@@ -70,31 +70,33 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def _with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add each ``url``'s ``host``, ``path`` and ``address``, and the ``rule`` that decides it with its ``verdict``."""
-    url = F.col("url")
+    """Add each ``url``'s ``host``, ``path`` and ``address``, and the ``rule`` that decides it with its ``verdict``.
+
+    A URL looks up the endings of its host, and then the starts of its path that are as long as a rule's of that
+    domain. So its cost doesn't grow with the number of rules, even if one domain has millions.
+    """
+    url, listed = F.col("url"), _ranked_rules(rules)
     located = rows.withColumns({"host": urls.host(url), "path": urls.path(url), "address": urls.address(url)})
-    with_rules = salted_lookup(located, _rules_by_host(located.select("host").distinct(), rules), ["host"])
-    best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
-    return with_rules.withColumn("best", best).select(*located.columns, "best.rule", "best.verdict")
+    lengths = listed.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
+    # No rule has more labels than this, so longer endings of a host need not be tried.
+    deepest = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1))))
+    starts = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
 
+    domains = located.select("host", "path", F.explode(endings).alias("domain"))
+    probes = lookup(domains, lengths, ["domain"], "inner").withColumn("start", F.explode(starts))
+    fitting = lookup(probes, listed, ["domain", "start"], "inner")
+    best = fitting.groupBy("host", "path").agg(F.max("ranked").alias("best"))
+    return lookup(located, best, ["host", "path"]).select(*located.columns, "best.rule", "best.verdict")
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per ``host`` the ``rules`` of itself and its parent domains, as structs of which the greatest wins."""
+
+def _ranked_rules(rules: DataFrame) -> DataFrame:
+    """One row per ``domain`` and path ``start``, with the rule as a struct ``ranked`` of which the greatest wins."""
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(
         F.raise_error(f"a rule's verdict is {ALLOW} or {BLOCK}")
     )
-    domain, rule_path = urls.host(F.concat(F.lit("://"), "host")), F.coalesce("path", F.lit(""))
-    name = F.concat(domain, rule_path)
-    ranked = F.struct(
-        F.length(name).alias("length"),
-        (verdict == ALLOW).alias("allows"),
-        name.alias("rule"),
-        rule_path.alias("path"),
-        verdict.alias("verdict"),
-    )
-    listed = materialize(rules.select(domain.alias("domain"), ranked.alias("ranked")).where(F.col("domain") != ""))
-    # No rule has more labels than this, so longer endings of a host need not be tried.
-    deepest = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1))))
-    fitting = hosts.withColumn("domain", F.explode(endings)).join(listed, "domain")
-    return materialize(fitting.groupBy("host").agg(F.collect_set("ranked").alias("rules")))
+    domain, start = urls.host(F.concat(F.lit("://"), "host")), F.coalesce("path", F.lit(""))
+    name = F.concat(domain, start)
+    ranked = F.struct(F.length(name), verdict == ALLOW, name.alias("rule"), verdict.alias("verdict"))
+    named = rules.where(domain != "").groupBy(domain.alias("domain"), start.alias("start"))
+    return materialize(named.agg(F.max(ranked).alias("ranked")))
