@@ -50,12 +50,14 @@ def plan_mix(
     target = F.least(F.col("weight") * words_per_weight, F.col("source_size") * float(max_rate))
     rates = sources.withColumns({"target": target, "rate": target / F.greatest("source_size", F.lit(1))})
 
-    def trial(turn: int, seed: Column) -> Column:
-        miss = F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target"))
-        return F.struct(F.greatest(miss, F.col("target") * tolerance), F.lit(turn), seed.alias("seed"))
-
-    trials = F.array(*(trial(turn, F.lit(seed).cast("bigint")) for turn, seed in enumerate(seeds)))
-    plan = lookup(sized, rates, ["key"]).groupBy(*rates.columns).agg(F.array_min(trials)["seed"].alias("seed"))
+    trials = (
+        lookup(sized, rates, ["key"])
+        .select("*", F.posexplode(F.lit(list(seeds)).cast("array<bigint>")).alias("turn", "seed"))
+        .groupBy(*rates.columns, "turn", "seed")
+        .agg(F.sum(F.col("size") * _copies()).alias("taken"))
+    )
+    miss = F.greatest(F.abs(F.col("taken") - F.col("target")), F.col("target") * tolerance)
+    plan = trials.groupBy(*rates.columns).agg(F.min_by("seed", F.struct(miss, "turn")).alias("seed"))
     return materialize(plan.select("key.source", "*").drop("key"))
 
 
@@ -78,10 +80,10 @@ def count_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
     A document is taken floor(rate) times, and once more with the probability of the rate's fraction. The draw is a
     hash of seed, id and text: reruns and retried tasks agree, and so do repeated rows. A null text has size 0, and a
-    source that the plan lacks gives no copies.
+    source that the plan lacks gives no copies. Texts of any length are taken whole, and no documents give no rows.
     """
     planned = lookup(_sized(documents), plan.select(_source_key(), "source_size", "target", "rate", "seed"), ["key"])
-    return planned.withColumn("copies", F.coalesce(_copies(F.col("seed")), F.lit(0))).drop("key", "identity")
+    return planned.withColumn("copies", F.coalesce(_copies(), F.lit(0))).drop("key", "identity")
 
 
 def mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
@@ -90,8 +92,8 @@ def mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return count_copies(documents, plan).select("document", repeats).select("document.*")
 
 
-def _copies(seed: Column) -> Column:
-    draw, rate = F.shiftrightunsigned(F.xxhash64(seed, "identity"), 11) / 2**53, F.col("rate")
+def _copies() -> Column:
+    draw, rate = F.shiftrightunsigned(F.xxhash64("seed", "identity"), 11) / 2**53, F.col("rate")
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
 
 
