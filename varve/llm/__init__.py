@@ -14,5 +14,6 @@
 =====================  =======================================================================
 
 An operator reads only the columns that it names, so further columns never clash with its own. Those that
-decide about rows hand the whole input row back, untouched, in a struct column ``document``.
+decide about rows hand the whole input row back, untouched, in a struct column ``document``. Texts of any length are
+used whole, and an empty table gives an empty result.
 """

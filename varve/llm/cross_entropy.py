@@ -102,7 +102,7 @@ def cross_entropy_difference(
 
     A text's tokens are its words and its end, so a null or empty text has one. Without target documents the target
     model is uniform. Rows without an id take no part, and rows that share an id are one document, with the greatest
-    of their texts.
+    of their texts. Texts of any length are scored whole, other columns are ignored, and no documents give no rows.
     """
     if strength <= 0 or common_share <= 0:
         raise ValueError("the smoothing strength and the share of a common word are above 0")

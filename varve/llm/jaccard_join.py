@@ -48,7 +48,8 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 5, min_per
     shorter text is one shingle. Two documents link if their sets share at least ``min_percent`` of their union.
 
     Texts of any length are used whole. A null or wordless text has an empty set and links to nothing. Rows without an
-    id take no part, and rows that share an id are one document, with the greatest of their texts.
+    id take no part, and rows that share an id are one document, with the greatest of their texts. Other columns are
+    ignored, and no documents give no rows.
     """
     members, sets = _prepare(one_row_per_id(documents.select("doc_id", "text")), shingle_words, min_percent)
     classes = _classes(_link(sets, _routes(sets, min_percent), min_percent))
@@ -129,7 +130,7 @@ def _prefixed_sets(texts: DataFrame, members: DataFrame, shingle_words: int, min
     def post(batch: pa.RecordBatch) -> Iterator[Postings]:
         shingles = _shingle_sets(batch["text"], shingle_words)
         keys, doc_ids = shingles.values, batch["doc_id"].to_numpy()[shingles.rows]
-        yield Postings(keys, np.zeros_like(keys), doc_ids, np.ones((len(keys), 1), np.uint8))
+        yield Postings(keys, np.zeros(len(keys), np.uint8), doc_ids, np.ones((len(keys), 1), np.uint8))
 
     def keep_shared(totalled: Totalled) -> Iterator[Columns]:
         for postings, totals in totalled:

@@ -99,7 +99,8 @@ def fit_voting_model(
 def score_quality(documents: DataFrame, model: VotingModel) -> DataFrame:
     """Per input row its ``document``, ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5.
 
-    A score depends on nothing but the whole ``text``; see ``VotingModel.score`` for the special cases.
+    A score depends on nothing but the whole ``text``; see ``VotingModel.score`` for null texts and ties.
+    Repeated rows and those without an id are scored like any other, and no documents give no rows.
     """
     scored = documents.select(whole_row(), "doc_id", _score_column(documents.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

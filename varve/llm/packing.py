@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from varve.llm.bin_plan import Slots, plan_slots
 from varve.llm.ragged import Ragged
 from varve.llm.tasks import Batches, Columns, map_batches, text_slices
-from varve.llm.tokens import ENCODING_SLICE_BYTES, share_encoder
+from varve.llm.tokens import share_encoder
 from varve.operators.numbering import number_rows
 from varve.storage.scratch import materialize
 
@@ -36,8 +36,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     encoder = share_encoder(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches, ENCODING_SLICE_BYTES):
-            ids = encoder().encode(batch["text"], end_id)
+        for batch in text_slices(batches):
+            ids = encoder.value.encode(batch["text"], end_id)
             counts = -(-ids.lengths // capacity)
             totals = Ragged(np.repeat(ids.lengths, counts), counts)
             numbers = totals.positions()

@@ -1,4 +1,4 @@
-"""Shuffling very many small entries cheaply: all that a slice has for one target travel as a single row, a parcel.
+"""Shuffling very many small entries cheaply: all that a load has for one target travel as a single row, a parcel.
 
 An entry is a document id and some unsigned integers. Ids are written as steps from the one before, and every column
 takes only as many bytes per value as its largest value needs.

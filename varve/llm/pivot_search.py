@@ -89,7 +89,8 @@ def search(table: PivotTable, queries: DataFrame, k: int = 10, block_values: int
 
     ``queries`` are rows like the indexed ones, and the candidate with a query's own id is left out. Ties go to the
     smaller ``vec_id``. A shorter vector counts as padded with zeros, and a score beyond 64 bits as the nearest bigint.
-    A block holds up to about ``block_values`` components and distances, of eight bytes each.
+    A block holds up to about ``block_values`` components and distances, of eight bytes each. Without queries or
+    candidates there are no rows.
     """
     pivots = table.pivots
     asked = _measure(queries, pivots)

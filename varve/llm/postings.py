@@ -11,6 +11,7 @@ them all that a hot n-gram brings, are sorted last and stream past the finished
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 from typing import NamedTuple, Self
 
@@ -78,31 +79,24 @@ Totalled = Iterator[tuple[Postings, Totals]]
 
 
 def with_corpus_totals(
-    documents: DataFrame, counting: Counting, finish: Callable[[Totalled], Iterable[Columns]], schema: str
+    documents: DataFrame,
+    counting: Counting,
+    finish: Callable[[Totalled], Iterable[Columns]],
+    schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The rows that ``finish`` makes of the documents' postings and their totals. Each reaches it exactly once."""
-    buckets = counting.buckets
+    """The rows that ``finish`` makes of the documents' postings and their totals. Each reaches it exactly once.
 
-    def pack(postings: Postings, kind: int) -> Columns:
-        keys, families, doc_ids, counts = postings
-        packed = parcels.pack(np.where(families, families, keys), buckets, doc_ids, [keys, families, *counts.T])
-        return *packed, np.full(len(packed[0]), kind)
-
-    def scatter(batches: Batches) -> Iterator[Columns]:
-        for postings in _in_loads(map(counting.post, text_slices(batches))):
-            codes, sums = _sum_by(postings.identities(), postings.counts)
-            is_shared = np.bincount(codes) > 1
-            summed = np.flatnonzero(is_shared[codes])
-            heads = summed[np.unique(codes[summed], return_index=True)[1]]
-            yield pack(postings.take(heads)._replace(counts=sums[codes[heads]]), _SUMS)
-            yield pack(postings.take(np.flatnonzero(~is_shared[codes])), _LONE)
-            yield pack(postings.take(summed), _SUMMED)
+    Postings are several times as large as the stored texts, so by default they get that many more ``tasks``.
+    """
+    tasks = tasks or tasks_for(documents, counting.buckets, per_partition=3)
 
     def gather(batches: Batches) -> Iterable[Columns]:
         return finish(chain.from_iterable(_total_bucket(bucket) for _, bucket in runs(batches, "target")))
 
-    scattered = map_batches(documents, scatter, f"{parcels.parcel_schema(2 + counting.counters)}, kind int")
-    dealt = scattered.repartitionById(tasks_for(documents, buckets), F.col("target"))
+    parcel_schema = f"{parcels.parcel_schema(2 + counting.counters)}, kind int"
+    scattered = map_batches(documents, partial(_scatter, counting), parcel_schema)
+    dealt = scattered.repartitionById(tasks, F.col("target"))
     return map_batches(dealt.sortWithinPartitions("target", "kind", "layout"), gather, schema)
 
 
@@ -125,19 +119,40 @@ def sum_over_postings(
         for doc_ids, sums in _sum_by_document(parts):
             yield doc_ids, *sums.T
 
-    sent = with_corpus_totals(documents, counting, send_back, parcels.parcel_schema(len(names)))
+    sent = with_corpus_totals(documents, counting, send_back, parcels.parcel_schema(len(names)), tasks)
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *names))
     return map_batches(sent.repartitionById(tasks, F.col("target")).sortWithinPartitions("layout"), add_up, schema)
 
 
-def _in_loads(slices: Iterator[Iterable[Postings]]) -> Iterator[Postings]:
-    """Join the like parts of consecutive slices, about a bucket's worth at a time, which makes for fuller parcels."""
-    for first in slices:
-        load = [list(first)]
-        while sum(len(part.keys) for part in chain(*load)) < POSTINGS_PER_BUCKET and (more := next(slices, None)):
-            load.append(list(more))
-        for alike in zip(*load, strict=True):
-            yield Postings(*map(np.concatenate, zip(*alike)))
+def _scatter(counting: Counting, documents: Batches) -> Iterator[Columns]:
+    slices = map(counting.post, text_slices(documents))
+    while load := _next_load(slices):
+        while load:
+            yield from _pack(load.pop(), counting.buckets)
+
+
+def _next_load(slices: Iterator[Iterable[Postings]]) -> list[Postings]:
+    """Join the like parts of the next slices, up to about a bucket's worth, which makes for fuller parcels."""
+    taken = []
+    for parts in slices:
+        taken.append(list(parts))
+        if sum(len(part.keys) for part in chain(*taken)) * (1 + 1 / len(taken)) > POSTINGS_PER_BUCKET:
+            break
+    return [Postings(*map(np.concatenate, zip(*alike))) for alike in zip(*taken, strict=True)]
+
+
+def _pack(postings: Postings, buckets: int) -> Iterator[Columns]:
+    def pack(part: Postings, kind: int) -> Columns:
+        keys, families, doc_ids, counts = part
+        packed = parcels.pack(np.where(families, families, keys), buckets, doc_ids, [keys, families, *counts.T])
+        return *packed, np.full(len(packed[0]), kind)
+
+    is_shared = pd.Index(postings.identities()).duplicated(keep=False)
+    summed, postings = postings.take(np.flatnonzero(is_shared)), postings.take(np.flatnonzero(~is_shared))
+    codes, sums = _sum_by(summed.identities(), summed.counts)
+    yield pack(summed.take(np.unique(codes, return_index=True)[1])._replace(counts=sums), _SUMS)
+    yield pack(postings, _LONE)
+    yield pack(summed, _SUMMED)
 
 
 def _unpack(batches: Batches) -> Iterator[Postings]:

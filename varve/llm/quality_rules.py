@@ -134,6 +134,7 @@ def apply_rules(measured: DataFrame, calibration: DataFrame, rules: Sequence[Rul
 
     A text fails the base checks if it has under 50 words, as null and empty ones do, or if over half of its words
     are repeated. Any other is kept unless it is above a cutoff of its stratum; a value equal to the cutoff passes.
+    Repeated rows and those without an id are judged like any other, and no documents give no rows.
     """
     cutoffs = calibration.select(_stratum_key(), "cutoffs")
     broken = all_matches({rule.name: rule.value() > F.col("cutoffs")[rule.name] for rule in rules})

@@ -24,8 +24,12 @@ Columns = Sequence[object]
 
 # Working arrays take some tens of bytes per byte of text, so this keeps a task under a few hundred megabytes.
 SLICE_BYTES = 2**21
-_BATCH_BYTES = 2**23
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Texts pass through several buffers outside the JVM's heap, which Spark's defaults size for narrow rows.
+_TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES),
+    # One column makes up nearly all of a corpus, so reading the columns in parallel only costs a buffer per thread.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -33,10 +37,10 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library's code to the executors, once per application, so that they need not have it installed.
 
-    Unless the session has a limit of its own, Arrow batches are also limited to ``_BATCH_BYTES``. Each is held several
-    times outside the JVM's heap, and Spark's default suits narrow rows rather than texts.
+    To leave the workers room, the session also gets those of the ``_TEXT_SETTINGS`` that it doesn't have yet.
     """
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    for key, value in _TEXT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     if spark.sparkContext in _supplied:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
@@ -70,9 +74,9 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     return rows.mapInArrow(converted, columns)
 
 
-def tasks_for(rows: DataFrame, units: int) -> int:
-    """A task for each unit of work, up to the number of shuffle partitions of the rows' session."""
-    return max(min(units, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+def tasks_for(rows: DataFrame, units: int, per_partition: int = 1) -> int:
+    """A task for each unit of work, up to so many for each shuffle partition of the rows' session."""
+    return max(min(units, per_partition * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
 
 
 def size_ranges(sizes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from varve.llm.seekable import FrameReader, FrameWriter
 from varve.llm.shared_files import claim_folder, complete_output, open_input, spread_files
 from varve.llm.tasks import Batches, Columns, map_batches, size_ranges, text_slices
-from varve.llm.tokens import ENCODING_SLICE_BYTES, share_encoder
+from varve.llm.tokens import share_encoder
 from varve.storage import files
 from varve.storage.scratch import materialize
 
@@ -50,8 +50,8 @@ def write_token_files(
 
     def write(batches: Batches) -> Iterator[Columns]:
         encoded = chain.from_iterable(
-            zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"], end_id))
-            for batch in text_slices(batches, ENCODING_SLICE_BYTES)
+            zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"], end_id))
+            for batch in text_slices(batches)
         )
         for number, first in zip(count(), encoded):
             name, n_documents, n_tokens = f"tokens-{TaskContext.get().partitionId():08}-{number:06}.zst", 0, 0

@@ -1,23 +1,20 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
-from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from varve.llm.ragged import Ragged
 
-# Texts are encoded in slices of this size; the larger a slice, the fewer of its words are distinct.
-ENCODING_SLICE_BYTES = 2**22
 # A worker remembers the ids of about so many words. That only saves time; any other word is encoded anew.
-_REMEMBERED_WORDS = 2**20
+_REMEMBERED_WORDS = 2**19
 _WORDS_PER_CALL = 1024
 # Marks the places where a text is cut into words. No UTF-8 text holds this byte.
 _CUT = b"\xff"
@@ -48,6 +45,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """Each text's unsigned 32-bit ids, followed by ``end_id``. A null text counts as empty."""
+        # The remembered words move to ever larger buffers, which leaves holes that nothing else would fill.
+        pa.default_memory_pool().release_unused()
         texts = texts.fill_null("").cast(pa.large_string())
         whole = pc.or_(pc.match_substring_regex(texts, _INNER_SPACE), not self._splits_at_spaces)
         encoded = [self._by_words(texts.filter(pc.invert(whole))), self._by_texts(texts.filter(whole))]
@@ -91,12 +90,6 @@ class Encoder:
         return pa.LargeListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32))
 
 
-def share_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
-    """Broadcast a tokenizer file, and return the function by which a task gets its worker's encoder."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return lambda: _worker_encoder(definition.value)
-
-
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def share_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast[Encoder]:
+    """Broadcast a tokenizer file's encoder. A worker keeps it, with the words it learns, until it gets other work."""
+    return spark.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))

@@ -62,7 +62,8 @@ def write_archives(
 
     The payload is the HTML in UTF-8, empty if null. Of pages with equal payloads of at least ``min_revisit_bytes``,
     the one with the largest id is a response and the others are revisits of it; rows that tie for that id are all
-    responses, and a null id counts as the smallest. A null URL is written as ``about:blank``.
+    responses, and a null id counts as the smallest. A null URL is written as ``about:blank``. A page of any length is
+    one record, other columns are ignored, and no pages give no archives.
 
     The folder must be new or empty. A task that was lost may leave whole archives there that the result doesn't list.
     """
