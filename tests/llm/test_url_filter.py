@@ -87,6 +87,14 @@ def test_long_chains_and_a_hub_of_redirects_are_followed(spark):
         assert_rows(blocked.select("page_id"), zip(range(301)))
 
 
+def test_one_host_may_have_very_many_rules_and_pages(spark):
+    numbers = spark.range(60_000)
+    rules = numbers.where("id % 2 = 0").selectExpr("'a.org' AS host", "'/' || id || '/' AS path", "'block' AS verdict")
+    pages = numbers.selectExpr("id AS page_id", "'http://www.a.org/' || id || '/x' AS url", "'' AS html")
+    verdicts = judge_urls(pages, rules).groupBy(F.col("page_id") % 2, "verdict").count()
+    assert_rows(verdicts, [(0, "block", 30_000), (1, "allow", 30_000)])
+
+
 def test_an_allow_beats_an_equal_block_and_other_verdicts_are_refused(spark):
     page = [(1, "http://a.org/x", None)]
     assert judge(spark, page, [("A.org", "/", "allow"), ("a.org", "/", "block")]).first().verdict == "allow"
